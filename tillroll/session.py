@@ -18,6 +18,8 @@ def session_builder(app_name: str = "tillroll") -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Noting the Python call site of every expression doubles the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
