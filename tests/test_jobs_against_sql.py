@@ -9,7 +9,16 @@ from tillroll.incremental import expected_sql as incremental_sql
 from tillroll.incremental import loads, price_history, upserts
 from tillroll.plans import analyst, gold, refresh, silver, stages
 from tillroll.plans import expected_sql as plans_sql
-from tillroll.quality import accounting, dates, keys, matching, profiles, samples
+from tillroll.quality import (
+    accounting,
+    dates,
+    deliveries,
+    keys,
+    matching,
+    privacy,
+    profiles,
+    samples,
+)
 from tillroll.quality import expected_sql as quality_sql
 from tillroll.reports import baskets, customers, dashboard, discounts, rankings, returns, trends
 from tillroll.reports import expected_sql as reports_sql
@@ -49,6 +58,9 @@ EXPECTED = {
     samples.stage_preview: quality_sql.DATE_PREVIEW,
     matching.customer_identity_resolution: quality_sql.EMAIL_GROUPS,
     matching.city_spelling_groups: quality_sql.CITY_SPELLING_GROUPS,
+    dates.suspect_sale_dates: quality_sql.CROWDED_DAYS,
+    deliveries.source_silences: quality_sql.SILENCES,
+    privacy.masking_exposure_audit: quality_sql.CUSTOMERS_SINGLED_OUT,
     dashboard.executive_summary_by_year: reports_sql.EXECUTIVE_PAGE,
     dashboard.revenue_analysis_by_quarter: reports_sql.REVENUE_PAGE,
     dashboard.revenue_share: reports_sql.REVENUE_SHARES,
@@ -59,6 +71,7 @@ EXPECTED = {
     trends.revenue_mom_pct: reports_sql.MONTH_OVER_MONTH,
     trends.category_year_over_year: reports_sql.YEAR_OVER_YEAR,
     trends.daily_revenue_trend: reports_sql.DAILY_SERIES,
+    trends.category_revenue_bridge: reports_sql.REVENUE_BRIDGE,
     rankings.top_ten_products: reports_sql.BEST_PRODUCTS,
     rankings.top_ten_cities: reports_sql.BEST_CITIES,
     rankings.top_products_per_city: reports_sql.BEST_PRODUCTS_BY_CITY,
@@ -68,6 +81,7 @@ EXPECTED = {
     discounts.discount_quantity_regression: reports_sql.QUANTITY_RESPONSE,
     returns.returns_by_product: reports_sql.RETURN_RATES,
     returns.returns_matched_to_purchases: reports_sql.MATCHED_RETURNS,
+    returns.monthly_net_revenue: reports_sql.REVENUE_AFTER_RETURNS,
     customers.customer_value_scores: reports_sql.VALUE_SCORES,
     customers.customer_cohort_retention: reports_sql.COHORT_RETENTION,
     customers.customer_channel_mix: reports_sql.CHANNEL_MIX,

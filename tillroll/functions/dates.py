@@ -61,7 +61,7 @@ def parse_calendar_text(text: Column) -> Column:
 
     year, month, zero = field("YEAR"), F.try_add(field("MONTH"), F.lit(1)), F.lit(0)
     midnight = F.try_make_timestamp_ntz(year, month, field("DAY_OF_MONTH"), zero, zero, zero)
-    return F.when(text.contains("YEAR=") & year.between(1, 9999), midnight.cast("date"))
+    return F.when(text.contains("YEAR="), F.when(year.between(1, 9999), midnight.cast("date")))
 
 
 def date_readings(text: Column, layouts: Sequence[str] = DATE_FORMATS) -> dict[str, Column]:

@@ -1,65 +1,63 @@
-"""Remember which raw rows were seen, so that a copy adds nothing however late it comes.
+"""Remember which raw rows were counted, so that a copy adds nothing however late it comes.
 
-Silver cannot tell: its rows are cleaned and masked, and the rejected ones are gone. The ledger
-holds a 32-byte fingerprint per distinct raw row instead. Copies share their date, so it is
-partitioned by month of sale, and a batch reads only the months that it mentions.
+Silver's own columns cannot tell, because they are cleaned and masked. So each row is stored with a
+32-byte fingerprint of the raw row that it came from. Copies share their date, so the files are
+sorted by month of sale, and Parquet skips the months that a batch does not mention.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import resolve_date
 from tillroll.functions.digests import row_fingerprint
-from tillroll.operators.cleaning import keep_sales
-from tillroll.operators.joins import broadcast_if_small, matching
+from tillroll.operators.joins import lookup_join, matching
+from tillroll.plans.silver import clean_and_price
+from tillroll.rules import CleaningRules
 from tillroll.schemas import Layout
-from tillroll.session import materialize, subfolder
+from tillroll.session import materialize
 from tillroll.sinks.batches import BatchTable
 
 IDENTITY: Layout = {"fingerprint": "binary", "sale_month": "int"}
 
-_UNDATED_MONTH = 0
 
-
-def with_identity(rows: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of the raw transaction columns, and the ``sale_month`` as yyyyMM."""
-    day = resolve_date(F.col("transaction_date"))
-    return rows.withColumns(
-        {
-            "fingerprint": row_fingerprint(schemas.TRANSACTION.items()),
-            "sale_month": F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_UNDATED_MONTH)),
-        }
-    )
+def identified_silver(
+    distinct_rows: DataFrame, catalog: DataFrame, rules: CleaningRules, key_source: DataFrame
+) -> DataFrame:
+    """``clean_and_price`` plus the raw row's ``fingerprint`` and ``sale_month`` (yyyyMM, or 0)."""
+    rows = distinct_rows.withColumn("fingerprint", row_fingerprint(schemas.TRANSACTION.items()))
+    month = F.zeroifnull(F.col("year") * 100 + F.col("month_num"))
+    return clean_and_price(rows, catalog, rules, key_source).withColumn("sale_month", month)
 
 
 class RowLedger:
-    """The identities of the raw rows of all batches so far, each with optional ``notes``."""
+    """Entries in a ``layout``, stored batch by batch with the identity of their raw rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, notes: Layout | None = None) -> None:
-        layout = {**(notes or {}), **IDENTITY}
-        self._table = BatchTable(spark, subfolder(folder, "seen_rows"), layout, ["sale_month"])
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
+        self._layout = {**layout, **IDENTITY}
+        self._table = BatchTable(spark, folder, self._layout, sort_by=["sale_month"])
 
-    def earlier_entries(self, identities: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches recorded about some materialized identities."""
-        months = [row[0] for row in identities.select("sale_month").distinct().collect()]
+    def earlier_entries(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches recorded about the raw rows of some materialized entries."""
+        months = [row[0] for row in entries.select("sale_month").distinct().collect()]
         history = self._table.rows(before=batch_id).where(F.col("sale_month").isin(months))
-        return matching(history, identities, ["fingerprint"])
+        return matching(history, entries, ["fingerprint"])
 
     def record(self, entries: DataFrame, batch_id: int) -> None:
         """Store a batch's entries."""
         self._table.write(entries, batch_id)
 
-    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Record and return the distinct raw sales of a batch that no earlier batch held."""
-        sales = keep_sales(rows).select(*schemas.TRANSACTION)
-        identities = with_identity(sales).select(*IDENTITY).distinct()
-        if batch_id == 0:
-            self.record(identities, batch_id)
-            return sales.distinct()
-        identities = materialize(identities)
-        repeats = materialize(self.earlier_entries(identities, batch_id).select("fingerprint"))
-        repeats = broadcast_if_small(repeats)
-        self.record(identities.join(repeats, "fingerprint", "left_anti"), batch_id)
-        fresh = with_identity(sales.distinct()).join(repeats, "fingerprint", "left_anti")
-        return fresh.drop(*IDENTITY)
+    def record_unseen(self, entries: DataFrame, batch_id: int) -> None:
+        """Store those of a batch's entries whose raw row no earlier batch held."""
+        if batch_id > 0:
+            entries = materialize(entries.select(*self._layout))
+            repeats = materialize(self.earlier_entries(entries, batch_id).select("fingerprint"))
+            entries = lookup_join(entries, repeats, ["fingerprint"], "left_anti")
+        self.record(entries, batch_id)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The entries of one batch."""
+        return self._table.batch(batch_id).drop(*IDENTITY)
+
+    def rows(self) -> DataFrame:
+        """The entries of all batches."""
+        return self._table.rows().drop(*IDENTITY)

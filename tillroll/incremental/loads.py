@@ -1,56 +1,56 @@
 """Add new transactions to silver and to the monthly gold table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.money import TOTAL, or_zero
 from tillroll.incremental.journal import LoadJournal
-from tillroll.incremental.ledger import RowLedger
+from tillroll.incremental.ledger import RowLedger, identified_silver
 from tillroll.plans.gold import BY_MONTH
-from tillroll.plans.silver import SILVER_TABLE, clean_and_price
+from tillroll.plans.silver import SILVER_TABLE
 from tillroll.rules import DEFAULT_RULES, CleaningRules
 from tillroll.session import job_folder, subfolder
-from tillroll.sinks.batches import BatchTable, RunningTotals
+from tillroll.sinks.batches import RunningTotals
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import read_arrivals, read_catalog, read_transactions
 
 _OPENING_BATCH = "exported feeds"
 
 
-class SilverIncrements:
-    """Turns each batch of raw rows into the rows that it adds to silver."""
+class SilverLoader:
+    """A silver table that grows by batches and equals a full refresh over all of them.
+
+    A loader that only feeds a summary can keep fewer ``columns``.
+    """
 
     def __init__(
-        self, folder: str, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES
+        self,
+        folder: str,
+        catalog: DataFrame,
+        rules: CleaningRules = DEFAULT_RULES,
+        columns: Iterable[str] = schemas.SILVER,
     ) -> None:
-        self._ledger = RowLedger(catalog.sparkSession, folder)
+        layout = {name: schemas.SILVER[name] for name in columns}
+        self._ledger = RowLedger(catalog.sparkSession, folder, layout)
         self._catalog = catalog
         self._rules = rules
 
-    def of(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The silver rows of those raw rows that no earlier batch held."""
-        fresh = self._ledger.admit(rows, batch_id)
-        return clean_and_price(fresh, self._catalog, self._rules, key_source=rows)
-
-
-class SilverLoader:
-    """A silver table that grows by batches and equals a full refresh over all of them."""
-
-    def __init__(
-        self, folder: str, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES
-    ) -> None:
-        self._increments = SilverIncrements(folder, catalog, rules)
-        path = subfolder(folder, SILVER_TABLE)
-        self._table = BatchTable(catalog.sparkSession, path, schemas.SILVER)
-
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Append what a batch of raw rows adds."""
-        self._table.write(self._increments.of(rows, batch_id), batch_id)
+        """Append the silver rows of those raw rows that no earlier batch held."""
+        distinct_rows = rows.select(*schemas.TRANSACTION).distinct()
+        silver = identified_silver(distinct_rows, self._catalog, self._rules, key_source=rows)
+        self._ledger.record_unseen(silver, batch_id)
+
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch appended."""
+        return self._ledger.batch(batch_id)
 
     def rows(self) -> DataFrame:
         """The stored silver rows."""
-        return self._table.rows()
+        return self._ledger.rows()
 
 
 class MonthlyTrendLoader:
@@ -59,17 +59,15 @@ class MonthlyTrendLoader:
     def __init__(
         self, warehouse: Warehouse, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES
     ) -> None:
-        self._increments = SilverIncrements(warehouse.location, catalog, rules)
-        self._totals = RunningTotals(
-            warehouse,
-            BY_MONTH.name,
-            keys={"year": "int", "month_num": "int", "month_name": "string"},
-            sums={"monthly_revenue": TOTAL, "transaction_count": "bigint"},
-        )
+        keys = {"year": "int", "month_num": "int", "month_name": "string"}
+        sums = {"monthly_revenue": TOTAL, "transaction_count": "bigint"}
+        self._sales = SilverLoader(warehouse.path("sales"), catalog, rules, [*keys, "revenue"])
+        self._totals = RunningTotals(warehouse, BY_MONTH.name, keys, sums)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of raw rows to the months it belongs to, and publish the table."""
-        self._totals.add(BY_MONTH.aggregate(self._increments.of(rows, batch_id)), batch_id)
+        self._sales.apply(rows, batch_id)
+        self._totals.add(BY_MONTH.aggregate(self._sales.added_by(batch_id)), batch_id)
 
     def growth(self, since_batch: int = 0) -> DataFrame:
         """Each month's present figures, and by how much they have grown since a batch."""
@@ -99,7 +97,7 @@ def incremental_silver_load(
     Run again with the same output folder, it carries on where it stopped.
     """
     folder = job_folder(spark, output_dir, "incremental_silver")
-    loader = SilverLoader(folder, read_catalog(spark, data_dir))
+    loader = SilverLoader(subfolder(folder, SILVER_TABLE), read_catalog(spark, data_dir))
     journal = LoadJournal(spark, folder, loader.apply)
     journal.load(_OPENING_BATCH, read_transactions(spark, data_dir))
     journal.catch_up(read_arrivals(spark, data_dir), batches)

@@ -37,11 +37,12 @@ def price_on_day_of_sale(transactions: DataFrame, periods: DataFrame) -> DataFra
     unpriced = with_dates(transactions.where(nan_to_null(F.col("price")).isNull()).distinct())
     shown = ["transaction_id", "product_id", "transaction_date"]
     factors = [name for name in ("quantity", "discount") if name in unpriced.columns]
+    sales = unpriced.select(*shown, *factors)
     starts = periods.withColumn("transaction_date", F.col("valid_from"))
-    latest = as_of_join(unpriced.select(*shown, *factors), starts, ["product_id"], "transaction_date")
+    latest = as_of_join(sales, starts, ["product_id"], "transaction_date")
     still_holds = F.coalesce(F.col("transaction_date") < F.col("valid_to"), F.lit(True))
-    held = latest.withColumns({name: F.when(still_holds, F.col(name)) for name in ("price", "valid_from")})
-    return with_revenue(held).select(*shown, "price", "valid_from", "revenue")
+    held = {name: F.when(still_holds, F.col(name)) for name in ("price", "valid_from")}
+    return with_revenue(latest.withColumns(held)).select(*shown, "price", "valid_from", "revenue")
 
 
 def product_price_history(

@@ -6,10 +6,11 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.rules import UNKNOWN
 from tillroll.session import materialize
 
+_WORD = r"\p{L}{2,}"
 # Words are hashed into this many features, so the model does not grow with the product range.
 _WORD_FEATURES = 2**14
 # Names whose SHA-256 starts with one of these digits, 3 in 16, are kept out of the training.
@@ -34,7 +35,7 @@ def label_names(silver: DataFrame) -> DataFrame:
 
 
 def predict_categories(silver: DataFrame) -> DataFrame:
-    """``label_names`` with the ``predicted_category`` of a naive Bayes model of the name's words."""
+    """``label_names`` with the ``predicted_category`` of a naive Bayes model of its words."""
     names = materialize(label_names(silver))
     training = names.where(~F.col("held_out") & F.col("known_category").isNotNull())
     if training.isEmpty():
@@ -42,7 +43,7 @@ def predict_categories(silver: DataFrame) -> DataFrame:
 
     indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(training)
     stages = [
-        RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"\p{L}{2,}", gaps=False),
+        RegexTokenizer(inputCol="product_name", outputCol="words", pattern=_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_FEATURES),
         NaiveBayes(),
     ]
@@ -53,4 +54,4 @@ def predict_categories(silver: DataFrame) -> DataFrame:
 
 def impute_unknown_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product name, so that revenue filed under Unknown can be assigned."""
-    return predict_categories(silver_from_feeds(spark, data_dir))
+    return predict_categories(read_silver(spark, data_dir))

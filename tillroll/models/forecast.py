@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.functions.money import or_zero
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.session import materialize
 
 _CURVE_HISTORY = timedelta(days=731)
@@ -76,9 +76,10 @@ def _with_share_of_recent_trade(days: DataFrame, history: DataFrame, cutoff: dat
     curve = GeneralizedLinearRegression(family="poisson", regParam=_RIDGE).fit(trade)
     year_start, year_end = max(opened, cutoff - _LEVEL_HISTORY), cutoff - timedelta(days=1)
     past_year = _each_day(days.sparkSession.range(1, numPartitions=1), year_start, year_end)
-    past_sales = curve.transform(past_year.withColumn("features", features)).agg(F.sum("prediction"))
+    fitted = curve.transform(past_year.withColumn("features", features))
+    past_sales = fitted.agg(F.sum("prediction")).first()[0]
     expected = curve.transform(days.withColumn("features", features))
-    return expected.withColumn("share", F.col("prediction") / past_sales.first()[0])
+    return expected.withColumn("share", F.col("prediction") / past_sales)
 
 
 def daily_revenue_forecast(
@@ -88,4 +89,4 @@ def daily_revenue_forecast(
     last_day: date = date(2024, 12, 31),
 ) -> DataFrame:
     """A quarter of each category's daily revenue as forecast on its eve, and as it turned out."""
-    return forecast_revenue(silver_from_feeds(spark, data_dir), cutoff, last_day)
+    return forecast_revenue(read_silver(spark, data_dir), cutoff, last_day)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.selections import customer_rows
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.session import materialize
 
 _TRAINING_MOMENTS = 2
@@ -48,7 +48,7 @@ def _habits(silver: DataFrame, moments: list[date], horizon_days: int) -> DataFr
 
 
 def predict_repeat_purchases(silver: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
-    """Per customer known before ``cutoff``: the ``probability`` of a purchase within the horizon."""
+    """Per customer known before ``cutoff``: the ``probability`` of buying within the horizon."""
     horizon = timedelta(days=horizon_days)
     moments = [cutoff - back * horizon for back in range(_TRAINING_MOMENTS + 1)]
     habits = materialize(_habits(silver, moments, horizon_days))
@@ -65,11 +65,12 @@ def predict_repeat_purchases(silver: DataFrame, cutoff: date, horizon_days: int
         scored = present.withColumn("prediction", F.lit((repeats + 1) / (examples + 2)))
     # The last digits depend on the order in which tasks add up, and would differ between runs.
     probability = F.round("prediction", 6).alias("probability")
-    return scored.select("email_masked", "purchase_days", "recency_days", "bought_again", probability)
+    shown = ("email_masked", "purchase_days", "recency_days", "bought_again")
+    return scored.select(*shown, probability)
 
 
 def repeat_purchase_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
     """How likely each masked customer was to buy in the 90 days from a cutoff, and if they did."""
-    return predict_repeat_purchases(silver_from_feeds(spark, data_dir), cutoff)
+    return predict_repeat_purchases(read_silver(spark, data_dir), cutoff)

@@ -14,7 +14,7 @@ from tillroll.operators.copies import repeat_rows
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import top_rows_per_group, with_row_number
 from tillroll.operators.selections import purchases
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.session import materialize
 
 _CUSTOMER, _PRODUCT = "email_masked", "product_id"
@@ -31,7 +31,8 @@ def recommend_products(history: DataFrame, count: int = 10, votes: int = 2) -> D
         history.groupBy(_CUSTOMER, _PRODUCT).agg(F.count_distinct("transaction_date").alias("days"))
     )
     all_customers = max(bought.select(_CUSTOMER).distinct().count(), 1)
-    products = materialize(bought.groupBy(_PRODUCT).agg((F.count("*") / all_customers).alias("reach")))
+    reach = (F.count("*") / all_customers).alias("reach")
+    products = materialize(bought.groupBy(_PRODUCT).agg(reach))
     customers = _taste_groups(bought, products, votes)
 
     # Reading that far down the group's list is sure to turn up enough unbought products.
@@ -65,8 +66,8 @@ def _elect(ballots: DataFrame, voter: str, weight: Column) -> DataFrame:
     tallies = ballots.groupBy(voter, "taste").agg(
         F.sum(weight).alias("weight"), F.count("*").alias("ballots")
     )
-    winner = F.max_by("taste", F.struct("weight", F.xxhash64("taste")))
-    return materialize(tallies.groupBy(voter).agg(winner.alias("taste"), F.sum("ballots").alias("ballots")))
+    winner = F.max_by("taste", F.struct("weight", F.xxhash64("taste"))).alias("taste")
+    return materialize(tallies.groupBy(voter).agg(winner, F.sum("ballots").alias("ballots")))
 
 
 def _ranked_lists(bought: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -105,5 +106,5 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)
 ) -> DataFrame:
     """Ten new products for each masked customer, from the purchases before a cutoff."""
-    silver = silver_from_feeds(spark, data_dir)
+    silver = read_silver(spark, data_dir)
     return recommend_products(purchases(silver).where(F.col("transaction_date") < cutoff))

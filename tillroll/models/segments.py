@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.reports.customers import customer_profiles
 
 _TRAITS = ("recency_days", "transaction_count", "total_revenue")
@@ -34,4 +34,4 @@ def segment_customers(silver: DataFrame, segments: int = 5, starts: int = 2) ->
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of masked customers, to address each in its own way."""
-    return segment_customers(silver_from_feeds(spark, data_dir))
+    return segment_customers(read_silver(spark, data_dir))

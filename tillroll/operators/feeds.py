@@ -19,7 +19,7 @@ def normalize_headers(rows: DataFrame) -> DataFrame:
     doubled = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if doubled:
         raise SchemaError(f"columns occur more than once: {', '.join(doubled)}")
-    return rows.toDF(*names)
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

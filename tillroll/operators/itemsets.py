@@ -1,55 +1,108 @@
 """Exact counts of the items that share baskets.
 
-Both functions take stored or materialized rows with the columns ``basket`` and ``item``, without
+The functions take stored or materialized rows with the columns ``basket`` and ``item``, without
 repeats. No basket is cut short or left out, whatever its size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.feeds import union_all
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordering import top_rows_per_group
+from tillroll.operators.ordering import top_rows
 from tillroll.session import materialize, task_count
 
 BLOCK_SIZE = 100
+# As many of the largest baskets as a bigint has bits to spare are treated as giants.
+MAX_GIANTS = 63
 
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_items(items: DataFrame, min_baskets: int) -> DataFrame:
-    """The items that are in at least ``min_baskets``, with their ``baskets``; materialized."""
-    counts = items.groupBy("item").agg(F.count("*").alias("baskets"))
+def frequent_items(items: DataFrame, min_baskets: int, *facts: Column) -> DataFrame:
+    """The items in at least ``min_baskets``, with ``baskets`` and other facts; materialized."""
+    counts = items.groupBy("item").agg(F.count("*").alias("baskets"), *facts)
     return materialize(counts.where(F.col("baskets") >= min_baskets))
 
 
-def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    items: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE, giants: int = MAX_GIANTS
+) -> DataFrame:
     """The pairs ``item_a < item_b`` in at least ``min_baskets``.
 
     ``baskets`` counts the pair; ``baskets_a`` and ``baskets_b`` count its items. Rare items are
-    removed first. Baskets of up to ``block_size`` items are then counted where they lie, and
-    larger ones, such as a house account's day, take a route that avoids most of their pairs.
+    removed first. Baskets of up to ``block_size`` items are then counted where they lie. Larger
+    ones, such as a house account's day, are spread over the cluster, and the pairs of the largest
+    ``giants`` among them are counted without being listed.
     """
-    frequent = frequent_items(items, min_baskets)
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > block_size))
-    kept = lookup_join(items, frequent.select("item"), ["item"], "left_semi")
-    small = lookup_join(kept, large, ["basket"], "left_anti", key_source=items)
-    pairs = _pairs_in_list(small.groupBy("basket").agg(F.collect_list("item").alias("items")))
+    large = materialize(_sizes(items).where(F.col("size") > block_size))
     if large.isEmpty():
-        counts = pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+        frequent = frequent_items(items, min_baskets)
+        kept = lookup_join(items, frequent.select("item"), ["item"], "left_semi")
+        counts = _pairs_by_basket(kept).groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
     else:
-        crowded = materialize(lookup_join(kept, large, ["basket"], "inner", key_source=items))
-        counts = _count_with_large_baskets(pairs, crowded, min(min_baskets - 1, 2), block_size)
+        marked = items.join(F.broadcast(_giant_bits(large, giants)), "basket", "left")
+        frequent = frequent_items(marked, min_baskets, F.zeroifnull(F.bit_or("bit")).alias("bits"))
+        counts = _count_with_large_baskets(marked, frequent, large, min_baskets, block_size)
 
     counts = materialize(counts.where(F.col("baskets") >= min_baskets))
     named = counts
     for side in "ab":
-        totals = frequent.toDF(f"item_{side}", f"baskets_{side}")
+        totals = frequent.select("item", "baskets").toDF(f"item_{side}", f"baskets_{side}")
         named = lookup_join(named, totals, [f"item_{side}"], "inner", key_source=counts)
     return named.select(*_PAIR, "baskets", "baskets_a", "baskets_b")
 
 
+def _sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _giant_bits(large: DataFrame, giants: int) -> DataFrame:
+    """A ``bit`` of its own for each of the largest baskets; the larger, the lower."""
+    largest = top_rows(large, [F.desc("size"), "basket"], min(giants, MAX_GIANTS))
+    return largest.select("basket", F.expr("shiftleft(1L, position - 1)").alias("bit"))
+
+
+def _count_with_large_baskets(
+    marked: DataFrame, frequent: DataFrame, large: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
+    """Exact counts of every pair that is in at least ``min_baskets``, and of some others.
+
+    Each item carries the ``bits`` of the giants that hold it, so wherever a pair meets it can
+    tell how many giants it shares. A giant has to list only the pairs that reach ``min_baskets``
+    with it, and an item that is in too few larger giants cannot be part of one. This is the
+    prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
+    Cleaning" (2006).
+    """
+
+    def larger_giants(bits: Column) -> Column:
+        return F.bit_count(bits.bitwiseAND(F.col("bit") - 1))
+
+    is_ordinary = F.col("bit").isNull()
+    entries = materialize(
+        lookup_join(marked, frequent.drop("baskets"), ["item"], "inner")
+        .where(is_ordinary | (larger_giants(F.col("bits")) >= min_baskets - 1))
+        .select("basket", "bit", F.struct(F.col("item").alias("id"), "bits").alias("item"))
+    )
+    small = lookup_join(entries, large, ["basket"], "left_anti")
+    crowded = materialize(lookup_join(entries, large, ["basket"], "left_semi"))
+    pairs = _pairs_by_tile(crowded, block_size).unionByName(
+        _pairs_by_basket(small).drop("basket"), allowMissingColumns=True
+    )
+    shared = F.col("item_a.bits").bitwiseAND(F.col("item_b.bits"))
+    return (
+        pairs.where(is_ordinary | (larger_giants(shared) == min_baskets - 1))
+        .groupBy("item_a.id", "item_b.id")
+        .agg(F.count_if(is_ordinary) + F.max(F.bit_count(shared)))
+        .toDF(*_PAIR, "baskets")
+    )
+
+
+def _pairs_by_basket(items: DataFrame) -> DataFrame:
+    """Pairs from baskets that are known to be small."""
+    return _pairs_in_list(items.groupBy("basket").agg(F.collect_list("item").alias("items")))
+
+
 def _pairs_in_list(rows: DataFrame) -> DataFrame:
     """Replace the short list ``items`` by its pairs."""
     later = F.slice("items", F.col("index") + 2, F.size("items"))
@@ -61,68 +114,42 @@ def _pairs_in_list(rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_with_large_baskets(
-    small_pairs: DataFrame, crowded: DataFrame, spare: int, block_size: int
-) -> DataFrame:
-    """Exact counts of every pair that is in more than ``spare`` baskets, and of some others.
-
-    Each item sits out its ``spare`` largest baskets. Such a pair still meets in the smallest
-    basket that it shares, and the baskets sat out are then looked up for the pairs that met. So
-    one or two giant baskets yield no pairs at all. This is the prefix filter of Chaudhuri et al.,
-    "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
-    """
-    largest = top_rows_per_group(crowded, ["item"], [F.desc("size"), "basket"], spare)
-    sat_out = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("sat_out")))
-    plays = ~F.coalesce(F.array_contains("sat_out", F.col("basket")), F.lit(False))
-    playing = lookup_join(crowded, sat_out, ["item"]).where(plays)
-    pairs = small_pairs.select(*_PAIR).unionByName(_pairs_by_tile(playing, block_size))
-    met = materialize(pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets")))
-
-    missed = met
-    for item in _PAIR:
-        own = sat_out.toDF(item, f"{item}_sat_out")
-        missed = lookup_join(missed, own, [item], "inner", key_source=met)
-    either = F.array_union("item_a_sat_out", "item_b_sat_out")
-    missed = missed.select(*_PAIR, F.explode(either).alias("basket"))
-    for item in _PAIR:
-        contents = crowded.select("basket", F.col("item").alias(item))
-        missed = lookup_join(missed, contents, ["basket", item], "left_semi")
-    return (
-        met.unionByName(missed.select(*_PAIR, F.lit(1).alias("baskets")))
-        .groupBy(*_PAIR)
-        .agg(F.sum("baskets").alias("baskets"))
-    )
-
-
 def _pairs_by_tile(crowded: DataFrame, block_size: int) -> DataFrame:
     """Pairs from large baskets, which are cut into blocks; any task takes two blocks at a time."""
     blocks = materialize(
-        crowded.withColumn("blocks", F.ceil(F.col("size") / block_size))
-        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        lookup_join(crowded, materialize(_sizes(crowded)), ["basket"], "inner")
+        .withColumn("blocks", F.ceil(F.col("size") / block_size))
+        .groupBy("basket", "bit", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
     block, tile = F.col("block"), ["basket", "low", "high"]
     from_here = F.explode(F.sequence(block, F.col("blocks") - 1))
     up_to_here = F.explode(F.sequence(F.lit(0), block))
-    lows = blocks.select("basket", block, from_here, "items").toDF(*tile, "low_items")
-    highs = blocks.select("basket", up_to_here, block, "items").toDF(*tile, "high_items")
+    lows = blocks.select("basket", block, from_here, "bit", "items").toDF(*tile, "bit", "lows")
+    highs = blocks.select("basket", up_to_here, block, "items").toDF(*tile, "highs")
+    one, other = F.col("one"), F.col("other")
+    in_order = one["id"] < other["id"]
     return (
         lows.repartition(task_count(crowded.sparkSession), *tile)
-        .join(highs, tile)
-        .withColumn("one", F.explode("low_items"))
-        .withColumn("other", F.explode("high_items"))
-        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other"), F.greatest("one", "other"))
-        .toDF(*_PAIR)
+        .join(highs.hint("merge"), tile)
+        .withColumn("one", F.explode("lows"))
+        .withColumn("other", F.explode("highs"))
+        .where((F.col("low") < F.col("high")) | in_order)
+        .select(
+            "bit",
+            F.when(in_order, one).otherwise(other).alias("item_a"),
+            F.when(in_order, other).otherwise(one).alias("item_b"),
+        )
     )
 
 
 def frequent_sets(items: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
-    """The sorted lists of 2 to ``max_size`` ``items`` in at least ``min_baskets``, with ``baskets``.
+    """The sorted lists of 2 to ``max_size`` ``items`` that at least ``min_baskets`` hold.
 
-    Sets grow one item at a time, and only by merging two frequent sets of the same basket that
-    differ in their last item. If ``min_baskets`` is a share s of all baskets, at most 1/s times
-    the average basket size items are frequent, which bounds what is left of any one basket.
+    ``baskets`` counts those. Sets grow one item at a time, and only by merging two frequent sets
+    of the same basket that differ in their last item. If ``min_baskets`` is a share s of all
+    baskets, at most 1/s times the average basket size items are frequent, which bounds what is
+    left of any one basket.
     """
     frequent = frequent_items(items, min_baskets).select("item")
     held = lookup_join(items, frequent, ["item"], "left_semi")

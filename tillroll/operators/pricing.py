@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, nan_to_null
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import fits_broadcast, lookup_join, salted_join
+from tillroll.session import materialize
+
+_KEY = ["product_id"]
 
 
 def with_backfilled_price(
@@ -16,13 +19,34 @@ def with_backfilled_price(
     ``key_source`` is as in ``lookup_join``.
     """
     standard = catalog.select("product_id", nan_to_null(F.col("price")).alias("_standard_price"))
+    if fits_broadcast(standard):
+        joined = transactions.join(F.broadcast(standard), _KEY, "left")
+    else:
+        key_source = transactions if key_source is None else key_source
+        joined = _join_large_catalog(transactions, standard, key_source)
     own, listed = nan_to_null(F.col("price")), F.col("_standard_price")
     source = F.when(own.isNotNull(), "feed").when(listed.isNotNull(), "catalog").otherwise("none")
-    return (
-        lookup_join(transactions, standard, ["product_id"], key_source=key_source)
-        .withColumns({"price": F.coalesce(own, listed), "price_source": source})
-        .drop("_standard_price")
+    filled = joined.withColumns({"price": F.coalesce(own, listed), "price_source": source})
+    return filled.drop("_standard_price")
+
+
+def _join_large_catalog(
+    transactions: DataFrame, standard: DataFrame, key_source: DataFrame
+) -> DataFrame:
+    """The left join, with only the rows that lack a price shuffled to the whole catalog.
+
+    The catalog affects the other rows only by repeating them, so they are joined to its repeated
+    ids alone, which fit a broadcast long after the catalog has ceased to.
+    """
+    listings = standard.dropna(subset=_KEY).groupBy(*_KEY).count()
+    repeated_ids = materialize(listings.where(F.col("count") > 1).drop("count"))
+    repeated = materialize(lookup_join(standard, repeated_ids, _KEY, "left_semi"))
+    has_price = nan_to_null(F.col("price")).isNotNull()
+    priced = lookup_join(transactions.where(has_price), repeated, _KEY, key_source=key_source)
+    unpriced = salted_join(
+        transactions.where(~has_price), standard, _KEY, key_source=key_source.where(~has_price)
     )
+    return priced.unionByName(unpriced)
 
 
 def with_product_attributes(
@@ -34,7 +58,7 @@ def with_product_attributes(
     listings = catalog.select("product_id", F.struct(*attributes).alias("_listing"))
     preferred = {name: F.coalesce(F.col("_listing")[name], name) for name in attributes}
     return (
-        lookup_join(transactions, listings, ["product_id"])
+        lookup_join(transactions, listings, _KEY)
         .withColumns(preferred | {"in_catalog": F.col("_listing").isNotNull()})
         .drop("_listing")
     )

@@ -6,16 +6,30 @@ from pyspark.sql import functions as F
 from tillroll.rules import NO_CONTACT
 
 
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, fenced so that a later filter on ``column`` is not pushed further down.
+
+    Spark pushes a filter on a derived column down by copying the column's whole expression. For
+    a filter that drops few rows, that only parses each date or hashes each email a second time.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def dated_rows(silver: DataFrame) -> DataFrame:
     """The rows whose date could be read."""
-    return silver.where(F.col("transaction_date").isNotNull())
+    return computed_once(silver, "transaction_date").where(F.col("transaction_date").isNotNull())
+
+
+def known_buyer_rows(silver: DataFrame) -> DataFrame:
+    """The rows whose buyer is known by a masked email."""
+    return computed_once(silver, "email_masked").where(F.col("email_masked") != NO_CONTACT)
 
 
 def customer_rows(silver: DataFrame) -> DataFrame:
-    """The dated rows whose buyer is known by a masked email."""
-    return dated_rows(silver).where(F.col("email_masked") != NO_CONTACT)
+    """The rows whose date and buyer are both known."""
+    return known_buyer_rows(dated_rows(silver))
 
 
 def purchases(silver: DataFrame) -> DataFrame:
-    """The dated rows whose buyer and product are both known."""
+    """The rows whose date, buyer and product are all known."""
     return customer_rows(silver).where(F.col("product_id").isNotNull())

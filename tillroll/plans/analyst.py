@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.feeds import union_all
 from tillroll.plans.gold import BY_MONTH, GOLD_TABLES, GoldTable
 from tillroll.plans.refresh import publish
-from tillroll.plans.silver import SILVER_TABLE, silver_from_feeds
+from tillroll.plans.silver import SILVER_TABLE, read_silver
 from tillroll.sinks.warehouse import Warehouse
 
 _MONTH_LABEL = "if(year IS NULL, NULL, format_string('%04d-%02d', year, month_num))"
@@ -47,6 +47,17 @@ ORDER BY gold.total_revenue DESC, category
 """
 
 
+def attach_published(warehouse: Warehouse) -> None:
+    """Make the silver and gold tables of an earlier session's refresh readable by name."""
+    if not warehouse.attach(SILVER_TABLE):
+        raise LookupError(f"no refresh has published {SILVER_TABLE} in {warehouse.location}")
+    silver = warehouse.table(SILVER_TABLE)
+    for table in GOLD_TABLES:
+        # Files of a table that the last refresh skipped are left over from an earlier one.
+        if table.applies_to(silver):
+            warehouse.attach(table.name)
+
+
 def validation_statement(table: GoldTable) -> str:
     """The SQL that compares each group of a gold table with the same group in silver."""
     return _GOLD_AGAINST_SILVER.format(
@@ -59,11 +70,15 @@ def validation_statement(table: GoldTable) -> str:
 
 
 def validate_gold(warehouse: Warehouse) -> DataFrame:
-    """One row per published gold table and group, with ``status`` ok, differs or missing."""
-    published = warehouse.table_names()
-    tables = [table for table in GOLD_TABLES if table.name in published]
-    if not tables:
-        raise LookupError(f"namespace {warehouse.namespace} holds no gold tables")
+    """One row per gold table and group, with ``status`` ok, differs or missing.
+
+    Raises ``LookupError`` if a gold table that silver calls for is not published at all.
+    """
+    silver, published = warehouse.table(SILVER_TABLE), warehouse.table_names()
+    tables = [table for table in GOLD_TABLES if table.applies_to(silver)]
+    absent = [table.name for table in tables if table.name not in published]
+    if absent:
+        raise LookupError(f"namespace {warehouse.namespace} lacks {', '.join(absent)}")
     return union_all(warehouse.sql(validation_statement(table)) for table in tables)
 
 
@@ -73,10 +88,10 @@ def adhoc_sql_over_tables(
     statement: str = ONLINE_SHARE_STATEMENT,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Publish a private copy of silver and gold from the feeds, and run a statement over it.
+    """Publish a private copy of silver and gold, and run a statement over it.
 
     To query tables that are already published, use ``Warehouse.sql``.
     """
     warehouse = Warehouse(spark)
-    publish(silver_from_feeds(spark, data_dir), warehouse)
+    publish(read_silver(spark, data_dir), warehouse)
     return warehouse.sql(statement, parameters)

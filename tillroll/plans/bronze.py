@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.rules import CONTACT_COLUMNS
 from tillroll.schemas import Layout
 from tillroll.session import materialize
 from tillroll.sinks.warehouse import Warehouse
@@ -17,7 +18,7 @@ PRODUCTS_TABLE = "bronze_products"
 REJECTED_TABLE = "rejected_workbooks"
 
 # The columns that say where in which file a bronze row stood.
-ORIGIN_COLUMNS = ("file_id", "row_num", "source_system")
+ORIGIN: Layout = {"file_id": "bigint", "row_num": "int", "source_system": "string"}
 
 
 def is_transaction_upload() -> Column:
@@ -31,31 +32,65 @@ def is_product_upload() -> Column:
 
 
 @dataclass(frozen=True)
-class BronzeLoader:
-    """Writes workbooks into a warehouse. The layouts say which columns a file must have."""
+class Layouts:
+    """The columns that a transaction workbook and a product workbook must have."""
 
-    warehouse: Warehouse
-    feed_layout: Layout
-    product_layout: Layout
+    feed: Layout
+    product: Layout
 
-    def check(self, uploads: DataFrame) -> DataFrame:
-        """Unpack the files once, list the unusable ones with a reason, and return the sheets."""
-        sheets = materialize(workbooks.read_sheets(uploads))
-        checked = workbooks.with_header_check(sheets, self.feed_layout, self.product_layout)
-        rejected = workbooks.header_report(checked).where(F.col("status") != workbooks.ACCEPTED)
-        named = uploads.drop("file_bytes").join(rejected, "file_id")
-        self.warehouse.replace(REJECTED_TABLE, named.withColumnRenamed("status", "reason"))
-        return checked
 
-    def land_transactions(self, checked: DataFrame) -> DataFrame:
+DECLARED_LAYOUTS = Layouts(schemas.TRANSACTION, schemas.PRODUCT)
+
+
+def infer_layouts(sheets: DataFrame) -> Layouts:
+    """Layouts for workbooks with columns of their own, such as a store code or textual ids.
+
+    Ids and unknown columns take the type of their values. Columns that cleaning computes with
+    keep their declared type, so that one stray word cannot turn all prices into text.
+    """
+    feed = workbooks.infer_layout(sheets.where(is_transaction_upload()))
+    product = workbooks.infer_layout(sheets.where(is_product_upload()))
+    schemas.require_columns(feed, schemas.REQUIRED_TRANSACTION_COLUMNS, "the transaction sheet")
+    schemas.require_columns(product, schemas.REQUIRED_PRODUCT_COLUMNS, "the product sheet")
+    id_types = {feed["product_id"], product["product_id"]}
+    settled = {**schemas.TRANSACTION, **dict.fromkeys(CONTACT_COLUMNS, "string")} | {
+        "product_id": "bigint" if id_types == {"bigint"} else "string",
+        "transaction_id": "bigint" if feed.get("transaction_id") == "bigint" else "string",
+    }
+
+    def settle(layout: Layout) -> Layout:
+        return {name: settled.get(name, kind) for name, kind in layout.items()}
+
+    return Layouts(settle(feed), settle(product))
+
+
+class BronzeLoader:
+    """Unpacks uploads once and writes them into a warehouse; without layouts it infers them."""
+
+    def __init__(
+        self, uploads: DataFrame, warehouse: Warehouse, layouts: Layouts | None = DECLARED_LAYOUTS
+    ) -> None:
+        sheets = materialize(workbooks.read_sheets(uploads))
+        self._files = uploads.drop("file_bytes")
+        self._warehouse = warehouse
+        self._layouts = layouts = layouts or infer_layouts(sheets)
+        self._sheets = workbooks.with_header_check(sheets, layouts.feed, layouts.product)
+
+    def set_aside_unusable(self) -> DataFrame:
+        """Replace the table of unreadable and mismatched files, each with its ``reason``."""
+        report = workbooks.header_report(self._sheets).withColumnRenamed("status", "reason")
+        unusable = self._files.join(report.where(F.col("reason") != workbooks.ACCEPTED), "file_id")
+        return self._warehouse.replace(REJECTED_TABLE, unusable)
+
+    def land_transactions(self) -> DataFrame:
         """Replace the table of transaction rows. Repeated rows and files all stay."""
-        rows = workbooks.typed_rows(checked.where(is_transaction_upload()), self.feed_layout)
-        return self.warehouse.replace(TRANSACTIONS_TABLE, rows)
+        rows = workbooks.typed_rows(self._sheets.where(is_transaction_upload()), self._layouts.feed)
+        return self._warehouse.replace(TRANSACTIONS_TABLE, rows)
 
-    def land_products(self, checked: DataFrame) -> DataFrame:
+    def land_products(self) -> DataFrame:
         """Replace the table of product rows."""
-        rows = workbooks.typed_rows(checked.where(is_product_upload()), self.product_layout)
-        return self.warehouse.replace(PRODUCTS_TABLE, rows)
+        rows = workbooks.typed_rows(self._sheets.where(is_product_upload()), self._layouts.product)
+        return self._warehouse.replace(PRODUCTS_TABLE, rows)
 
 
 def type_drift(column_types: DataFrame) -> DataFrame:
@@ -84,10 +119,10 @@ def bronze_workbook_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Land both systems' transaction workbooks as one typed table, and return it."""
-    warehouse = Warehouse(spark, output_dir, namespace)
-    loader = BronzeLoader(warehouse, schemas.TRANSACTION, schemas.PRODUCT)
     uploads = read_uploads(spark, data_dir).where(is_transaction_upload())
-    return loader.land_transactions(loader.check(uploads))
+    loader = BronzeLoader(uploads, Warehouse(spark, output_dir, namespace))
+    loader.set_aside_unusable()
+    return loader.land_transactions()
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +146,12 @@ def workbook_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns change type between a source's files, and the type to declare for each."""
     return type_drift(workbooks.column_types(workbooks.read_sheets(read_uploads(spark, data_dir))))
+
+
+def workbook_lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells, such as a discount of ``10%``, that bronze holds as null although they are filled.
+
+    Each is given by file, row and column, so that whoever keeps the sheet can correct it.
+    """
+    sheets = workbooks.with_header_check(workbooks.read_sheets(read_uploads(spark, data_dir)))
+    return workbooks.lost_values(sheets, {**schemas.PRODUCT, **schemas.TRANSACTION})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.sinks.warehouse import Warehouse
 
 
@@ -93,8 +93,8 @@ GOLD_TABLES = (BY_CATEGORY, BY_CITY, BY_PRODUCT, BY_MONTH, BY_CHANNEL)
 
 
 def _rebuild(table: GoldTable, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Replace one gold table from the feeds; if they lack its key, skip it and return no rows."""
-    silver = silver_from_feeds(warehouse.spark, data_dir)
+    """Replace one gold table; if silver lacks its key, skip it and return no rows."""
+    silver = read_silver(warehouse.spark, data_dir)
     if table.applies_to(silver):
         return table.in_order(table.publish(silver, warehouse))
     warehouse.withdraw(table.name)
@@ -139,4 +139,4 @@ def gold_revenue_by_channel(
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures over all silver rows."""
-    return headline_figures(silver_from_feeds(spark, data_dir))
+    return headline_figures(read_silver(spark, data_dir))

@@ -18,7 +18,6 @@ from tillroll.plans.gold import GOLD_TABLES, headline_figures
 from tillroll.plans.silver import CSV_EXPORT, SILVER_TABLE, build_silver, clean_and_price
 from tillroll.quality.accounting import stage_counts
 from tillroll.rules import DEFAULT_RULES, CleaningRules
-from tillroll.schemas import Layout
 from tillroll.session import materialize
 from tillroll.sinks.csv_export import export_csv
 from tillroll.sinks.warehouse import Warehouse
@@ -81,18 +80,19 @@ def refresh_from_workbooks(
     uploads: DataFrame,
     warehouse: Warehouse,
     rules: CleaningRules = DEFAULT_RULES,
-    feed_layout: Layout = schemas.TRANSACTION,
-    product_layout: Layout = schemas.PRODUCT,
+    layouts: bronze.Layouts | None = bronze.DECLARED_LAYOUTS,
 ) -> dict[str, DataFrame]:
     """Go from uploaded workbooks to silver, gold and the CSV export, and return those by name.
 
     The bronze tables, the list of rejected files and the stage counts are stored next to them.
+    Without ``layouts``, the columns and their types are inferred from the files.
     """
-    loader = bronze.BronzeLoader(warehouse, feed_layout, product_layout)
-    sheets = loader.check(uploads.where(bronze.is_transaction_upload() | bronze.is_product_upload()))
-    landed, catalog = loader.land_transactions(sheets), loader.land_products(sheets)
+    uploads = uploads.where(bronze.is_transaction_upload() | bronze.is_product_upload())
+    loader = bronze.BronzeLoader(uploads, warehouse, layouts)
+    log.info("workbooks set aside: %d", loader.set_aside_unusable().count())
+    landed, catalog = loader.land_transactions(), loader.land_products()
 
-    merged = materialize(count_copies(landed.drop(*bronze.ORIGIN_COLUMNS)))
+    merged = materialize(count_copies(landed.drop(*bronze.ORIGIN)))
     feeds = {
         source: landed.where(F.col("source_system") == source)
         for source in (schemas.FEED_A, schemas.FEED_B)

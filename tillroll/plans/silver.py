@@ -6,10 +6,11 @@ from tillroll.operators import cleaning
 from tillroll.operators.pricing import has_valid_revenue, with_backfilled_price, with_revenue
 from tillroll.rules import DEFAULT_RULES, CleaningRules
 from tillroll.schemas import REQUIRED_TRANSACTION_COLUMNS, quoted, require_columns
-from tillroll.session import job_folder
+from tillroll.session import job_folder, subfolder
 from tillroll.sinks.csv_export import export_csv
+from tillroll.sinks.folders import folder_exists, is_fully_written
 from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources.tables import read_catalog, read_transactions
+from tillroll.sources.tables import FEED_A_TABLE, read_catalog, read_transactions, table_path
 
 SILVER_TABLE = "retail_silver"
 CSV_EXPORT = "csv_export"
@@ -20,8 +21,8 @@ def build_silver(
 ) -> DataFrame:
     """Silver rows from raw transactions, of which exact copies count once.
 
-    Removing the copies is the only shuffle while the catalog fits a broadcast. It comes before
-    the cleaning, so rows that differ only in spelling stay apart.
+    The copies are removed before the cleaning, so rows that differ only in spelling stay apart.
+    That is the only shuffle of all rows, as long as the catalog's repeated ids fit a broadcast.
     """
     return clean_and_price(transactions.distinct(), catalog, rules, key_source=transactions)
 
@@ -36,7 +37,7 @@ def clean_and_price(
 
     ``key_source`` is as in ``lookup_join``.
     """
-    require_columns(distinct_rows, REQUIRED_TRANSACTION_COLUMNS, "the transaction input")
+    require_columns(distinct_rows.columns, REQUIRED_TRANSACTION_COLUMNS, "the transaction input")
     sales = with_backfilled_price(cleaning.keep_sales(distinct_rows), catalog, key_source)
     silver = (
         with_revenue(sales.drop("price_source"))
@@ -61,6 +62,18 @@ def silver_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_silver(read_transactions(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver for a report, from a folder of landed feeds or from the output of a refresh.
+
+    The second is far cheaper, since the report then reads a few columns of a stored table.
+    """
+    published = subfolder(data_dir, SILVER_TABLE)
+    has_feeds = folder_exists(spark, table_path(data_dir, FEED_A_TABLE))
+    if not has_feeds and is_fully_written(spark, published):
+        return spark.read.parquet(published)
+    return silver_from_feeds(spark, data_dir)
+
+
 def silver_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:

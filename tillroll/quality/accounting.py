@@ -82,26 +82,25 @@ def rejected_rows(merged: DataFrame, catalog: DataFrame) -> DataFrame:
         for name in _present(merged, "transaction_id", *_PRICING_COLUMNS)
     ]
     email = mask_contact(F.col("email")).alias("email_masked")
-    rows = materialize(merged.select(*figures, email, "copies"))
+    quantity, revenue, copies = F.col("quantity"), F.col("revenue"), F.col("copies")
+    # Most rows come once and are sound at their own price, whatever the catalog says.
+    is_sound = (copies == 1) & (quantity > 0) & has_valid_revenue()
+    suspects = with_revenue(merged).where(~is_sound.eqNullSafe(True))
+    rows = materialize(suspects.select(*figures, email, copies))
     shown = rows.drop("copies").columns
 
     def rejected(candidates: DataFrame, reason: Column) -> DataFrame:
         return candidates.select(*shown, reason.alias("reason")).dropna(subset=["reason"])
 
-    quantity, revenue = F.col("quantity"), F.col("revenue")
     sales = keep_sales(rows).withColumn("raw_price", F.col("price"))
     priced = with_revenue(with_backfilled_price(sales, catalog))
+    no_sale = F.when(quantity.isNull(), "missing_quantity").when(quantity <= 0, "invalid_quantity")
+    no_revenue = F.when(revenue.isNull(), "missing_revenue").when(revenue < 0, "negative_revenue")
     return union_all(
         [
-            rejected(repeat_rows(rows, F.col("copies") - 1), F.lit("duplicate")),
-            rejected(
-                rows,
-                F.when(quantity.isNull(), "missing_quantity").when(quantity <= 0, "invalid_quantity"),
-            ),
-            rejected(
-                priced.withColumn("price", F.col("raw_price")),
-                F.when(revenue.isNull(), "missing_revenue").when(revenue < 0, "negative_revenue"),
-            ),
+            rejected(repeat_rows(rows, copies - 1), F.lit("duplicate")),
+            rejected(rows, no_sale),
+            rejected(priced.withColumn("price", F.col("raw_price")), no_revenue),
         ]
     )
 

@@ -1,12 +1,14 @@
-"""Which date layouts the feeds use, and how much rides on reading them the right way round."""
+"""Which date layouts the feeds use, and how much revenue rides on dates that may be wrong."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import measures
 from tillroll.functions.dates import date_readings
 from tillroll.functions.money import or_zero, total
 from tillroll.operators.feeds import Feeds, stack_feeds
-from tillroll.plans.silver import clean_and_price
+from tillroll.operators.selections import dated_rows
+from tillroll.plans.silver import clean_and_price, read_silver
 from tillroll.rules import DEFAULT_RULES, CleaningRules
 from tillroll.sources.tables import read_catalog, read_feeds, read_transactions
 
@@ -68,6 +70,31 @@ def day_first_shift(
     )
 
 
+def crowded_days(
+    silver: DataFrame, factor: int = 5, min_rows: int = 5, days_around: int = 14
+) -> DataFrame:
+    """The days with ``min_rows`` and over ``factor`` times the average of the days around them.
+
+    Days without sales count as 0. The window runs over one row per day of the calendar.
+    """
+    around = Window.orderBy(F.unix_date("sale_date")).rangeBetween(-days_around, days_around)
+    rows, nearby_rows = F.col("transaction_count"), F.col("nearby_rows")
+    return (
+        dated_rows(silver)
+        .groupBy(F.col("transaction_date").alias("sale_date"))
+        .agg(measures.total_revenue(), measures.transaction_count())
+        .withColumn("nearby_rows", F.sum(rows).over(around) - rows)
+        .where((rows >= min_rows) & (rows * 2 * days_around > nearby_rows * factor))
+        .withColumn("usual_count", nearby_rows / (2 * days_around))
+        .drop("nearby_rows")
+    )
+
+
+def suspect_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates that parse well but hold too many sales to be true, such as a till's default day."""
+    return crowded_days(read_silver(spark, data_dir))
+
+
 def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date layouts that each source system sends, and how many dates cannot be read."""
     return date_rule_usage(read_feeds(spark, data_dir))

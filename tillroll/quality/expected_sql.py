@@ -207,3 +207,38 @@ DATE_PREVIEW = f"""{WITH_SILVER}
 SELECT (row_number() OVER (ORDER BY transaction_id, transaction_date))::INT AS position,
        transaction_id, transaction_date, year, month_name, quarter, day_of_week
 FROM silver ORDER BY position LIMIT 20"""
+
+CROWDED_DAYS = f"""{WITH_SILVER},
+days AS MATERIALIZED (
+    SELECT transaction_date AS sale_date, {total()} AS total_revenue, count(*) AS transaction_count
+    FROM silver WHERE transaction_date IS NOT NULL GROUP BY ALL
+)
+SELECT * EXCLUDE (nearby_rows), nearby_rows / 28 AS usual_count
+FROM (
+    SELECT *, (SELECT coalesce(sum(transaction_count), 0) FROM days AS other
+               WHERE abs(other.sale_date - days.sale_date) BETWEEN 1 AND 14) AS nearby_rows
+    FROM days
+)
+WHERE transaction_count >= 5 AND transaction_count * 28 > nearby_rows * 5"""
+
+SILENCES = """
+SELECT *, date_diff('microsecond', silent_from,
+                    coalesce(silent_until, (SELECT max(arrived_at) FROM txn_arrivals)))
+          // 1000000 AS silent_seconds
+FROM (
+    SELECT source_system, arrived_at AS silent_from,
+           lead(arrived_at) OVER (PARTITION BY source_system ORDER BY arrived_at) AS silent_until
+    FROM txn_arrivals
+)
+WHERE silent_seconds >= 12 * 3600"""
+
+CUSTOMERS_SINGLED_OUT = f"""{WITH_SILVER}
+SELECT city, count(DISTINCT email_masked) AS customers,
+       count(DISTINCT email_masked)
+           FILTER (bearers = 1 AND customer_name NOT IN ('Not Provided', '')) AS singled_out,
+       100 * singled_out / customers AS singled_out_pct
+FROM (
+    SELECT *, count(DISTINCT email_masked) OVER (PARTITION BY city, customer_name) AS bearers
+    FROM silver WHERE email_masked <> 'MASKED_NONE'
+)
+GROUP BY city"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import resolve_date
 from tillroll.functions.money import TOTAL, nan_to_null
 from tillroll.operators.feeds import count_copies, stack_feeds
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.sources import tables
 
 
@@ -91,7 +91,7 @@ def audit_product_keys(transactions: DataFrame, catalog: DataFrame) -> DataFrame
 
 def duplicates_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that silver holds twice because they were retyped or their product is."""
-    return repeated_silver_rows(silver_from_feeds(spark, data_dir))
+    return repeated_silver_rows(read_silver(spark, data_dir))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tillroll.operators.copies import repeat_rows
 from tillroll.operators.feeds import count_copies
 from tillroll.operators.joins import lookup_join
 from tillroll.operators.ordering import top_rows
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.schemas import quoted
 from tillroll.session import materialize
 
@@ -61,12 +61,12 @@ def preview_dates(silver: DataFrame, count: int = 20) -> DataFrame:
 
 def stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same twenty silver rows on every run, to see that their dates were read properly."""
-    return preview_dates(silver_from_feeds(spark, data_dir))
+    return preview_dates(read_silver(spark, data_dir))
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One percent of the silver rows of every category, the same on every run."""
     shown = ("transaction_id", "product_id", "transaction_date", "revenue")
-    silver = silver_from_feeds(spark, data_dir).select("category", *shown)
+    silver = read_silver(spark, data_dir).select("category", *shown)
     sample = stratified_sample(silver, "category", one_in=100)
     return sample.select("category", F.col("stratum_rows").alias("category_rows"), *shown)

@@ -1,5 +1,5 @@
 """Dashboard pages and analyses of sales.
 
-Each report is a function of a silver DataFrame, so it runs on the published table. Next to it
-stands a job of ``(spark, data_dir)`` that answers straight from the landed feeds.
+Each report is a function of a silver DataFrame. Next to it stands a job of ``(spark, data_dir)``,
+where the folder holds either the landed feeds or the tables that a refresh has published.
 """

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.itemsets import frequent_pairs, frequent_sets
 from tillroll.operators.selections import purchases
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.session import materialize
 
 
 def _baskets(silver: DataFrame) -> tuple[DataFrame, int]:
     """The contents of all baskets, and the number of baskets."""
-    basket = F.concat_ws(":", "email_masked", F.unix_date("transaction_date"))
-    items = materialize(purchases(silver).select(basket, "product_id").toDF("basket", "item").distinct())
+    basket = F.concat_ws(":", "email_masked", F.unix_date("transaction_date")).alias("basket")
+    item = F.col("product_id").alias("item")
+    items = materialize(purchases(silver).select(basket, item).distinct())
     return items, items.select("basket").distinct().count()
 
 
@@ -52,9 +53,9 @@ def product_bundles(
 
 def product_pairs_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs from the whole range that share three baskets or more, for cross-selling."""
-    return product_pairs(silver_from_feeds(spark, data_dir))
+    return product_pairs(read_silver(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bundles of two to four products that are in at least one basket in a thousand."""
-    return product_bundles(silver_from_feeds(spark, data_dir))
+    return product_bundles(read_silver(spark, data_dir))

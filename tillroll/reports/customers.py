@@ -10,7 +10,7 @@ from tillroll.functions.dates import month_number
 from tillroll.functions.money import TOTAL
 from tillroll.operators.ordering import exact_quantiles
 from tillroll.operators.selections import customer_rows
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.session import materialize
 
 
@@ -86,7 +86,7 @@ def cohort_retention(silver: DataFrame) -> DataFrame:
 
 
 def channel_mix(silver: DataFrame) -> DataFrame:
-    """Per year: the customers who buy ``online``, ``offline``, ``both`` ways or in ``other`` ways."""
+    """Per year: the customers who buy ``online``, ``offline``, in ``both`` or ``other`` ways."""
     online, offline = (F.bool_or(F.col("sales_channel") == name) for name in ("Online", "Offline"))
     mix = F.when(online & offline, "both").when(online, "online").when(offline, "offline")
     return (
@@ -108,14 +108,14 @@ def channel_mix(silver: DataFrame) -> DataFrame:
 
 def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's scores from 1 to 5 for how recently, how often and how much they buy."""
-    return value_scores(silver_from_feeds(spark, data_dir))
+    return value_scores(read_silver(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the customers won in each month are kept."""
-    return cohort_retention(silver_from_feeds(spark, data_dir))
+    return cohort_retention(read_silver(spark, data_dir))
 
 
 def customer_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers use one channel or both each year, and what each group spends."""
-    return channel_mix(silver_from_feeds(spark, data_dir))
+    return channel_mix(read_silver(spark, data_dir))

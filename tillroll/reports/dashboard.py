@@ -10,7 +10,8 @@ from tillroll.functions.dates import DAY_NAMES, month_label
 from tillroll.functions.money import AMOUNT, TOTAL, or_zero, percent_share, rounded_ratio
 from tillroll.operators.ordering import with_rank
 from tillroll.plans.gold import revenue_by_city
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
+from tillroll.session import task_count
 from tillroll.sources.tables import read_city_directory
 
 SLICERS = ("year", "quarter", "category", "sales_channel")
@@ -104,20 +105,27 @@ def regional_page(city_figures: DataFrame, directory: DataFrame) -> DataFrame:
 def figures_for_all_slicers(silver: DataFrame) -> DataFrame:
     """Revenue, transactions and exact unique customers for every subset of the slicers.
 
-    The cube multiplies its input by sixteen, so it is fed one row per cell and customer.
+    ``cube`` with a distinct count would shuffle each customer sixteen times. Here a customer's
+    rows, reduced to one per cell, are brought together once and multiplied where they lie.
     """
-    in_use = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in SLICERS))
-    cube = (
+    in_use = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(SLICERS)}
+    names = F.concat_ws(",", *(F.when(used, name) for name, used in in_use.items()))
+    figures = (
         _cells(silver, *SLICERS, "email_masked")
-        .cube(*SLICERS)
+        .repartition(task_count(silver.sparkSession), "email_masked")
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SLICERS) - 1))))
+        .withColumns({name: F.when(used, F.col(name)) for name, used in in_use.items()})
+        .groupBy("subset", *SLICERS, "email_masked")
+        .agg(measures.total_revenue("revenue"), F.sum("rows").alias("rows"))
+        .groupBy("subset", *SLICERS)
         .agg(
-            F.when(in_use == "", "all").otherwise(in_use).alias("grouped_by"),
             measures.total_revenue(),
             F.sum("rows").alias("transaction_count"),
-            measures.unique_customers(),
+            F.count("email_masked").alias("unique_customers"),
         )
     )
-    return cube.select("grouped_by", *cube.drop("grouped_by").columns)
+    grouped_by = F.when(F.col("subset") == 0, "all").otherwise(names).alias("grouped_by")
+    return figures.select(grouped_by, *figures.drop("subset").columns)
 
 
 def revenue_by_weekday(silver: DataFrame) -> DataFrame:
@@ -138,37 +146,37 @@ def executive_summary_by_year(
     spark: SparkSession, data_dir: str, years: Collection[int] = (2023, 2024)
 ) -> DataFrame:
     """The executive page: headline figures, monthly line and channel split for some years."""
-    return executive_page(silver_from_feeds(spark, data_dir), years)
+    return executive_page(read_silver(spark, data_dir), years)
 
 
 def revenue_analysis_by_quarter(
     spark: SparkSession, data_dir: str, quarters: Collection[int] = (1, 4)
 ) -> DataFrame:
     """The revenue page: revenue by category and by city for some quarters."""
-    return revenue_page(silver_from_feeds(spark, data_dir), quarters)
+    return revenue_page(read_silver(spark, data_dir), quarters)
 
 
 def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices of the channel donut and the tiles of the category treemap."""
-    return channel_and_category_shares(silver_from_feeds(spark, data_dir))
+    return channel_and_category_shares(read_silver(spark, data_dir))
 
 
 def product_performance_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product page: how each product stands within its category."""
-    return product_page(silver_from_feeds(spark, data_dir))
+    return product_page(read_silver(spark, data_dir))
 
 
 def regional_insights_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional page: where each city lies and how it stands within its region."""
-    cities = revenue_by_city(silver_from_feeds(spark, data_dir))
+    cities = revenue_by_city(read_silver(spark, data_dir))
     return regional_page(cities, read_city_directory(spark, data_dir))
 
 
 def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures for every setting of the slicers, so that the dashboard only looks them up."""
-    return figures_for_all_slicers(silver_from_feeds(spark, data_dir))
+    return figures_for_all_slicers(read_silver(spark, data_dir))
 
 
 def weekday_payment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """On which weekdays each channel and payment method takes its money."""
-    return revenue_by_weekday(silver_from_feeds(spark, data_dir))
+    return revenue_by_weekday(read_silver(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.functions.money import TOTAL, discount_rate, line_amount, or_zero
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 
 
 def discount_costs(silver: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def quantity_response(silver: DataFrame) -> DataFrame:
 
 def discount_cost_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each category gives away at each discount rate."""
-    return discount_costs(silver_from_feeds(spark, data_dir))
+    return discount_costs(read_silver(spark, data_dir))
 
 
 def discount_quantity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more units a sale holds in each category as its discount grows."""
-    return quantity_response(silver_from_feeds(spark, data_dir))
+    return quantity_response(read_silver(spark, data_dir))

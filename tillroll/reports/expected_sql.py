@@ -12,9 +12,11 @@ from tillroll.functions.expected_sql import (
 )
 from tillroll.plans.expected_sql import (
     DISTINCT_FEEDS,
+    FEEDS,
     REVENUE_BY_CITY,
     REVENUE_BY_PRODUCT,
     WITH_SILVER,
+    silver_of,
 )
 
 _WITH_CUSTOMER_ROWS = f"""{WITH_SILVER},
@@ -89,7 +91,9 @@ SELECT sales_channel, payment_method, {_WEEKDAY_COLUMNS},
        {total("if(day_of_week IS NULL, revenue, 0)")} AS undated, {total()} AS total_revenue
 FROM silver GROUP BY ALL"""
 
-_PERCENT_CHANGE = ratio("100 * (now.monthly_revenue - past.monthly_revenue)", "past.monthly_revenue", 28)
+_PERCENT_CHANGE = ratio(
+    "100 * (now.monthly_revenue - past.monthly_revenue)", "past.monthly_revenue", 28
+)
 
 MONTH_OVER_MONTH = f"""{WITH_SILVER},
 months AS (
@@ -127,6 +131,28 @@ FROM (
     FROM calendar LEFT JOIN silver USING (sales_channel, transaction_date) GROUP BY ALL
 )"""
 
+_VOLUME_EFFECT = ratio("past.revenue * (now.units - past.units)", "past.units", 28)
+
+REVENUE_BRIDGE = f"""{WITH_SILVER},
+now AS MATERIALIZED (
+    SELECT category, year, product_name, sum(quantity)::BIGINT AS units, sum(revenue) AS revenue
+    FROM silver WHERE year IS NOT NULL GROUP BY ALL
+),
+effects AS (
+    SELECT coalesce(now.category, past.category) AS category,
+           coalesce(now.year, past.year + 1) AS year,
+           past.revenue AS earlier, now.revenue AS later, {_VOLUME_EFFECT} AS volume
+    FROM now FULL JOIN now AS past ON now.category = past.category AND now.year = past.year + 1
+         AND now.product_name IS NOT DISTINCT FROM past.product_name
+)
+SELECT category, year, {total("earlier")} AS prior_revenue,
+       {total("coalesce(volume, 0)")} AS volume_effect,
+       {total("coalesce(later - earlier - volume, 0)")} AS price_effect,
+       {total("if(earlier IS NULL, later, 0)")} AS new_products_effect,
+       {total("if(later IS NULL, -earlier, 0)")} AS dropped_products_effect,
+       {total("later")} AS total_revenue
+FROM effects GROUP BY category, year HAVING count(earlier) > 0 AND count(later) > 0"""
+
 BEST_PRODUCTS = f"""
 SELECT (row_number() OVER ({_BEST_PRODUCT_FIRST}))::INT AS position, *
 FROM ({REVENUE_BY_PRODUCT}) ORDER BY position LIMIT 10"""
@@ -187,6 +213,18 @@ FROM (
     FROM {DISTINCT_FEEDS} WHERE quantity <> 0 GROUP BY product_id
 )"""
 
+_REVERSED_FEEDS = f"(SELECT * REPLACE (try(-quantity) AS quantity) FROM {FEEDS})"
+
+REVENUE_AFTER_RETURNS = f"""{WITH_SILVER},
+movements AS (
+    SELECT year, month_num, revenue AS sold, 0 AS refunded FROM silver
+    UNION ALL SELECT year, month_num, 0, revenue FROM {silver_of(_REVERSED_FEEDS)}
+)
+SELECT year, month_num, {total("sold")} AS gross_revenue, {total("refunded")} AS refunds,
+       {total("sold - refunded")} AS net_revenue,
+       100 * refunds::DOUBLE / nullif(gross_revenue, 0) AS refund_pct
+FROM movements GROUP BY year, month_num"""
+
 MATCHED_RETURNS = f"""
 WITH lines AS MATERIALIZED (
     SELECT row_number() OVER () AS line, transaction_id, product_id, quantity,
@@ -273,7 +311,9 @@ GROUP BY ids HAVING count(*) >= 3 AND count(*) * 1000 >= {_ALL_BASKETS}"""
 
 # The exact figures that the monthly customer sketches estimate.
 TRAILING_CUSTOMERS = f"""{_WITH_CUSTOMER_ROWS},
-months AS (SELECT DISTINCT category, date_trunc('month', transaction_date)::DATE AS month_start FROM known)
+months AS (
+    SELECT DISTINCT category, date_trunc('month', transaction_date)::DATE AS month_start FROM known
+)
 SELECT category, month_start,
        count(DISTINCT email_masked) FILTER (transaction_date >= month_start) AS customers_month,
        count(DISTINCT email_masked) AS customers_3m

@@ -7,7 +7,7 @@ from tillroll.functions import measures
 from tillroll.functions.money import TOTAL
 from tillroll.operators.ordering import top_rows, top_rows_per_group, with_rank, with_running_total
 from tillroll.plans.gold import revenue_by_product
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 
 
 def _best_first(name: str) -> list[Column]:
@@ -60,24 +60,24 @@ def classify_products(silver: DataFrame, a_percent: int = 80, b_percent: int = 9
 
 def top_ten_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most revenue."""
-    return best_products(silver_from_feeds(spark, data_dir))
+    return best_products(read_silver(spark, data_dir))
 
 
 def top_ten_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities with the most revenue."""
-    return best_cities(silver_from_feeds(spark, data_dir))
+    return best_cities(read_silver(spark, data_dir))
 
 
 def top_products_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best sellers of each city."""
-    return best_products_by_city(silver_from_feeds(spark, data_dir))
+    return best_products_by_city(read_silver(spark, data_dir))
 
 
 def product_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every product stands in the whole range."""
-    return rank_products(silver_from_feeds(spark, data_dir))
+    return rank_products(read_silver(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few products that bring 80% of the revenue, the next 15%, and the long tail."""
-    return classify_products(silver_from_feeds(spark, data_dir))
+    return classify_products(read_silver(spark, data_dir))

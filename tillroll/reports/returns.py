@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import resolve_date
-from tillroll.functions.digests import mask_contact, normalize_contact
-from tillroll.operators.cleaning import keep_sales
+from tillroll.functions.money import TOTAL, or_zero, percent_share
+from tillroll.operators.cleaning import keep_sales, with_dates, with_masked_contacts
 from tillroll.operators.joins import as_of_join
-from tillroll.sources.tables import read_transactions
+from tillroll.operators.selections import purchases
+from tillroll.plans.silver import clean_and_price
+from tillroll.sources.tables import read_catalog, read_transactions
 
 
 def return_rates(transactions: DataFrame) -> DataFrame:
@@ -32,35 +33,52 @@ def match_returns(transactions: DataFrame) -> DataFrame:
     Of several purchases on one day the highest transaction id counts. Anonymous returns, and
     those without a product or date, stay unmatched.
     """
-    keys = ["email_masked", "product_id"]
-    point = (
-        mask_contact(F.col("email")).alias("email_masked"),
-        "product_id",
-        resolve_date(F.col("transaction_date")).alias("day"),
-    )
-    returns = (
-        transactions.where(F.col("quantity") < 0)
-        .distinct()
-        .select(*point, F.col("transaction_id").alias("return_id"))
-    )
+    keys, day = ["email_masked", "product_id"], "transaction_date"
+    returned = transactions.where(F.col("quantity") < 0).distinct()
+    returns = with_masked_contacts(with_dates(returned)).select(*keys, day, "transaction_id")
     bought = (
-        keep_sales(transactions)
-        .where(normalize_contact(F.col("email")).isNotNull())
-        .groupBy(*point)
+        purchases(with_masked_contacts(with_dates(keep_sales(transactions))))
+        .groupBy(*keys, day)
         .agg(F.max("transaction_id").alias("purchase_id"))
-        .withColumn("purchase_date", F.col("day"))
+        .withColumn("purchase_date", F.col(day))
     )
-    return as_of_join(returns, bought, keys, "day").select(
-        "return_id",
+    return as_of_join(returns, bought, keys, day).select(
+        F.col("transaction_id").alias("return_id"),
         "product_id",
         "email_masked",
-        F.col("day").alias("return_date"),
+        F.col(day).alias("return_date"),
         "purchase_id",
         "purchase_date",
-        F.datediff("day", "purchase_date").alias("days_kept"),
+        F.datediff(day, "purchase_date").alias("days_kept"),
+    )
+
+
+def revenue_after_returns(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per month: silver's revenue, the ``refunds`` for that month's returns, and what is left.
+
+    A return is cleaned and priced like a sale of as many units. Undated rows form a month of nulls.
+    """
+    quantity, is_return = F.col("quantity"), F.col("is_return")
+    units = F.greatest(quantity, F.try_subtract(F.lit(0), quantity))
+    as_sales = transactions.distinct().withColumns({"is_return": quantity < 0, "quantity": units})
+    gross, refunds = F.col("gross_revenue"), F.col("refunds")
+    return (
+        clean_and_price(as_sales, catalog, key_source=transactions)
+        .groupBy("year", "month_num")
+        .agg(
+            or_zero(F.sum(F.when(~is_return, F.col("revenue")))).alias("gross_revenue"),
+            or_zero(F.sum(F.when(is_return, F.col("revenue")))).alias("refunds"),
+        )
+        .withColumn("net_revenue", (gross - refunds).cast(TOTAL))
+        .withColumn("refund_pct", percent_share(refunds, gross))
     )
 
 
+def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the monthly trend overstates revenue because silver leaves returns out."""
+    return revenue_after_returns(read_transactions(spark, data_dir), read_catalog(spark, data_dir))
+
+
 def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products come back, and how often."""
     return return_rates(read_transactions(spark, data_dir))

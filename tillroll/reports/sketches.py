@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.operators.selections import customer_rows
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 from tillroll.sinks.warehouse import Warehouse
 
 SKETCH_TABLE = "monthly_customer_sketches"
@@ -65,18 +65,18 @@ def order_value_quantiles(silver: DataFrame) -> DataFrame:
 
 def approx_unique_customers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city table at a fraction of the shuffle, with unique customers estimated."""
-    return estimated_city_figures(silver_from_feeds(spark, data_dir))
+    return estimated_city_figures(read_silver(spark, data_dir))
 
 
 def rolling_customer_sketches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Store the monthly customer sketches, and read trailing three-month customers off them."""
-    sketches = monthly_customer_sketches(silver_from_feeds(spark, data_dir))
+    sketches = monthly_customer_sketches(read_silver(spark, data_dir))
     stored = Warehouse(spark, output_dir, namespace).replace(SKETCH_TABLE, sketches)
     return trailing_customers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What typical and large orders are worth in each category, which the average hides."""
-    return order_value_quantiles(silver_from_feeds(spark, data_dir))
+    return order_value_quantiles(read_silver(spark, data_dir))

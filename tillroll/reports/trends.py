@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
-from tillroll.functions.money import TOTAL, or_zero, percent_change
+from tillroll.functions.money import TOTAL, or_zero, percent_change, rounded_ratio, total
 from tillroll.operators.selections import dated_rows
-from tillroll.plans.silver import silver_from_feeds
+from tillroll.plans.silver import read_silver
 
 
 def _against_earlier_month(
@@ -49,8 +49,8 @@ def daily_series(silver: DataFrame, key: str = "sales_channel") -> DataFrame:
     next_sale = F.lead("transaction_date").over(Window.partitionBy(key).orderBy("transaction_date"))
     has_sales = F.col("sale_date") == F.col("transaction_date")
     every_day = (
-        sold.withColumn("gap_end", F.coalesce(F.date_sub(next_sale, 1), "transaction_date"))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.datediff("gap_end", "transaction_date"))))
+        sold.withColumn("idle_days", F.zeroifnull(F.datediff(next_sale, "transaction_date") - 1))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), "idle_days")))
         .withColumn("sale_date", F.date_add("transaction_date", "ahead"))
         .select(
             key,
@@ -69,16 +69,59 @@ def daily_series(silver: DataFrame, key: str = "sales_channel") -> DataFrame:
     )
 
 
+def revenue_bridge(silver: DataFrame, key: str = "category") -> DataFrame:
+    """For each key that sold in a year and the one before: four effects that add up to the change.
+
+    For a product sold in both years, the change in units at the earlier average price is its
+    ``volume_effect``, and the rest, discounts included, is its ``price_effect``.
+    """
+    products = (
+        dated_rows(silver)
+        .groupBy(key, "product_name", "year")
+        .agg(measures.units_sold(), measures.total_revenue("revenue"))
+        .withColumn("years_ago", F.explode(F.lit([0, 1])))
+    )
+
+    def of_year(name: str, years_ago: int) -> Column:
+        return F.max(F.when(F.col("years_ago") == years_ago, F.col(name)))
+
+    paired = products.groupBy(key, "product_name", F.expr("year + years_ago").alias("year")).agg(
+        of_year("revenue", 0).alias("now"),
+        of_year("revenue", 1).alias("before"),
+        (of_year("units_sold", 0) - of_year("units_sold", 1)).alias("more_units"),
+        of_year("units_sold", 1).alias("units_before"),
+    )
+    now, before = F.col("now"), F.col("before")
+    volume = rounded_ratio(before * F.col("more_units"), F.col("units_before")).cast(TOTAL)
+    return (
+        paired.groupBy(key, "year")
+        .agg(
+            total(before).alias("prior_revenue"),
+            or_zero(F.sum(volume)).alias("volume_effect"),
+            or_zero(F.sum(now - before - volume)).alias("price_effect"),
+            or_zero(F.sum(F.when(before.isNull(), now))).alias("new_products_effect"),
+            or_zero(F.sum(F.when(now.isNull(), -before))).alias("dropped_products_effect"),
+            total(now).alias("total_revenue"),
+        )
+        .dropna(subset=["prior_revenue", "total_revenue"])
+    )
+
+
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's revenue moved from year to year: units, prices or the product range."""
+    return revenue_bridge(read_silver(spark, data_dir))
+
+
 def revenue_mom_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many percent revenue rose or fell from each month to the next."""
-    return month_over_month(silver_from_feeds(spark, data_dir))
+    return month_over_month(read_silver(spark, data_dir))
 
 
 def category_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's growth month by month, with the seasons taken out."""
-    return year_over_year(silver_from_feeds(spark, data_dir))
+    return year_over_year(read_silver(spark, data_dir))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's gapless daily revenue, with its trailing week and its year to date."""
-    return daily_series(silver_from_feeds(spark, data_dir))
+    return daily_series(read_silver(spark, data_dir))

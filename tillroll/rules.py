@@ -1,7 +1,9 @@
 """The business rules of cleaning, in one place."""
 
+import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
+from pathlib import Path
 
 # What stands in for a missing label, a missing customer detail and a missing contact.
 UNKNOWN = "Unknown"
@@ -40,3 +42,17 @@ class CleaningRules:
 
 
 DEFAULT_RULES = CleaningRules()
+
+
+def load_rules(path: str | Path) -> CleaningRules:
+    """The rules of a TOML file. Each setting that it names replaces the default as a whole."""
+    settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    known = [setting.name for setting in fields(CleaningRules)]
+    for name, value in settings.items():
+        if name not in known:
+            raise ValueError(f"{path} sets {name}, which is none of {', '.join(known)}")
+        is_list = isinstance(getattr(DEFAULT_RULES, name), tuple)
+        if not isinstance(value, list if is_list else dict):
+            raise ValueError(f"{path} must give {name} as a {'list' if is_list else 'table'}")
+        settings[name] = tuple(value) if is_list else value
+    return CleaningRules(**settings)

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
-
 Layout = Mapping[str, str]
 
 TRANSACTION: Layout = {
@@ -121,8 +119,8 @@ def ddl(layout: Layout) -> str:
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in layout.items())
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
-    """Raise ``SchemaError`` unless ``rows`` has all the named columns."""
-    missing = sorted(set(names) - set(rows.columns))
+def require_columns(found: Iterable[str], required: Iterable[str], what: str) -> None:
+    """Raise ``SchemaError`` unless all the required column names are found."""
+    missing = sorted(set(required) - set(found))
     if missing:
         raise SchemaError(f"{what} lacks required columns: {', '.join(missing)}")

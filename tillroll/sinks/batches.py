@@ -32,22 +32,25 @@ def _read(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
 
 
 class BatchTable:
-    """An append-only table with one partition per batch."""
+    """An append-only table with one partition per batch.
+
+    Its files are sorted by the ``sort_by`` columns, so that a filter on them skips most pages.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, layout: Layout, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, folder: str, layout: Layout, sort_by: Sequence[str] = ()
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._layout = layout
-        self._partition_by = list(partition_by)
+        self._sort_by = sort_by
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the layout's columns of a batch, in place of any earlier attempt."""
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in self._layout.items()))
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.parquet(self._batch_folder(batch_id), "overwrite", self._partition_by or None)
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._sort_by)
+        rows.write.parquet(self._batch_folder(batch_id), "overwrite")
 
     def has(self, batch_id: int) -> bool:
         """Whether a write of this batch was ever begun."""
@@ -81,7 +84,7 @@ class RunningTotals:
         self._versions = BatchTable(warehouse.spark, folder, self._layout)
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
-        """Add a batch's amounts to the version before it. A key whose sums all cancel is dropped."""
+        """Add a batch's amounts to the version before it. A key whose sums all cancel goes."""
         entries = self.after(batch_id - 1).unionByName(amounts.select(*self._layout))
         totals = entries.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._sums))
         is_left = reduce(or_, (F.col(name) != 0 for name in self._sums))

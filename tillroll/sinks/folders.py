@@ -2,11 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+from tillroll.session import subfolder
+
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
@@ -14,5 +15,15 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
     """Whether anything is stored at the path."""
+    file_system, path = _locate(spark, folder)
+    return file_system.exists(path)
+
+
+def is_fully_written(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds plain files whose write was committed."""
+    return folder_exists(spark, subfolder(folder, "_SUCCESS"))
+
+
+def _locate(spark: SparkSession, folder: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

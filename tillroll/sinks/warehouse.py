@@ -1,15 +1,18 @@
 """A namespace of published tables that SQL users and dashboards read by name."""
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import quoted
 from tillroll.session import new_run_folder, subfolder
+from tillroll.sinks.folders import folder_exists, is_fully_written
 
 _RUN_PROPERTY = "tillroll.run"
+# Formats without a transaction log, where only a marker file tells that a write is complete.
+_FILE_FORMATS = ("parquet", "orc")
 
 
 class Warehouse:
@@ -17,6 +20,7 @@ class Warehouse:
 
     Without a location the tables go to a new folder in the session's shared folder. Without a
     namespace, one is derived from the location, so that runs into different folders never mix.
+    ``partitioning`` gives the partition columns of those tables that should have any.
     """
 
     def __init__(
@@ -25,11 +29,13 @@ class Warehouse:
         location: str | None = None,
         namespace: str | None = None,
         table_format: str = "parquet",
+        partitioning: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         self.spark = spark
         self.location = str(location or new_run_folder(spark))
         self.namespace = namespace or f"retail_{_digest(self.location)}"
         self.table_format = table_format
+        self._partitioning = partitioning or {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)} LOCATION :location",
             {"location": self.location},
@@ -55,11 +61,29 @@ class Warehouse:
         catalog does not know, are no obstacle.
         """
         writer = rows.write.format(self.table_format).mode("overwrite")
+        if self._partitioning.get(name):
+            writer = writer.partitionBy(*self._partitioning[name])
         writer.saveAsTable(self._qualified(name), path=self.path(name), overwriteSchema=True)
         # A stream's micro-batch writes through a session of its own, unseen by this one's cache.
         self.spark.catalog.refreshTable(self._qualified(name))
         return self.table(name)
 
+    def attach(self, name: str) -> bool:
+        """Make a table that another session wrote known by name, and tell whether there is one.
+
+        This is needed only without a metastore, where each session starts with an empty catalog.
+        """
+        catalog, table = self.spark.catalog, self._qualified(name)
+        if catalog.tableExists(table):
+            return True
+        is_stored = is_fully_written if self.table_format in _FILE_FORMATS else folder_exists
+        if not is_stored(self.spark, self.path(name)):
+            return False
+        catalog.createTable(table, self.path(name), self.table_format)
+        if any(column.isPartition for column in catalog.listColumns(table)):
+            catalog.recoverPartitions(table)
+        return True
+
     def withdraw(self, name: str) -> None:
         """Take a table out of the catalog, if it is there. Its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")

@@ -3,11 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators.feeds import normalize_headers, stack_feeds
-from tillroll.schemas import Layout, quoted
+from tillroll.schemas import Layout, SchemaError, quoted
 from tillroll.session import subfolder
 
 FEED_A_TABLE = "txn_feed_a"
@@ -21,21 +21,41 @@ CITIES_TABLE = "city_directory"
 # A backlog is worked off in micro-batches of about this many input bytes.
 MICRO_BATCH_BYTES = 64 * 2**30
 
+# The other stored types that each declared type takes over.
+_NARROWER_TYPES = {
+    "bigint": (T.IntegralType,),
+    "double": (T.NumericType,),
+    "string": (T.IntegralType, T.DateType),
+    "timestamp_ntz": (T.TimestampType,),
+}
+
 
 def conform(rows: DataFrame, layout: Layout, required: Iterable[str], what: str) -> DataFrame:
     """Clean the headers and give declared columns their declared type and order.
 
-    Columns that the layout does not know follow unchanged.
+    Columns that the layout does not know follow unchanged. A missing required column, or a type
+    whose values a cast could change, raises ``SchemaError``.
     """
     rows = normalize_headers(rows)
-    schemas.require_columns(rows, required, what)
-    found = dict(rows.dtypes)
-    declared = [
-        quoted(name) if found[name] == kind else F.col(quoted(name)).cast(kind).alias(name)
-        for name, kind in layout.items()
-        if name in found
-    ]
-    return rows.select(*declared, *(quoted(name) for name in found if name not in layout))
+    schemas.require_columns(rows.columns, required, what)
+
+    def as_declared(name: str) -> str:
+        found, kind = rows.schema[name].dataType, layout[name]
+        if found.simpleString() == kind:
+            return quoted(name)
+        if not isinstance(found, (T.NullType, *_NARROWER_TYPES.get(kind, ()))):
+            raise SchemaError(f"{what} holds {name} as {found.simpleString()} instead of {kind}")
+        return f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}"
+
+    found = rows.columns
+    declared = [as_declared(name) for name in layout if name in found]
+    wanted = declared + [quoted(name) for name in found if name not in layout]
+    return rows if wanted == list(map(quoted, found)) else rows.selectExpr(*wanted)
+
+
+def table_path(data_dir: str, table: str) -> str:
+    """Where a landed table lies."""
+    return subfolder(data_dir, f"{table}.parquet")
 
 
 def read_table(
@@ -46,7 +66,7 @@ def read_table(
     required: Iterable[str] | None = None,
 ) -> DataFrame:
     """A landed table in its declared layout. All columns are required unless some are named."""
-    rows = spark.read.parquet(subfolder(data_dir, f"{table}.parquet"))
+    rows = spark.read.parquet(table_path(data_dir, table))
     return conform(rows, layout, layout if required is None else required, table)
 
 

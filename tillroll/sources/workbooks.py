@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll import schemas
-from tillroll.functions.text import clean_header, is_integer, is_number, parse_as
+from tillroll.functions.text import clean_header, is_integer, is_number, parse_as, recode
 from tillroll.operators.feeds import union_all
 from tillroll.schemas import Layout
 from tillroll.sources import xlsx
@@ -26,6 +26,7 @@ UNREADABLE = "unreadable"
 INFERRED_TYPES = ("bigint", "double", "string")
 # Digits in these columns are no quantities: a phone number read as a double changes its digest.
 _ALWAYS_TEXT = ("email", "phone")
+_AMPLE_SPLITS_PER_CORE = 4
 
 # The unpacker travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -53,9 +54,10 @@ def read_sheets(uploads: DataFrame) -> DataFrame:
     ``headers``, a map from column number to cleaned header. Every file has a chunk 0.
     """
     files = uploads.select("file_id", "source_system", "file_bytes")
-    # Unpacking costs far more per byte than a scan, so even a small input deserves every core.
+    # Unpacking costs far more per byte than a shuffle. So an input of few splits, some of which
+    # may even be empty, is first dealt out evenly to all cores.
     cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+    if files.rdd.getNumPartitions() < cores * _AMPLE_SPLITS_PER_CORE:
         files = files.repartition(cores, "file_id")
     headers = F.transform_values("first_row", lambda _, cell: clean_header(cell["value"]))
     chunks = files.mapInArrow(xlsx.unpack_uploads, from_arrow_schema(xlsx.SHEET_CHUNK))
@@ -140,15 +142,53 @@ def typed_rows(checked: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def lost_values(checked: DataFrame, layout: Layout) -> DataFrame:
+    """The cells of accepted files whose value ``typed_rows`` turns into null."""
+    value, kind = F.col("cell_value"), F.col("declared_type")
+    fits = (F.when(kind == name, parse_as(value, name).isNotNull()) for name in {*layout.values()})
+    return (
+        sheet_cells(checked.where(F.col("status") == ACCEPTED))
+        .withColumn("declared_type", recode(F.col("column_name"), layout))
+        .where((F.col("row_num") > 1) & ~F.coalesce(*fits))
+        .select("file_id", "row_num", "column_name", "declared_type", "cell_value")
+    )
+
+
 def column_types(sheets: DataFrame) -> DataFrame:
     """The narrowest type that holds all values, for each file and column that has a header."""
-    value, is_data = F.col("cell_value"), F.col("row_num") > 1
-    width = F.when(is_integer(value), 0).when(is_number(value), 1).otherwise(2)
-    widest = F.max(F.when(is_data & ~F.col("column_name").isin(*_ALWAYS_TEXT), width))
-    inferred = F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), widest), F.lit("string"))
     return (
         sheet_cells(sheets)
         .where(F.col("column_name").isNotNull())
         .groupBy("file_id", "source_system", "col_num", "column_name")
-        .agg(F.count_if(is_data).alias("value_count"), inferred.alias("inferred_type"))
+        .agg(F.count_if(F.col("row_num") > 1).alias("value_count"), _inferred_type())
     )
+
+
+def infer_layout(sheets: DataFrame) -> Layout:
+    """The columns that most files have, each with the narrowest type that holds all its values.
+
+    The layout is empty if no file has a usable header row.
+    """
+    names = F.map_values("headers")
+    is_usable = (F.size(names) > 0) & (F.array_distinct(names) == names)
+    usual = (
+        sheets.where((F.col("chunk_num") == 0) & is_usable)
+        .groupBy(F.sort_array(names).alias("sorted_names"))
+        .agg(F.count("*").alias("files"), F.min(names).alias("names"))
+        .orderBy(F.desc("files"), "sorted_names")
+        .first()
+    )
+    if usual is None:
+        return {}
+    cells = sheet_cells(sheets.where(F.sort_array(names) == F.lit(usual.sorted_names)))
+    kinds = dict(cells.groupBy("column_name").agg(_inferred_type()).collect())
+    return {name: kinds[name] for name in usual.names}
+
+
+def _inferred_type() -> Column:
+    """Aggregate over the cells of a column."""
+    value, is_data = F.col("cell_value"), F.col("row_num") > 1
+    width = F.when(is_integer(value), 0).when(is_number(value), 1).otherwise(2)
+    widest = F.max(F.when(is_data & ~F.col("column_name").isin(*_ALWAYS_TEXT), width))
+    inferred = F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), widest), F.lit("string"))
+    return inferred.alias("inferred_type")

@@ -90,7 +90,7 @@ class CrossFeedMatcher:
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 24) -> None:
         self._seconds = hours * 3600
-        self._reports = BatchTable(spark, subfolder(folder, "reports"), _REPORT)
+        self._reports = BatchTable(spark, subfolder(folder, "reports"), _REPORT, ["period"])
         self._matches = BatchTable(spark, subfolder(folder, "matches"), _MATCH)
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
@@ -112,7 +112,6 @@ class CrossFeedMatcher:
             .dropna(subset=["transaction_id", "sent_at"])
             .withColumn("period", period_number(F.col("sent_at"), self._seconds))
             .withColumn("fingerprint", row_fingerprint(schemas.TRANSACTION.items()))
-            .sortWithinPartitions("period")
         )
 
     def _pair(self, new: DataFrame, old: DataFrame) -> DataFrame:

@@ -19,7 +19,10 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None)
 
 
 def run_batches(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, every: str | None = None
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None = None,
 ) -> None:
     """``run_stream`` into a loader, which sees a batch again if the stream stopped during it."""
     run_stream(stream.writeStream.outputMode("update").foreachBatch(apply), folder, every)

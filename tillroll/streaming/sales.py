@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import measures
 from tillroll.functions.money import TOTAL
-from tillroll.incremental.ledger import IDENTITY, RowLedger, with_identity
-from tillroll.incremental.loads import SilverIncrements, SilverLoader
-from tillroll.operators.cleaning import keep_sales
+from tillroll.incremental.ledger import IDENTITY, RowLedger, identified_silver
+from tillroll.incremental.loads import SilverLoader
 from tillroll.operators.joins import matching
 from tillroll.plans.gold import BY_CITY
-from tillroll.plans.silver import clean_and_price
-from tillroll.session import job_folder, materialize
+from tillroll.plans.silver import SILVER_TABLE
+from tillroll.rules import DEFAULT_RULES, CleaningRules
+from tillroll.session import job_folder, materialize, subfolder
 from tillroll.sinks.batches import BatchTable, RunningTotals
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import read_catalog, stream_arrivals
@@ -30,8 +30,11 @@ class CityFiguresLoader:
     a batch adds only its newcomers.
     """
 
-    def __init__(self, warehouse: Warehouse, catalog: DataFrame) -> None:
-        self._increments = SilverIncrements(warehouse.location, catalog)
+    def __init__(
+        self, warehouse: Warehouse, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    ) -> None:
+        columns = [*_CITY_CUSTOMER, "revenue"]
+        self._sales = SilverLoader(warehouse.path("sales"), catalog, rules, columns)
         self._counted = BatchTable(warehouse.spark, warehouse.path("customers"), _CITY_CUSTOMER)
         self._totals = RunningTotals(
             warehouse,
@@ -47,8 +50,9 @@ class CityFiguresLoader:
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Add a batch of arrivals to their cities."""
         keys = list(_CITY_CUSTOMER)
+        self._sales.apply(arrivals, batch_id)
         spending = materialize(
-            self._increments.of(arrivals, batch_id)
+            self._sales.added_by(batch_id)
             .groupBy(*keys)
             .agg(measures.total_revenue(), measures.transaction_count())
         )
@@ -73,13 +77,15 @@ class SlidingRevenueLoader:
         self,
         warehouse: Warehouse,
         catalog: DataFrame,
+        rules: CleaningRules = DEFAULT_RULES,
         length: str = "24 hours",
         slide: str = "6 hours",
     ) -> None:
         self._catalog = catalog
+        self._rules = rules
         self._window = F.window("arrived_at", length, slide)
-        notes = {"arrived_at": "timestamp_ntz"}
-        self._ledger = RowLedger(warehouse.spark, warehouse.location, notes)
+        landing = {"arrived_at": "timestamp_ntz"}
+        self._ledger = RowLedger(warehouse.spark, warehouse.path("first_landings"), landing)
         self._totals = RunningTotals(
             warehouse,
             SLIDING_REVENUE_TABLE,
@@ -89,13 +95,10 @@ class SlidingRevenueLoader:
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Count a batch's new sales, and move those that it shows to have landed earlier."""
-        deliveries = (
-            keep_sales(arrivals)
-            .groupBy(*schemas.TRANSACTION)
-            .agg(F.min("arrived_at").alias("arrived_at"))
-        )
+        first_landing = F.min("arrived_at").alias("arrived_at")
+        deliveries = arrivals.groupBy(*schemas.TRANSACTION).agg(first_landing)
         sales = materialize(
-            clean_and_price(with_identity(deliveries), self._catalog, key_source=arrivals)
+            identified_silver(deliveries, self._catalog, self._rules, key_source=arrivals)
             .groupBy(*IDENTITY, "arrived_at", "sales_channel")
             .agg(measures.total_revenue("revenue"), measures.transaction_count("rows"))
         )
@@ -108,8 +111,10 @@ class SlidingRevenueLoader:
         earliest = materialize(sales.join(counted, "fingerprint", "left").where(is_earliest))
         self._ledger.record(earliest, batch_id)
 
-        taken_back = earliest.dropna(subset=["counted_at"]).withColumns(
-            {"arrived_at": F.col("counted_at"), "revenue": -F.col("revenue"), "rows": -F.col("rows")}
+        taken_back = (
+            earliest.dropna(subset=["counted_at"])
+            .withColumn("arrived_at", F.col("counted_at"))
+            .withColumns({"revenue": -F.col("revenue"), "rows": -F.col("rows")})
         )
         changes = (
             earliest.unionByName(taken_back)
@@ -128,7 +133,7 @@ def stream_silver_append(
 ) -> DataFrame:
     """Clean, mask and price arrivals into a silver table; a repeated delivery counts once."""
     folder = job_folder(spark, output_dir, "streamed_silver")
-    loader = SilverLoader(folder, read_catalog(spark, data_dir))
+    loader = SilverLoader(subfolder(folder, SILVER_TABLE), read_catalog(spark, data_dir))
     run_batches(stream_arrivals(spark, data_dir), loader.apply, folder, every)
     return loader.rows()
 

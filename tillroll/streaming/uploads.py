@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.joins import broadcast_if_small, matching
-from tillroll.plans.bronze import TRANSACTIONS_TABLE, is_transaction_upload
+from tillroll.plans.bronze import ORIGIN, TRANSACTIONS_TABLE, is_transaction_upload
 from tillroll.session import job_folder, materialize, subfolder
 from tillroll.sinks.batches import BatchTable
 from tillroll.sources import workbooks
@@ -21,7 +21,7 @@ _LEDGER_ENTRY = {
     "status": "string",
     "rows_loaded": "bigint",
 }
-_BRONZE_ROW = {"file_id": "bigint", "row_num": "int", "source_system": "string", **schemas.TRANSACTION}
+_BRONZE_ROW = {**ORIGIN, **schemas.TRANSACTION}
 
 
 class WorkbookLoader:

@@ -27,7 +27,7 @@ class VisitTracker:
 
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 30) -> None:
         self._pause_seconds = pause_minutes * 60
-        self._activity = BatchTable(spark, subfolder(folder, "activity"), _ACTIVITY)
+        self._activity = BatchTable(spark, subfolder(folder, "activity"), _ACTIVITY, ["slot"])
         self._visits = UpsertTable(
             spark,
             subfolder(folder, "visits"),
@@ -71,7 +71,6 @@ class VisitTracker:
                 F.max("sent_at").alias("session_end"),
                 F.count("*").alias("arrivals"),
             )
-            .sortWithinPartitions("slot")
         )
 
     def _chain(self, activity: DataFrame, known: DataFrame) -> DataFrame:
