@@ -1,12 +1,16 @@
-"""Compare Spark results with DuckDB SQL and with each other."""
+"""Compare Spark results with DuckDB SQL and with each other, and see how they are computed."""
 
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -42,6 +46,19 @@ def assert_matches_sql(
     assert_same_rows(result, expected.fetchall(), ordered)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    """How many rows each task of the last stage puts out."""
+    tagged = rows.select(F.spark_partition_id(), "*").collect()
+    return list(Counter(row[0] for row in tagged).values())
+
+
 def _listed(rows: Iterable) -> Iterable:
     return rows.collect() if isinstance(rows, DataFrame) else rows
 

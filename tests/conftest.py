@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
+from tillroll.plans.silver import silver_transactions
 from tillroll.session import session_builder
+from tillroll.sinks.batches import BatchTable
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -54,6 +57,23 @@ def as_on_a_cluster(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def stop_at_write(monkeypatch) -> Callable[[int], None]:
+    """Have a job stop, as in a crash, right after its n-th write of a batch from now."""
+
+    def arm(number: int) -> None:
+        write, writes = BatchTable.write, count(1)
+
+        def write_and_stop(*arguments) -> None:
+            write(*arguments)
+            if next(writes) == number:
+                raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(BatchTable, "write", write_and_stop)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -64,6 +84,14 @@ def large_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def large_silver(spark, large_tables, tmp_path_factory) -> str:
+    """A folder in which the silver of the large tables is published."""
+    folder = str(tmp_path_factory.mktemp("large_silver"))
+    silver_transactions(spark, large_tables, folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

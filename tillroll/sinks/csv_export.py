@@ -17,6 +17,8 @@ _DIALECT = {
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
