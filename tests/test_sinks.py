@@ -1,8 +1,8 @@
 """The writers and the shared folder. The awkward text is made up for the tests."""
 
+import os
 from datetime import date
 from itertools import product
-from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -50,7 +50,13 @@ def test_a_table_is_replaced_with_its_schema_even_if_the_catalog_has_lost_it(spa
     assert warehouse.table_names() == []
     replaced = warehouse.replace("figures", spark.sql("SELECT 'new' AS label"))
     assert [row.asDict() for row in replaced.collect()] == [{"label": "new"}]
-    assert list(Path(warehouse.path("figures")).glob("*.parquet"))
+    assert list((tmp_path / "it's a folder" / "figures").glob("*.parquet"))
+
+
+def test_a_relative_location_starts_in_the_working_directory(spark, tmp_path):
+    Warehouse(spark, os.path.relpath(tmp_path)).replace("figures", spark.range(9))
+    assert list((tmp_path / "figures").glob("*.parquet"))
+    assert Warehouse(spark, tmp_path).table_names() == ["figures"]
 
 
 def test_sql_sees_bare_names_and_leaves_the_session_as_it_was(spark, tmp_path):

@@ -41,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = session_builder().config(map=dict(options.conf)).getOrCreate()
+    settings = {"spark.log.level": "ERROR", **dict(options.conf)}
+    spark = session_builder().config(map=settings).getOrCreate()
     try:
         return options.command(spark, options)
     except (AnalysisException, LookupError, OSError, ValueError) as error:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.digests import row_fingerprint
-from tillroll.operators.joins import lookup_join, matching
+from tillroll.operators.joins import matching
 from tillroll.plans.silver import clean_and_price
 from tillroll.rules import CleaningRules
 from tillroll.schemas import Layout
@@ -50,8 +50,8 @@ class RowLedger:
         """Store those of a batch's entries whose raw row no earlier batch held."""
         if batch_id > 0:
             entries = materialize(entries.select(*self._layout))
-            repeats = materialize(self.earlier_entries(entries, batch_id).select("fingerprint"))
-            entries = lookup_join(entries, repeats, ["fingerprint"], "left_anti")
+            repeats = self.earlier_entries(entries, batch_id).select("fingerprint")
+            entries = entries.join(repeats, "fingerprint", "left_anti")
         self.record(entries, batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:

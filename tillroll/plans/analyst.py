@@ -6,8 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.feeds import union_all
+from tillroll.plans.bronze import PRODUCTS_TABLE, REJECTED_TABLE, TRANSACTIONS_TABLE
 from tillroll.plans.gold import BY_MONTH, GOLD_TABLES, GoldTable
-from tillroll.plans.refresh import publish
+from tillroll.plans.refresh import QUALITY_TABLE, publish
 from tillroll.plans.silver import SILVER_TABLE, read_silver
 from tillroll.sinks.warehouse import Warehouse
 
@@ -48,7 +49,7 @@ ORDER BY gold.total_revenue DESC, category
 
 
 def attach_published(warehouse: Warehouse) -> None:
-    """Make the silver and gold tables of an earlier session's refresh readable by name."""
+    """Make the tables of an earlier session's refresh readable by name."""
     if not warehouse.attach(SILVER_TABLE):
         raise LookupError(f"no refresh has published {SILVER_TABLE} in {warehouse.location}")
     silver = warehouse.table(SILVER_TABLE)
@@ -56,6 +57,8 @@ def attach_published(warehouse: Warehouse) -> None:
         # Files of a table that the last refresh skipped are left over from an earlier one.
         if table.applies_to(silver):
             warehouse.attach(table.name)
+    for name in (TRANSACTIONS_TABLE, PRODUCTS_TABLE, REJECTED_TABLE, QUALITY_TABLE):
+        warehouse.attach(name)
 
 
 def validation_statement(table: GoldTable) -> str:

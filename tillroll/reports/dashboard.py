@@ -11,7 +11,6 @@ from tillroll.functions.money import AMOUNT, TOTAL, or_zero, percent_share, roun
 from tillroll.operators.ordering import with_rank
 from tillroll.plans.gold import revenue_by_city
 from tillroll.plans.silver import read_silver
-from tillroll.session import task_count
 from tillroll.sources.tables import read_city_directory
 
 SLICERS = ("year", "quarter", "category", "sales_channel")
@@ -112,7 +111,7 @@ def figures_for_all_slicers(silver: DataFrame) -> DataFrame:
     names = F.concat_ws(",", *(F.when(used, name) for name, used in in_use.items()))
     figures = (
         _cells(silver, *SLICERS, "email_masked")
-        .repartition(task_count(silver.sparkSession), "email_masked")
+        .repartition("email_masked")
         .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SLICERS) - 1))))
         .withColumns({name: F.when(used, F.col(name)) for name, used in in_use.items()})
         .groupBy("subset", *SLICERS, "email_masked")

@@ -20,6 +20,10 @@ def session_builder(app_name: str = "tillroll") -> SparkSession.Builder:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Noting the Python call site of every expression doubles the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Jobs and batches share their cleaning stages, and these let them share the compiled code.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.codegen.useIdInClassName", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
 
 

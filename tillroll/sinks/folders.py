@@ -5,6 +5,12 @@ from pyspark.sql import SparkSession
 from tillroll.session import subfolder
 
 
+def full_path(spark: SparkSession, folder: str) -> str:
+    """A path with its file system, and with the working directory if it is relative."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)

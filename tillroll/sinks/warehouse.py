@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import quoted
 from tillroll.session import new_run_folder, subfolder
-from tillroll.sinks.folders import folder_exists, is_fully_written
+from tillroll.sinks.folders import folder_exists, full_path, is_fully_written
 
 _RUN_PROPERTY = "tillroll.run"
 # Formats without a transaction log, where only a marker file tells that a write is complete.
@@ -32,7 +32,8 @@ class Warehouse:
         partitioning: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         self.spark = spark
-        self.location = str(location or new_run_folder(spark))
+        # The catalog would take a relative path to start in Spark's own warehouse folder.
+        self.location = full_path(spark, str(location or new_run_folder(spark)))
         self.namespace = namespace or f"retail_{_digest(self.location)}"
         self.table_format = table_format
         self._partitioning = partitioning or {}

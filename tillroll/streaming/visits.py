@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_number, period_number
+from tillroll.functions.dates import clock_time, period_number
 from tillroll.functions.digests import mask_contact, normalize_contact
 from tillroll.operators.cleaning import keep_sales
 from tillroll.operators.joins import lookup_join, matching
@@ -16,6 +16,8 @@ _SPAN = {"email_masked": "string", "session_start": "timestamp_ntz", "session_en
 _ACTIVITY = {**_SPAN, "slot": "bigint", "transaction_id": "bigint", "arrivals": "bigint"}
 _VISIT = {**_SPAN, "arrivals": "bigint", "transactions": "bigint", "revision": "bigint"}
 
+_WEEK_SECONDS = 7 * 24 * 3600
+
 
 class VisitTracker:
     """A table of visits, which each batch extends, adds to, or joins with a late arrival.
@@ -27,6 +29,7 @@ class VisitTracker:
 
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 30) -> None:
         self._pause_seconds = pause_minutes * 60
+        self._pause = F.make_dt_interval(mins=F.lit(pause_minutes))
         self._activity = BatchTable(spark, subfolder(folder, "activity"), _ACTIVITY, ["slot"])
         self._visits = UpsertTable(
             spark,
@@ -34,15 +37,14 @@ class VisitTracker:
             _VISIT,
             keys=["email_masked", "session_start"],
             version=["revision"],
-            bucket=month_number(F.col("session_start")),
+            bucket=period_number(F.col("session_start"), _WEEK_SECONDS),
         )
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Rewrite the visits that a batch touches, and delete those that others have absorbed."""
         self._activity.write(self._reduce(arrivals), batch_id)
         activity = self._activity.batch(batch_id)
-        known = matching(self._visits.rows(before=batch_id), activity, ["email_masked"])
-        spans = materialize(self._chain(activity, known))
+        spans = materialize(self._chain(activity, self._within_reach(activity, batch_id)))
 
         bounds = spans.groupBy("email_masked", "visit_start").agg(F.max("session_end"))
         rewritten = self._count(bounds.toDF(*_SPAN), self._activity.rows(before=batch_id + 1))
@@ -73,14 +75,20 @@ class VisitTracker:
             )
         )
 
+    def _within_reach(self, activity: DataFrame, batch_id: int) -> DataFrame:
+        """The stored visits of a batch's customers, but for those that were over before it."""
+        visits = self._visits.rows(before=batch_id)
+        if earliest := activity.agg(F.min("session_start")).first()[0]:
+            visits = visits.where(F.col("session_end") >= clock_time(earliest) - self._pause)
+        return matching(visits, activity, ["email_masked"])
+
     def _chain(self, activity: DataFrame, known: DataFrame) -> DataFrame:
         """The new spans and the known visits that they reach, each with its ``visit_start``."""
         start, end = F.col("session_start"), F.col("session_end")
         new = activity.groupBy("email_masked", "slot").agg(F.min(start), F.max(end)).drop("slot")
         in_order = Window.partitionBy("email_masked").orderBy(start, "is_new")
         reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        pause = F.make_dt_interval(secs=F.lit(self._pause_seconds))
-        opening = F.when(F.coalesce(start - reached > pause, F.lit(True)), start)
+        opening = F.when(F.coalesce(start - reached > self._pause, F.lit(True)), start)
         whole_visit = Window.partitionBy("email_masked", "visit_start")
         return (
             new.toDF(*_SPAN)
