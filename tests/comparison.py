@@ -20,7 +20,9 @@ def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
+        # Otherwise DuckDB concludes from a column's minimum and maximum that it holds no NaN.
+        rows = connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)")
+        rows.create_view(table.stem)
     return connection.sql(statement)
 
 

@@ -9,6 +9,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tillroll import schemas
 from tillroll.incremental import expected_sql, loads, upserts
 from tillroll.incremental.journal import LoadJournal
+from tillroll.plans.gold import kpi_summary
 
 
 @pytest.mark.parametrize(
@@ -43,6 +44,7 @@ def test_a_later_run_adds_new_arrivals_and_leaves_stored_files_alone(spark, tmp_
     silver = loads.incremental_silver_load(spark, data_dir, str(output_dir), batches=1)
     assert_same_rows(silver.select("transaction_id"), [(1,), (1,), (2,)])
     assert stored < set(output_dir.rglob("*.parquet"))
+    assert kpi_summary(spark, str(output_dir / "incremental_silver")).collect() == [(30, 3, 10)]
 
 
 def test_the_same_rows_under_a_new_batch_number_add_nothing(spark, tmp_path):

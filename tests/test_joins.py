@@ -43,17 +43,18 @@ def test_a_broadcast_is_judged_by_the_size_of_the_values_not_of_the_file(
     assert fits_broadcast(texts.limit(0))
 
 
-@pytest.mark.parametrize(("limit", "shuffle_joins"), [("10m", 0), ("200", 1), ("-1", 2)])
-def test_prices_are_backfilled_alike_for_a_catalog_of_any_size(
-    spark, configure, limit, shuffle_joins
-):
+@pytest.mark.parametrize(
+    ("limit", "steps"),
+    [("10m", []), ("200", ["SortMergeJoin", "Union"]), ("-1", ["SortMergeJoin"])],
+)
+def test_prices_are_backfilled_alike_for_a_catalog_of_any_size(spark, configure, limit, steps):
     configure(LIMIT, limit)
     layout = {"product_id": "bigint", "price": "double"}
     listed = [(1, 5.0), (2, 6.0), (2, 7.0), (3, NAN), (None, 9.0), (None, 9.0)]
     catalog = frame(spark, listed + [(key, 1.0) for key in range(100, 150)], layout)
     sold = [(1, 0.0), (1, NAN), (2, -1.0), (2, None), (3, None), (4, NAN), (None, None)]
     priced = with_backfilled_price(frame(spark, sold, layout), catalog)
-    assert plan_of(priced).count("SortMergeJoin") == shuffle_joins
+    assert [step for step in ("SortMergeJoin", "Union") if step in plan_of(priced)] == steps
     expected = [(1, 0.0, "feed"), (2, -1.0, "feed"), (2, -1.0, "feed")]
     expected += [(1, 5.0, "catalog"), (2, 6.0, "catalog"), (2, 7.0, "catalog")]
     assert_same_rows(priced, expected + [(key, None, "none") for key in (3, 4, None)])

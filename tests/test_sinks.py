@@ -53,6 +53,15 @@ def test_a_table_is_replaced_with_its_schema_even_if_the_catalog_has_lost_it(spa
     assert list((tmp_path / "it's a folder" / "figures").glob("*.parquet"))
 
 
+def test_a_table_never_replaces_other_files(spark, tmp_path):
+    letter = tmp_path / "figures" / "2024" / "letter.txt"
+    letter.parent.mkdir(parents=True)
+    letter.write_text("not ours")
+    with pytest.raises(FileExistsError, match="letter.txt"):
+        Warehouse(spark, tmp_path).replace("figures", spark.range(9))
+    assert letter.exists()
+
+
 def test_a_relative_location_starts_in_the_working_directory(spark, tmp_path):
     Warehouse(spark, os.path.relpath(tmp_path)).replace("figures", spark.range(9))
     assert list((tmp_path / "figures").glob("*.parquet"))

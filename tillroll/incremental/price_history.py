@@ -48,7 +48,7 @@ def price_on_day_of_sale(transactions: DataFrame, periods: DataFrame) -> DataFra
 def product_price_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Replace the table of price periods, and return it."""
+    """Rebuild the table that tells which standard price each product had on any past day."""
     periods = price_periods(read_product_updates(spark, data_dir))
     return Warehouse(spark, output_dir, namespace).replace(PRICE_HISTORY_TABLE, periods)
 

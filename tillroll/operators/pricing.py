@@ -33,20 +33,27 @@ def with_backfilled_price(
 def _join_large_catalog(
     transactions: DataFrame, standard: DataFrame, key_source: DataFrame
 ) -> DataFrame:
-    """The left join, with only the rows that lack a price shuffled to the whole catalog.
+    """The left join, shuffling only the rows that lack a price if that can be done.
 
-    The catalog affects the other rows only by repeating them, so they are joined to its repeated
-    ids alone, which fit a broadcast long after the catalog has ceased to.
+    The catalog affects the other rows only by repeating them. For that they need just the ids
+    that are listed more than once, which fit a broadcast long after the catalog has ceased to.
     """
-    listings = standard.dropna(subset=_KEY).groupBy(*_KEY).count()
-    repeated_ids = materialize(listings.where(F.col("count") > 1).drop("count"))
-    repeated = materialize(lookup_join(standard, repeated_ids, _KEY, "left_semi"))
+    listings = standard.groupBy(*_KEY).agg(F.count("product_id").alias("_listings"))
+    repeated = materialize(listings.where(F.col("_listings") > 1))
+    if not fits_broadcast(repeated):
+        return salted_join(transactions, standard, _KEY, key_source=key_source)
+
     has_price = nan_to_null(F.col("price")).isNotNull()
-    priced = lookup_join(transactions.where(has_price), repeated, _KEY, key_source=key_source)
+    priced = (
+        transactions.where(has_price)
+        .join(F.broadcast(repeated), _KEY, "left")
+        .withColumn("_listing", F.explode_outer(F.sequence(F.lit(1), "_listings")))
+        .drop("_listings", "_listing")
+    )
     unpriced = salted_join(
         transactions.where(~has_price), standard, _KEY, key_source=key_source.where(~has_price)
     )
-    return priced.unionByName(unpriced)
+    return unpriced.unionByName(priced, allowMissingColumns=True)
 
 
 def with_product_attributes(

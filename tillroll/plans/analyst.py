@@ -91,7 +91,7 @@ def adhoc_sql_over_tables(
     statement: str = ONLINE_SHARE_STATEMENT,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Publish a private copy of silver and gold, and run a statement over it.
+    """Publish a private copy of silver and gold, and answer an analyst's SQL statement from it.
 
     To query tables that are already published, use ``Warehouse.sql``.
     """

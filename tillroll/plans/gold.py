@@ -105,38 +105,38 @@ def _rebuild(table: GoldTable, data_dir: str, warehouse: Warehouse) -> DataFrame
 def gold_revenue_by_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Rebuild the category table and return it, most revenue first."""
+    """Rebuild the table of revenue, transactions and order value per category, best first."""
     return _rebuild(BY_CATEGORY, data_dir, Warehouse(spark, output_dir, namespace))
 
 
 def gold_revenue_by_city(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Rebuild the city table and return it, most revenue first."""
+    """Rebuild the table of revenue, transactions and unique customers per city, best first."""
     return _rebuild(BY_CITY, data_dir, Warehouse(spark, output_dir, namespace))
 
 
 def gold_top_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Rebuild the table of all products and return it, most revenue first."""
+    """Rebuild the table of units and revenue for the whole product range, best first."""
     return _rebuild(BY_PRODUCT, data_dir, Warehouse(spark, output_dir, namespace))
 
 
 def gold_monthly_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Rebuild the monthly table and return it in time order, undated rows first."""
+    """Rebuild the table of revenue and transactions month by month, undated rows first."""
     return _rebuild(BY_MONTH, data_dir, Warehouse(spark, output_dir, namespace))
 
 
 def gold_revenue_by_channel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Rebuild the channel table and return it; feeds without a channel give no table or rows."""
+    """Rebuild the table of revenue and transactions per channel, if the feeds name a channel."""
     return _rebuild(BY_CHANNEL, data_dir, Warehouse(spark, output_dir, namespace))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures over all silver rows."""
+    """Total revenue, total transactions and average order value, for the dashboard's cards."""
     return headline_figures(read_silver(spark, data_dir))

@@ -144,7 +144,7 @@ def publish_layers(
 def nightly_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Run the whole nightly job on the uploads table, and list its outputs with their totals."""
+    """Go from the uploads to silver, gold and the export, and list them with totals to compare."""
     warehouse = Warehouse(spark, output_dir, namespace)
     summary = summarize_outputs(refresh_from_workbooks(read_uploads(spark, data_dir), warehouse))
     return summary.withColumnRenamed("table_name", "output_name").drop("column_count")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning
 from tillroll.operators.pricing import has_valid_revenue, with_backfilled_price, with_revenue
 from tillroll.rules import DEFAULT_RULES, CleaningRules
-from tillroll.schemas import REQUIRED_TRANSACTION_COLUMNS, quoted, require_columns
+from tillroll.schemas import REQUIRED_TRANSACTION_COLUMNS, SILVER, quoted, require_columns
 from tillroll.session import job_folder, subfolder
+from tillroll.sinks.batches import BatchTable
 from tillroll.sinks.csv_export import export_csv
 from tillroll.sinks.folders import folder_exists, is_fully_written
 from tillroll.sinks.warehouse import Warehouse
@@ -63,21 +64,24 @@ def silver_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver for a report, from a folder of landed feeds or from the output of a refresh.
+    """Silver for a report, from a folder that holds the landed feeds or else a stored silver table.
 
-    The second is far cheaper, since the report then reads a few columns of a stored table.
+    The second is far cheaper. The table may come from a full refresh or be loaded batch by batch.
     """
-    published = subfolder(data_dir, SILVER_TABLE)
-    has_feeds = folder_exists(spark, table_path(data_dir, FEED_A_TABLE))
-    if not has_feeds and is_fully_written(spark, published):
-        return spark.read.parquet(published)
+    if not folder_exists(spark, table_path(data_dir, FEED_A_TABLE)):
+        stored = subfolder(data_dir, SILVER_TABLE)
+        batches = BatchTable(spark, stored, SILVER)
+        if batches.has(0):
+            return batches.rows()
+        if is_fully_written(spark, stored):
+            return spark.read.parquet(stored)
     return silver_from_feeds(spark, data_dir)
 
 
 def silver_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Rebuild the silver table from the landed feeds, and return it."""
+    """Rebuild the table of cleaned, masked and priced transactions from the landed feeds."""
     silver = silver_from_feeds(spark, data_dir)
     return Warehouse(spark, output_dir, namespace).replace(SILVER_TABLE, silver)
 
@@ -85,5 +89,5 @@ def silver_transactions(
 def silver_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export silver to the folder ``csv_export`` of the output folder, and return it read back."""
+    """Export silver as CSV for other tools, and return the rows as they read back."""
     return export_csv(silver_from_feeds(spark, data_dir), job_folder(spark, output_dir, CSV_EXPORT))

@@ -148,7 +148,7 @@ def rejected_rows_quarantine(
 
 
 def table_shape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row and column counts of both feeds, the catalog and silver."""
+    """The row and column counts of the inputs and of silver, in which a short export shows."""
     feeds, catalog = tables.read_feeds(spark, data_dir), tables.read_catalog(spark, data_dir)
     silver = build_silver(stack_feeds(feeds), catalog)
     return table_shapes(feeds | {tables.CATALOG_TABLE: catalog, SILVER_TABLE: silver})

@@ -90,7 +90,7 @@ def audit_product_keys(transactions: DataFrame, catalog: DataFrame) -> DataFrame
 
 
 def duplicates_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that silver holds twice because they were retyped or their product is."""
+    """Sales that silver counts twice, being retyped or listed twice, and the surplus revenue."""
     return repeated_silver_rows(read_silver(spark, data_dir))
 
 

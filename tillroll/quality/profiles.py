@@ -108,7 +108,7 @@ def unusual_prices(transactions: DataFrame, factor: float = 4, min_rows: int = 5
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of every raw column of both feeds."""
+    """Missing and distinct values in every raw column, to see what a source system leaves out."""
     return profile_columns(read_feeds(spark, data_dir))
 
 

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sinks.folders import list_folder
+from tillroll.sinks.folders import refuse_foreign_files
 
 _DIALECT = {
     "header": True,
@@ -31,9 +31,7 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     A folder that holds anything but an earlier export is refused rather than overwritten.
     """
     spark = rows.sparkSession
-    foreign = [name for name in list_folder(spark, folder) if not _belongs_to_export(name)]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {min(foreign)}, which is no part of a CSV export")
+    refuse_foreign_files(spark, folder, "csv")
     rows.write.mode("overwrite").options(**_DIALECT, nullValue="", emptyValue='""').csv(folder)
     return read_csv_export(spark, folder, rows.schema)
 
@@ -44,7 +42,3 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str)
     # marker, so one that no text can equal keeps the two apart.
     options = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False}
     return spark.read.schema(schema).options(**_DIALECT, **options).csv(folder)
-
-
-def _belongs_to_export(name: str) -> bool:
-    return name in ("_SUCCESS", "_temporary") or (name.startswith("part-") and ".csv" in name)

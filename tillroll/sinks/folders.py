@@ -1,6 +1,7 @@
 """Look into folders on any file system that Spark can write to."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import subfolder
 
@@ -11,14 +12,6 @@ def full_path(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
-
-
 def folder_exists(spark: SparkSession, folder: str) -> bool:
     """Whether anything is stored at the path."""
     file_system, path = _locate(spark, folder)
@@ -30,6 +23,16 @@ def is_fully_written(spark: SparkSession, folder: str) -> bool:
     return folder_exists(spark, subfolder(folder, "_SUCCESS"))
 
 
+def refuse_foreign_files(spark: SparkSession, folder: str, extension: str) -> None:
+    """Raise ``FileExistsError`` if overwriting would delete more than earlier output of Spark's."""
+    if not folder_exists(spark, folder):
+        return
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    foreign = files.select("path").where(~F.col("path").rlike(rf"/part-[^/]*\.{extension}$"))
+    if found := foreign.first():
+        raise FileExistsError(f"{folder} is not replaced, because it holds {found.path}")
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

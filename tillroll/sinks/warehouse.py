@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import quoted
 from tillroll.session import new_run_folder, subfolder
-from tillroll.sinks.folders import folder_exists, full_path, is_fully_written
+from tillroll.sinks.folders import folder_exists, full_path, is_fully_written, refuse_foreign_files
 
 _RUN_PROPERTY = "tillroll.run"
 # Formats without a transaction log, where only a marker file tells that a write is complete.
@@ -59,8 +59,10 @@ class Warehouse:
         """Replace a table's rows and schema, and return it as it reads back.
 
         The path is given explicitly, so files that a stopped run left behind, and that the
-        catalog does not know, are no obstacle.
+        catalog does not know, are no obstacle. A folder that holds other files is refused.
         """
+        if self.table_format in _FILE_FORMATS:
+            refuse_foreign_files(self.spark, self.path(name), self.table_format)
         writer = rows.write.format(self.table_format).mode("overwrite")
         if self._partitioning.get(name):
             writer = writer.partitionBy(*self._partitioning[name])
