@@ -16,6 +16,8 @@ from tillroll.sinks.batches import BatchTable
 
 pytest.register_assert_rewrite("tests.comparison")
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,6 +25,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         session_builder("tillroll-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny queries are over before the optimizing compiler could pay off.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.sql.leafNodeDefaultParallelism", "2")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")

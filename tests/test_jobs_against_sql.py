@@ -25,7 +25,7 @@ from tillroll.reports import expected_sql as reports_sql
 from tillroll.streaming import expected_sql as streaming_sql
 from tillroll.streaming import monitors, sales, visits
 
-EXPECTED = {
+FROM_LANDED_TABLES = {
     stages.merge_feeds_distinct: plans_sql.DISTINCT_ROWS_WITH_COPIES,
     stages.standardize_text: plans_sql.CLEAN_TEXT,
     stages.resolve_dates: plans_sql.RESOLVED_DATES,
@@ -35,14 +35,7 @@ EXPECTED = {
     stages.join_product_attributes: plans_sql.PRODUCT_ATTRIBUTES,
     silver.silver_transactions: plans_sql.SILVER_ROWS,
     silver.silver_csv_export: plans_sql.SILVER_ROWS,
-    gold.gold_revenue_by_category: plans_sql.REVENUE_BY_CATEGORY,
-    gold.gold_revenue_by_city: plans_sql.REVENUE_BY_CITY,
-    gold.gold_top_products: plans_sql.REVENUE_BY_PRODUCT,
-    gold.gold_monthly_trend: plans_sql.REVENUE_BY_MONTH,
-    gold.gold_revenue_by_channel: plans_sql.REVENUE_BY_CHANNEL,
-    gold.kpi_summary: plans_sql.HEADLINE_FIGURES,
     refresh.publish_layers: plans_sql.PUBLISHED_TABLES,
-    analyst.adhoc_sql_over_tables: plans_sql.ONLINE_SHARE_BY_CATEGORY,
     accounting.run_quality_report: quality_sql.STAGE_COUNTS,
     accounting.rejected_rows_quarantine: quality_sql.REJECTED_ROWS,
     accounting.table_shape_audit: quality_sql.TABLE_SHAPES,
@@ -52,20 +45,46 @@ EXPECTED = {
     profiles.price_outliers: quality_sql.UNUSUAL_PRICES,
     dates.date_format_audit: quality_sql.DATE_RULE_USAGE,
     dates.ambiguous_date_impact: quality_sql.DAY_FIRST_SHIFT,
-    keys.duplicates_after_cleaning: quality_sql.REPEATED_SILVER_ROWS,
     keys.feed_reconciliation: quality_sql.RECONCILED_IDS,
     keys.product_key_audit: quality_sql.PRODUCT_KEY_STATUSES,
-    samples.stage_preview: quality_sql.DATE_PREVIEW,
     matching.customer_identity_resolution: quality_sql.EMAIL_GROUPS,
     matching.city_spelling_groups: quality_sql.CITY_SPELLING_GROUPS,
-    dates.suspect_sale_dates: quality_sql.CROWDED_DAYS,
     deliveries.source_silences: quality_sql.SILENCES,
+    dashboard.regional_insights_map: reports_sql.REGIONAL_PAGE,
+    returns.returns_by_product: reports_sql.RETURN_RATES,
+    returns.returns_matched_to_purchases: reports_sql.MATCHED_RETURNS,
+    returns.monthly_net_revenue: reports_sql.REVENUE_AFTER_RETURNS,
+    loads.incremental_silver_load: incremental_sql.SILVER_WITH_ARRIVALS,
+    loads.incremental_gold_monthly: incremental_sql.MONTHLY_GROWTH,
+    upserts.transaction_upsert: incremental_sql.CURRENT_TRANSACTIONS,
+    upserts.product_catalog_upsert: incremental_sql.CURRENT_PRODUCTS,
+    price_history.product_price_history: incremental_sql.PRICE_PERIODS,
+    price_history.backfill_price_as_of: incremental_sql.PRICES_ON_DAY_OF_SALE,
+    sales.stream_silver_append: streaming_sql.ARRIVED_SILVER_ROWS,
+    sales.stream_gold_by_city: streaming_sql.ARRIVED_REVENUE_BY_CITY,
+    sales.stream_sliding_channel_revenue: streaming_sql.SLIDING_CHANNEL_REVENUE,
+    monitors.stream_hourly_quality: streaming_sql.HOURLY_QUALITY,
+    monitors.stream_late_rows: streaming_sql.LATE_ROWS,
+    monitors.stream_cross_feed_match: streaming_sql.CROSS_FEED_PAIRS,
+    visits.stream_customer_sessions: streaming_sql.CUSTOMER_VISITS,
+}
+
+FROM_SILVER_ALONE = {
+    gold.gold_revenue_by_category: plans_sql.REVENUE_BY_CATEGORY,
+    gold.gold_revenue_by_city: plans_sql.REVENUE_BY_CITY,
+    gold.gold_top_products: plans_sql.REVENUE_BY_PRODUCT,
+    gold.gold_monthly_trend: plans_sql.REVENUE_BY_MONTH,
+    gold.gold_revenue_by_channel: plans_sql.REVENUE_BY_CHANNEL,
+    gold.kpi_summary: plans_sql.HEADLINE_FIGURES,
+    analyst.adhoc_sql_over_tables: plans_sql.ONLINE_SHARE_BY_CATEGORY,
+    keys.duplicates_after_cleaning: quality_sql.REPEATED_SILVER_ROWS,
+    samples.stage_preview: quality_sql.DATE_PREVIEW,
+    dates.suspect_sale_dates: quality_sql.CROWDED_DAYS,
     privacy.masking_exposure_audit: quality_sql.CUSTOMERS_SINGLED_OUT,
     dashboard.executive_summary_by_year: reports_sql.EXECUTIVE_PAGE,
     dashboard.revenue_analysis_by_quarter: reports_sql.REVENUE_PAGE,
     dashboard.revenue_share: reports_sql.REVENUE_SHARES,
     dashboard.product_performance_treemap: reports_sql.PRODUCT_PAGE,
-    dashboard.regional_insights_map: reports_sql.REGIONAL_PAGE,
     dashboard.slicer_cube: reports_sql.FIGURES_FOR_ALL_SLICERS,
     dashboard.weekday_payment_matrix: reports_sql.REVENUE_BY_WEEKDAY,
     trends.revenue_mom_pct: reports_sql.MONTH_OVER_MONTH,
@@ -79,29 +98,15 @@ EXPECTED = {
     rankings.product_abc_classes: reports_sql.PRODUCT_CLASSES,
     discounts.discount_cost_by_category: reports_sql.DISCOUNT_COSTS,
     discounts.discount_quantity_regression: reports_sql.QUANTITY_RESPONSE,
-    returns.returns_by_product: reports_sql.RETURN_RATES,
-    returns.returns_matched_to_purchases: reports_sql.MATCHED_RETURNS,
-    returns.monthly_net_revenue: reports_sql.REVENUE_AFTER_RETURNS,
     customers.customer_value_scores: reports_sql.VALUE_SCORES,
     customers.customer_cohort_retention: reports_sql.COHORT_RETENTION,
     customers.customer_channel_mix: reports_sql.CHANNEL_MIX,
     baskets.product_pairs_bought_together: reports_sql.PRODUCT_PAIRS,
     baskets.frequent_product_sets: reports_sql.PRODUCT_BUNDLES,
-    loads.incremental_silver_load: incremental_sql.SILVER_WITH_ARRIVALS,
-    loads.incremental_gold_monthly: incremental_sql.MONTHLY_GROWTH,
-    upserts.transaction_upsert: incremental_sql.CURRENT_TRANSACTIONS,
-    upserts.product_catalog_upsert: incremental_sql.CURRENT_PRODUCTS,
-    price_history.product_price_history: incremental_sql.PRICE_PERIODS,
-    price_history.backfill_price_as_of: incremental_sql.PRICES_ON_DAY_OF_SALE,
-    sales.stream_silver_append: streaming_sql.ARRIVED_SILVER_ROWS,
-    sales.stream_gold_by_city: streaming_sql.ARRIVED_REVENUE_BY_CITY,
-    sales.stream_sliding_channel_revenue: streaming_sql.SLIDING_CHANNEL_REVENUE,
-    monitors.stream_hourly_quality: streaming_sql.HOURLY_QUALITY,
-    monitors.stream_late_rows: streaming_sql.LATE_ROWS,
-    monitors.stream_cross_feed_match: streaming_sql.CROSS_FEED_PAIRS,
-    visits.stream_customer_sessions: streaming_sql.CUSTOMER_VISITS,
 }
 
+EXPECTED = FROM_LANDED_TABLES | FROM_SILVER_ALONE
+
 ORDERED = {
     gold.gold_revenue_by_category,
     gold.gold_revenue_by_city,
@@ -115,8 +120,16 @@ ORDERED = {
 every_job = pytest.mark.parametrize("job", EXPECTED, ids=attrgetter("__name__"))
 
 
-def check(job, spark, data_dir):
-    assert_matches_sql(job(spark, data_dir), EXPECTED[job], data_dir, ordered=job in ORDERED)
+@pytest.fixture(scope="module")
+def awkward_silver(spark, awkward_tables, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("awkward_silver"))
+    silver.silver_transactions(spark, awkward_tables, folder)
+    return folder
+
+
+def check(job, spark, data_dir, silver_dir=None):
+    result = job(spark, silver_dir or data_dir)
+    assert_matches_sql(result, EXPECTED[job], data_dir, ordered=job in ORDERED)
 
 
 @every_job
@@ -125,8 +138,9 @@ def test_on_typical_tables(job, spark, small_tables):
 
 
 @every_job
-def test_on_awkward_tables_without_broadcasts(job, spark, awkward_tables, as_on_a_cluster):
-    check(job, spark, awkward_tables)
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_on_awkward_tables_without_broadcasts(job, spark, awkward_tables, awkward_silver):
+    check(job, spark, awkward_tables, awkward_silver if job in FROM_SILVER_ALONE else None)
 
 
 @every_job
