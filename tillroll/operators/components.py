@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import lookup_join
-from tillroll.session import materialize
+from tillroll.scratch import Scratch, stored
 
 
 def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
@@ -18,48 +18,50 @@ def linked_groups(rows: DataFrame, member: str, link: str) -> DataFrame:
     Members that share a non-null ``link`` are connected. Each is tied to the smallest member of
     the link only, so a link with a million members costs a million edges, not their square.
     """
-    ties = materialize(rows.select(F.col(member).alias("node"), link).distinct())
-    linked = ties.dropna(subset=[link])
-    hubs = (
-        linked.groupBy(link)
-        .agg(F.min("node").alias("parent"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-        .drop("members")
-    )
-    edges = lookup_join(linked, materialize(hubs), [link], "inner").select("node", "parent")
-    roots = _collapse_to_stars(edges.where(F.col("node") != F.col("parent")))
-    return (
-        ties.select("node", F.col("node").alias("parent"))
-        .unionByName(roots)
-        .groupBy(F.col("node").alias(member))
-        .agg(F.min("parent").alias("group_id"))
-    )
-
-
-def _collapse_to_stars(edges: DataFrame) -> DataFrame:
+    with Scratch(rows.sparkSession) as scratch:
+        ties = scratch.keep(rows.select(F.col(member).alias("node"), link).distinct())
+        linked = ties.dropna(subset=[link])
+        hubs = (
+            linked.groupBy(link)
+            .agg(F.min("node").alias("parent"), F.count("*").alias("members"))
+            .where(F.col("members") > 1)
+            .drop("members")
+        )
+        edges = lookup_join(linked, scratch.keep(hubs), [link], "inner").select("node", "parent")
+        roots = collapse_to_stars(edges.where(F.col("node") != F.col("parent")), scratch)
+        return stored(
+            ties.select("node", F.col("node").alias("parent"))
+            .unionByName(roots)
+            .groupBy(F.col("node").alias(member))
+            .agg(F.min("parent").alias("group_id"))
+        )
+
+
+def collapse_to_stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Rewire edges from ``node`` to a smaller ``parent`` until every parent is a group's root."""
-    edges = materialize(edges.distinct())
+    edges = scratch.keep(edges.distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = _small_star(_large_star(edges, scratch), scratch)
     return edges
 
 
-def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
+def _smallest_parents(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    return scratch.keep(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Move each edge from its parent on to that parent's own smallest parent."""
-    above = _smallest_parents(edges).withColumnRenamed("node", "parent")
+    above = _smallest_parents(edges, scratch).withColumnRenamed("node", "parent")
     moved = lookup_join(edges, above, ["parent"])
-    return moved.select("node", F.coalesce("smallest", "parent").alias("parent"))
+    return scratch.keep(moved.select("node", F.coalesce("smallest", "parent").alias("parent")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Hang each node, and all its other parents, on its smallest parent."""
     child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    joined = lookup_join(edges, _smallest_parents(edges), ["node"], "inner")
-    return joined.select(child.alias("node"), F.col("smallest").alias("parent")).distinct()
+    joined = lookup_join(edges, _smallest_parents(edges, scratch), ["node"], "inner")
+    rehung = joined.select(child.alias("node"), F.col("smallest").alias("parent"))
+    return scratch.keep(rehung.distinct())
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -8,13 +8,13 @@ from tillroll.session import subfolder
 
 def full_path(spark: SparkSession, folder: str) -> str:
     """A path with its file system, and with the working directory if it is relative."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     return file_system.makeQualified(path).toString()
 
 
 def folder_exists(spark: SparkSession, folder: str) -> bool:
     """Whether anything is stored at the path."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     return file_system.exists(path)
 
 
@@ -33,6 +33,7 @@ def refuse_foreign_files(spark: SparkSession, folder: str, extension: str) -> No
         raise FileExistsError(f"{folder} is not replaced, because it holds {found.path}")
 
 
-def _locate(spark: SparkSession, folder: str) -> tuple:
+def locate(spark: SparkSession, folder: str) -> tuple:
+    """The Hadoop file system that holds a folder, and the folder's path in it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
