@@ -8,9 +8,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, sharding, token_files
+from tillroll.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    language_id,
+    pseudo_likelihood,
+    quality,
+    sentence_dedup,
+    sharding,
+    token_files,
+    toxicity,
+)
 from tillroll.llm.arrays import from_lists
-from tillroll.llm.corpus import id_and_text, read_documents
+from tillroll.llm.corpus import (
+    id_and_text,
+    in_fold,
+    read_benchmark,
+    read_documents,
+    read_labels,
+    with_ids,
+)
 from tillroll.session import job_folder
 
 SHARDS = 8
@@ -51,6 +69,48 @@ def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None
     return token_files.read_token_files(spark, folder).mapInArrow(checksums, columns)
 
 
+def masked_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the masked word model on the whole corpus, and score every document with it."""
+    docs = read_documents(spark, data_dir)
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.fit_masked_model(docs))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard_join.similarity_components(read_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. A quarter is ``held_out``: its labels are not learned."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
+    model = toxicity.fit_machine(docs, read_labels(spark, data_dir).where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every document's nearest language, and whether it is too far from it to be trusted.
+
+    A third of the documents is ``held_out``: neither its texts nor its languages are learned.
+    """
+    docs, held_out = read_documents(spark, data_dir), in_fold(3, 1)
+    model = language_id.fit_centroids(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("nearest_lang").alias("lang_pred"),
+        "score",
+        "rejected",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document against those that are labelled as of good quality."""
+    docs = read_documents(spark, data_dir)
+    trusted = with_ids(docs, read_labels(spark, data_dir).where(F.col("quality") == 1))
+    return quality.judge_quality(docs, quality.fit_likelihood_ratio(trusted, docs))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and give digests of its ids and of the decoded text."""
     decoded = bpe.decode_documents(bpe.encode_documents(read_documents(spark, data_dir)))
@@ -60,3 +120,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every document whether it holds a benchmark item, and which one matches best."""
+    docs = read_documents(spark, data_dir)
+    return decontamination.flag_contaminated(docs, read_benchmark(spark, data_dir))
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the sentences that repeat an earlier passage, and what was cut."""
+    cleaned = sentence_dedup.remove_repeated_sentences(id_and_text(read_documents(spark, data_dir)))
+    removed = F.aggregate(
+        "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+    return cleaned.select("doc_id", "text", removed.alias("n_removed_chars"), "removed_spans")

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.arrays import ODD, bounds_of, mix, owners, ranges, row_sums
+from tillroll.llm.arrays import ODD, bounds_of, mix, owners, ranges, row_sums, run_starts
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -95,6 +95,14 @@ class TextBytes:
                 inside[found[:, None] + np.arange(width)] = False
         return self.runs(inside)
 
+    def tokens(self) -> Words:
+        """The words, cut once more wherever ASCII punctuation begins or ends."""
+        kind = 2 * self.among(WHITE_SPACE).view(np.uint8) + self.among(_TERM_BYTES)
+        edges = np.flatnonzero(run_starts(kind))
+        filled = np.flatnonzero(kind[edges] < 2)
+        starts, ends = edges[filled], edges[filled + 1]
+        return Words(self.hash(starts, ends), np.searchsorted(starts, self.bounds), starts, ends)
+
     def hash(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each stretch of bytes, the same on every machine."""
         lengths = ends - starts
