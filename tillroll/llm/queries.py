@@ -1,10 +1,5 @@
 """The operators as jobs: each takes a session and the folder of the corpus tables."""
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +15,6 @@ from tillroll.llm import (
     token_files,
     toxicity,
 )
-from tillroll.llm.arrays import from_lists
 from tillroll.llm.corpus import (
     id_and_text,
     in_fold,
@@ -57,16 +51,12 @@ def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the corpus as token files, and list each document's place and checksum from them."""
     folder = job_folder(spark, output_dir, "token_files")
     token_files.write_token_files(read_documents(spark, data_dir), folder, END_OF_DOCUMENT_ID)
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, bounds = from_lists(batch["token_ids"])
-            sums = [zlib.crc32(own.astype("<u4")) for own in np.split(ids, bounds[1:-1])]
-            places = batch.select(["doc_id", "start"]).append_column("n_tokens", np.diff(bounds))
-            yield places.append_column("ids_crc32", pa.array(sums, pa.int64()))
-
-    columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return token_files.read_token_files(spark, folder).mapInArrow(checksums, columns)
+    return token_files.read_token_files(spark, folder, packed=True).select(
+        "doc_id",
+        "start",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
 
 
 def masked_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import as_lists, from_lists
+from tillroll.llm.arrays import as_lists, as_packed, from_lists
 from tillroll.llm.corpus import id_and_text
 from tillroll.llm.tasks import SLICE_ROWS, slice_bounds, text_slices
 from tillroll.llm.word_cache import (
@@ -42,7 +42,7 @@ MANIFEST = "manifest"
 _PARTS = "part long, id_type string, documents long, tokens long"
 _EXTENSIONS = ("bin", "idx", "doc")
 _READ_SLICE_IDS = 2**20
-_TEXTS_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
 
 
 def write_token_files(
@@ -103,16 +103,23 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_PARTS}, base long").parquet(subfolder(folder, MANIFEST))
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, ``token_ids``, and as ``start`` the count of all ids before it."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Per document: ``doc_id``, ``token_ids``, and as ``start`` the count of all ids before it.
+
+    The ids are an array or, if ``packed``, the bytes of little-endian 32-bit integers.
+    """
     location = full_path(spark, folder)
+    gather, kind = (as_packed, "binary") if packed else (as_lists, "array<int>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_part(_part_path(location, part["part"]), part["id_type"], part["base"])
+            path = _part_path(location, part["part"])
+            for doc_ids, offsets, ids in _read_part(path, part["id_type"]):
+                columns = [doc_ids, part["base"] + offsets[:-1], gather(ids, offsets - offsets[0])]
+                yield pa.record_batch(columns, names=["doc_id", "start", "token_ids"])
 
     parts = read_manifest(spark, folder).repartitionByRange(task_count(spark), "part")
-    return parts.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    return parts.mapInArrow(read, f"doc_id long, start long, token_ids {kind}")
 
 
 def _library_encoder(definition: str) -> WordCache:
@@ -165,8 +172,11 @@ def _write_part(
     return {"documents": documents, "tokens": tokens}
 
 
-def _read_part(path: str, id_type: str, base: int) -> Iterator[pa.RecordBatch]:
-    """Mounted files are mapped into memory; those of an object store are read range by range."""
+def _read_part(path: str, id_type: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The document ids, offsets and token ids of a part, slice by slice.
+
+    Mounted files are mapped into memory; those of an object store are read range by range.
+    """
     files, stem = _resolve(path)
     with ExitStack() as streams:
         ids_file, offsets_file, names_file = (
@@ -177,8 +187,6 @@ def _read_part(path: str, id_type: str, base: int) -> Iterator[pa.RecordBatch]:
         named = pa.array(np.frombuffer(names_file.read(), "<i8"))
         doc_ids = pa.concat_arrays([pa.nulls(len(offsets) - 1 - len(named), pa.int64()), named])
         for rows in slice_bounds(np.diff(offsets), _READ_SLICE_IDS, SLICE_ROWS):
-            bounds = offsets[rows.start : rows.stop + 1] - offsets[rows.start]
-            mapped = ids_file.read_buffer(int(bounds[-1]) * np.dtype(id_type).itemsize)
-            ids = as_lists(np.frombuffer(mapped, id_type).astype(np.int32), bounds)
-            found = {"doc_id": doc_ids[rows], "start": base + offsets[rows], "token_ids": ids}
-            yield pa.record_batch(found)
+            bounds = offsets[rows.start : rows.stop + 1]
+            mapped = ids_file.read_buffer(int(bounds[-1] - bounds[0]) * np.dtype(id_type).itemsize)
+            yield doc_ids[rows], bounds, np.frombuffer(mapped, id_type).astype(np.int32)

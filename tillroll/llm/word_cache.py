@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -20,11 +22,13 @@ Encoder = Callable[[list[str]], pa.ListArray]
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ENCODE_SLICE_BYTES = 2**22
 
-_MAX_CACHE_BYTES = 96 * 2**20
+_MAX_CACHE_BYTES = 64 * 2**20
+_LETTERS = string.ascii_letters.encode()
+_STOPS = b".,"
 # The first bytes of the white space characters outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Made-up text with the places at which tokenizers are known to look across white space.
-_PROBE = "It's  1 234, of the\tend.\nNew York\r\n\n\n - a . b   in a été 中 文 ! \n"
+_PROBE = "It's  1 234, of the\tend.\nNew York\r\n\n\n - a . b,   e.g. x.com... été 中 文 ! \n"
 
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
@@ -53,9 +57,10 @@ def id_lists(lists: list[list[int]]) -> pa.ListArray:
 class WordCache:
     """Gives the ids that ``encode`` gives for whole texts, while it only passes it new words.
 
-    A word starts with the last white space character before it, where neither word-level nor
-    byte-level BPE joins anything. A tokenizer that fails a probe of this is given whole texts.
-    The cache is emptied when it is full, which changes the speed but never the result.
+    A word starts with the last white space character before it, or with a full stop or comma after
+    a letter. Neither word-level nor byte-level BPE joins anything there; a tokenizer that fails a
+    probe of this is given whole texts. The cache is emptied when it is full, which changes the
+    speed but never the result.
     """
 
     def __init__(self, encode: Encoder, definition: str) -> None:
@@ -64,8 +69,8 @@ class WordCache:
         self._no_cut_before = WHITE_SPACE + _WIDE_SPACE_LEADS
         self._no_cut_before += bytes(token["content"].encode()[0] for token in added)
         self._forget()
-        spans_space = any(t["rstrip"] or t["content"].split() != [t["content"]] for t in added)
-        self._cuts = not spans_space and self._by_word(pa.array([_PROBE])).equals(encode([_PROBE]))
+        spans_cut = any(t["rstrip"] or re.search(r"[\s.,]", t["content"]) for t in added)
+        self._cuts = not spans_cut and self._by_word(pa.array([_PROBE])).equals(encode([_PROBE]))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Null counts as empty."""
@@ -87,6 +92,7 @@ class WordCache:
         """The words of all texts, and the bounds of each text's words."""
         joined = TextBytes(texts)
         starts = joined.among(WHITE_SPACE) & ~np.roll(joined.among(self._no_cut_before), -1)
+        starts[1:] |= joined.among(_LETTERS)[:-1] & joined.among(_STOPS)[1:]
         starts[joined.bounds[:-1]] = True
         separators = joined.bounds[1:] - 1
         data = np.delete(joined.data, separators)

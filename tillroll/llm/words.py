@@ -62,10 +62,12 @@ class TextBytes:
     """The texts of a batch in one buffer, each followed by a line break. Null is empty."""
 
     def __init__(self, texts: pa.Array) -> None:
-        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        self.bounds = bounds_of(np.array([len(text) + 1 for text in encoded], np.int64))
+        nothing, line_break = pa.array([b"", b"\n"], pa.large_binary())
+        encoded = texts.cast(pa.large_binary()).fill_null(nothing)
+        ended = pc.binary_join_element_wise(encoded, nothing, line_break)
+        self.bounds = bounds_of(pc.binary_length(ended).to_numpy())
         # The padding lets eight bytes be read at once from any position.
-        self.raw = b"\n".join([*encoded, b"\n" * 8])
+        self.raw = b"".join([memoryview(ended.buffers()[2])[: self.bounds[-1]], b"\n" * 8])
         self.data = np.frombuffer(self.raw, np.uint8, self.bounds[-1])
         self._eights = np.ndarray(len(self.raw) - 7, "<u8", self.raw, strides=(1,))
 
