@@ -101,6 +101,24 @@ def test_the_forecast_beats_the_average_of_the_last_year(spark, large_silver):
     assert abs(predicted - actual).sum() <= 0.75 * abs(float(flat) - actual).sum()
 
 
+def test_the_forecast_knows_a_shop_that_is_closed_on_sundays(spark):
+    days = (OCTOBER + timedelta(days=offset) for offset in range(-900, 28))
+    rows = [silver_row(1500, str(day)) for day in days if day.weekday() < 6]
+    default_day = [silver_row(day="2020-01-01"), silver_row(day="0001-01-01")] * 5
+    silver = frame(spark, rows + default_day, schemas.SILVER)
+    for day in forecast.forecast_revenue(silver, OCTOBER, date(2024, 10, 28)).collect():
+        assert day.forecast_revenue == pytest.approx(float(day.actual_revenue), abs=75)
+
+
+def test_sales_of_any_age_shape_the_forecast(spark):
+    recent, old = made_up_silver(spark, range(-400, 0), 1), made_up_silver(spark, [-900], 2)
+    alone, both = (
+        forecast.forecast_revenue(silver, JULY, JULY).first().forecast_revenue
+        for silver in (recent, recent.union(old))
+    )
+    assert alone != both
+
+
 def test_customers_who_return_get_the_higher_probability(spark, large_silver):
     customers = propensity.repeat_purchase_propensity(spark, large_silver).toPandas()
     returned, lost = customers.bought_again.sum(), (~customers.bought_again).sum()

@@ -1,14 +1,15 @@
 """Forecast daily revenue from the rhythm of trade.
 
 A Poisson regression learns growth, weekdays and seasons from the number of sales per day, which
-a mistyped price cannot disturb. Each category then follows that curve at its own recent level.
+a mistyped price cannot disturb. It sees the whole history, days without sales included, and weighs
+each day by its age. Each category then follows that curve at its own recent level.
 """
 
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
@@ -16,7 +17,12 @@ from tillroll.functions.money import or_zero
 from tillroll.plans.silver import read_silver
 from tillroll.session import materialize
 
-_CURVE_HISTORY = timedelta(days=731)
+HALF_LIFE_DAYS = 365
+
+# A longer pause is no closure but a hole in the data, such as that after a till's default date.
+_LONGEST_CLOSURE_DAYS = 183
+# Growth is followed back this far; what is older counts as equally long ago.
+_TREND_YEARS = 10
 _LEVEL_HISTORY = timedelta(days=365)
 # A light ridge penalty keeps weekdays and months that the history lacks at the average.
 _RIDGE = 0.001
@@ -25,7 +31,7 @@ _RIDGE = 0.001
 def _calendar_features(day: Column, cutoff: date) -> Column:
     weekdays = (F.weekday(day) == number for number in range(7))
     months = (F.month(day) == number for number in range(1, 13))
-    years_ahead = F.datediff(day, F.lit(cutoff)) / 365
+    years_ahead = F.greatest(F.datediff(day, F.lit(cutoff)) / 365, F.lit(-_TREND_YEARS))
     return array_to_vector(F.array(*(x.cast("double") for x in (years_ahead, *weekdays, *months))))
 
 
@@ -35,10 +41,13 @@ def _each_day(rows: DataFrame, first: date, last: date) -> DataFrame:
     return days.withColumn("sale_date", F.date_add(F.lit(first), "offset")).drop("offset")
 
 
-def forecast_revenue(silver: DataFrame, cutoff: date, last_day: date) -> DataFrame:
+def forecast_revenue(
+    silver: DataFrame, cutoff: date, last_day: date, half_life_days: int = HALF_LIFE_DAYS
+) -> DataFrame:
     """Per category and day from ``cutoff`` to ``last_day``: the actual and the forecast revenue.
 
-    Only rows dated before the cutoff are learned from.
+    Only rows dated before the cutoff are learned from. A day counts half as much as the one
+    ``half_life_days`` after it.
     """
     if last_day < cutoff:
         raise ValueError("the forecast must not end before its cutoff")
@@ -51,7 +60,8 @@ def forecast_revenue(silver: DataFrame, cutoff: date, last_day: date) -> DataFra
     history = daily.where(day < cutoff)
     recent_revenue = F.sum(F.when(day >= cutoff - _LEVEL_HISTORY, F.col("revenue")))
     levels = history.groupBy("category").agg(or_zero(recent_revenue).cast("double").alias("level"))
-    ahead = _with_share_of_recent_trade(_each_day(levels, cutoff, last_day), history, cutoff)
+    trade = _trading_calendar(history, cutoff, half_life_days)
+    ahead = _with_share_of_recent_trade(_each_day(levels, cutoff, last_day), trade, cutoff)
     return ahead.join(daily, ["category", "sale_date"], "left").select(
         "category",
         "sale_date",
@@ -60,24 +70,35 @@ def forecast_revenue(silver: DataFrame, cutoff: date, last_day: date) -> DataFra
     )
 
 
-def _with_share_of_recent_trade(days: DataFrame, history: DataFrame, cutoff: date) -> DataFrame:
+def _trading_calendar(history: DataFrame, cutoff: date, half_life_days: int) -> DataFrame:
+    """The sales of every day, as ``label``, with its ``weight``. The window sees a row per day."""
+    day = F.col("sale_date")
+    pause = F.datediff(F.coalesce(F.lead(day).over(Window.orderBy(day)), F.lit(cutoff)), day) - 1
+    age = F.datediff(F.lit(cutoff), day)
+    return (
+        history.groupBy(day)
+        .agg(F.sum("sales").alias("sales"))
+        .withColumn("closed", F.when(pause <= _LONGEST_CLOSURE_DAYS, pause).otherwise(0))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "closed")))
+        .select(
+            F.date_add(day, "offset").alias("sale_date"),
+            F.when(F.col("offset") == 0, F.col("sales")).otherwise(0).alias("label"),
+        )
+        .withColumn("weight", F.greatest(F.pow(0.5, age / half_life_days), F.lit(1e-9)))
+    )
+
+
+def _with_share_of_recent_trade(days: DataFrame, trade: DataFrame, cutoff: date) -> DataFrame:
     """Add each day's expected sales as a ``share`` of those of the year before the cutoff."""
     features = _calendar_features(F.col("sale_date"), cutoff)
-    trade = materialize(
-        history.where(F.col("sale_date") >= cutoff - _CURVE_HISTORY)
-        .groupBy("sale_date")
-        .agg(F.sum("sales").alias("label"))
-        .withColumn("features", features)
-    )
-    opened = trade.agg(F.min("sale_date")).first()[0]
-    if opened is None:
+    trade = materialize(trade.withColumn("features", features))
+    past_year = trade.where(F.col("sale_date") >= cutoff - _LEVEL_HISTORY)
+    if past_year.isEmpty():
         return days.withColumn("share", F.lit(0.0))
 
-    curve = GeneralizedLinearRegression(family="poisson", regParam=_RIDGE).fit(trade)
-    year_start, year_end = max(opened, cutoff - _LEVEL_HISTORY), cutoff - timedelta(days=1)
-    past_year = _each_day(days.sparkSession.range(1, numPartitions=1), year_start, year_end)
-    fitted = curve.transform(past_year.withColumn("features", features))
-    past_sales = fitted.agg(F.sum("prediction")).first()[0]
+    regression = GeneralizedLinearRegression(family="poisson", regParam=_RIDGE, weightCol="weight")
+    curve = regression.fit(trade)
+    past_sales = curve.transform(past_year).agg(F.sum("prediction")).first()[0]
     expected = curve.transform(days.withColumn("features", features))
     return expected.withColumn("share", F.col("prediction") / past_sales)
 
