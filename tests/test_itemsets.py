@@ -30,18 +30,15 @@ def items(spark):
     return frame(spark, [(n, item) for n, basket in enumerate(BASKETS) for item in basket], LAYOUT)
 
 
-@pytest.mark.parametrize(
-    ("min_baskets", "block_size", "giants"),
-    [(3, 100, 63), (3, 6, 63), (3, 4, 3), (1, 6, 2), (4, 1, 63)],
-)
-def test_pairs_are_exact_on_every_route(items, min_baskets, block_size, giants):
+@pytest.mark.parametrize(("min_baskets", "block_size"), [(3, 100), (3, 6), (2, 4), (1, 6), (4, 1)])
+def test_pairs_are_exact_on_every_route(items, min_baskets, block_size):
     singles = subset_counts(1)
     expected = [
         (a, b, count, singles[a,], singles[b,])
         for (a, b), count in subset_counts(2).items()
         if count >= min_baskets
     ]
-    assert_same_rows(frequent_pairs(items, min_baskets, block_size, giants), expected)
+    assert_same_rows(frequent_pairs(items, min_baskets, block_size), expected)
 
 
 def test_the_billions_of_pairs_in_giant_baskets_are_never_listed(spark, as_on_a_cluster):
@@ -52,6 +49,14 @@ def test_the_billions_of_pairs_in_giant_baskets_are_never_listed(spark, as_on_a_
     assert_same_rows(frequent_pairs(items, 3), [(7, 8, 3, 4, 4)])
 
 
+def test_the_pairs_of_hundreds_of_giant_baskets_are_not_listed_either(spark):
+    # 400 giants of 4,000 items hold three billion pairs. Each item is in two and in its own basket.
+    giant = -2 * F.floor(F.col("id") / 4000)
+    giants = spark.range(800_000).select(F.explode(F.array(giant - 2, giant - 3, "id")), "id")
+    items = giants.toDF(*LAYOUT).unionByName(frame(spark, [(-1, 7), (-1, 8)], LAYOUT))
+    assert_same_rows(frequent_pairs(items, 3), [(7, 8, 3, 4, 4)])
+
+
 def test_sets_of_up_to_four_items_are_exact(items):
     expected = [
         (list(subset), count)

@@ -4,18 +4,20 @@ The functions take stored or materialized rows with the columns ``basket`` and `
 repeats. No basket is cut short or left out, whatever its size.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.feeds import union_all
 from tillroll.operators.joins import lookup_join
-from tillroll.operators.ordering import top_rows
 from tillroll.session import materialize, task_count
 
 BLOCK_SIZE = 100
-# As many of the largest baskets as a bigint has bits to spare are treated as giants.
-MAX_GIANTS = 63
 
+# Sets of large baskets are summarized in these words, where each basket sets one bit.
+_SIGNATURE = [f"bits_{word}" for word in range(4)]
 _PAIR = ["item_a", "item_b"]
 
 
@@ -25,25 +27,22 @@ def frequent_items(items: DataFrame, min_baskets: int, *facts: Column) -> DataFr
     return materialize(counts.where(F.col("baskets") >= min_baskets))
 
 
-def frequent_pairs(
-    items: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE, giants: int = MAX_GIANTS
-) -> DataFrame:
+def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The pairs ``item_a < item_b`` in at least ``min_baskets``.
 
     ``baskets`` counts the pair; ``baskets_a`` and ``baskets_b`` count its items. Rare items are
     removed first. Baskets of up to ``block_size`` items are then counted where they lie. Larger
-    ones, such as a house account's day, are spread over the cluster, and the pairs of the largest
-    ``giants`` among them are counted without being listed.
+    ones, such as a house account's days, list only the pairs that could be frequent through them
+    alone, however many such baskets there are.
     """
-    large = materialize(_sizes(items).where(F.col("size") > block_size))
+    frequent = frequent_items(items, min_baskets)
+    kept = lookup_join(items, frequent.select("item"), ["item"], "left_semi")
+    large = _sizes(items).where(F.col("size") > block_size)
+    large = materialize(large.withColumn("number", F.monotonically_increasing_id()))
     if large.isEmpty():
-        frequent = frequent_items(items, min_baskets)
-        kept = lookup_join(items, frequent.select("item"), ["item"], "left_semi")
         counts = _pairs_by_basket(kept).groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
     else:
-        marked = items.join(F.broadcast(_giant_bits(large, giants)), "basket", "left")
-        frequent = frequent_items(marked, min_baskets, F.zeroifnull(F.bit_or("bit")).alias("bits"))
-        counts = _count_with_large_baskets(marked, frequent, large, min_baskets, block_size)
+        counts = _count_with_large_baskets(kept, large, min_baskets, block_size)
 
     counts = materialize(counts.where(F.col("baskets") >= min_baskets))
     named = counts
@@ -57,46 +56,71 @@ def _sizes(items: DataFrame) -> DataFrame:
     return items.groupBy("basket").agg(F.count("*").alias("size"))
 
 
-def _giant_bits(large: DataFrame, giants: int) -> DataFrame:
-    """A ``bit`` of its own for each of the largest baskets; the larger, the lower."""
-    largest = top_rows(large, [F.desc("size"), "basket"], min(giants, MAX_GIANTS))
-    return largest.select("basket", F.expr("shiftleft(1L, position - 1)").alias("bit"))
-
-
 def _count_with_large_baskets(
-    marked: DataFrame, frequent: DataFrame, large: DataFrame, min_baskets: int, block_size: int
+    items: DataFrame, large: DataFrame, min_baskets: int, block_size: int
 ) -> DataFrame:
     """Exact counts of every pair that is in at least ``min_baskets``, and of some others.
 
-    Each item carries the ``bits`` of the giants that hold it, so wherever a pair meets it can
-    tell how many giants it shares. A giant has to list only the pairs that reach ``min_baskets``
-    with it, and an item that is in too few larger giants cannot be part of one. This is the
-    prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
-    Cleaning" (2006).
+    A pair that meets in a small basket, or is proposed by a large one, has its large baskets
+    counted by intersecting the two items' lists of them. Signatures spare most pairs that step.
     """
-
-    def larger_giants(bits: Column) -> Column:
-        return F.bit_count(bits.bitwiseAND(F.col("bit") - 1))
-
-    is_ordinary = F.col("bit").isNull()
-    entries = materialize(
-        lookup_join(marked, frequent.drop("baskets"), ["item"], "inner")
-        .where(is_ordinary | (larger_giants(F.col("bits")) >= min_baskets - 1))
-        .select("basket", "bit", F.struct(F.col("item").alias("id"), "bits").alias("item"))
+    bit = F.pmod(F.xxhash64("number"), 64 * len(_SIGNATURE)).cast("int")
+    crowded = materialize(
+        lookup_join(items, large, ["basket"], "inner").select(
+            F.col("number").alias("basket"), "size", "item", bit.alias("bit")
+        )
+    ).withColumns(
+        {
+            name: F.expr(f"if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L)")
+            for word, name in enumerate(_SIGNATURE)
+        }
     )
-    small = lookup_join(entries, large, ["basket"], "left_anti")
-    crowded = materialize(lookup_join(entries, large, ["basket"], "left_semi"))
-    pairs = _pairs_by_tile(crowded, block_size).unionByName(
-        _pairs_by_basket(small).drop("basket"), allowMissingColumns=True
+    signatures = (F.bit_or(name).alias(name) for name in _SIGNATURE)
+    held = materialize(crowded.groupBy("item").agg(F.collect_list("basket").alias("held"), *signatures))
+
+    small = lookup_join(items, large.select("basket"), ["basket"], "left_anti")
+    met = _pairs_by_basket(_signed(lookup_join(small, held.drop("held"), ["item"]).fillna(0, _SIGNATURE)))
+    proposed = _pairs_by_tile(_after_larger_baskets(crowded, min_baskets - 1), block_size)
+    may_share = reduce(
+        or_, (F.col("item_a")[name].bitwiseAND(F.col("item_b")[name]) != 0 for name in _SIGNATURE)
     )
-    shared = F.col("item_a.bits").bitwiseAND(F.col("item_b.bits"))
-    return (
-        pairs.where(is_ordinary | (larger_giants(shared) == min_baskets - 1))
-        .groupBy("item_a.id", "item_b.id")
-        .agg(F.count_if(is_ordinary) + F.max(F.bit_count(shared)))
-        .toDF(*_PAIR, "baskets")
+    if min_baskets > 1:
+        proposed = proposed.where(may_share)
+    ids = [F.col(side)["id"].alias(side) for side in _PAIR]
+    pairs = materialize(
+        met.select(*ids, F.lit(1).alias("baskets"), may_share.alias("may_share"))
+        .union(proposed.select(*ids, F.lit(0), F.lit(True)))
+        .groupBy(*_PAIR)
+        .agg(F.sum("baskets").alias("baskets"), F.bool_or("may_share").alias("may_share"))
+        .where(F.col("may_share") | (F.col("baskets") >= min_baskets))
     )
 
+    listed = unsettled = pairs.where("may_share")
+    for side in _PAIR:
+        lists = held.select("item", "held").toDF(side, f"{side}_held")
+        listed = lookup_join(listed, lists, [side], "inner", key_source=unsettled)
+    shared = F.size(F.array_intersect("item_a_held", "item_b_held"))
+    counted = listed.select(*_PAIR, (F.col("baskets") + shared).alias("baskets"))
+    return counted.union(pairs.where(~F.col("may_share")).drop("may_share"))
+
+
+def _after_larger_baskets(crowded: DataFrame, count: int) -> DataFrame:
+    """The entries whose item is in ``count`` larger baskets, with the signature of all those.
+
+    A pair that large baskets alone make frequent is among these in the smallest of them. This is
+    the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
+    Cleaning" (2006).
+    """
+    by_size = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    larger = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    before = {name: F.zeroifnull(F.bit_or(name).over(larger)) for name in _SIGNATURE}
+    entries = crowded.withColumns({**before, "place": F.row_number().over(by_size)})
+    return materialize(_signed(entries.where(F.col("place") > count)))
+
+
+def _signed(entries: DataFrame) -> DataFrame:
+    return entries.select("basket", F.struct(F.col("item").alias("id"), *_SIGNATURE).alias("item"))
+
 
 def _pairs_by_basket(items: DataFrame) -> DataFrame:
     """Pairs from baskets that are known to be small."""
@@ -119,13 +143,13 @@ def _pairs_by_tile(crowded: DataFrame, block_size: int) -> DataFrame:
     blocks = materialize(
         lookup_join(crowded, materialize(_sizes(crowded)), ["basket"], "inner")
         .withColumn("blocks", F.ceil(F.col("size") / block_size))
-        .groupBy("basket", "bit", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
     block, tile = F.col("block"), ["basket", "low", "high"]
     from_here = F.explode(F.sequence(block, F.col("blocks") - 1))
     up_to_here = F.explode(F.sequence(F.lit(0), block))
-    lows = blocks.select("basket", block, from_here, "bit", "items").toDF(*tile, "bit", "lows")
+    lows = blocks.select("basket", block, from_here, "items").toDF(*tile, "lows")
     highs = blocks.select("basket", up_to_here, block, "items").toDF(*tile, "highs")
     one, other = F.col("one"), F.col("other")
     in_order = one["id"] < other["id"]
@@ -136,7 +160,6 @@ def _pairs_by_tile(crowded: DataFrame, block_size: int) -> DataFrame:
         .withColumn("other", F.explode("highs"))
         .where((F.col("low") < F.col("high")) | in_order)
         .select(
-            "bit",
             F.when(in_order, one).otherwise(other).alias("item_a"),
             F.when(in_order, other).otherwise(one).alias("item_b"),
         )

@@ -13,8 +13,12 @@ from tillroll.session import materialize
 
 
 def _baskets(silver: DataFrame) -> tuple[DataFrame, int]:
-    """The contents of all baskets, and the number of baskets."""
-    basket = F.concat_ws(":", "email_masked", F.unix_date("transaction_date")).alias("basket")
+    """The contents of all baskets, and the number of baskets.
+
+    A basket is known by a 16-byte digest. Eight bytes would collide among billions of baskets.
+    """
+    visit = F.concat_ws(":", "email_masked", F.unix_date("transaction_date"))
+    basket = F.unhex(F.md5(visit)).alias("basket")
     item = F.col("product_id").alias("item")
     items = materialize(purchases(silver).select(basket, item).distinct())
     return items, items.select("basket").distinct().count()
