@@ -1,24 +1,35 @@
 """Find the stretches of time in which a source system sent nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import period_number, seconds_between
+from tillroll.schemas import FEED_A, FEED_B
 from tillroll.sources.tables import read_arrivals
 
 
-def silences(arrivals: DataFrame, hours: int) -> DataFrame:
-    """Each pause of at least ``hours`` between one system's arrivals.
+def silences(
+    arrivals: DataFrame, hours: int, systems: Sequence[str] = (FEED_A, FEED_B)
+) -> DataFrame:
+    """Each stretch of at least ``hours`` in the log without an arrival from one system.
 
-    A system that is still silent at the end of the log has a null ``silent_until``. No such pause
-    fits inside a period of the same length, so the window needs only one row per period.
+    The expected ``systems``, and any others that deliver, are watched from the log's first arrival
+    on. One that is still silent at its end has a null ``silent_until``. No such stretch fits inside
+    a period of the same length, so the window needs only one row per period.
     """
-    seconds = hours * 3600
-    periods = arrivals.groupBy("source_system", period_number(F.col("arrived_at"), seconds)).agg(
-        F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("silent_from")
+    seconds, landed = hours * 3600, F.col("arrived_at")
+    watched = F.array_union(F.lit(list(systems)), F.collect_set("source_system"))
+    opening = arrivals.agg(watched.alias("systems"), F.min(landed).alias("arrived_at")).dropna()
+    periods = (
+        arrivals.select("source_system", landed)
+        .union(opening.select(F.explode("systems"), landed))
+        .groupBy("source_system", period_number(landed, seconds))
+        .agg(F.min(landed).alias("first_arrival"), F.max(landed).alias("silent_from"))
     )
     timeline = Window.partitionBy("source_system").orderBy("first_arrival")
-    end = F.coalesce("silent_until", arrivals.agg(F.max("arrived_at")).scalar())
+    end = F.coalesce("silent_until", arrivals.agg(F.max(landed)).scalar())
     return (
         periods.withColumn("silent_until", F.lead("first_arrival").over(timeline))
         .withColumn("silent_seconds", seconds_between(F.col("silent_from"), end))

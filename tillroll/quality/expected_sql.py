@@ -228,7 +228,11 @@ SELECT *, date_diff('microsecond', silent_from,
 FROM (
     SELECT source_system, arrived_at AS silent_from,
            lead(arrived_at) OVER (PARTITION BY source_system ORDER BY arrived_at) AS silent_until
-    FROM txn_arrivals
+    FROM (
+        SELECT source_system, arrived_at FROM txn_arrivals
+        UNION SELECT unnest(['feed_a', 'feed_b'] || list(source_system)), min(arrived_at)
+        FROM txn_arrivals
+    )
 )
 WHERE silent_seconds >= 12 * 3600"""
 

@@ -7,6 +7,7 @@ from tillroll.functions.dates import resolve_date
 from tillroll.functions.money import TOTAL, nan_to_null
 from tillroll.operators.feeds import count_copies, stack_feeds
 from tillroll.plans.silver import read_silver
+from tillroll.schemas import require_columns
 from tillroll.sources import tables
 
 
@@ -31,13 +32,17 @@ def repeated_silver_rows(silver: DataFrame) -> DataFrame:
 def reconcile(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
     """Per transaction id: its rows in each feed, its distinct ``versions`` and a ``status``.
 
-    A version is a combination of product, price, quantity, discount and resolved date.
+    A version is a combination of product, price, quantity, discount and resolved date. The feeds
+    must have transaction ids, but need no discounts.
     """
+    transactions = stack_feeds({"a": feed_a, "b": feed_b}, "feed")
+    require_columns(transactions.columns, ["transaction_id"], "each feed")
+    discount = F.col("discount") if "discount" in transactions.columns else F.lit(0.0)
     version = F.struct(
         "product_id",
         nan_to_null(F.col("price")),
         "quantity",
-        nan_to_null(F.col("discount")),
+        nan_to_null(discount),
         resolve_date(F.col("transaction_date")),
     )
     status = (
@@ -48,8 +53,7 @@ def reconcile(feed_a: DataFrame, feed_b: DataFrame) -> DataFrame:
     )
     in_a = F.col("feed") == "a"
     return (
-        stack_feeds({"a": feed_a, "b": feed_b}, "feed")
-        .where(F.col("transaction_id").isNotNull())
+        transactions.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id", version.alias("version"))
         .agg(F.count_if(in_a).alias("rows_a"), F.count_if(~in_a).alias("rows_b"))
         .groupBy("transaction_id")

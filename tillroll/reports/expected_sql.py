@@ -13,7 +13,11 @@ from tillroll.functions.expected_sql import (
 from tillroll.plans.expected_sql import (
     DISTINCT_FEEDS,
     FEEDS,
+    HEADLINE_FIGURES,
+    REVENUE_BY_CATEGORY,
+    REVENUE_BY_CHANNEL,
     REVENUE_BY_CITY,
+    REVENUE_BY_MONTH,
     REVENUE_BY_PRODUCT,
     WITH_SILVER,
     silver_of,
@@ -73,6 +77,25 @@ SELECT city, country_name, region_name, latitude, longitude, total_revenue, uniq
 FROM ({REVENUE_BY_CITY}) LEFT JOIN city_directory USING (city)
 WINDOW region AS (PARTITION BY country_name, region_name)"""
 
+DASHBOARD_PANELS = f"""
+SELECT panel, label, total_revenue, transaction_count, avg_order_value, units_sold,
+       unique_customers, rank() OVER (PARTITION BY panel ORDER BY total_revenue DESC) AS revenue_rank,
+       country_name, region_name, latitude, longitude, region_revenue, region_rank
+FROM (
+    SELECT 'total' AS panel, 'all' AS label, total_transactions AS transaction_count, *
+    FROM ({HEADLINE_FIGURES})
+    UNION ALL BY NAME SELECT 'category' AS panel, category AS label, * FROM ({REVENUE_BY_CATEGORY})
+    UNION ALL BY NAME SELECT 'product' AS panel, product_name AS label, * FROM ({REVENUE_BY_PRODUCT})
+    UNION ALL BY NAME SELECT 'channel' AS panel, sales_channel AS label, * FROM ({REVENUE_BY_CHANNEL})
+    UNION ALL BY NAME
+    SELECT 'month' AS panel, printf('%04d-%02d', year, month_num) AS label,
+           monthly_revenue AS total_revenue, transaction_count
+    FROM ({REVENUE_BY_MONTH})
+    UNION ALL BY NAME
+    SELECT 'city' AS panel, city AS label, regions.*, transaction_count
+    FROM ({REGIONAL_PAGE}) AS regions JOIN ({REVENUE_BY_CITY}) USING (city)
+)"""
+
 FIGURES_FOR_ALL_SLICERS = f"""{WITH_SILVER}
 SELECT coalesce(nullif(concat_ws(',',
            if(grouping(year) = 0, 'year', NULL), if(grouping(quarter) = 0, 'quarter', NULL),
@@ -145,13 +168,14 @@ effects AS (
     FROM now FULL JOIN now AS past ON now.category = past.category AND now.year = past.year + 1
          AND now.product_name IS NOT DISTINCT FROM past.product_name
 )
-SELECT category, year, {total("earlier")} AS prior_revenue,
+SELECT category, year, {total("coalesce(earlier, 0)")} AS prior_revenue,
        {total("coalesce(volume, 0)")} AS volume_effect,
        {total("coalesce(later - earlier - volume, 0)")} AS price_effect,
        {total("if(earlier IS NULL, later, 0)")} AS new_products_effect,
        {total("if(later IS NULL, -earlier, 0)")} AS dropped_products_effect,
-       {total("later")} AS total_revenue
-FROM effects GROUP BY category, year HAVING count(earlier) > 0 AND count(later) > 0"""
+       {total("coalesce(later, 0)")} AS total_revenue
+FROM effects WHERE year IN (SELECT year FROM now) AND year - 1 IN (SELECT year FROM now)
+GROUP BY category, year"""
 
 BEST_PRODUCTS = f"""
 SELECT (row_number() OVER ({_BEST_PRODUCT_FIRST}))::INT AS position, *

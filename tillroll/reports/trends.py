@@ -70,8 +70,9 @@ def daily_series(silver: DataFrame, key: str = "sales_channel") -> DataFrame:
 
 
 def revenue_bridge(silver: DataFrame, key: str = "category") -> DataFrame:
-    """For each key that sold in a year and the one before: four effects that add up to the change.
+    """For each key that sold in a year or the one before: four effects that add up to the change.
 
+    Years are compared only if both have sales of some key. Where a key has none, its revenue is 0.
     For a product sold in both years, the change in units at the earlier average price is its
     ``volume_effect``, and the rest, discounts included, is its ``price_effect``.
     """
@@ -93,6 +94,7 @@ def revenue_bridge(silver: DataFrame, key: str = "category") -> DataFrame:
     )
     now, before = F.col("now"), F.col("before")
     volume = rounded_ratio(before * F.col("more_units"), F.col("units_before")).cast(TOTAL)
+    sides, same_year = ("prior_revenue", "total_revenue"), Window.partitionBy("year")
     return (
         paired.groupBy(key, "year")
         .agg(
@@ -103,7 +105,10 @@ def revenue_bridge(silver: DataFrame, key: str = "category") -> DataFrame:
             or_zero(F.sum(F.when(now.isNull(), -before))).alias("dropped_products_effect"),
             total(now).alias("total_revenue"),
         )
-        .dropna(subset=["prior_revenue", "total_revenue"])
+        .withColumn("compared", F.least(*(F.count(name).over(same_year) for name in sides)) > 0)
+        .where("compared")
+        .withColumns({name: or_zero(name) for name in sides})
+        .drop("compared")
     )
 
 
