@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.incremental.compaction import TARGET_FILE_BYTES, compact_silver
 from tillroll.jobs import JOBS, Job
 from tillroll.plans.analyst import attach_published, validate_gold
 from tillroll.plans.bronze import DECLARED_LAYOUTS
+from tillroll.plans.erasure import erase_customers
 from tillroll.plans.refresh import refresh_from_feeds, refresh_from_workbooks, summarize_outputs
 from tillroll.plans.silver import SILVER_TABLE
+from tillroll.reports.published import dashboard_figures
 from tillroll.rules import DEFAULT_RULES, CleaningRules, load_rules
 from tillroll.session import session_builder
 from tillroll.sinks.warehouse import Warehouse
@@ -31,6 +34,7 @@ _OPTION_TYPES = {
     int: {"type": int},
     date: {"type": date.fromisoformat},
     Collection[int]: {"type": int, "nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
 }
 
 log = logging.getLogger("tillroll")
@@ -85,6 +89,22 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     return STALE_TABLES
 
 
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show the figures of all dashboard pages from the published gold tables."""
+    return _deliver(dashboard_figures(spark, options.output_dir, options.data_dir), options)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Remove some customers' personal details from everything that is published."""
+    silver = erase_customers(_warehouse(spark, options), spark.read.parquet(options.requests))
+    return _deliver(summarize_outputs({SILVER_TABLE: silver}), options)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Merge the small files of a silver table that is loaded by batches."""
+    return _deliver(compact_silver(spark, options.table_dir, options.target_bytes), options)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one report, audit, model, incremental load or stream."""
     job = JOBS[options.job]
@@ -150,8 +170,18 @@ def _parser() -> argparse.ArgumentParser:
     sql = _add_command(commands, "sql", _sql)
     sql.add_argument("statement")
     validate = _add_command(commands, "validate", _validate)
+    erase = _add_command(commands, "erase", _erase)
+    erase.add_argument("--requests", required=True, help="Parquet table with an email column")
+
+    dashboard = _add_command(commands, "dashboard", _dashboard)
+    dashboard.add_argument("--output-dir", required=True, help="folder of the published tables")
+    dashboard.add_argument("--data-dir", required=True, help="folder with the city directory")
+
+    compact = _add_command(commands, "compact", _compact)
+    compact.add_argument("--table-dir", required=True, help="folder of the silver table")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
 
-    for command in (refresh, publish, sql, validate):
+    for command in (refresh, publish, sql, validate, erase):
         command.add_argument("--output-dir", required=True, help="folder of the published tables")
         command.add_argument("--namespace", help="their database in the catalog")
         command.add_argument("--format", default="parquet", help="their Spark data source")

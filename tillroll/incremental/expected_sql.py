@@ -41,6 +41,17 @@ UNION ALL
      ORDER BY price DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST
  ))"""
 
+_CURRENT_PRICES = f"(SELECT product_id, price AS standard_price FROM ({CURRENT_PRODUCTS}))"
+
+SILVER_DIFFERENCES = f"""
+SELECT * EXCLUDE (is_later), count(*) FILTER (NOT is_later) AS copies_before,
+       count(*) FILTER (is_later) AS copies_after
+FROM (
+    SELECT false AS is_later, * FROM {silver_of(FEEDS)}
+    UNION ALL SELECT true, * FROM {silver_of(_FEEDS_AND_ARRIVALS, prices=_CURRENT_PRICES)}
+)
+GROUP BY ALL HAVING copies_before <> copies_after"""
+
 PRICE_PERIODS = f"""
 WITH days AS (
     SELECT product_id, effective_date, if(is_removed, NULL, {number("price")}) AS price

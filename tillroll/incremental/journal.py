@@ -1,26 +1,37 @@
-"""Keep track of the batches that a table has taken in, so that a stopped load can resume."""
+"""Keep track of the files that a table has taken in, so that a later run loads just the rest."""
 
 import logging
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import clock_time
+from tillroll.operators.feeds import union_all
+from tillroll.scratch import Scratch
 from tillroll.session import subfolder
 from tillroll.sinks.batches import BatchTable
 
-_ENTRY = {"batch_name": "string", "arrived_through": "timestamp_ntz"}
+FileReader = Callable[[Sequence[str]], DataFrame]
+
+# A file that is written again under its old name counts as a new one.
+_FILE = {"path": "string", "length": "bigint", "modified": "bigint"}
+_ENTRY = {**_FILE, "loaded_through": "timestamp_ntz"}
+_WHOLE_FILE = datetime.max
 
 log = logging.getLogger(__name__)
 
 
 class LoadJournal:
-    """Passes each named batch to ``apply`` once, and numbers the batches from 0.
+    """Passes the rows of each landed file to ``apply`` once, in batches numbered from 0.
 
+    Progress is noted per file, so a file that lands late is loaded whatever times its rows have.
     A batch is entered only after it has been applied. If the load stops before that, the next
     batch gets the same number and so replaces whatever was left behind.
+
+    ``files`` are listings as ``data_files`` makes them, and ``read`` gives the rows of some paths.
     """
 
     def __init__(
@@ -28,39 +39,51 @@ class LoadJournal:
     ) -> None:
         self._spark = spark
         self._apply = apply
-        self._table = BatchTable(spark, subfolder(folder, "loaded_batches"), _ENTRY)
-        self._entries: dict[str, datetime | None] = dict(self._table.rows().collect())
-
-    @property
-    def batch_count(self) -> int:
-        """How many batches are loaded, which is also the number of the next one."""
-        return len(self._entries)
+        self._table = BatchTable(spark, subfolder(folder, "loaded_files"), _ENTRY)
+        self.batch_count = self._table.committed_count()
 
-    def load(self, name: str, rows: DataFrame, arrived_through: datetime | None = None) -> None:
-        """Apply a batch, unless one of this name is already loaded."""
-        if name in self._entries:
-            log.info("skipped batch %r, which is already loaded", name)
-            return
-        self._apply(rows, self.batch_count)
-        entry = self._spark.range(1, numPartitions=1).select(
-            F.lit(name), clock_time(arrived_through) if arrived_through else F.lit(None)
-        )
-        self._table.write(entry.toDF(*_ENTRY), self.batch_count)
-        self._entries[name] = arrived_through
-        log.info("loaded batch %r", name)
+    def load(self, files: DataFrame, read: FileReader) -> None:
+        """Apply all files that are not loaded yet as one batch."""
+        with Scratch(self._spark) as scratch:
+            pending = self._pending(files, scratch)
+            if paths := [file.path for file in pending.collect()]:
+                self._load_batch(read(paths), pending, clock_time(_WHOLE_FILE))
 
-    def catch_up(self, arrivals: DataFrame, batches: int) -> None:
-        """Load what landed after the last loaded arrival, in batches of equal stretches of time."""
+    def catch_up(self, files: DataFrame, read: FileReader, batches: int) -> None:
+        """Apply the arrivals that are not loaded yet, in batches of equal stretches of time."""
         if batches < 1:
             raise ValueError("at least one batch is needed")
-        first, last = self._pending(arrivals).agg(F.min("arrived_at"), F.max("arrived_at")).first()
-        if first is None:
-            return
-        for number in range(1, batches + 1):
-            end = first + (last - first) * number // batches
-            batch = self._pending(arrivals).where(F.col("arrived_at") <= clock_time(end))
-            self.load(f"arrivals through {end.isoformat()}", batch, end)
+        landed = F.col("arrived_at")
+        with Scratch(self._spark) as scratch:
+            pending, paths_by_mark = self._pending(files, scratch), defaultdict(list)
+            for file in pending.collect():
+                paths_by_mark[file.loaded_through].append(file.path)
+            if not paths_by_mark:
+                return
+            rest = arrivals = union_all(
+                read(paths).where(landed > clock_time(mark)) if mark else read(paths)
+                for mark, paths in paths_by_mark.items()
+            )
+            span = F.min(landed), F.max(landed), F.count_if(landed.isNull())
+            first, last, untimed = arrivals.agg(*span).first()
+            if untimed:
+                raise ValueError(f"{untimed} arrivals have no time of landing")
+            for number in range(1, batches) if first else ():
+                end = clock_time(first + (last - first) * number // batches)
+                self._load_batch(rest.where(landed <= end), pending, end)
+                rest = arrivals.where(landed > end)
+            self._load_batch(rest, pending, clock_time(_WHOLE_FILE))
+
+    def _pending(self, files: DataFrame, scratch: Scratch) -> DataFrame:
+        """The files that are not wholly loaded, with the time through which they are."""
+        if not self.batch_count:
+            return files.withColumn("loaded_through", F.lit(None))
+        marks = self._table.rows(before=self.batch_count).groupBy(*_FILE)
+        marked = files.join(marks.agg(F.max("loaded_through").alias("loaded_through")), [*_FILE], "left")
+        return scratch.keep(marked.where(~F.col("loaded_through").eqNullSafe(clock_time(_WHOLE_FILE))))
 
-    def _pending(self, arrivals: DataFrame) -> DataFrame:
-        marks = [mark for mark in self._entries.values() if mark]
-        return arrivals.where(F.col("arrived_at") > clock_time(max(marks))) if marks else arrivals
+    def _load_batch(self, rows: DataFrame, files: DataFrame, through: Column) -> None:
+        self._apply(rows, self.batch_count)
+        self._table.write(files.withColumn("loaded_through", through).coalesce(1), self.batch_count)
+        log.info("loaded batch %d", self.batch_count)
+        self.batch_count += 1

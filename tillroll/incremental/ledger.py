@@ -1,8 +1,8 @@
 """Remember which raw rows were counted, so that a copy adds nothing however late it comes.
 
-Silver's own columns cannot tell, because they are cleaned and masked. So each row is stored with a
-32-byte fingerprint of the raw row that it came from. Copies share their date, so the files are
-sorted by month of sale, and Parquet skips the months that a batch does not mention.
+Silver's own columns cannot tell, because they are cleaned and masked. So each row carries a 32-byte
+fingerprint of the raw row that it came from, and an index holds all fingerprints. Copies share
+their date, so the index is sorted by day of sale, and a batch skips the days it does not mention.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,54 +10,25 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.digests import row_fingerprint
-from tillroll.operators.joins import matching
 from tillroll.plans.silver import clean_and_price
 from tillroll.rules import CleaningRules
-from tillroll.schemas import Layout
-from tillroll.session import materialize
-from tillroll.sinks.batches import BatchTable
-
-IDENTITY: Layout = {"fingerprint": "binary", "sale_month": "int"}
+from tillroll.schemas import ROW_IDENTITY, Layout
+from tillroll.sinks.key_index import KeyIndex
 
 
 def identified_silver(
-    distinct_rows: DataFrame, catalog: DataFrame, rules: CleaningRules, key_source: DataFrame
+    distinct_rows: DataFrame,
+    catalog: DataFrame,
+    rules: CleaningRules,
+    key_source: DataFrame,
+    raw: Layout = schemas.TRANSACTION,
 ) -> DataFrame:
-    """``clean_and_price`` plus the raw row's ``fingerprint`` and ``sale_month`` (yyyyMM, or 0)."""
-    rows = distinct_rows.withColumn("fingerprint", row_fingerprint(schemas.TRANSACTION.items()))
-    month = F.zeroifnull(F.col("year") * 100 + F.col("month_num"))
-    return clean_and_price(rows, catalog, rules, key_source).withColumn("sale_month", month)
-
-
-class RowLedger:
-    """Entries in a ``layout``, stored batch by batch with the identity of their raw rows."""
-
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
-        self._layout = {**layout, **IDENTITY}
-        self._table = BatchTable(spark, folder, self._layout, sort_by=["sale_month"])
-
-    def earlier_entries(self, entries: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches recorded about the raw rows of some materialized entries."""
-        months = [row[0] for row in entries.select("sale_month").distinct().collect()]
-        history = self._table.rows(before=batch_id).where(F.col("sale_month").isin(months))
-        return matching(history, entries, ["fingerprint"])
-
-    def record(self, entries: DataFrame, batch_id: int) -> None:
-        """Store a batch's entries."""
-        self._table.write(entries, batch_id)
-
-    def record_unseen(self, entries: DataFrame, batch_id: int) -> None:
-        """Store those of a batch's entries whose raw row no earlier batch held."""
-        if batch_id > 0:
-            entries = materialize(entries.select(*self._layout))
-            repeats = self.earlier_entries(entries, batch_id).select("fingerprint")
-            entries = entries.join(repeats, "fingerprint", "left_anti")
-        self.record(entries, batch_id)
+    """``clean_and_price`` plus the raw row's ``fingerprint`` and ``sale_day`` (0 if undated)."""
+    rows = distinct_rows.withColumn("fingerprint", row_fingerprint(raw.items()))
+    day = F.zeroifnull(F.unix_date("transaction_date"))
+    return clean_and_price(rows, catalog, rules, key_source).withColumn("sale_day", day)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The entries of one batch."""
-        return self._table.batch(batch_id).drop(*IDENTITY)
 
-    def rows(self) -> DataFrame:
-        """The entries of all batches."""
-        return self._table.rows().drop(*IDENTITY)
+def row_ledger(spark: SparkSession, folder: str, facts: Layout | None = None) -> KeyIndex:
+    """An index of raw rows, with some further ``facts`` about each."""
+    return KeyIndex(spark, folder, {**ROW_IDENTITY, **(facts or {})}, ["fingerprint"], "sale_day")

@@ -1,6 +1,7 @@
 """Add new transactions to silver and to the monthly gold table."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +9,25 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions.money import TOTAL, or_zero
 from tillroll.incremental.journal import LoadJournal
-from tillroll.incremental.ledger import RowLedger, identified_silver
+from tillroll.incremental.ledger import identified_silver, row_ledger
 from tillroll.plans.gold import BY_MONTH
-from tillroll.plans.silver import SILVER_TABLE
+from tillroll.plans.silver import SILVER_TABLE, silver_layout
 from tillroll.rules import DEFAULT_RULES, CleaningRules
+from tillroll.schemas import ROW_IDENTITY, Layout, SchemaError
+from tillroll.scratch import Scratch
 from tillroll.session import job_folder, subfolder
-from tillroll.sinks.batches import RunningTotals
+from tillroll.sinks.batches import BatchTable, RunningTotals
+from tillroll.sinks.folders import beside, data_files, read_note, write_note
+from tillroll.sinks.rewrite import refuse_unfinished_rewrite
 from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources.tables import read_arrivals, read_catalog, read_transactions
-
-_OPENING_BATCH = "exported feeds"
+from tillroll.sources import tables
 
 
 class SilverLoader:
     """A silver table that grows by batches and equals a full refresh over all of them.
 
-    A loader that only feeds a summary can keep fewer ``columns``.
+    All batches must have the same ``raw`` columns. A loader that only feeds a summary can keep
+    fewer ``columns`` of silver.
     """
 
     def __init__(
@@ -31,37 +35,63 @@ class SilverLoader:
         folder: str,
         catalog: DataFrame,
         rules: CleaningRules = DEFAULT_RULES,
-        columns: Iterable[str] = schemas.SILVER,
+        columns: Iterable[str] | None = None,
+        raw: Layout = schemas.TRANSACTION,
     ) -> None:
-        layout = {name: schemas.SILVER[name] for name in columns}
-        self._ledger = RowLedger(catalog.sparkSession, folder, layout)
-        self._catalog = catalog
-        self._rules = rules
+        silver = silver_layout(raw, rules)
+        self._spark, self._folder = catalog.sparkSession, folder
+        self._layout = {**{name: silver[name] for name in columns or silver}, **ROW_IDENTITY}
+        self._table = BatchTable(self._spark, folder, self._layout)
+        self._ledger = row_ledger(self._spark, beside(folder, "ledger"))
+        self._catalog, self._rules, self._raw = catalog, rules, raw
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Append the silver rows of those raw rows that no earlier batch held."""
-        distinct_rows = rows.select(*schemas.TRANSACTION).distinct()
-        silver = identified_silver(distinct_rows, self._catalog, self._rules, key_source=rows)
-        self._ledger.record_unseen(silver, batch_id)
+        refuse_unfinished_rewrite(self._spark, self._folder)
+        rows = rows.drop(*(name for name in schemas.LANDING if name not in self._raw))
+        if differing := sorted(set(rows.columns) ^ set(self._raw)):
+            raise SchemaError(f"a batch and its table differ in columns: {', '.join(differing)}")
+        silver = identified_silver(rows.distinct(), self._catalog, self._rules, rows, self._raw)
+        with Scratch(self._spark) as scratch:
+            if batch_id > 0:
+                silver = scratch.keep(silver.select(*map(schemas.quoted, self._layout)))
+                repeats = self._ledger.matching(silver, before=batch_id).select("fingerprint")
+                silver = silver.join(repeats, "fingerprint", "left_anti")
+            self._table.write(silver, batch_id)
+        self._ledger.add(self._table.batch(batch_id), batch_id)
+
+    def settle(self) -> None:
+        """Declare that no batch so far will be run again, which allows a compaction of them."""
+        write_note(self._spark, beside(self._folder, "settled"), str(self._table.committed_count()))
 
     def added_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch appended."""
-        return self._ledger.batch(batch_id)
+        return self._table.batch(batch_id).drop(*ROW_IDENTITY)
 
     def rows(self) -> DataFrame:
         """The stored silver rows."""
-        return self._ledger.rows()
+        refuse_unfinished_rewrite(self._spark, self._folder)
+        return self._table.rows().drop(*ROW_IDENTITY)
+
+
+def settled_batches(spark: SparkSession, table_dir: str) -> int:
+    """How many batches a silver table had when its loader last settled them."""
+    return int(read_note(spark, beside(table_dir, "settled")) or 0)
 
 
 class MonthlyTrendLoader:
     """The monthly gold table, updated by each batch. No month is ever closed to late rows."""
 
     def __init__(
-        self, warehouse: Warehouse, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES
+        self,
+        warehouse: Warehouse,
+        catalog: DataFrame,
+        rules: CleaningRules = DEFAULT_RULES,
+        raw: Layout = schemas.TRANSACTION,
     ) -> None:
         keys = {"year": "int", "month_num": "int", "month_name": "string"}
         sums = {"monthly_revenue": TOTAL, "transaction_count": "bigint"}
-        self._sales = SilverLoader(warehouse.path("sales"), catalog, rules, [*keys, "revenue"])
+        self._sales = SilverLoader(warehouse.path("sales"), catalog, rules, [*keys, "revenue"], raw)
         self._totals = RunningTotals(warehouse, BY_MONTH.name, keys, sums)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -69,10 +99,10 @@ class MonthlyTrendLoader:
         self._sales.apply(rows, batch_id)
         self._totals.add(BY_MONTH.aggregate(self._sales.added_by(batch_id)), batch_id)
 
-    def growth(self, since_batch: int = 0) -> DataFrame:
-        """Each month's present figures, and by how much they have grown since a batch."""
+    def growth(self) -> DataFrame:
+        """Each month's present figures, and by how much they have grown since the first batch."""
         month = F.struct("year", "month_num").alias("month")
-        then = self._totals.after(since_batch).select(
+        then = self._totals.opening().select(
             month, F.struct("monthly_revenue", "transaction_count").alias("then")
         )
         more_revenue = F.col("monthly_revenue") - or_zero("then.monthly_revenue")
@@ -89,6 +119,38 @@ class MonthlyTrendLoader:
         )
 
 
+def load_silver(spark: SparkSession, data_dir: str, folder: str, batches: int = 3) -> SilverLoader:
+    """Bring the silver table in a job's folder up to date with the landed files."""
+    raw, catalog = _raw_layout(spark, data_dir), tables.read_catalog(spark, data_dir)
+    loader = SilverLoader(subfolder(folder, SILVER_TABLE), catalog, raw=raw)
+    _load_new_files(spark, data_dir, folder, loader.apply, batches)
+    loader.settle()
+    return loader
+
+
+def _raw_layout(spark: SparkSession, data_dir: str) -> Layout:
+    """The columns of one file of the feeds. All files are held against them as they are loaded."""
+    rows = spark.read.parquet(tables.table_path(data_dir, tables.FEED_A_TABLE))
+    required = schemas.REQUIRED_TRANSACTION_COLUMNS
+    return dict(tables.conform(rows, schemas.TRANSACTION, required, tables.FEED_A_TABLE).dtypes)
+
+
+def _load_new_files(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    apply: Callable[[DataFrame, int], None],
+    batches: int,
+) -> None:
+    feed_a, feed_b, arrivals = (
+        data_files(spark, tables.table_path(data_dir, table))
+        for table in (tables.FEED_A_TABLE, tables.FEED_B_TABLE, tables.ARRIVALS_TABLE)
+    )
+    journal = LoadJournal(spark, folder, apply)
+    journal.load(feed_a.union(feed_b), partial(tables.read_transactions, spark, data_dir))
+    journal.catch_up(arrivals, partial(tables.read_arriving_feed, spark, data_dir), batches)
+
+
 def incremental_silver_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -97,11 +159,7 @@ def incremental_silver_load(
     Run again with the same output folder, it carries on where it stopped.
     """
     folder = job_folder(spark, output_dir, "incremental_silver")
-    loader = SilverLoader(subfolder(folder, SILVER_TABLE), read_catalog(spark, data_dir))
-    journal = LoadJournal(spark, folder, loader.apply)
-    journal.load(_OPENING_BATCH, read_transactions(spark, data_dir))
-    journal.catch_up(read_arrivals(spark, data_dir), batches)
-    return loader.rows()
+    return load_silver(spark, data_dir, folder, batches).rows()
 
 
 def incremental_gold_monthly(
@@ -116,8 +174,7 @@ def incremental_gold_monthly(
     Run again with the same output folder, it carries on where it stopped.
     """
     folder = job_folder(spark, output_dir, "incremental_monthly")
-    loader = MonthlyTrendLoader(Warehouse(spark, folder, namespace), read_catalog(spark, data_dir))
-    journal = LoadJournal(spark, folder, loader.apply)
-    journal.load(_OPENING_BATCH, read_transactions(spark, data_dir))
-    journal.catch_up(read_arrivals(spark, data_dir), batches)
+    raw, catalog = _raw_layout(spark, data_dir), tables.read_catalog(spark, data_dir)
+    loader = MonthlyTrendLoader(Warehouse(spark, folder, namespace), catalog, raw=raw)
+    _load_new_files(spark, data_dir, folder, loader.apply, batches)
     return loader.growth()

@@ -1,5 +1,7 @@
 """Tables of the current version of each transaction and of each product."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,18 @@ from tillroll.functions.money import nan_to_null
 from tillroll.incremental.journal import LoadJournal
 from tillroll.operators.cleaning import with_dates, with_masked_contacts
 from tillroll.session import job_folder, subfolder
-from tillroll.sinks.batches import DELETED, BatchTable, UpsertTable, id_bucket
-from tillroll.sources.tables import read_arrivals, read_catalog, read_product_updates
-
+from tillroll.sinks.batches import (
+    DELETED,
+    ID_RANGE_BITS,
+    BatchTable,
+    UpsertTable,
+    id_bucket,
+    id_range_bits,
+)
+from tillroll.sinks.folders import data_files, decided_once
+from tillroll.sources import tables
+
+_RANGE_NOTE = "id_range_bits"
 _TRANSACTION_FACTS = {
     "arrival_id": "bigint",
     "product_id": "bigint",
@@ -25,14 +36,14 @@ _TRANSACTION_FACTS = {
 class TransactionMerger:
     """The latest version of each transaction id, by the sender's clock; quantity 0 voids it."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, range_bits: int = ID_RANGE_BITS) -> None:
         self._table = UpsertTable(
             spark,
             subfolder(folder, "transactions"),
             {"transaction_id": "bigint", **_TRANSACTION_FACTS, "version_time": "timestamp_ntz"},
             keys=["transaction_id"],
             version=["version_time", "arrival_id"],
-            bucket=id_bucket("transaction_id"),
+            bucket=id_bucket("transaction_id", range_bits),
         )
         self._without_id = BatchTable(spark, subfolder(folder, "without_id"), _TRANSACTION_FACTS)
 
@@ -56,13 +67,13 @@ class TransactionMerger:
 
     def set_aside(self) -> DataFrame:
         """The arrivals that could not be merged for want of a transaction id."""
-        return self._without_id.rows()
+        return self._without_id.rows().distinct()
 
 
 class CatalogMerger:
     """One current row per product, by the latest effective date and then the latest entry."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, range_bits: int = ID_RANGE_BITS) -> None:
         self._table = UpsertTable(
             spark,
             subfolder(folder, "products"),
@@ -71,7 +82,7 @@ class CatalogMerger:
             # Rows of the hand-kept sheet have no date or number, so every update beats them, and
             # the remaining columns choose among the rows of a repeated id.
             version=["effective_date", "update_id", "price", "product_name", "category"],
-            bucket=id_bucket("product_id"),
+            bucket=id_bucket("product_id", range_bits),
         )
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -99,8 +110,12 @@ def transaction_upsert(
     Run again with the same output folder, it carries on where it stopped.
     """
     folder = job_folder(spark, output_dir, "current_transactions")
-    merger = TransactionMerger(spark, folder)
-    LoadJournal(spark, folder, merger.apply).catch_up(read_arrivals(spark, data_dir), batches)
+    read = partial(tables.read_arrivals, spark, data_dir)
+    note = subfolder(folder, _RANGE_NOTE)
+    bits = decided_once(spark, note, lambda: id_range_bits(read(), "transaction_id"))
+    merger = TransactionMerger(spark, folder, bits)
+    files = data_files(spark, tables.table_path(data_dir, tables.ARRIVALS_TABLE))
+    LoadJournal(spark, folder, merger.apply).catch_up(files, read, batches)
     return merger.rows()
 
 
@@ -109,11 +124,18 @@ def product_catalog_upsert(
 ) -> DataFrame:
     """Merge the change log into the product sheet, and return one current row per product.
 
-    Updates carry no delivery time, so each run merges the whole log; old ones change nothing.
+    Run again with the same output folder, it merges only the files that the log has gained.
     """
     folder = job_folder(spark, output_dir, "current_products")
-    merger = CatalogMerger(spark, folder)
+    sheet, note = tables.read_catalog(spark, data_dir), subfolder(folder, _RANGE_NOTE)
+    bits = decided_once(spark, note, lambda: id_range_bits(sheet, "product_id"))
+    merger = CatalogMerger(spark, folder, bits)
     journal = LoadJournal(spark, folder, merger.apply)
-    journal.load("product sheet", read_catalog(spark, data_dir))
-    journal.load(f"change log {journal.batch_count}", read_product_updates(spark, data_dir))
+    sheet_files, log_files = (
+        data_files(spark, tables.table_path(data_dir, table))
+        for table in (tables.CATALOG_TABLE, tables.UPDATES_TABLE)
+    )
+    if not journal.batch_count:
+        journal.load(sheet_files, lambda _: sheet)
+    journal.load(log_files, partial(tables.read_product_updates, spark, data_dir))
     return merger.rows()

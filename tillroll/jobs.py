@@ -4,9 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillroll.incremental import loads, price_history, upserts
+from tillroll.incremental import compaction, loads, price_history, upserts
 from tillroll.models import categories, forecast, prices, propensity, recommendations, segments
-from tillroll.plans import analyst, bronze, gold, refresh, silver, stages
+from tillroll.plans import analyst, bronze, changes, gold, refresh, silver, stages
 from tillroll.quality import (
     accounting,
     dates,
@@ -22,6 +22,7 @@ from tillroll.reports import (
     customers,
     dashboard,
     discounts,
+    published,
     rankings,
     returns,
     sketches,
@@ -60,6 +61,9 @@ JOBS: dict[str, Job] = {
         gold.kpi_summary,
         refresh.publish_layers,
         refresh.nightly_full_refresh,
+        refresh.refresh_with_inferred_columns,
+        refresh.publish_in_chosen_format,
+        changes.silver_changes_between_refreshes,
         analyst.adhoc_sql_over_tables,
         # Data quality
         accounting.run_quality_report,
@@ -87,6 +91,7 @@ JOBS: dict[str, Job] = {
         dashboard.revenue_share,
         dashboard.product_performance_treemap,
         dashboard.regional_insights_map,
+        published.dashboard_from_published_tables,
         dashboard.slicer_cube,
         dashboard.weekday_payment_matrix,
         trends.revenue_mom_pct,
@@ -121,6 +126,7 @@ JOBS: dict[str, Job] = {
         # Incremental loads
         loads.incremental_silver_load,
         loads.incremental_gold_monthly,
+        compaction.silver_compaction,
         upserts.transaction_upsert,
         upserts.product_catalog_upsert,
         price_history.product_price_history,

@@ -1,25 +1,33 @@
 """Enrich transactions from the product table and work out their revenue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, nan_to_null
 from tillroll.operators.joins import fits_broadcast, lookup_join, salted_join
+from tillroll.operators.selections import computed_once
 from tillroll.session import materialize
 
 _KEY = ["product_id"]
 
 
 def with_backfilled_price(
-    transactions: DataFrame, catalog: DataFrame, key_source: DataFrame | None = None
+    transactions: DataFrame,
+    catalog: DataFrame,
+    key_source: DataFrame | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """Give rows without a price the standard price, and say in ``price_source`` whose it is.
 
-    A row appears once per catalog row with its product id, and once if there is none.
-    ``key_source`` is as in ``lookup_join``.
+    A row appears once per catalog row with its product id, and once if there is none. If
+    ``numbered``, ``listing`` counts these appearances from 1. ``key_source`` is as in ``lookup_join``.
     """
     standard = catalog.select("product_id", nan_to_null(F.col("price")).alias("_standard_price"))
-    if fits_broadcast(standard):
+    is_small = fits_broadcast(standard)
+    if numbered:
+        listing = F.row_number().over(Window.partitionBy(*_KEY).orderBy("_standard_price"))
+        standard = standard.dropna(subset=_KEY).withColumn("_listing", listing)
+    if is_small:
         joined = transactions.join(F.broadcast(standard), _KEY, "left")
     else:
         key_source = transactions if key_source is None else key_source
@@ -27,7 +35,9 @@ def with_backfilled_price(
     own, listed = nan_to_null(F.col("price")), F.col("_standard_price")
     source = F.when(own.isNotNull(), "feed").when(listed.isNotNull(), "catalog").otherwise("none")
     filled = joined.withColumns({"price": F.coalesce(own, listed), "price_source": source})
-    return filled.drop("_standard_price")
+    if numbered:
+        filled = filled.withColumn("listing", F.coalesce("_listing", F.lit(1)))
+    return filled.drop("_standard_price", "_listing")
 
 
 def _join_large_catalog(
@@ -37,6 +47,7 @@ def _join_large_catalog(
 
     The catalog affects the other rows only by repeating them. For that they need just the ids
     that are listed more than once, which fit a broadcast long after the catalog has ceased to.
+    The split is fenced, so that both sides read one shuffle of whatever came before it.
     """
     listings = standard.groupBy(*_KEY).agg(F.count("product_id").alias("_listings"))
     repeated = materialize(listings.where(F.col("_listings") > 1))
@@ -44,16 +55,17 @@ def _join_large_catalog(
         return salted_join(transactions, standard, _KEY, key_source=key_source)
 
     has_price = nan_to_null(F.col("price")).isNotNull()
+    split = computed_once(transactions.withColumn("_has_price", has_price), "_has_price")
     priced = (
-        transactions.where(has_price)
+        split.where("_has_price")
         .join(F.broadcast(repeated), _KEY, "left")
         .withColumn("_listing", F.explode_outer(F.sequence(F.lit(1), "_listings")))
-        .drop("_listings", "_listing")
+        .drop("_listings")
     )
     unpriced = salted_join(
-        transactions.where(~has_price), standard, _KEY, key_source=key_source.where(~has_price)
+        split.where(~F.col("_has_price")), standard, _KEY, key_source=key_source.where(~has_price)
     )
-    return unpriced.unionByName(priced, allowMissingColumns=True)
+    return unpriced.unionByName(priced, allowMissingColumns=True).drop("_has_price")
 
 
 def with_product_attributes(

@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 
 from tillroll.rules import NO_CONTACT
 
+_STORED = {"stored": True}
+
+
+def marked_as_stored(silver: DataFrame) -> DataFrame:
+    """Tell ``computed_once`` that dates and digests are read from files, so filters may go down."""
+    for column in {"transaction_date", "email_masked"} & set(silver.columns):
+        silver = silver.withMetadata(column, _STORED)
+    return silver
+
 
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, fenced so that a later filter on ``column`` is not pushed further down.
@@ -12,6 +21,8 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     Spark pushes a filter on a derived column down by copying the column's whole expression. For
     a filter that drops few rows, that only parses each date or hashes each email a second time.
     """
+    if rows.schema[column].metadata == _STORED:
+        return rows
     return rows.withColumn(column, F.explode(F.array(column)))
 
 

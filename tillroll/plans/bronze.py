@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.rules import CONTACT_COLUMNS
 from tillroll.schemas import Layout
-from tillroll.session import materialize
+from tillroll.scratch import Scratch
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources import workbooks
 from tillroll.sources.tables import read_uploads
@@ -19,6 +19,8 @@ REJECTED_TABLE = "rejected_workbooks"
 
 # The columns that say where in which file a bronze row stood.
 ORIGIN: Layout = {"file_id": "bigint", "row_num": "int", "source_system": "string"}
+# The columns that a refresh makes itself, and that a workbook can therefore not bring.
+_RESERVED = {*ORIGIN, *schemas.SILVER, "copies", "price_source"} - {*schemas.TRANSACTION}
 
 
 def is_transaction_upload() -> Column:
@@ -42,35 +44,56 @@ class Layouts:
 DECLARED_LAYOUTS = Layouts(schemas.TRANSACTION, schemas.PRODUCT)
 
 
+def is_inferred(column: str) -> bool:
+    """Whether a column's type is taken from its values: it is an id, or unknown to the cleaning."""
+    known = column in schemas.TRANSACTION or column in CONTACT_COLUMNS
+    return column in ("transaction_id", "product_id") or not known
+
+
 def infer_layouts(sheets: DataFrame) -> Layouts:
     """Layouts for workbooks with columns of their own, such as a store code or textual ids.
 
-    Ids and unknown columns take the type of their values. Columns that cleaning computes with
-    keep their declared type, so that one stray word cannot turn all prices into text.
+    Each kind of workbook must have the headers that most of its kind have. Ids and unknown columns
+    take the narrowest type that holds their values in all such files. Columns that cleaning
+    computes with keep their declared type, so that one stray word cannot turn all prices into text.
     """
-    feed = workbooks.infer_layout(sheets.where(is_transaction_upload()))
-    product = workbooks.infer_layout(sheets.where(is_product_upload()))
+    feed = workbooks.usual_headers(sheets.where(is_transaction_upload()))
+    product = workbooks.usual_headers(sheets.where(is_product_upload())) or list(schemas.PRODUCT)
     schemas.require_columns(feed, schemas.REQUIRED_TRANSACTION_COLUMNS, "the transaction sheet")
     schemas.require_columns(product, schemas.REQUIRED_PRODUCT_COLUMNS, "the product sheet")
-    id_types = {feed["product_id"], product["product_id"]}
-    settled = {**schemas.TRANSACTION, **dict.fromkeys(CONTACT_COLUMNS, "string")} | {
-        "product_id": "bigint" if id_types == {"bigint"} else "string",
-        "transaction_id": "bigint" if feed.get("transaction_id") == "bigint" else "string",
-    }
-
-    def settle(layout: Layout) -> Layout:
-        return {name: settled.get(name, kind) for name, kind in layout.items()}
-
-    return Layouts(settle(feed), settle(product))
+    if taken := sorted(_RESERVED & {*feed} | {*ORIGIN} & {*product}):
+        raise schemas.SchemaError(f"the sheets use reserved column names: {', '.join(taken)}")
+    checked = workbooks.with_header_check(sheets, feed, product)
+    found = workbooks.types_of_filled_columns(checked.where(F.col("status") == workbooks.ACCEPTED))
+
+    def type_of(name: str, *sources: str) -> str:
+        if not is_inferred(name):
+            return schemas.TRANSACTION.get(name, "string")
+        if name == "product_id":
+            sources = (schemas.FEED_A, schemas.FEED_B, schemas.PRODUCTS)
+        kinds = [found[source, name] for source in sources if (source, name) in found]
+        return max(kinds, key=workbooks.INFERRED_TYPES.index, default="string")
+
+    return Layouts(
+        {name: type_of(name, schemas.FEED_A, schemas.FEED_B) for name in feed},
+        {name: type_of(name, schemas.PRODUCTS) for name in product},
+    )
 
 
 class BronzeLoader:
-    """Unpacks uploads once and writes them into a warehouse; without layouts it infers them."""
+    """Unpacks uploads once and writes them into a warehouse; without layouts it infers them.
+
+    The unpacked cells hold readable contacts, so they are kept only as long as ``scratch`` is open.
+    """
 
     def __init__(
-        self, uploads: DataFrame, warehouse: Warehouse, layouts: Layouts | None = DECLARED_LAYOUTS
+        self,
+        uploads: DataFrame,
+        warehouse: Warehouse,
+        scratch: Scratch,
+        layouts: Layouts | None = DECLARED_LAYOUTS,
     ) -> None:
-        sheets = materialize(workbooks.read_sheets(uploads))
+        sheets = scratch.keep(workbooks.read_sheets(uploads))
         self._files = uploads.drop("file_bytes")
         self._warehouse = warehouse
         self._layouts = layouts = layouts or infer_layouts(sheets)
@@ -120,9 +143,10 @@ def bronze_workbook_ingest(
 ) -> DataFrame:
     """Land both systems' transaction workbooks as one typed table, and return it."""
     uploads = read_uploads(spark, data_dir).where(is_transaction_upload())
-    loader = BronzeLoader(uploads, Warehouse(spark, output_dir, namespace))
-    loader.set_aside_unusable()
-    return loader.land_transactions()
+    with Scratch(spark) as scratch:
+        loader = BronzeLoader(uploads, Warehouse(spark, output_dir, namespace), scratch)
+        loader.set_aside_unusable()
+        return loader.land_transactions()
 
 
 def workbook_cell_scan(spark: SparkSession, data_dir: str) -> DataFrame:

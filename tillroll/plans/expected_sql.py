@@ -38,7 +38,7 @@ GOLD_GROUPS = {
 }
 
 
-def silver_of(raw_rows: str, *carried: str) -> str:
+def silver_of(raw_rows: str, *carried: str, prices: str = STANDARD_PRICES) -> str:
     """The silver rows of a relation of raw rows, plus some of its further columns."""
     return f"""(
         SELECT product_id, transaction_id,
@@ -56,7 +56,7 @@ def silver_of(raw_rows: str, *carried: str) -> str:
                {", ".join((f"{amount('filled_price')} AS revenue", *carried))}
         FROM (
             SELECT *, {RESOLVED_DATE} AS day, {FILLED_PRICE} AS filled_price
-            FROM (SELECT DISTINCT * FROM {raw_rows}) LEFT JOIN {STANDARD_PRICES} USING (product_id)
+            FROM (SELECT DISTINCT * FROM {raw_rows}) LEFT JOIN {prices} USING (product_id)
         )
         WHERE quantity > 0 AND revenue >= 0
     )"""
@@ -131,6 +131,14 @@ SELECT {total()} AS total_revenue, count(*) AS total_transactions,
        {AVERAGE_ORDER_VALUE} AS avg_order_value
 FROM silver"""
 
+TABLES_IN_BOTH_FORMATS = f"""
+SELECT unnest(['parquet', 'orc']) AS table_format, * FROM (
+    SELECT table_name AS output_name, row_count, total_revenue, NULL AS avg_order_value
+    FROM ({PUBLISHED_TABLES})
+    UNION ALL SELECT 'kpi_summary', total_transactions, total_revenue, avg_order_value
+    FROM ({HEADLINE_FIGURES})
+)"""
+
 REVENUE_BY_CATEGORY = f"""{WITH_SILVER}
 SELECT category, {total()} AS total_revenue, count(*) AS transaction_count,
        {AVERAGE_ORDER_VALUE} AS avg_order_value

@@ -55,9 +55,10 @@ def headline_figures(silver: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A gold table: its name, how it is aggregated from silver, and how it is shown."""
+    """A gold table: its name and dashboard panel, how it is aggregated, and how it is shown."""
 
     name: str
+    panel: str
     aggregate: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     revenue_column: str = "total_revenue"
@@ -77,17 +78,18 @@ class GoldTable:
         return rows.orderBy(*leading, *self.keys)
 
 
-BY_CATEGORY = GoldTable("gold_revenue_by_category", revenue_by_category, ("category",))
-BY_CITY = GoldTable("gold_revenue_by_city", revenue_by_city, ("city",))
-BY_PRODUCT = GoldTable("gold_top_products", revenue_by_product, ("product_name",))
+BY_CATEGORY = GoldTable("gold_revenue_by_category", "category", revenue_by_category, ("category",))
+BY_CITY = GoldTable("gold_revenue_by_city", "city", revenue_by_city, ("city",))
+BY_PRODUCT = GoldTable("gold_top_products", "product", revenue_by_product, ("product_name",))
 BY_MONTH = GoldTable(
     "gold_monthly_trend",
+    "month",
     revenue_by_month,
     ("year", "month_num"),
     revenue_column="monthly_revenue",
     best_first=False,
 )
-BY_CHANNEL = GoldTable("gold_revenue_by_channel", revenue_by_channel, ("sales_channel",))
+BY_CHANNEL = GoldTable("gold_revenue_by_channel", "channel", revenue_by_channel, ("sales_channel",))
 
 GOLD_TABLES = (BY_CATEGORY, BY_CITY, BY_PRODUCT, BY_MONTH, BY_CHANNEL)
 

@@ -1,27 +1,37 @@
 """Full refreshes: replace silver, then derive everything else from the stored table.
 
 Every write replaces a whole table, so a refresh that stopped at any point is repaired by running
-it again. Given the same ``run_id`` again, it also keeps the tables that it had already finished.
+it again. Given the same ``run_id`` and input again, it also keeps the tables it had finished.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions.money import total
+from tillroll.functions.text import recode
 from tillroll.operators.feeds import Feeds, count_copies, stack_feeds, union_all
 from tillroll.plans import bronze
 from tillroll.plans.gold import GOLD_TABLES, headline_figures
-from tillroll.plans.silver import CSV_EXPORT, SILVER_TABLE, build_silver, clean_and_price
+from tillroll.plans.silver import (
+    CSV_EXPORT,
+    SILVER_TABLE,
+    build_silver,
+    clean_and_price,
+    read_stored_silver,
+)
 from tillroll.quality.accounting import stage_counts
 from tillroll.rules import DEFAULT_RULES, CleaningRules
-from tillroll.session import materialize
+from tillroll.scratch import Scratch, stored
+from tillroll.session import new_run_folder
 from tillroll.sinks.csv_export import export_csv
+from tillroll.sinks.folders import read_committed, stored_format
 from tillroll.sinks.warehouse import Warehouse
-from tillroll.sources.tables import read_catalog, read_feeds, read_uploads
+from tillroll.sources.tables import OUTLET_UPLOADS_TABLE, read_catalog, read_feeds, read_uploads
+from tillroll.sources.workbooks import INFERRED_TYPES
 
 QUALITY_TABLE = "quality_report"
 
@@ -33,31 +43,34 @@ log = logging.getLogger(__name__)
 def publish(
     silver: DataFrame,
     warehouse: Warehouse,
-    run_id: str | None = None,
+    origin: str | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
     """Write silver and the gold tables that it has the columns for, and return them by name.
 
+    ``origin`` must tell apart whatever gives other silver rows. A silver table of the same origin
+    is kept, and so is each gold table that was made from the very files that silver now has.
     ``on_written`` is told the name of each table as soon as it has been replaced.
     """
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        if run_id and warehouse.is_stamped(name, run_id):
-            log.info("kept %s, which run %s has already written", name, run_id)
+    def write(name: str, rows: DataFrame, made_from: str | None) -> DataFrame:
+        if made_from and warehouse.is_stamped(name, made_from):
+            log.info("kept %s, which this run has already written", name)
             return warehouse.table(name)
         table = warehouse.replace(name, rows)
-        if run_id:
-            warehouse.stamp(name, run_id)
+        if made_from:
+            warehouse.stamp(name, made_from)
         log.info("wrote %s", name)
         if on_written:
             on_written(name)
         return table
 
-    stored = write(SILVER_TABLE, silver)
-    tables = {SILVER_TABLE: stored}
+    silver = write(SILVER_TABLE, silver, origin)
+    silver_files = origin and " ".join([origin, *sorted(silver.inputFiles())])
+    tables = {SILVER_TABLE: silver}
     for gold in GOLD_TABLES:
-        if gold.applies_to(stored):
-            tables[gold.name] = write(gold.name, gold.aggregate(stored))
+        if gold.applies_to(silver):
+            tables[gold.name] = write(gold.name, gold.aggregate(silver), silver_files)
         else:
             log.info("skipped %s: the input lacks %s", gold.name, ", ".join(gold.keys))
             warehouse.withdraw(gold.name)
@@ -72,8 +85,20 @@ def refresh_from_feeds(
     run_id: str | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> dict[str, DataFrame]:
-    """Clean any number of feeds and ``publish`` the result."""
-    return publish(build_silver(stack_feeds(feeds), catalog, rules), warehouse, run_id, on_written)
+    """Clean any number of feeds and ``publish`` the result.
+
+    A ``run_id`` costs one more scan of the input, whose checksum tells a restart from a correction.
+    """
+    transactions = stack_feeds(feeds)
+    origin = run_id and repr((run_id, rules, _checksum(transactions), _checksum(catalog)))
+    return publish(build_silver(transactions, catalog, rules), warehouse, origin, on_written)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The columns of a table and a sum over its rows, in whatever order and files they come."""
+    values = [F.col(schemas.quoted(name)) for name in rows.columns]
+    digest = F.xxhash64(*values, *(value.isNull() for value in values))
+    return rows.dtypes, rows.agg(F.sum(digest.cast("decimal(28,0)"))).first()[0]
 
 
 def refresh_from_workbooks(
@@ -88,19 +113,20 @@ def refresh_from_workbooks(
     Without ``layouts``, the columns and their types are inferred from the files.
     """
     uploads = uploads.where(bronze.is_transaction_upload() | bronze.is_product_upload())
-    loader = bronze.BronzeLoader(uploads, warehouse, layouts)
-    log.info("workbooks set aside: %d", loader.set_aside_unusable().count())
-    landed, catalog = loader.land_transactions(), loader.land_products()
-
-    merged = materialize(count_copies(landed.drop(*bronze.ORIGIN)))
-    feeds = {
-        source: landed.where(F.col("source_system") == source)
-        for source in (schemas.FEED_A, schemas.FEED_B)
-    }
-    counts = warehouse.replace(QUALITY_TABLE, stage_counts(feeds, merged, catalog, rules))
-    log.info("rows by stage: %s", _describe(counts))
-
-    outputs = publish(clean_and_price(merged.drop("copies"), catalog, rules), warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        loader = bronze.BronzeLoader(uploads, warehouse, scratch, layouts)
+        log.info("workbooks set aside: %d", loader.set_aside_unusable().count())
+        landed, catalog = loader.land_transactions(), loader.land_products()
+
+        merged = scratch.keep(count_copies(landed.drop(*bronze.ORIGIN)))
+        feeds = {
+            source: landed.where(F.col("source_system") == source)
+            for source in (schemas.FEED_A, schemas.FEED_B)
+        }
+        counts = warehouse.replace(QUALITY_TABLE, stage_counts(feeds, merged, catalog, rules))
+        log.info("rows by stage: %s", _describe(counts))
+        outputs = publish(clean_and_price(merged.drop("copies"), catalog, rules), warehouse)
+
     silver = outputs[SILVER_TABLE]
     outputs[CSV_EXPORT] = export_csv(silver, warehouse.path(CSV_EXPORT))
     log.info("headline figures: %s", _describe(headline_figures(silver)))
@@ -148,3 +174,71 @@ def nightly_full_refresh(
     warehouse = Warehouse(spark, output_dir, namespace)
     summary = summarize_outputs(refresh_from_workbooks(read_uploads(spark, data_dir), warehouse))
     return summary.withColumnRenamed("table_name", "output_name").drop("column_count")
+
+
+def refresh_with_inferred_columns(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    uploads_table: str = OUTLET_UPLOADS_TABLE,
+) -> DataFrame:
+    """Refresh from workbooks with columns and ids of their own, and list what silver made of them.
+
+    There is one row per silver row and inferred column, whose value stands under its type.
+    """
+    uploads = read_uploads(spark, data_dir, uploads_table)
+    warehouse = Warehouse(spark, output_dir, namespace)
+    silver = refresh_from_workbooks(uploads, warehouse, layouts=None)[SILVER_TABLE]
+    landed = warehouse.table(bronze.TRANSACTIONS_TABLE).columns
+
+    def entry(name: str, kind: str) -> Column:
+        values = (
+            (F.col(schemas.quoted(name)) if kind == own else F.lit(None).cast(own)).alias(f"{own}_value")
+            for own in INFERRED_TYPES
+        )
+        return F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("column_type"), *values)
+
+    inferred = [
+        entry(name, kind)
+        for name, kind in silver.dtypes
+        if name in landed and bronze.is_inferred(name)
+    ]
+    shown = ("transaction_date", "city", "category", "email_masked", "revenue")
+    return silver.select(F.col("product_id").cast("string"), *shown, F.inline(F.array(*inferred)))
+
+
+def publish_in_chosen_format(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+    formats: Sequence[str] = ("parquet", "orc"),
+) -> DataFrame:
+    """Publish the tables in each format in turn, and list what is then found in storage."""
+    feeds, catalog = read_feeds(spark, data_dir), read_catalog(spark, data_dir)
+    location, listings = output_dir or new_run_folder(spark), []
+    for table_format in formats:
+        warehouse = Warehouse(spark, location, namespace, table_format.lower())
+        names = refresh_from_feeds(feeds, catalog, warehouse)
+        listings.append(stored(_as_found_in_storage(warehouse, names)))
+    return union_all(listings)
+
+
+def _as_found_in_storage(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """The format, size and revenue of each table, and the headline figures of the stored silver."""
+    spark, folders = warehouse.spark, {name: warehouse.path(name) for name in names}
+    formats = {name: stored_format(spark, folder) for name, folder in folders.items()}
+    tables = summarize_outputs({name: read_committed(spark, at) for name, at in folders.items()})
+    headline = headline_figures(read_stored_silver(spark, folders[SILVER_TABLE]))
+    return tables.select(
+        recode(F.col("table_name"), formats).alias("table_format"),
+        F.col("table_name").alias("output_name"),
+        "row_count",
+        "total_revenue",
+    ).unionByName(
+        headline.withColumnRenamed("total_transactions", "row_count").withColumns(
+            {"table_format": F.lit(formats[SILVER_TABLE]), "output_name": F.lit("kpi_summary")}
+        ),
+        allowMissingColumns=True,
+    )

@@ -1,15 +1,25 @@
 """Silver: the cleaned, masked and priced transactions on which every report rests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.operators.pricing import has_valid_revenue, with_backfilled_price, with_revenue
+from tillroll.operators.selections import marked_as_stored
 from tillroll.rules import DEFAULT_RULES, CleaningRules
-from tillroll.schemas import REQUIRED_TRANSACTION_COLUMNS, SILVER, quoted, require_columns
+from tillroll.schemas import (
+    REQUIRED_TRANSACTION_COLUMNS,
+    ROW_IDENTITY,
+    SILVER,
+    Layout,
+    quoted,
+    require_columns,
+)
 from tillroll.session import job_folder, subfolder
-from tillroll.sinks.batches import BatchTable
+from tillroll.sinks.batches import committed_batches
 from tillroll.sinks.csv_export import export_csv
-from tillroll.sinks.folders import folder_exists, is_fully_written
+from tillroll.sinks.folders import folder_exists, read_committed
+from tillroll.sinks.rewrite import refuse_unfinished_rewrite
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import FEED_A_TABLE, read_catalog, read_transactions, table_path
 
@@ -58,6 +68,19 @@ def _moved_to_end(names: list[str], last: str) -> list[str]:
     return sorted(names, key=lambda name: name == last)
 
 
+def silver_layout(raw: Layout, rules: CleaningRules = DEFAULT_RULES) -> Layout:
+    """The columns of the silver that is made from raw rows with the given ones."""
+    contacts = [name for name in rules.contact_columns if name in raw]
+    dates = ("transaction_date", "year", "month_num", "month_name", "quarter", "day_of_week")
+    return {
+        "product_id": raw["product_id"],
+        **{name: kind for name, kind in raw.items() if name not in (*contacts, *dates)},
+        **{name: SILVER[name] for name in dates},
+        **{f"{name}_masked": "string" for name in contacts},
+        "revenue": SILVER["revenue"],
+    }
+
+
 def silver_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as a lazy view of the landed feeds; a report computes only the columns it uses."""
     return build_silver(read_transactions(spark, data_dir), read_catalog(spark, data_dir))
@@ -66,16 +89,24 @@ def silver_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver for a report, from a folder that holds the landed feeds or else a stored silver table.
 
-    The second is far cheaper. The table may come from a full refresh or be loaded batch by batch.
+    The second is far cheaper.
+    """
+    stored = subfolder(data_dir, SILVER_TABLE)
+    if folder_exists(spark, table_path(data_dir, FEED_A_TABLE)) or not folder_exists(spark, stored):
+        return silver_from_feeds(spark, data_dir)
+    return read_stored_silver(spark, stored)
+
+
+def read_stored_silver(spark: SparkSession, table_dir: str) -> DataFrame:
+    """A silver table of a full refresh, in either file format, or the committed batches of a load.
+
+    Raises ``LookupError`` if no write of the table has been completed.
     """
-    if not folder_exists(spark, table_path(data_dir, FEED_A_TABLE)):
-        stored = subfolder(data_dir, SILVER_TABLE)
-        batches = BatchTable(spark, stored, SILVER)
-        if batches.has(0):
-            return batches.rows()
-        if is_fully_written(spark, stored):
-            return spark.read.parquet(stored)
-    return silver_from_feeds(spark, data_dir)
+    refuse_unfinished_rewrite(spark, table_dir)
+    if batches := committed_batches(spark, table_dir):
+        rows = spark.read.parquet(table_dir).where(F.col("batch_id") <= batches[-1])
+        return marked_as_stored(rows.drop("batch_id", *ROW_IDENTITY))
+    return marked_as_stored(read_committed(spark, table_dir))
 
 
 def silver_transactions(

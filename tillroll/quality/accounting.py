@@ -31,44 +31,40 @@ def stage_counts(
 ) -> DataFrame:
     """One row that follows the transactions through the stages of silver.
 
-    ``merged`` is ``count_copies`` of the stacked feeds. The feeds are counted on their own as
-    well, and reading the row fails if the two counts disagree.
+    ``merged`` is ``count_copies`` of the stacked feeds, and is read once. The feeds are counted on
+    their own as well, and reading the row fails if the two counts disagree.
     """
     undated = resolve_date(F.col("transaction_date"), rules.date_formats).isNull()
-    rows = materialize(
-        merged.select(*_present(merged, *_PRICING_COLUMNS), "copies", undated.alias("undated"))
-    )
-    quantity, price, revenue = F.col("quantity"), F.col("price"), F.col("revenue")
-    is_sale = quantity > 0
+    rows = merged.select(*_present(merged, *_PRICING_COLUMNS), "copies", undated.alias("undated"))
+    rows = rows.withColumn("raw_price", F.col("price"))
+    keys = union_all(feed.select("product_id", "price") for feed in feeds.values())
+    priced = with_revenue(with_backfilled_price(rows, catalog, keys, numbered=True))
+
+    quantity, price, revenue = F.col("quantity"), F.col("raw_price"), F.col("revenue")
+    is_sale, once = quantity > 0, F.col("listing") == 1
+    is_kept, copies = is_sale & has_valid_revenue(), F.when(once, F.col("copies"))
     per_feed = [feed.agg(F.count("*").alias(f"rows_{name}")) for name, feed in feeds.items()]
-    before_pricing = rows.agg(
-        F.zeroifnull(F.sum("copies")).alias("rows_combined"),
-        F.zeroifnull(F.sum(F.col("copies") - 1)).alias("duplicates_removed"),
-        F.count_if(~is_sale).alias("invalid_quantity"),
-        F.count_if(quantity.isNull()).alias("missing_quantity"),
-        F.count_if(is_sale).alias("rows_valid"),
-        F.count_if(is_sale & F.col("undated")).alias("null_dates"),
-        F.count_if(is_sale & F.isnan(price)).alias("nan_prices"),
-        F.count_if(is_sale & price.isNull()).alias("null_prices"),
-    )
-    after_pricing = with_revenue(with_backfilled_price(keep_sales(rows), catalog)).agg(
-        F.count("*").alias("rows_priced"),
-        F.count_if(~has_valid_revenue()).alias("negative_revenue"),
-        F.count_if(revenue.isNull()).alias("missing_revenue"),
-        F.count_if(has_valid_revenue()).alias("silver_rows"),
-        total(F.when(has_valid_revenue(), revenue)).alias("total_revenue"),
+    stages = priced.agg(
+        F.zeroifnull(F.sum(copies)).alias("rows_combined"),
+        F.zeroifnull(F.sum(copies - 1)).alias("duplicates_removed"),
+        F.count_if(once & ~is_sale).alias("invalid_quantity"),
+        F.count_if(once & quantity.isNull()).alias("missing_quantity"),
+        F.count_if(once & is_sale).alias("rows_valid"),
+        F.count_if(once & is_sale & F.col("undated")).alias("null_dates"),
+        F.count_if(once & is_sale & F.isnan(price)).alias("nan_prices"),
+        F.count_if(once & is_sale & price.isNull()).alias("null_prices"),
+        F.count_if(~once & is_sale).alias("rows_added"),
+        F.count_if(is_sale & ~has_valid_revenue()).alias("negative_revenue"),
+        F.count_if(is_sale & revenue.isNull()).alias("missing_revenue"),
+        F.count_if(is_kept).alias("silver_rows"),
+        total(F.when(is_kept, revenue)).alias("total_revenue"),
     )
 
     combined = F.col("rows_combined")
     expected = reduce(add, (F.col(f"rows_{name}") for name in feeds))
     mismatch = F.format_string("the feeds hold %d rows, but %d were combined", expected, combined)
     checked = F.when(combined == expected, combined).otherwise(F.raise_error(mismatch))
-    return (
-        _side_by_side([*per_feed, before_pricing, after_pricing])
-        .withColumn("rows_combined", checked)
-        .withColumn("rows_priced", F.col("rows_priced") - F.col("rows_valid"))
-        .withColumnRenamed("rows_priced", "rows_added")
-    )
+    return _side_by_side([*per_feed, stages]).withColumn("rows_combined", checked)
 
 
 def rejected_rows(merged: DataFrame, catalog: DataFrame) -> DataFrame:

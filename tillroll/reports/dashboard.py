@@ -1,4 +1,7 @@
-"""The figures behind the dashboard's pages. Each page takes one pass over silver."""
+"""The figures behind the dashboard's pages. Each page takes one pass over silver.
+
+If silver has no sales channel, the pages leave out the panel or slicer for it.
+"""
 
 from collections.abc import Collection, Mapping
 
@@ -9,8 +12,11 @@ from tillroll.functions import measures
 from tillroll.functions.dates import DAY_NAMES, month_label
 from tillroll.functions.money import AMOUNT, TOTAL, or_zero, percent_share, rounded_ratio
 from tillroll.operators.ordering import with_rank
-from tillroll.plans.gold import revenue_by_city
+from tillroll.plans.gold import BY_CITY
 from tillroll.plans.silver import read_silver
+from tillroll.schemas import require_columns
+from tillroll.session import subfolder
+from tillroll.sinks.folders import read_committed
 from tillroll.sources.tables import read_city_directory
 
 SLICERS = ("year", "quarter", "category", "sales_channel")
@@ -18,11 +24,15 @@ SLICERS = ("year", "quarter", "category", "sales_channel")
 
 def _cells(silver: DataFrame, *keys: str) -> DataFrame:
     """Revenue and rows per combination of keys, from which coarser figures are rolled up."""
-    return silver.groupBy(*keys).agg(
+    return silver.groupBy(*(key for key in keys if key in silver.columns)).agg(
         measures.total_revenue("revenue"), measures.transaction_count("rows")
     )
 
 
+def _channel_panel(silver: DataFrame) -> dict[str, Column]:
+    return {"channel": F.col("sales_channel")} if "sales_channel" in silver.columns else {}
+
+
 def _in_panels(cells: DataFrame, labels: Mapping[str, Column]) -> DataFrame:
     """Each cell once per panel, with the label that it has there."""
     entries = [
@@ -44,7 +54,7 @@ def executive_page(silver: DataFrame, years: Collection[int]) -> DataFrame:
     labels = {
         "total": F.lit("all"),
         "month": month_label(F.col("year"), F.col("month_num")),
-        "channel": F.col("sales_channel"),
+        **_channel_panel(silver),
     }
     entries = _in_panels(_cells(chosen, "year", "month_num", "sales_channel"), labels)
     # This entry adds nothing, but keeps the total on the page when no row is chosen.
@@ -62,7 +72,7 @@ def revenue_page(silver: DataFrame, quarters: Collection[int]) -> DataFrame:
 
 def channel_and_category_shares(silver: DataFrame) -> DataFrame:
     """Each channel's and each category's percentage of all revenue."""
-    labels = {"channel": F.col("sales_channel"), "category": F.col("category")}
+    labels = {**_channel_panel(silver), "category": F.col("category")}
     totals = _panel_totals(_in_panels(_cells(silver, "sales_channel", "category"), labels))
     all_revenue = F.sum("total_revenue").over(Window.partitionBy("panel"))
     share = percent_share(F.col("total_revenue"), all_revenue).alias("share_pct")
@@ -107,13 +117,15 @@ def figures_for_all_slicers(silver: DataFrame) -> DataFrame:
     ``cube`` with a distinct count would shuffle each customer sixteen times. Here a customer's
     rows, reduced to one per cell, are brought together once and multiplied where they lie.
     """
-    in_use = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(SLICERS)}
+    slicers = [name for name in SLICERS if name in silver.columns]
+    absent = {name: F.lit(None).cast("string") for name in SLICERS if name not in slicers}
+    in_use = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(slicers)}
     names = F.concat_ws(",", *(F.when(used, name) for name, used in in_use.items()))
     figures = (
         _cells(silver, *SLICERS, "email_masked")
         .repartition("email_masked")
-        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(SLICERS) - 1))))
-        .withColumns({name: F.when(used, F.col(name)) for name, used in in_use.items()})
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(slicers) - 1))))
+        .withColumns({name: F.when(used, F.col(name)) for name, used in in_use.items()} | absent)
         .groupBy("subset", *SLICERS, "email_masked")
         .agg(measures.total_revenue("revenue"), F.sum("rows").alias("rows"))
         .groupBy("subset", *SLICERS)
@@ -131,6 +143,7 @@ def revenue_by_weekday(silver: DataFrame) -> DataFrame:
     """Per channel and payment method: a revenue column for each weekday and for undated rows."""
     days = [*(name.lower() for name in DAY_NAMES), "undated"]
     keys = ("sales_channel", "payment_method")
+    require_columns(silver.columns, keys, "silver")
     matrix = (
         silver.withColumn("day", F.coalesce(F.lower("day_of_week"), F.lit("undated")))
         .groupBy(*keys)
@@ -165,9 +178,18 @@ def product_performance_treemap(spark: SparkSession, data_dir: str) -> DataFrame
     return product_page(read_silver(spark, data_dir))
 
 
-def regional_insights_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regional page: where each city lies and how it stands within its region."""
-    cities = revenue_by_city(read_silver(spark, data_dir))
+def regional_insights_map(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
+    """The regional page: where each city lies and how it stands within its region.
+
+    With ``tables_dir``, the figures are those of the city table that is published there, and
+    ``data_dir`` needs to hold only the city directory.
+    """
+    if tables_dir:
+        cities = read_committed(spark, subfolder(tables_dir, BY_CITY.name))
+    else:
+        cities = BY_CITY.aggregate(read_silver(spark, data_dir))
     return regional_page(cities, read_city_directory(spark, data_dir))
 
 

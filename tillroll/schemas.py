@@ -50,14 +50,15 @@ PRODUCT_UPDATE: Layout = {
     "is_removed": "boolean",
 }
 
-ARRIVAL: Layout = {
+LANDING: Layout = {
     "arrival_id": "bigint",
     "arrived_at": "timestamp_ntz",
     "sent_at": "timestamp_ntz",
     "source_system": "string",
-    **TRANSACTION,
 }
 
+ARRIVAL: Layout = {**LANDING, **TRANSACTION}
+
 UPLOAD: Layout = {
     "file_id": "bigint",
     "file_name": "string",
@@ -99,6 +100,9 @@ SILVER: Layout = {
     "revenue": "decimal(18,2)",
 }
 
+# What a silver table that is loaded by batches also keeps of the raw row behind each row.
+ROW_IDENTITY: Layout = {"fingerprint": "binary", "sale_day": "int"}
+
 # Values of ``source_system`` in uploads and arrivals.
 FEED_A = "feed_a"
 FEED_B = "feed_b"

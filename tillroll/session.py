@@ -1,6 +1,8 @@
 """The Spark session and the settings that jobs read from it."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -30,7 +32,8 @@ def session_builder(app_name: str = "tillroll") -> SparkSession.Builder:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 
-    A cluster must name it. Only a local session falls back to a temporary folder.
+    A cluster must name it. Only a local session falls back to a temporary folder, which goes
+    when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -38,6 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillroll-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -6,21 +6,29 @@ only on its input and on earlier partitions. A second attempt overwrites the fir
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import or_
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import latest_per_key
-from tillroll.schemas import Layout, ddl
+from tillroll.schemas import Layout, ddl, quoted
+from tillroll.scratch import Scratch
 from tillroll.session import subfolder
-from tillroll.sinks.folders import folder_exists
+from tillroll.sinks.folders import folder_exists, is_fully_written, names_in
 from tillroll.sinks.warehouse import Warehouse
 
 DELETED = "is_deleted"
+# The partition of the rows that a compaction has merged. No load writes to it.
+COMPACTED = -1
+ID_RANGE_BITS = 20
 
-_ID_RANGE_BITS = 20
-_ID_BUCKETS = 1024
+_MIN_ID_RANGE_BITS = 10
+_MIN_RANGES = 16
+_ID_BUCKETS = 2**16
+_ROWS_PER_BUCKET = 2**20
 
 
 def _read(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
@@ -31,6 +39,21 @@ def _read(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def batch_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The batches of which a table holds anything, in order."""
+    names = (name.partition("=") for name in names_in(spark, folder))
+    return sorted(int(number) for column, _, number in names if column == "batch_id")
+
+
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """The batches whose write is complete. Only that of the newest can have been cut off."""
+    batches = batch_numbers(spark, folder)
+    if batches and batches[-1] != COMPACTED:
+        if not is_fully_written(spark, subfolder(folder, f"batch_id={batches[-1]}")):
+            batches.pop()
+    return batches
+
+
 class BatchTable:
     """An append-only table with one partition per batch.
 
@@ -47,14 +70,18 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the layout's columns of a batch, in place of any earlier attempt."""
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in self._layout.items()))
+        rows = rows.select(*(F.col(quoted(name)).cast(kind) for name, kind in self._layout.items()))
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
         rows.write.parquet(self._batch_folder(batch_id), "overwrite")
 
     def has(self, batch_id: int) -> bool:
-        """Whether a write of this batch was ever begun."""
-        return folder_exists(self._spark, self._batch_folder(batch_id))
+        """Whether a write of this batch is complete."""
+        return is_fully_written(self._spark, self._batch_folder(batch_id))
+
+    def committed_count(self) -> int:
+        """How many batches are written, which is also the number of the next one."""
+        return max(committed_batches(self._spark, self._folder), default=-1) + 1
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -65,14 +92,18 @@ class BatchTable:
         rows = _read(self._spark, self._folder, {**self._layout, "batch_id": "bigint"})
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
-        return rows.select(*self._layout)
+        return rows.drop("batch_id")
 
     def _batch_folder(self, batch_id: int) -> str:
         return subfolder(self._folder, f"batch_id={batch_id}")
 
 
 class RunningTotals:
-    """A published summary table of sums by key, of which every batch also keeps a version."""
+    """A published summary table of sums by key.
+
+    Three versions are kept: that after the first batch, and two that later batches take turns to
+    overwrite, so that a batch that is run again still finds the one before it.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Layout, sums: Layout) -> None:
         self._warehouse = warehouse
@@ -85,32 +116,51 @@ class RunningTotals:
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
         """Add a batch's amounts to the version before it. A key whose sums all cancel goes."""
-        entries = self.after(batch_id - 1).unionByName(amounts.select(*self._layout))
+        entries = self._after(batch_id - 1).unionByName(amounts.select(*self._layout))
         totals = entries.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._sums))
         is_left = reduce(or_, (F.col(name) != 0 for name in self._sums))
-        self._versions.write(totals.where(is_left), batch_id)
-        self._warehouse.replace(self._name, self.after(batch_id))
+        self._versions.write(totals.where(is_left), _version_slot(batch_id))
+        self._warehouse.replace(self._name, self._after(batch_id))
 
-    def after(self, batch_id: int) -> DataFrame:
-        """The totals as they stood after a batch; empty before the first."""
-        return self._versions.batch(batch_id)
+    def opening(self) -> DataFrame:
+        """The totals as they stood after the first batch."""
+        return self._after(0)
 
     def rows(self) -> DataFrame:
         """The published totals."""
         return _read(self._warehouse.spark, self._warehouse.path(self._name), self._layout)
 
+    def _after(self, batch_id: int) -> DataFrame:
+        return self._versions.batch(_version_slot(batch_id))
+
+
+def _version_slot(batch_id: int) -> int:
+    return 2 - batch_id % 2 if batch_id > 0 else batch_id
 
-def id_bucket(identifier: str) -> Column:
+
+def id_bucket(identifier: str, range_bits: int = ID_RANGE_BITS) -> Column:
     """A partition for serial numbers. Neighbours share one, so recent ids touch only a few."""
-    return F.pmod(F.shiftright(identifier, _ID_RANGE_BITS), _ID_BUCKETS)
+    return F.pmod(F.shiftright(identifier, range_bits), _ID_BUCKETS)
+
+
+def id_range_bits(rows: DataFrame, identifier: str) -> int:
+    """The width of id range that holds about a million of these rows, or a sixteenth of them."""
+    ids = rows.select(identifier).dropna()
+    if not (count := ids.count()):
+        return ID_RANGE_BITS
+    steps = [step / _MIN_RANGES for step in range(_MIN_RANGES + 1)]
+    borders = ids.agg(F.percentile_approx(identifier, steps)).first()[0]
+    width = median_low(high - low for low, high in pairwise(borders))
+    ranges = min(max(count // _ROWS_PER_BUCKET, _MIN_RANGES), _ID_BUCKETS)
+    return min(max((width * _MIN_RANGES // ranges).bit_length(), _MIN_ID_RANGE_BITS), 63)
 
 
 class UpsertTable:
     """A table with one row per key, into which each batch merges inserts, updates and deletes.
 
     The change with the greatest ``version`` wins, whenever it comes. A deleted key keeps a hidden
-    marker row, so an older change cannot bring it back. A merge rewrites only the partitions that
-    it touches; ``bucket``, an expression over the key, assigns them.
+    marker row, so an older change cannot bring it back. A merge rewrites only the partitions in
+    which a change wins; ``bucket``, an expression over the key, assigns them.
     """
 
     def __init__(
@@ -123,46 +173,69 @@ class UpsertTable:
         bucket: Column,
     ) -> None:
         self._spark = spark
-        self._layout = {**layout, DELETED: "boolean"}
+        self._layout = {**layout, DELETED: "boolean", "bucket": "bigint"}
         self._current_folder = subfolder(folder, "current")
-        self._changes = BatchTable(spark, subfolder(folder, "changes"), self._layout)
-        self._keys = keys
+        self._changes = BatchTable(spark, subfolder(folder, "changes"), self._layout, ["bucket"])
+        self._keys = ["bucket", *keys]
         self._version = version
         self._bucket = bucket.cast("bigint")
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch of new rows; those in which ``is_deleted`` is true are deletes.
 
-        Swapping partitions is not atomic. So the changes are logged first, and a batch that
-        finds its own earlier attempt in the log rebuilds the table from the log.
+        Swapping partitions is not atomic. So the winning changes are logged first, and a batch
+        that finds its own earlier attempt in the log begins by undoing it.
         """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        second_attempt = self._changes.has(batch_id)
-        self._changes.write(self._winners(changes), batch_id)
-        if second_attempt:
-            self._store(self._changes.rows(), overwrite_mode="static")
-            return
+        changes = self._winners(changes.withColumn("bucket", self._bucket))
+        with Scratch(self._spark) as scratch:
+            if folder_exists(self._spark, self._current_folder):
+                changes = scratch.keep(changes)
+                self._undo(batch_id)
+                changes = self._newer_than_stored(changes)
+            self._changes.write(changes, batch_id)
         logged = self._changes.batch(batch_id)
-        touched = [row[0] for row in logged.select(self._bucket).distinct().collect()]
-        affected = self._current().where(F.col("bucket").isin(touched)).drop("bucket")
-        self._store(affected.unionByName(logged), overwrite_mode="dynamic")
+        self._store(_in_buckets_of(logged, self._current()).unionByName(logged))
 
-    def rows(self, before: int | None = None) -> DataFrame:
+    def rows(self, before: int | None = None, from_bucket: int | None = None) -> DataFrame:
         """The live rows; with ``before``, as they stood before that batch, which is the newest."""
         if before is not None and self._changes.has(before):
             stored = self._winners(self._changes.rows(before))
         else:
             stored = self._current()
-        return stored.where(~F.col(DELETED)).select(*self._layout).drop(DELETED)
+        if from_bucket is not None:
+            stored = stored.where(F.col("bucket") >= from_bucket)
+        return stored.where(~F.col(DELETED)).select(*self._layout).drop(DELETED, "bucket")
 
     def _current(self) -> DataFrame:
-        return _read(self._spark, self._current_folder, {**self._layout, "bucket": "bigint"})
+        return _read(self._spark, self._current_folder, self._layout)
 
     def _winners(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes.select(*self._layout), self._keys, self._version)
 
-    def _store(self, changes: DataFrame, overwrite_mode: str) -> None:
-        rows = self._winners(changes).withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
+        version = F.struct(*self._version)
+        stored = _in_buckets_of(changes, self._current()).select(*self._keys, version.alias("_held"))
+        compared = changes.join(stored, self._keys, "left")
+        return compared.where(F.col("_held").isNull() | (version > F.col("_held")))
+
+    def _undo(self, batch_id: int) -> None:
+        """Rebuild from the log the partitions that an earlier attempt at a batch may have swapped."""
+        if not self._changes.has(batch_id):
+            return
+        attempt = self._changes.batch(batch_id)
+        earlier = _in_buckets_of(attempt, self._changes.rows(batch_id))
+        # A marker without a key has a partition overwritten even if it had no rows before.
+        markers = attempt.select("bucket", F.lit(True).alias(DELETED))
+        self._store(earlier.unionByName(markers, allowMissingColumns=True))
+
+    def _store(self, changes: DataFrame) -> None:
+        rows = self._winners(changes).hint("rebalance", "bucket")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._current_folder, "overwrite", "bucket")
+
+
+def _in_buckets_of(changes: DataFrame, rows: DataFrame) -> DataFrame:
+    touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
+    return rows.where(F.col("bucket").isin(touched))

@@ -1,10 +1,15 @@
-"""Look into folders on any file system that Spark can write to."""
+"""Look into folders on any file system that Spark can write to, and leave short notes there."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import subfolder
 
+# Formats without a transaction log, where only a marker file tells that a write is complete.
+FILE_FORMATS = ("parquet", "orc")
+
 
 def full_path(spark: SparkSession, folder: str) -> str:
     """A path with its file system, and with the working directory if it is relative."""
@@ -23,17 +28,85 @@ def is_fully_written(spark: SparkSession, folder: str) -> bool:
     return folder_exists(spark, subfolder(folder, "_SUCCESS"))
 
 
-def refuse_foreign_files(spark: SparkSession, folder: str, extension: str) -> None:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder; none if it does not exist."""
+    file_system, path = locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
+def data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modified`` time in microseconds of each visible file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
+def stored_format(spark: SparkSession, folder: str) -> str | None:
+    """Which of the plain file formats a table's files have, if it has any."""
+    file_system, path = locate(spark, folder)
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if name.startswith("part-") and name.rpartition(".")[2] in FILE_FORMATS:
+            return name.rpartition(".")[2]
+        if "=" in name and (found := stored_format(spark, subfolder(folder, name))):
+            return found
+    return None
+
+
+def read_committed(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of plain files in whichever format it has; ``LookupError`` unless it is whole."""
+    if not is_fully_written(spark, folder):
+        fault = "only partly written" if folder_exists(spark, folder) else "absent"
+        raise LookupError(f"the table {folder} is {fault}")
+    return spark.read.load(folder, stored_format(spark, folder) or FILE_FORMATS[0])
+
+
+def refuse_foreign_files(spark: SparkSession, folder: str, *extensions: str) -> None:
     """Raise ``FileExistsError`` if overwriting would delete more than earlier output of Spark's."""
     if not folder_exists(spark, folder):
         return
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    foreign = files.select("path").where(~F.col("path").rlike(rf"/part-[^/]*\.{extension}$"))
-    if found := foreign.first():
+    is_ours = F.col("path").rlike(rf"/part-[^/]*\.({'|'.join(extensions)})$")
+    if found := data_files(spark, folder).where(~is_ours).first():
         raise FileExistsError(f"{folder} is not replaced, because it holds {found.path}")
 
 
+def beside(folder: str, suffix: str) -> str:
+    """A path next to a table's folder, which outlasts a replacement of the table."""
+    return f"{str(folder).rstrip('/')}.{suffix}"
+
+
+def write_note(spark: SparkSession, file: str, text: str) -> None:
+    """Store a line of text. A write that is cut off leaves an empty note."""
+    file_system, path = locate(spark, file)
+    stream = file_system.create(path, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, file: str) -> str:
+    """A stored line of text, which is empty until it is written."""
+    file_system, path = locate(spark, file)
+    if not file_system.exists(path):
+        return ""
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def decided_once(spark: SparkSession, file: str, decide: Callable[[], int]) -> int:
+    """A number on which the layout of a table depends, chosen by the first run that needs it."""
+    if not (noted := read_note(spark, file)):
+        write_note(spark, file, noted := str(decide()))
+    return int(noted)
+
+
 def locate(spark: SparkSession, folder: str) -> tuple:
     """The Hadoop file system that holds a folder, and the folder's path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(folder))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import quoted
 from tillroll.session import new_run_folder, subfolder
-from tillroll.sinks.folders import folder_exists, full_path, is_fully_written, refuse_foreign_files
+from tillroll.sinks.folders import (
+    FILE_FORMATS,
+    folder_exists,
+    full_path,
+    is_fully_written,
+    refuse_foreign_files,
+    stored_format,
+)
+from tillroll.sinks.rewrite import cancel_unfinished_rewrite
 
 _RUN_PROPERTY = "tillroll.run"
-# Formats without a transaction log, where only a marker file tells that a write is complete.
-_FILE_FORMATS = ("parquet", "orc")
 
 
 class Warehouse:
@@ -59,14 +65,16 @@ class Warehouse:
         """Replace a table's rows and schema, and return it as it reads back.
 
         The path is given explicitly, so files that a stopped run left behind, and that the
-        catalog does not know, are no obstacle. A folder that holds other files is refused.
+        catalog does not know, are no obstacle, and nor are those of another table format. A
+        folder that holds other files is refused.
         """
-        if self.table_format in _FILE_FORMATS:
-            refuse_foreign_files(self.spark, self.path(name), self.table_format)
+        if self.table_format in FILE_FORMATS:
+            refuse_foreign_files(self.spark, self.path(name), *FILE_FORMATS)
         writer = rows.write.format(self.table_format).mode("overwrite")
         if self._partitioning.get(name):
             writer = writer.partitionBy(*self._partitioning[name])
         writer.saveAsTable(self._qualified(name), path=self.path(name), overwriteSchema=True)
+        cancel_unfinished_rewrite(self.spark, self.path(name))
         # A stream's micro-batch writes through a session of its own, unseen by this one's cache.
         self.spark.catalog.refreshTable(self._qualified(name))
         return self.table(name)
@@ -75,33 +83,40 @@ class Warehouse:
         """Make a table that another session wrote known by name, and tell whether there is one.
 
         This is needed only without a metastore, where each session starts with an empty catalog.
+        Plain files are read in the format that they turn out to have.
         """
         catalog, table = self.spark.catalog, self._qualified(name)
         if catalog.tableExists(table):
             return True
-        is_stored = is_fully_written if self.table_format in _FILE_FORMATS else folder_exists
-        if not is_stored(self.spark, self.path(name)):
+        folder, is_plain = self.path(name), self.table_format in FILE_FORMATS
+        if not (is_fully_written if is_plain else folder_exists)(self.spark, folder):
             return False
-        catalog.createTable(table, self.path(name), self.table_format)
-        if any(column.isPartition for column in catalog.listColumns(table)):
+        found = stored_format(self.spark, folder) if is_plain else None
+        catalog.createTable(table, folder, found or self.table_format)
+        if self.partition_columns(name):
             catalog.recoverPartitions(table)
         return True
 
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which a published table is partitioned."""
+        columns = self.spark.catalog.listColumns(self._qualified(name))
+        return [column.name for column in columns if column.isPartition]
+
     def withdraw(self, name: str) -> None:
         """Take a table out of the catalog, if it is there. Its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
 
-    def stamp(self, name: str, run_id: str) -> None:
-        """Record that a run has finished writing a table. Replacing the table clears the stamp."""
-        stamp = f"'{_RUN_PROPERTY}' = '{_digest(run_id)}'"
+    def stamp(self, name: str, origin: str) -> None:
+        """Record what a finished table was made from. Replacing the table clears the stamp."""
+        stamp = f"'{_RUN_PROPERTY}' = '{_digest(origin)}'"
         self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET TBLPROPERTIES ({stamp})")
 
-    def is_stamped(self, name: str, run_id: str) -> bool:
-        """Whether the table's present contents were written in full by the given run."""
+    def is_stamped(self, name: str, origin: str) -> bool:
+        """Whether the table's present contents were written in full from the given origin."""
         if not self.spark.catalog.tableExists(self._qualified(name)):
             return False
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)}").collect()
-        return dict(properties).get(_RUN_PROPERTY) == _digest(run_id)
+        return dict(properties).get(_RUN_PROPERTY) == _digest(origin)
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL in which bare table names mean this namespace's tables."""

@@ -1,6 +1,7 @@
 """The landed tables. Each is a Parquet file or folder named ``<table>.parquet`` in one folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -9,6 +10,7 @@ from tillroll import schemas
 from tillroll.operators.feeds import normalize_headers, stack_feeds
 from tillroll.schemas import Layout, SchemaError, quoted
 from tillroll.session import subfolder
+from tillroll.sources.footers import checked_stream, files_by_schema, read_files
 
 FEED_A_TABLE = "txn_feed_a"
 FEED_B_TABLE = "txn_feed_b"
@@ -16,6 +18,7 @@ CATALOG_TABLE = "product_catalog"
 UPDATES_TABLE = "product_updates"
 ARRIVALS_TABLE = "txn_arrivals"
 UPLOADS_TABLE = "bronze_workbooks"
+OUTLET_UPLOADS_TABLE = "outlet_workbooks"
 CITIES_TABLE = "city_directory"
 
 # A backlog is worked off in micro-batches of about this many input bytes.
@@ -64,10 +67,21 @@ def read_table(
     table: str,
     layout: Layout,
     required: Iterable[str] | None = None,
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
-    """A landed table in its declared layout. All columns are required unless some are named."""
-    rows = spark.read.parquet(table_path(data_dir, table))
-    return conform(rows, layout, layout if required is None else required, table)
+    """A landed table, or some ``files`` of it, in its declared layout.
+
+    All columns are required unless some are named. Files may spell and order their headers in
+    their own ways, but ``SchemaError`` is raised if one lacks a column that another has.
+    """
+    required = layout if required is None else required
+    whole = spark.read.parquet(table_path(data_dir, table)) if files is None else None
+    groups = files_by_schema(spark, files or [unquote(uri) for uri in whole.inputFiles()])
+    if whole is not None and len(groups) == 1:
+        return conform(whole, layout, required, table)
+    return stack_feeds(
+        {paths[0]: conform(read_files(spark, paths), layout, required, paths[0]) for paths in groups}
+    )
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -79,9 +93,14 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of both feeds, repeats included."""
-    return stack_feeds(read_feeds(spark, data_dir))
+def read_transactions(
+    spark: SparkSession, data_dir: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """The raw rows of both feeds, or of some of their files, repeats included."""
+    if files is None:
+        return stack_feeds(read_feeds(spark, data_dir))
+    required = schemas.REQUIRED_TRANSACTION_COLUMNS
+    return read_table(spark, data_dir, FEED_A_TABLE, schemas.TRANSACTION, required, files)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,19 +109,31 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CATALOG_TABLE, schemas.PRODUCT, required)
 
 
-def read_product_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_product_updates(
+    spark: SparkSession, data_dir: str, files: Sequence[str] | None = None
+) -> DataFrame:
     """The change log of the product table."""
-    return read_table(spark, data_dir, UPDATES_TABLE, schemas.PRODUCT_UPDATE)
+    return read_table(spark, data_dir, UPDATES_TABLE, schemas.PRODUCT_UPDATE, files=files)
 
 
-def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, data_dir: str, files: Sequence[str] | None = None
+) -> DataFrame:
     """The landing log of transactions that are sent one by one."""
-    return read_table(spark, data_dir, ARRIVALS_TABLE, schemas.ARRIVAL)
+    return read_table(spark, data_dir, ARRIVALS_TABLE, schemas.ARRIVAL, files=files)
+
+
+def read_arriving_feed(
+    spark: SparkSession, data_dir: str, files: Sequence[str] | None = None
+) -> DataFrame:
+    """The landing log as a continuation of the feeds, which may lack their optional columns."""
+    required = (*schemas.LANDING, *schemas.REQUIRED_TRANSACTION_COLUMNS)
+    return read_table(spark, data_dir, ARRIVALS_TABLE, schemas.ARRIVAL, required, files)
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_uploads(spark: SparkSession, data_dir: str, table: str = UPLOADS_TABLE) -> DataFrame:
     """The uploaded workbooks, one row per file."""
-    return read_table(spark, data_dir, UPLOADS_TABLE, schemas.UPLOAD)
+    return read_table(spark, data_dir, table, schemas.UPLOAD)
 
 
 def read_city_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +142,11 @@ def read_city_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, layout: Layout) -> DataFrame:
-    """A landed table as a stream of its present and future files."""
+    """A landed table as a stream of its present and future files, which must have all columns."""
     # Spark's file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = subfolder(data_dir, f"{table}[.]parquet")
-    reader = spark.readStream.schema(schemas.ddl(layout))
-    return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
+    reader = spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    return checked_stream(reader, pattern, layout)
 
 
 def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

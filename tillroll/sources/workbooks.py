@@ -5,7 +5,7 @@ its file's headers. Checking, typing and flattening are then plain projections o
 no cell is ever shuffled, however large one file is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,8 +80,8 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
 
 def with_header_check(
     sheets: DataFrame,
-    feed_layout: Layout = schemas.TRANSACTION,
-    product_layout: Layout = schemas.PRODUCT,
+    feed_layout: Iterable[str] = schemas.TRANSACTION,
+    product_layout: Iterable[str] = schemas.PRODUCT,
 ) -> DataFrame:
     """Add each file's ``status`` and the ``missing_columns`` and ``extra_columns`` behind it.
 
@@ -164,25 +164,24 @@ def column_types(sheets: DataFrame) -> DataFrame:
     )
 
 
-def infer_layout(sheets: DataFrame) -> Layout:
-    """The columns that most files have, each with the narrowest type that holds all its values.
-
-    The layout is empty if no file has a usable header row.
-    """
-    names = F.map_values("headers")
-    is_usable = (F.size(names) > 0) & (F.array_distinct(names) == names)
+def usual_headers(sheets: DataFrame) -> list[str]:
+    """The commonest set of headers, as the first file with it orders them; ties go to that file."""
+    names = F.array_distinct(F.map_values("headers"))
     usual = (
-        sheets.where((F.col("chunk_num") == 0) & is_usable)
-        .groupBy(F.sort_array(names).alias("sorted_names"))
-        .agg(F.count("*").alias("files"), F.min(names).alias("names"))
-        .orderBy(F.desc("files"), "sorted_names")
+        sheets.where((F.col("chunk_num") == 0) & (F.size(names) > 0))
+        .groupBy(F.sort_array(names))
+        .agg(F.count("*").alias("files"), F.min(F.struct("file_id", names)).alias("first"))
+        .orderBy(F.desc("files"), "first")
         .first()
     )
-    if usual is None:
-        return {}
-    cells = sheet_cells(sheets.where(F.sort_array(names) == F.lit(usual.sorted_names)))
-    kinds = dict(cells.groupBy("column_name").agg(_inferred_type()).collect())
-    return {name: kinds[name] for name in usual.names}
+    return usual["first"][1] if usual else []
+
+
+def types_of_filled_columns(sheets: DataFrame) -> dict[tuple[str, str], str]:
+    """By source system and column, the narrowest type that holds its values, if it has any."""
+    cells = sheet_cells(sheets).where((F.col("row_num") > 1) & F.col("column_name").isNotNull())
+    found = cells.groupBy("source_system", "column_name").agg(_inferred_type()).collect()
+    return {(source, name): kind for source, name, kind in found}
 
 
 def _inferred_type() -> Column:

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.functions import measures
 from tillroll.functions.money import TOTAL
-from tillroll.incremental.ledger import IDENTITY, RowLedger, identified_silver
+from tillroll.incremental.ledger import identified_silver, row_ledger
 from tillroll.incremental.loads import SilverLoader
-from tillroll.operators.joins import matching
 from tillroll.plans.gold import BY_CITY
 from tillroll.plans.silver import SILVER_TABLE
 from tillroll.rules import DEFAULT_RULES, CleaningRules
-from tillroll.session import job_folder, materialize, subfolder
-from tillroll.sinks.batches import BatchTable, RunningTotals
+from tillroll.scratch import Scratch
+from tillroll.session import job_folder, subfolder
+from tillroll.sinks.batches import RunningTotals
+from tillroll.sinks.key_index import KeyIndex
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import read_catalog, stream_arrivals
 from tillroll.streaming.runner import run_batches
@@ -35,7 +36,9 @@ class CityFiguresLoader:
     ) -> None:
         columns = [*_CITY_CUSTOMER, "revenue"]
         self._sales = SilverLoader(warehouse.path("sales"), catalog, rules, columns)
-        self._counted = BatchTable(warehouse.spark, warehouse.path("customers"), _CITY_CUSTOMER)
+        self._counted = KeyIndex(
+            warehouse.spark, warehouse.path("customers"), _CITY_CUSTOMER, list(_CITY_CUSTOMER)
+        )
         self._totals = RunningTotals(
             warehouse,
             BY_CITY.name,
@@ -51,15 +54,15 @@ class CityFiguresLoader:
         """Add a batch of arrivals to their cities."""
         keys = list(_CITY_CUSTOMER)
         self._sales.apply(arrivals, batch_id)
-        spending = materialize(
-            self._sales.added_by(batch_id)
-            .groupBy(*keys)
-            .agg(measures.total_revenue(), measures.transaction_count())
-        )
-        returning = matching(self._counted.rows(before=batch_id), spending, keys)
-        self._counted.write(spending.join(returning, keys, "left_anti"), batch_id)
-        newcomers = self._counted.batch(batch_id).withColumn("unique_customers", F.lit(1))
-        self._totals.add(spending.unionByName(newcomers, allowMissingColumns=True), batch_id)
+        sales = self._sales.added_by(batch_id)
+        with Scratch(sales.sparkSession) as scratch:
+            buyers = scratch.keep(sales.select(*keys).distinct())
+            returning = self._counted.matching(buyers, before=batch_id)
+            newcomers = scratch.keep(buyers.join(returning, keys, "left_anti"))
+            self._counted.add(newcomers, batch_id)
+            amounts = sales.groupBy("city").agg(measures.total_revenue(), measures.transaction_count())
+            counts = newcomers.select("city", F.lit(1).alias("unique_customers"))
+            self._totals.add(amounts.unionByName(counts, allowMissingColumns=True), batch_id)
 
     def rows(self) -> DataFrame:
         """The city table as it stands."""
@@ -85,7 +88,7 @@ class SlidingRevenueLoader:
         self._rules = rules
         self._window = F.window("arrived_at", length, slide)
         landing = {"arrived_at": "timestamp_ntz"}
-        self._ledger = RowLedger(warehouse.spark, warehouse.path("first_landings"), landing)
+        self._ledger = row_ledger(warehouse.spark, warehouse.path("first_landings"), landing)
         self._totals = RunningTotals(
             warehouse,
             SLIDING_REVENUE_TABLE,
@@ -95,21 +98,25 @@ class SlidingRevenueLoader:
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
         """Count a batch's new sales, and move those that it shows to have landed earlier."""
+        with Scratch(arrivals.sparkSession) as scratch:
+            self._count(arrivals, batch_id, scratch)
+
+    def _count(self, arrivals: DataFrame, batch_id: int, scratch: Scratch) -> None:
         first_landing = F.min("arrived_at").alias("arrived_at")
         deliveries = arrivals.groupBy(*schemas.TRANSACTION).agg(first_landing)
-        sales = materialize(
+        sales = scratch.keep(
             identified_silver(deliveries, self._catalog, self._rules, key_source=arrivals)
-            .groupBy(*IDENTITY, "arrived_at", "sales_channel")
+            .groupBy(*schemas.ROW_IDENTITY, "arrived_at", "sales_channel")
             .agg(measures.total_revenue("revenue"), measures.transaction_count("rows"))
         )
         counted = (
-            self._ledger.earlier_entries(sales, batch_id)
+            self._ledger.matching(sales, before=batch_id)
             .groupBy("fingerprint")
             .agg(F.min("arrived_at").alias("counted_at"))
         )
         is_earliest = F.coalesce(F.col("arrived_at") < F.col("counted_at"), F.lit(True))
-        earliest = materialize(sales.join(counted, "fingerprint", "left").where(is_earliest))
-        self._ledger.record(earliest, batch_id)
+        earliest = scratch.keep(sales.join(counted, "fingerprint", "left").where(is_earliest))
+        self._ledger.add(earliest, batch_id)
 
         taken_back = (
             earliest.dropna(subset=["counted_at"])
@@ -135,6 +142,7 @@ def stream_silver_append(
     folder = job_folder(spark, output_dir, "streamed_silver")
     loader = SilverLoader(subfolder(folder, SILVER_TABLE), read_catalog(spark, data_dir))
     run_batches(stream_arrivals(spark, data_dir), loader.apply, folder, every)
+    loader.settle()
     return loader.rows()
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll import schemas
 from tillroll.operators.joins import broadcast_if_small, matching
 from tillroll.plans.bronze import ORIGIN, TRANSACTIONS_TABLE, is_transaction_upload
-from tillroll.session import job_folder, materialize, subfolder
+from tillroll.scratch import Scratch
+from tillroll.session import job_folder, subfolder
 from tillroll.sinks.batches import BatchTable
 from tillroll.sources import workbooks
 from tillroll.sources.tables import stream_uploads
@@ -36,7 +37,11 @@ class WorkbookLoader:
 
     def apply(self, uploads: DataFrame, batch_id: int) -> None:
         """Enter a batch of uploads in the ledger, and unpack only the files that are new."""
-        files = materialize(
+        with Scratch(uploads.sparkSession) as scratch:
+            self._load(uploads, batch_id, scratch)
+
+    def _load(self, uploads: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        files = scratch.keep(
             uploads.withColumn("content_sha256", F.sha2("file_bytes", 256))
             .groupBy(*_FILE)
             .agg(
@@ -46,9 +51,9 @@ class WorkbookLoader:
             )
         )
         known = matching(self._entries.rows(before=batch_id), files, _FILE)
-        new_ids = materialize(files.join(known, _FILE, "left_anti").select("file_id"))
+        new_ids = scratch.keep(files.join(known, _FILE, "left_anti").select("file_id"))
         new_uploads = uploads.join(broadcast_if_small(new_ids), "file_id", "left_semi")
-        sheets = workbooks.with_header_check(materialize(workbooks.read_sheets(new_uploads)))
+        sheets = workbooks.with_header_check(scratch.keep(workbooks.read_sheets(new_uploads)))
         self._bronze.write(workbooks.typed_rows(sheets, schemas.TRANSACTION), batch_id)
 
         statuses = workbooks.header_report(sheets).select("file_id", "status")

@@ -1,22 +1,27 @@
 """Shopping visits: runs of a customer's purchases without a long pause."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import clock_time, period_number
+from tillroll.functions.dates import period_number
 from tillroll.functions.digests import mask_contact, normalize_contact
 from tillroll.operators.cleaning import keep_sales
 from tillroll.operators.joins import lookup_join, matching
-from tillroll.session import job_folder, materialize, subfolder
-from tillroll.sinks.batches import DELETED, BatchTable, UpsertTable
+from tillroll.scratch import Scratch
+from tillroll.session import job_folder, subfolder
+from tillroll.sinks.batches import DELETED, UpsertTable
+from tillroll.sinks.key_index import KeyIndex, covering
 from tillroll.sources.tables import stream_arrivals
 from tillroll.streaming.runner import run_batches
 
 _SPAN = {"email_masked": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz"}
-_ACTIVITY = {**_SPAN, "slot": "bigint", "transaction_id": "bigint", "arrivals": "bigint"}
 _VISIT = {**_SPAN, "arrivals": "bigint", "transactions": "bigint", "revision": "bigint"}
+_MARK = {"email_masked": "string", "transaction_id": "bigint", "slot": "bigint"}
+_PURCHASE = ["email_masked", "transaction_id"]
+_SLOT = ["email_masked", "slot"]
+_WHOLE_VISIT = ["email_masked", "visit_start"]
 
-_WEEK_SECONDS = 7 * 24 * 3600
+_PARTITION_SECONDS = 3 * 24 * 3600
 
 
 class VisitTracker:
@@ -25,34 +30,46 @@ class VisitTracker:
     Time is cut into slots as long as the longest pause. All of a slot's arrivals belong to one
     visit, so they are reduced to a single span before any window sees them. Even a house account
     that never pauses thus has only one row per slot in a window.
+
+    Visits are never counted anew. An index marks the slots in which a customer sent a transaction,
+    and a visit grows by the transactions that have no mark in it yet. Visits are filed by their
+    end, so a batch reads and rewrites only those that were going on in its time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 30) -> None:
         self._pause_seconds = pause_minutes * 60
         self._pause = F.make_dt_interval(mins=F.lit(pause_minutes))
-        self._activity = BatchTable(spark, subfolder(folder, "activity"), _ACTIVITY, ["slot"])
+        self._marks = KeyIndex(spark, subfolder(folder, "marks"), _MARK, _PURCHASE, "transaction_id")
         self._visits = UpsertTable(
             spark,
             subfolder(folder, "visits"),
             _VISIT,
-            keys=["email_masked", "session_start"],
+            keys=["email_masked", "session_end"],
             version=["revision"],
-            bucket=period_number(F.col("session_start"), _WEEK_SECONDS),
+            bucket=period_number(F.col("session_end"), _PARTITION_SECONDS),
         )
 
     def apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Rewrite the visits that a batch touches, and delete those that others have absorbed."""
-        self._activity.write(self._reduce(arrivals), batch_id)
-        activity = self._activity.batch(batch_id)
-        spans = materialize(self._chain(activity, self._within_reach(activity, batch_id)))
-
-        bounds = spans.groupBy("email_masked", "visit_start").agg(F.max("session_end"))
-        rewritten = self._count(bounds.toDF(*_SPAN), self._activity.rows(before=batch_id + 1))
-        absorbed = spans.where(~F.col("is_new") & (F.col("session_start") > F.col("visit_start")))
-        changes = rewritten.withColumn(DELETED, F.lit(False)).unionByName(
-            absorbed.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
-        )
-        self._visits.merge(changes.withColumn("revision", F.lit(batch_id)), batch_id)
+        """Replace the visits that a batch touches by what it makes of them."""
+        with Scratch(arrivals.sparkSession) as scratch:
+            activity = scratch.keep(self._reduce(arrivals))
+            spans = scratch.keep(self._chain(activity, self._within_reach(activity, batch_id)))
+            marks = activity.select(*_MARK).dropna(subset="transaction_id")
+            visits = spans.groupBy(*_WHOLE_VISIT).agg(
+                F.max("session_end").alias("session_end"),
+                F.sum("arrivals").alias("arrivals"),
+                F.max("main.transactions").alias("transactions"),
+            )
+            grown = (
+                visits.join(self._additions(spans, marks, batch_id, scratch), _WHOLE_VISIT, "left")
+                .withColumn("transactions", F.zeroifnull("transactions") + F.zeroifnull("added"))
+                .withColumns({"session_start": F.col("visit_start"), DELETED: F.lit(False)})
+            )
+            outgrown = spans.where(~F.col("is_new") & (F.col("session_end") < F.col("visit_end")))
+            removed = outgrown.select(*_SPAN, F.lit(True).alias(DELETED))
+            changes = grown.unionByName(removed, allowMissingColumns=True)
+            self._visits.merge(changes.withColumn("revision", F.lit(batch_id).cast("long")), batch_id)
+            self._marks.add(marks, batch_id)
 
     def rows(self) -> DataFrame:
         """All visits so far, those that may still go on included."""
@@ -65,7 +82,7 @@ class VisitTracker:
             .where(F.col("sent_at").isNotNull() & normalize_contact(F.col("email")).isNotNull())
             .groupBy(
                 mask_contact(F.col("email")).alias("email_masked"),
-                period_number(F.col("sent_at"), self._pause_seconds).alias("slot"),
+                self._slot("sent_at").alias("slot"),
                 "transaction_id",
             )
             .agg(
@@ -75,50 +92,67 @@ class VisitTracker:
             )
         )
 
+    def _slot(self, moment: str) -> Column:
+        return period_number(F.col(moment), self._pause_seconds)
+
     def _within_reach(self, activity: DataFrame, batch_id: int) -> DataFrame:
-        """The stored visits of a batch's customers, but for those that were over before it."""
-        visits = self._visits.rows(before=batch_id)
-        if earliest := activity.agg(F.min("session_start")).first()[0]:
-            visits = visits.where(F.col("session_end") >= clock_time(earliest) - self._pause)
-        return matching(visits, activity, ["email_masked"])
+        """The stored visits of a batch's customers, but for those that were over long before it."""
+        reach = period_number(F.min("session_start") - self._pause, _PARTITION_SECONDS)
+        oldest = activity.agg(F.coalesce(reach, F.lit(2**62))).first()[0]
+        visits = self._visits.rows(before=batch_id, from_bucket=oldest)
+        return matching(visits, activity.select("email_masked").distinct(), ["email_masked"])
 
     def _chain(self, activity: DataFrame, known: DataFrame) -> DataFrame:
-        """The new spans and the known visits that they reach, each with its ``visit_start``."""
+        """The new spans and the known visits that they reach, each with its whole visit's bounds.
+
+        ``main`` is the known part of the whole visit that has the most transactions, if it has one.
+        """
         start, end = F.col("session_start"), F.col("session_end")
-        new = activity.groupBy("email_masked", "slot").agg(F.min(start), F.max(end)).drop("slot")
+        new = activity.groupBy(*_SLOT).agg(F.min(start), F.max(end), F.sum("arrivals")).drop("slot")
         in_order = Window.partitionBy("email_masked").orderBy(start, "is_new")
         reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.when(F.coalesce(start - reached > self._pause, F.lit(True)), start)
-        whole_visit = Window.partitionBy("email_masked", "visit_start")
+        whole_visit = Window.partitionBy(*_WHOLE_VISIT)
+        known_part = F.when(~F.col("is_new"), F.struct("transactions", start, end))
         return (
-            new.toDF(*_SPAN)
+            new.toDF(*_SPAN, "arrivals")
             .withColumn("is_new", F.lit(True))
-            .unionByName(known.select(*_SPAN, F.lit(False).alias("is_new")))
+            .unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
             .withColumn("opening", opening)
             .withColumn("visit_start", F.max("opening").over(in_order))
-            .withColumn("is_touched", F.bool_or("is_new").over(whole_visit))
+            .withColumns(
+                {
+                    "is_touched": F.bool_or("is_new").over(whole_visit),
+                    "visit_end": F.max(end).over(whole_visit),
+                    "main": F.max(known_part).over(whole_visit),
+                }
+            )
             .where("is_touched")
-            .select(*_SPAN, "is_new", "visit_start")
         )
 
-    def _count(self, visits: DataFrame, activity: DataFrame) -> DataFrame:
-        """Count the visits anew, since distinct transactions cannot be added up batch by batch."""
-        first, last = (
-            period_number(F.col(name), self._pause_seconds)
-            for name in ("session_start", "session_end")
+    def _additions(
+        self, spans: DataFrame, marks: DataFrame, batch_id: int, scratch: Scratch
+    ) -> DataFrame:
+        """How many transactions the other parts of each visit have ``added`` to its main part."""
+        is_main = ~F.col("is_new") & (F.col("session_start") == F.col("main.session_start"))
+        slot = F.explode(F.sequence(self._slot("session_start"), self._slot("session_end")))
+        slots = scratch.keep(
+            spans.where(~is_main)
+            .withColumn("slot", slot)
+            .groupBy(*_SLOT, "visit_start", "main")
+            .agg(F.bool_and("is_new").alias("is_new"))
         )
-        slots = materialize(visits.withColumn("slot", F.explode(F.sequence(first, last))))
-        earliest, latest = slots.agg(F.min("slot"), F.max("slot")).first()
-        in_range = activity.where(F.col("slot").between(F.lit(earliest), F.lit(latest)))
-        facts = in_range.drop("session_start", "session_end")
-        return (
-            lookup_join(facts, slots, ["email_masked", "slot"], "inner")
-            .groupBy(*_SPAN)
-            .agg(
-                F.sum("arrivals").alias("arrivals"),
-                F.count_distinct("transaction_id").alias("transactions"),
-            )
+        absorbed = slots.where(~F.col("is_new")).select(*_SLOT)
+        if not absorbed.isEmpty():
+            nearby = self._marks.rows(before=batch_id).where(covering(absorbed, "slot"))
+            marks = marks.unionByName(lookup_join(nearby, absorbed, _SLOT, "left_semi"))
+        offered = scratch.keep(
+            lookup_join(marks, slots, _SLOT, "inner").drop("slot", "is_new").distinct()
         )
+        in_main = F.col("slot").between(self._slot("main.session_start"), self._slot("main.session_end"))
+        held = self._marks.matching(offered, batch_id).join(offered, _PURCHASE).where(in_main)
+        unheld = offered.join(held, [*_PURCHASE, "visit_start"], "left_anti")
+        return unheld.groupBy(*_WHOLE_VISIT).agg(F.count("*").alias("added"))
 
 
 def stream_customer_sessions(
