@@ -37,6 +37,7 @@ _LAYOUTS = {
     tables.UPDATES_TABLE: schemas.PRODUCT_UPDATE,
     tables.ARRIVALS_TABLE: schemas.ARRIVAL,
     tables.UPLOADS_TABLE: schemas.UPLOAD,
+    tables.OUTLET_UPLOADS_TABLE: schemas.UPLOAD,
     tables.CITIES_TABLE: schemas.CITY,
 }
 
@@ -120,11 +121,17 @@ def evaluate(spark: SparkSession, function, cases: Iterable[tuple], *kinds: str)
     return [row[0] for row in frame(spark, cases, layout).select(result).collect()]
 
 
-def land(folder: Path, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one Parquet file to a landed table."""
+def land(folder: Path, table: str, rows: Iterable[Mapping], layout: Layout | None = None) -> None:
+    """Add one Parquet file to a landed table, in the table's usual layout or in another."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, _LAYOUTS[table]), target / f"{uuid.uuid4().hex}.parquet")
+    rows = _arrow_table(rows, layout or _LAYOUTS[table])
+    pq.write_table(rows, target / f"{uuid.uuid4().hex}.parquet")
+
+
+def without(layout: Layout, *columns: str) -> Layout:
+    """A layout that lacks some columns."""
+    return {name: kind for name, kind in layout.items() if name not in columns}
 
 
 def write_tables(folder: Path, **rows_by_table: Iterable[Mapping]) -> str:

@@ -1,15 +1,19 @@
 """Incremental loads end like a load of everything at once, however they are cut or stopped."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
-from tests.builders import arrival, frame, land, product, sale, update, write_tables
+from tests.builders import arrival, frame, land, product, sale, update, without, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tillroll import schemas
 from tillroll.incremental import expected_sql, loads, upserts
 from tillroll.incremental.journal import LoadJournal
 from tillroll.plans.gold import kpi_summary
+from tillroll.plans.silver import build_silver
+from tillroll.sinks.folders import data_files
+from tillroll.sources.tables import read_arrivals
 
 
 @pytest.mark.parametrize(
@@ -61,14 +65,60 @@ def test_the_journal_hands_over_every_arrival_exactly_once(spark, tmp_path):
     def note(rows, batch_id):
         seen[batch_id] = sorted(row.arrival_id for row in rows.collect())
 
-    seen = {}
-    arrivals = [arrival(day, f"2025-01-0{day}") for day in (1, 2, 3, 7)]
+    seen, landing = {}, tmp_path / "odd name+%20"
+    land(landing, "txn_arrivals", [arrival(day, f"2025-01-0{day}") for day in (1, 2, 3, 7)])
     for _ in range(2):
+        files = data_files(spark, str(landing / "txn_arrivals.parquet"))
         journal = LoadJournal(spark, str(tmp_path), note)
-        journal.catch_up(frame(spark, arrivals, schemas.ARRIVAL), batches=3)
+        journal.catch_up(files, partial(read_arrivals, spark, str(landing)), batches=3)
     assert seen == {0: [1, 2, 3], 1: [], 2: [7]}
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (loads.incremental_silver_load, "transaction_id", [1, 2, 3, 4, 5, 6, 7]),
+        (loads.incremental_gold_monthly, "monthly_revenue", [70]),
+        (upserts.transaction_upsert, "transaction_id", [1, 2, 3, 4, 5, 6, 7]),
+    ],
+    ids=["silver", "monthly", "transactions"],
+)
+def test_a_file_that_lands_late_is_loaded_whatever_its_times(
+    spark, tmp_path, stop_at_write, job, column, expected
+):
+    landing, output_dir = tmp_path / "in", str(tmp_path / "out")
+    first = [arrival(1, "2025-01-01"), arrival(2, "2025-01-02"), arrival(3, "2025-01-02 10:00")]
+    data_dir = write_tables(landing, txn_arrivals=first)
+    job(spark, data_dir, output_dir, batches=1)
+
+    late = [arrival(4, "2025-01-02 10:00"), arrival(5, "2025-01-02 09:59"), arrival(6, "2025-01-03")]
+    land(landing, "txn_arrivals", late)
+    stop_at_write(4)
+    with pytest.raises(InterruptedError):
+        job(spark, data_dir, output_dir, batches=3)
+    land(landing, "txn_arrivals", [arrival(7, "2024-12-31")])
+    result = job(spark, data_dir, output_dir, batches=1)
+    assert_same_rows(result.select(column), zip(expected))
+
+
+def test_a_load_keeps_the_columns_that_its_input_has(spark, tmp_path):
+    raw = without(schemas.TRANSACTION, "discount", "phone", "sales_channel") | {"till": "bigint"}
+    landing, output_dir = tmp_path / "in", str(tmp_path / "out")
+    rows = [sale(1, till=1), arrival(1, till=1), arrival(2, transaction_id=1, till=2)]
+    land(landing, "txn_feed_a", rows[:1], raw)
+    land(landing, "txn_feed_b", [], raw)
+    land(landing, "product_catalog", [])
+    land(landing, "txn_arrivals", rows[1:], {**schemas.LANDING, **raw})
+    loaded = loads.incremental_silver_load(spark, str(landing), output_dir, batches=1)
+    at_once = build_silver(frame(spark, rows, raw), frame(spark, [], schemas.PRODUCT))
+    assert loaded.dtypes == at_once.dtypes
+    assert_same_rows(loaded.select("transaction_id", "till"), [(1, 1), (1, 2)])
+
+    land(landing, "txn_arrivals", [arrival(3)])
+    with pytest.raises(schemas.SchemaError, match="discount, phone, sales_channel, till"):
+        loads.incremental_silver_load(spark, str(landing), output_dir)
+
+
 def test_corrections_voids_and_rows_without_an_id(spark, tmp_path):
     def version(arrival_id: int, transaction_id: int | None, hour: int, **changes) -> dict:
         sent_at = datetime(2025, 1, 1, hour)
@@ -98,3 +148,7 @@ def test_the_catalog_takes_backdated_and_repeated_updates(spark, tmp_path):
     current = upserts.product_catalog_upsert(spark, data_dir, str(tmp_path / "out"))
     expected = [(1, 11.0, 1), (3, 10.0, None), (4, 12.0, 7)]
     assert_same_rows(current.select("product_id", "price", "last_update_id"), expected)
+
+    stored = set((tmp_path / "out").rglob("*.parquet"))
+    upserts.product_catalog_upsert(spark, data_dir, str(tmp_path / "out"))
+    assert set((tmp_path / "out").rglob("*.parquet")) == stored

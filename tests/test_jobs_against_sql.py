@@ -7,7 +7,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 from tillroll.incremental import expected_sql as incremental_sql
 from tillroll.incremental import loads, price_history, upserts
-from tillroll.plans import analyst, gold, refresh, silver, stages
+from tillroll.plans import analyst, changes, gold, refresh, silver, stages
 from tillroll.plans import expected_sql as plans_sql
 from tillroll.quality import (
     accounting,
@@ -20,7 +20,16 @@ from tillroll.quality import (
     samples,
 )
 from tillroll.quality import expected_sql as quality_sql
-from tillroll.reports import baskets, customers, dashboard, discounts, rankings, returns, trends
+from tillroll.reports import (
+    baskets,
+    customers,
+    dashboard,
+    discounts,
+    published,
+    rankings,
+    returns,
+    trends,
+)
 from tillroll.reports import expected_sql as reports_sql
 from tillroll.streaming import expected_sql as streaming_sql
 from tillroll.streaming import monitors, sales, visits
@@ -36,6 +45,9 @@ FROM_LANDED_TABLES = {
     silver.silver_transactions: plans_sql.SILVER_ROWS,
     silver.silver_csv_export: plans_sql.SILVER_ROWS,
     refresh.publish_layers: plans_sql.PUBLISHED_TABLES,
+    refresh.publish_in_chosen_format: plans_sql.TABLES_IN_BOTH_FORMATS,
+    changes.silver_changes_between_refreshes: incremental_sql.SILVER_DIFFERENCES,
+    published.dashboard_from_published_tables: reports_sql.DASHBOARD_PANELS,
     accounting.run_quality_report: quality_sql.STAGE_COUNTS,
     accounting.rejected_rows_quarantine: quality_sql.REJECTED_ROWS,
     accounting.table_shape_audit: quality_sql.TABLE_SHAPES,
@@ -144,7 +156,6 @@ def test_on_awkward_tables_without_broadcasts(job, spark, awkward_tables, awkwar
 
 
 @every_job
-@pytest.mark.exhaustive
 def test_on_empty_tables(job, spark, empty_tables):
     check(job, spark, empty_tables)
 

@@ -14,6 +14,7 @@ from tillroll.plans.analyst import attach_published, validate_gold
 from tillroll.plans.expected_sql import FEEDS, published_tables_of
 from tillroll.plans.silver import CSV_EXPORT, SILVER_TABLE, build_silver
 from tillroll.quality.expected_sql import STAGE_COUNTS
+from tillroll.session import shared_folder
 from tillroll.sinks.warehouse import Warehouse
 
 TABLES = [SILVER_TABLE, *(table.name for table in gold.GOLD_TABLES)]
@@ -61,6 +62,18 @@ def test_a_stopped_refresh_is_completed_by_running_it_again(run, warehouse, fini
     assert totals(warehouse) == dict.fromkeys(TABLES, 20)
 
 
+def test_a_run_id_keeps_no_table_of_other_input(spark, run, warehouse, catalog):
+    run(LAST_NIGHT, run_id="today")
+    run(TONIGHT, run_id="today")
+    assert totals(warehouse) == dict.fromkeys(TABLES, 20)
+
+    other_silver = build_silver(frame(spark, [sale(quantity=5)], schemas.TRANSACTION), catalog)
+    warehouse.replace(SILVER_TABLE, other_silver)
+    written = []
+    run(TONIGHT, run_id="today", on_written=written.append)
+    assert written == TABLES and totals(warehouse) == dict.fromkeys(TABLES, 20)
+
+
 def test_narrower_feeds_leave_no_trace_of_the_wider_ones(spark, run, warehouse):
     run(TONIGHT)
     run([sale(discount=0.5), sale(phone=None)], without=["discount", "phone", "sales_channel"])
@@ -127,7 +140,10 @@ def test_repeated_uploads_and_runs_change_nothing(spark, tmp_path, caplog):
 
     caplog.set_level(logging.INFO, "tillroll")
     sales = [sale(1), sale(2, price=None)]
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    scratch_before = set(shared.rglob("*"))
     first = night("first")
+    assert set(shared.rglob("*")) <= scratch_before
     reordered = upload(3, workbook_of(sales, reversed(sale())), schemas.FEED_B)
     assert night("second", reordered, upload(4, b"")) == first
     assert [row.total_revenue for row in first] == [12.5] * 7
@@ -140,3 +156,44 @@ def test_repeated_uploads_and_runs_change_nothing(spark, tmp_path, caplog):
 def test_a_night_without_uploads(spark, empty_tables):
     outputs = refresh.nightly_full_refresh(spark, empty_tables)
     assert_same_rows(outputs, [(name, 0, None) for name in (*TABLES, CSV_EXPORT)])
+
+
+def test_columns_and_ids_of_the_workbooks_own_pass_through_with_their_types(spark, tmp_path):
+    def outlet_sale(number, **changes) -> dict:
+        return sale(number, till=7, weight=None, shelf=" top LEFT", blank=None) | changes
+
+    uploads = [
+        upload(1, workbook_of([outlet_sale(1), outlet_sale(1, till=8, weight=2)])),
+        upload(2, workbook_of([sale(9, other=1)])),
+        upload(3, workbook_of([sale(9, other=2)])),
+        upload(4, workbook_of([outlet_sale("TX-2", weight=0.5, price=None)]), schemas.FEED_B),
+        upload(5, workbook_of([product(1, 4.0), product("PRD-2")]), schemas.PRODUCTS),
+    ]
+    data_dir = write_tables(tmp_path / "in", outlet_workbooks=uploads)
+    cells = refresh.refresh_with_inferred_columns(spark, data_dir, str(tmp_path / "out"))
+
+    def listed(revenue, number, till, weight) -> list:
+        return [
+            (revenue, "product_id", "string", None, None, "1"),
+            (revenue, "transaction_id", "string", None, None, number),
+            (revenue, "till", "bigint", till, None, None),
+            (revenue, "weight", "double", None, weight, None),
+            (revenue, "shelf", "string", None, None, "Top Left"),
+            (revenue, "blank", "string", None, None, None),
+        ]
+
+    expected = listed(10, "1", 7, None) + listed(10, "1", 8, 2.0) + listed(4, "Tx-2", 7, 0.5)
+    assert_same_rows(cells.select(cells.columns[5:]), expected)
+    rejected = Warehouse(spark, tmp_path / "out").table(bronze.REJECTED_TABLE)
+    assert_same_rows(rejected.select("file_id"), [(2,), (3,)])
+
+
+def test_the_outlets_sample_workbooks_give_tables_that_agree(spark, small_tables, tmp_path):
+    cells = refresh.refresh_with_inferred_columns(spark, small_tables, str(tmp_path))
+    warehouse = Warehouse(spark, tmp_path)
+    silver = warehouse.table(SILVER_TABLE)
+    own = {"product_id", "transaction_id"} | set(silver.columns) - set(schemas.SILVER)
+    expected = [(name, kind, silver.count()) for name, kind in silver.dtypes if name in own]
+    assert len(own) > 2
+    assert_same_rows(cells.groupBy("column_name", "column_type").count(), expected)
+    assert validate_gold(warehouse).where("status <> 'ok'").isEmpty()

@@ -8,8 +8,13 @@ from tests.comparison import assert_same_rows, plan_of
 from tillroll import schemas
 from tillroll.quality.dates import crowded_days
 from tillroll.quality.deliveries import silences
+from tillroll.quality.keys import reconcile
 from tillroll.quality.privacy import customers_singled_out
-from tillroll.reports.dashboard import figures_for_all_slicers
+from tillroll.reports.dashboard import (
+    channel_and_category_shares,
+    executive_page,
+    figures_for_all_slicers,
+)
 from tillroll.reports.returns import revenue_after_returns
 from tillroll.reports.trends import month_over_month, revenue_bridge
 
@@ -37,6 +42,31 @@ def test_the_bridge_leads_from_one_year_to_the_next(spark):
     assert_same_rows(revenue_bridge(rows), [("Furniture", 2024, 107, 50, 30, 9, -7, 189)])
 
 
+def test_the_bridge_explains_launched_and_discontinued_categories(spark):
+    rows = silver(
+        spark,
+        silver_row(100, "2023-05-01"),
+        silver_row(120, "2024-05-01"),
+        silver_row(500, "2024-05-01", category="Toys"),
+        silver_row(300, "2023-05-01", category="Books"),
+    )
+    expected = [
+        ("Furniture", 2024, 100, 0, 20, 0, 0, 120),
+        ("Toys", 2024, 0, 0, 0, 500, 0, 500),
+        ("Books", 2024, 300, 0, 0, 0, -300, 0),
+    ]
+    assert_same_rows(revenue_bridge(rows), expected)
+
+
+def test_pages_and_audits_do_without_optional_columns(spark):
+    rows = silver(spark, silver_row()).drop("sales_channel")
+    assert_same_rows(executive_page(rows, [2024]).select("panel"), [("total",), ("month",)])
+    assert_same_rows(channel_and_category_shares(rows), [("category", "Furniture", 10, 100.0)])
+    assert_same_rows(figures_for_all_slicers(rows).select("sales_channel"), [(None,)] * 8)
+    feed = frame(spark, [sale()], schemas.TRANSACTION).drop("discount")
+    assert_same_rows(reconcile(feed, feed), [(1, 1, 1, 1, "agree")])
+
+
 def test_a_return_is_priced_like_a_sale_and_counts_once(spark):
     returned = sale(2, quantity=-1, price=None, discount=0.5)
     rows = frame(spark, [sale(1, quantity=4), returned, returned], schemas.TRANSACTION)
@@ -69,6 +99,16 @@ def test_silences_that_ended_and_one_that_lasts(spark):
     assert_same_rows(silences(frame(spark, rows, schemas.ARRIVAL), hours=2), expected)
 
 
+def test_a_system_that_starts_late_or_never_is_silent_from_the_start(spark):
+    hourly = [arrival(hour, f"2025-01-01 0{hour}:00") for hour in range(6)]
+    start, end = hourly[0]["arrived_at"], hourly[-1]["arrived_at"]
+    never = silences(frame(spark, hourly, schemas.ARRIVAL), hours=2)
+    assert_same_rows(never, [("feed_b", start, None, 18_000)])
+    last = arrival(9, str(end), source_system=schemas.FEED_B)
+    late = silences(frame(spark, [*hourly, last], schemas.ARRIVAL), hours=2)
+    assert_same_rows(late, [("feed_b", start, end, 18_000)])
+
+
 def test_a_shared_or_missing_name_singles_nobody_out(spark):
     names = [("a", "Ada"), ("a", "A."), ("b", "Bo"), ("c", "Bo"), ("d", "Not Provided")]
     rows = [silver_row(email_masked=digest, customer_name=name) for digest, name in names]

@@ -7,15 +7,17 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, frame, product, sale
+from tests.builders import NAN, frame, land, product, sale, without, write_tables
 from tests.comparison import assert_same_rows, plan_of
 from tillroll import schemas
 from tillroll.operators.feeds import count_copies, normalize_headers, stack_feeds
-from tillroll.plans.silver import build_silver, silver_from_feeds
+from tillroll.operators.selections import dated_rows
+from tillroll.plans.silver import build_silver, read_silver, silver_from_feeds
 from tillroll.quality.accounting import stage_counts
 from tillroll.reports.rankings import top_ten_cities
 from tillroll.rules import CleaningRules, load_rules
 from tillroll.schemas import SchemaError
+from tillroll.sinks.batches import BatchTable
 from tillroll.sources.tables import conform, read_catalog, read_feeds
 
 
@@ -141,3 +143,33 @@ def test_a_report_on_published_silver_reads_only_its_columns(spark, large_silver
     plan = plan_of(top_ten_cities(spark, large_silver))
     assert "ReadSchema: struct<city:string,revenue:decimal(18,2)>" in plan
     assert "Join" not in plan
+
+
+def test_a_filter_on_the_date_of_published_silver_reaches_its_files(spark, large_silver):
+    dated = dated_rows(read_silver(spark, large_silver))
+    assert "PushedFilters: [IsNotNull(transaction_date)]" in plan_of(dated)
+
+
+def test_each_file_of_a_feed_may_spell_its_headers_but_must_have_them_all(spark, tmp_path):
+    landing, undiscounted = tmp_path / "odd name+%20", without(schemas.TRANSACTION, "discount")
+    data_dir = write_tables(landing, txn_feed_a=[sale(1)])
+    respelled = sale(2) | {"(Discount)": 0.5}
+    land(landing, "txn_feed_a", [respelled], undiscounted | {"(Discount)": "double"})
+    assert_same_rows(read_silver(spark, data_dir).select("revenue"), [(10,), (5,)])
+
+    land(landing, "txn_feed_a", [sale(3)], undiscounted)
+    with pytest.raises(SchemaError, match=r"\.parquet lacks discount"):
+        read_silver(spark, data_dir)
+
+
+def test_reports_see_only_committed_batches(spark, catalog, tmp_path):
+    folder = tmp_path / "retail_silver"
+    (folder / "batch_id=0" / "_temporary").mkdir(parents=True)
+    with pytest.raises(LookupError, match="only partly written"):
+        read_silver(spark, str(tmp_path))
+
+    rows = build_silver(frame(spark, [sale()], schemas.TRANSACTION), catalog)
+    for batch_id in range(2):
+        BatchTable(spark, str(folder), schemas.SILVER).write(rows, batch_id)
+    (folder / "batch_id=1" / "_SUCCESS").unlink()
+    assert_same_rows(read_silver(spark, str(tmp_path)), rows)

@@ -3,6 +3,7 @@
 import os
 from datetime import date
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import NAN, frame
 from tests.comparison import assert_same_rows, plan_of
+from tillroll.scratch import Scratch
 from tillroll.session import SHARED_FOLDER_SETTING, new_run_folder, shared_folder
-from tillroll.sinks.batches import DELETED, BatchTable, RunningTotals, UpsertTable
+from tillroll.sinks.batches import DELETED, BatchTable, RunningTotals, UpsertTable, id_range_bits
 from tillroll.sinks.csv_export import export_csv
+from tillroll.sinks.key_index import KeyIndex, covering
 from tillroll.sinks.warehouse import Warehouse
 
 
@@ -104,6 +107,11 @@ def test_running_totals_count_a_repeated_batch_once(spark, tmp_path):
         totals.add(frame(spark, [("b", -2), (None, 4)], keys | sums), 1)
     assert_same_rows(totals.rows(), [("a", 1), (None, 7)])
 
+    for batch_id in (2, 3, 3):
+        totals.add(frame(spark, [("a", 1)], keys | sums), batch_id)
+    assert_same_rows(totals.rows(), [("a", 3), (None, 7)])
+    assert len(list((tmp_path / "totals_versions").iterdir())) == 3
+
 
 def test_upserts_rewrite_only_their_partitions_and_never_revive_a_key(spark, tmp_path):
     layout = {"key": "bigint", "version": "int"}
@@ -122,6 +130,48 @@ def test_upserts_rewrite_only_their_partitions_and_never_revive_a_key(spark, tmp
 
     merge(2, (5, 1, False))
     assert_same_rows(table.rows(), [(1, 1), (2, 2), (4, 1), (5, 1)])
+    assert all(file.exists() for file in untouched)
+
+    merge(2, (6, 1, False))
+    assert_same_rows(table.rows(), [(1, 1), (2, 2), (4, 1), (6, 1)])
+
+    stored = set((tmp_path / "current").rglob("*.parquet"))
+    merge(3, (1, 1, False), (2, 1, True))
+    assert set((tmp_path / "current").rglob("*.parquet")) == stored
+
+
+def test_id_ranges_follow_the_spacing_of_the_ids_and_ignore_strays(spark):
+    strays = frame(spark, [(-(2**63),), (2**63 - 1,), (None,)], {"id": "bigint"})
+    assert id_range_bits(spark.range(48_000).union(strays), "id") == 12
+    assert id_range_bits(spark.range(0, 48_000 * 1024, 1024), "id") == 22
+
+
+def test_an_index_is_read_from_few_files_and_never_shuffled(spark, tmp_path, as_on_a_cluster):
+    index = KeyIndex(spark, str(tmp_path), {"id": "bigint"}, ["id"], "id")
+    for batch_id in [*range(9), 8]:
+        index.add(spark.range(100 * batch_id, 100 * batch_id + 100), batch_id)
+    assert_same_rows(index.rows(before=9), zip(range(900)))
+    assert_same_rows(index.rows(before=8), zip(range(800)))
+    assert len(list((tmp_path / "keys").glob("digit=*"))) == 5
+
+    found = index.matching(frame(spark, zip([5, 850, 850, 900]), {"id": "bigint"}), before=9)
+    assert plan_of(found).count("Exchange") == 1 and "Bucketed: true" in plan_of(found)
+    assert_same_rows(found, [(5,), (850,)])
+
+
+def test_a_batch_skips_the_stretches_of_history_that_it_does_not_mention(spark):
+    batch = spark.range(90_000, 90_100).union(frame(spark, [(7,), (None,)], {"id": "bigint"}))
+    assert spark.range(100_000).where(covering(batch, "id")).count() == 101
+    scattered = spark.range(0, 100_000, 999)
+    assert scattered.where(covering(scattered, "id")).count() == scattered.count()
+
+
+def test_scratch_tables_go_even_if_the_run_fails(spark):
+    with pytest.raises(InterruptedError), Scratch(spark) as scratch:
+        file = Path(scratch.keep(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+        raise InterruptedError
+    assert not file.parents[1].exists()
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:

@@ -1,13 +1,14 @@
 """Streams end with the batch answer, whatever the order of the files and wherever they stop."""
 
 import hashlib
-from datetime import datetime
+from datetime import datetime, timedelta
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrival, frame, land, sale, upload, write_tables
+from tests.builders import arrival, frame, land, sale, upload, without, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.workbook_files import workbook_of
 from tillroll import schemas
@@ -62,6 +63,31 @@ def test_a_late_arrival_joins_two_visits(spark, tmp_path):
     assert apply(2, "09:30", "12:00") == [("09:30-11:00", 5, 1), ("12:00-12:00", 1, 1)]
 
 
+def test_visits_that_merge_count_a_shared_transaction_once(spark, tmp_path):
+    random, tracker = Random(4), visits.VisitTracker(spark, str(tmp_path / "out"))
+    rows = [
+        arrival(
+            number,
+            str(datetime(2025, 1, 1, 18) + timedelta(minutes=random.randrange(700))),
+            email=f"buyer{random.randrange(3)}@example.com",
+            transaction_id=random.choice([None, *range(12)]),
+        )
+        for number in range(160)
+    ]
+    for batch_id in (0, 1, 2, 2, 3):
+        tracker.apply(frame(spark, rows[batch_id::4], schemas.ARRIVAL), batch_id)
+    data_dir = write_tables(tmp_path / "in", txn_arrivals=rows)
+    assert_matches_sql(tracker.rows(), expected_sql.CUSTOMER_VISITS, data_dir)
+
+
+@pytest.mark.parametrize("job", [sales.stream_silver_append, monitors.stream_late_rows])
+def test_a_file_without_a_column_stops_the_stream(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, txn_arrivals=[arrival(1, discount=None)])
+    land(tmp_path, "txn_arrivals", [arrival(2)], without(schemas.ARRIVAL, "sent_at", "discount"))
+    with pytest.raises(StreamingQueryException, match="lacks required columns: sent_at, discount"):
+        job(spark, data_dir)
+
+
 def test_reports_match_up_to_exactly_a_day_apart(spark, tmp_path):
     def report(arrival_id: int, at: str, **changes) -> dict:
         return arrival(arrival_id, at, transaction_id=1, source_system=schemas.FEED_B, **changes)
