@@ -12,7 +12,7 @@ components. No bucket is gathered in one task, and the pairs of a family are nev
 keys that may be hot have a stored table on the other side, so that adaptive execution splits them.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -188,38 +188,50 @@ class _Linker:
             .groupBy("doc_id")
             .agg(F.min("leader").alias("leader"))
         )
-        blocks = self._in_blocks(followers, ["leader"], attempt)
+        blocks = self._in_blocks(self._weighed(followers), "doc_id", "leader", attempt)
         seats = F.explode(F.array("doc_id", "leader")).alias("doc_id")
         return blocks.select(F.col("block").alias("tile"), seats).distinct()
 
     def _tiles_across_components(self) -> DataFrame:
         """Tiles that hold every pair of one bucket and two components.
 
-        Each document lies in one block, with others of its largest bucket. A tile is two blocks,
-        so it is made once however many buckets they share.
+        Each document lies in one block, with others of its largest bucket. Two blocks meet once,
+        however many buckets they share: a tile is one block and as many lighter partners as fit.
         """
         outside = F.col("label") != F.col("main")
         home = F.max_by(F.xxhash64("signature", outside), F.struct("size", "signature"))
         homes = self._seats.groupBy("doc_id").agg(home.alias("home"))
-        blocks = self._scratch.keep(self._in_blocks(homes, ["home"], 0).select("doc_id", "block"))
+        blocks = self._scratch.keep(
+            self._in_blocks(self._weighed(homes), "doc_id", "home").select("doc_id", "load", "block")
+        )
         present = self._scratch.keep(
             self._seats.join(blocks, "doc_id")
-            .groupBy("signature", "block")
+            .groupBy("signature", F.struct("load", "block").alias("one"))
             .agg(F.bool_or(outside).alias("outside"))
         )
-        others = present.where("outside").select("signature", F.col("block").alias("other"))
-        pair = F.array_distinct(F.array_sort(F.array("block", "other"))).alias("pair")
-        pairs = present.join(others, "signature").select(pair).distinct()
-        tiles = pairs.select(F.xxhash64("pair").alias("tile"), F.explode("pair").alias("block"))
-        return tiles.join(blocks, "block").select("tile", "doc_id")
-
-    def _in_blocks(self, docs: DataFrame, group: Sequence[str], seed: int) -> DataFrame:
-        """Cut each group of documents into blocks of bounded weight."""
-        docs = self._scratch.keep(docs.join(self._members.drop("label"), "doc_id"))
-        pieces = F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("pieces")
-        piece = F.pmod(F.xxhash64("doc_id", F.lit(seed)), "pieces")
-        sizes = self._scratch.keep(docs.groupBy(*group).agg(pieces))
-        return docs.join(sizes, list(group)).withColumn("block", F.xxhash64(*group, piece))
+        others = present.where("outside").select("signature", F.col("one").alias("other"))
+        heavier, lighter = F.greatest("one", "other"), F.least("one", "other")
+        pairs = present.join(others, "signature").select(
+            heavier["block"].alias("host"),
+            lighter["block"].alias("guest"),
+            lighter["load"].alias("weight"),
+        )
+        tiles = self._in_blocks(pairs.distinct(), "guest", "host").select(
+            F.col("block").alias("tile"), F.explode(F.array("host", "guest")).alias("block")
+        )
+        return tiles.distinct().join(blocks, "block").select("tile", "doc_id")
+
+    def _weighed(self, docs: DataFrame) -> DataFrame:
+        return docs.join(self._members.drop("label"), "doc_id")
+
+    def _in_blocks(self, rows: DataFrame, member: str, group: str, seed: int = 0) -> DataFrame:
+        """Cut each group by its members' ``weight``, into a ``block`` of bounded mean ``load``."""
+        rows, pieces = self._scratch.keep(rows), F.ceil(F.sum("weight") / BLOCK_WEIGHT)
+        sizes = self._scratch.keep(
+            rows.groupBy(group).agg(pieces.alias("pieces"), (F.sum("weight") / pieces).alias("load"))
+        )
+        piece = F.pmod(F.xxhash64(member, F.lit(seed)), "pieces")
+        return rows.join(sizes, group).withColumn("block", F.xxhash64(group, piece))
 
     def _merge(self, tiles: DataFrame) -> int:
         """Verify tiles and relabel the members. Returns how many components were absorbed."""
