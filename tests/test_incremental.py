@@ -91,8 +91,8 @@ def test_a_file_that_lands_late_is_loaded_whatever_its_times(
     data_dir = write_tables(landing, txn_arrivals=first)
     job(spark, data_dir, output_dir, batches=1)
 
-    late = [arrival(4, "2025-01-02 10:00"), arrival(5, "2025-01-02 09:59"), arrival(6, "2025-01-03")]
-    land(landing, "txn_arrivals", late)
+    late = [arrival(4, "2025-01-02 10:00"), arrival(5, "2025-01-02 09:59")]
+    land(landing, "txn_arrivals", [*late, arrival(6, "2025-01-03")])
     stop_at_write(4)
     with pytest.raises(InterruptedError):
         job(spark, data_dir, output_dir, batches=3)

@@ -78,9 +78,10 @@ class LoadJournal:
         """The files that are not wholly loaded, with the time through which they are."""
         if not self.batch_count:
             return files.withColumn("loaded_through", F.lit(None))
-        marks = self._table.rows(before=self.batch_count).groupBy(*_FILE)
-        marked = files.join(marks.agg(F.max("loaded_through").alias("loaded_through")), [*_FILE], "left")
-        return scratch.keep(marked.where(~F.col("loaded_through").eqNullSafe(clock_time(_WHOLE_FILE))))
+        mark, entries = F.col("loaded_through"), self._table.rows(before=self.batch_count)
+        marks = entries.groupBy(*_FILE).agg(F.max(mark).alias("loaded_through"))
+        marked = files.join(marks, list(_FILE), "left")
+        return scratch.keep(marked.where(~mark.eqNullSafe(clock_time(_WHOLE_FILE))))
 
     def _load_batch(self, rows: DataFrame, files: DataFrame, through: Column) -> None:
         self._apply(rows, self.batch_count)

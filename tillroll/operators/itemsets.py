@@ -76,10 +76,12 @@ def _count_with_large_baskets(
         }
     )
     signatures = (F.bit_or(name).alias(name) for name in _SIGNATURE)
-    held = materialize(crowded.groupBy("item").agg(F.collect_list("basket").alias("held"), *signatures))
+    holders = F.collect_list("basket").alias("held")
+    held = materialize(crowded.groupBy("item").agg(holders, *signatures))
 
     small = lookup_join(items, large.select("basket"), ["basket"], "left_anti")
-    met = _pairs_by_basket(_signed(lookup_join(small, held.drop("held"), ["item"]).fillna(0, _SIGNATURE)))
+    small = lookup_join(small, held.drop("held"), ["item"]).fillna(0, _SIGNATURE)
+    met = _pairs_by_basket(_signed(small))
     proposed = _pairs_by_tile(_after_larger_baskets(crowded, min_baskets - 1), block_size)
     may_share = reduce(
         or_, (F.col("item_a")[name].bitwiseAND(F.col("item_b")[name]) != 0 for name in _SIGNATURE)

@@ -20,7 +20,8 @@ def with_backfilled_price(
     """Give rows without a price the standard price, and say in ``price_source`` whose it is.
 
     A row appears once per catalog row with its product id, and once if there is none. If
-    ``numbered``, ``listing`` counts these appearances from 1. ``key_source`` is as in ``lookup_join``.
+    ``numbered``, ``listing`` counts these appearances from 1.
+    ``key_source`` is as in ``lookup_join``.
     """
     standard = catalog.select("product_id", nan_to_null(F.col("price")).alias("_standard_price"))
     is_small = fits_broadcast(standard)

@@ -193,10 +193,8 @@ def refresh_with_inferred_columns(
     landed = warehouse.table(bronze.TRANSACTIONS_TABLE).columns
 
     def entry(name: str, kind: str) -> Column:
-        values = (
-            (F.col(schemas.quoted(name)) if kind == own else F.lit(None).cast(own)).alias(f"{own}_value")
-            for own in INFERRED_TYPES
-        )
+        by_type = dict.fromkeys(INFERRED_TYPES, F.lit(None)) | {kind: F.col(schemas.quoted(name))}
+        values = (value.cast(own).alias(f"{own}_value") for own, value in by_type.items())
         return F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("column_type"), *values)
 
     inferred = [

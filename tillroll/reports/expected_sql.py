@@ -79,14 +79,18 @@ WINDOW region AS (PARTITION BY country_name, region_name)"""
 
 DASHBOARD_PANELS = f"""
 SELECT panel, label, total_revenue, transaction_count, avg_order_value, units_sold,
-       unique_customers, rank() OVER (PARTITION BY panel ORDER BY total_revenue DESC) AS revenue_rank,
+       unique_customers,
+       rank() OVER (PARTITION BY panel ORDER BY total_revenue DESC) AS revenue_rank,
        country_name, region_name, latitude, longitude, region_revenue, region_rank
 FROM (
     SELECT 'total' AS panel, 'all' AS label, total_transactions AS transaction_count, *
     FROM ({HEADLINE_FIGURES})
-    UNION ALL BY NAME SELECT 'category' AS panel, category AS label, * FROM ({REVENUE_BY_CATEGORY})
-    UNION ALL BY NAME SELECT 'product' AS panel, product_name AS label, * FROM ({REVENUE_BY_PRODUCT})
-    UNION ALL BY NAME SELECT 'channel' AS panel, sales_channel AS label, * FROM ({REVENUE_BY_CHANNEL})
+    UNION ALL BY NAME
+    SELECT 'category' AS panel, category AS label, * FROM ({REVENUE_BY_CATEGORY})
+    UNION ALL BY NAME
+    SELECT 'product' AS panel, product_name AS label, * FROM ({REVENUE_BY_PRODUCT})
+    UNION ALL BY NAME
+    SELECT 'channel' AS panel, sales_channel AS label, * FROM ({REVENUE_BY_CHANNEL})
     UNION ALL BY NAME
     SELECT 'month' AS panel, printf('%04d-%02d', year, month_num) AS label,
            monthly_revenue AS total_revenue, transaction_count

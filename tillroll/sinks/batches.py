@@ -216,12 +216,12 @@ class UpsertTable:
 
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
         version = F.struct(*self._version)
-        stored = _in_buckets_of(changes, self._current()).select(*self._keys, version.alias("_held"))
-        compared = changes.join(stored, self._keys, "left")
+        held = _in_buckets_of(changes, self._current()).select(*self._keys, version.alias("_held"))
+        compared = changes.join(held, self._keys, "left")
         return compared.where(F.col("_held").isNull() | (version > F.col("_held")))
 
     def _undo(self, batch_id: int) -> None:
-        """Rebuild from the log the partitions that an earlier attempt at a batch may have swapped."""
+        """Rebuild from the log the partitions that an earlier attempt may have swapped."""
         if not self._changes.has(batch_id):
             return
         attempt = self._changes.batch(batch_id)

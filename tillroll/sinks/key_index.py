@@ -1,4 +1,4 @@
-"""A narrow table of all keys seen so far, in which a batch finds its own without a shuffle of it."""
+"""A narrow table of all keys seen so far, which a batch can search without shuffling it."""
 
 from collections.abc import Sequence
 from functools import reduce

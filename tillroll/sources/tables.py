@@ -79,9 +79,8 @@ def read_table(
     groups = files_by_schema(spark, files or [unquote(uri) for uri in whole.inputFiles()])
     if whole is not None and len(groups) == 1:
         return conform(whole, layout, required, table)
-    return stack_feeds(
-        {paths[0]: conform(read_files(spark, paths), layout, required, paths[0]) for paths in groups}
-    )
+    parts = {paths[0]: read_files(spark, paths) for paths in groups}
+    return stack_feeds({at: conform(rows, layout, required, at) for at, rows in parts.items()})
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -39,7 +39,9 @@ class VisitTracker:
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 30) -> None:
         self._pause_seconds = pause_minutes * 60
         self._pause = F.make_dt_interval(mins=F.lit(pause_minutes))
-        self._marks = KeyIndex(spark, subfolder(folder, "marks"), _MARK, _PURCHASE, "transaction_id")
+        self._marks = KeyIndex(
+            spark, subfolder(folder, "marks"), _MARK, _PURCHASE, sort_by="transaction_id"
+        )
         self._visits = UpsertTable(
             spark,
             subfolder(folder, "visits"),
@@ -68,7 +70,8 @@ class VisitTracker:
             outgrown = spans.where(~F.col("is_new") & (F.col("session_end") < F.col("visit_end")))
             removed = outgrown.select(*_SPAN, F.lit(True).alias(DELETED))
             changes = grown.unionByName(removed, allowMissingColumns=True)
-            self._visits.merge(changes.withColumn("revision", F.lit(batch_id).cast("long")), batch_id)
+            revision = F.lit(batch_id).cast("bigint")
+            self._visits.merge(changes.withColumn("revision", revision), batch_id)
             self._marks.add(marks, batch_id)
 
     def rows(self) -> DataFrame:
@@ -149,7 +152,9 @@ class VisitTracker:
         offered = scratch.keep(
             lookup_join(marks, slots, _SLOT, "inner").drop("slot", "is_new").distinct()
         )
-        in_main = F.col("slot").between(self._slot("main.session_start"), self._slot("main.session_end"))
+        in_main = F.col("slot").between(
+            self._slot("main.session_start"), self._slot("main.session_end")
+        )
         held = self._marks.matching(offered, batch_id).join(offered, _PURCHASE).where(in_main)
         unheld = offered.join(held, [*_PURCHASE, "visit_start"], "left_anti")
         return unheld.groupBy(*_WHOLE_VISIT).agg(F.count("*").alias("added"))
