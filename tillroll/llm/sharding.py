@@ -30,8 +30,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     the ids and the seed, not on partitioning, so a task that is run again repeats its work.
 
     Rows with a null or repeated ``doc_id`` get a slot each; they start from one source block,
-    in the order of their texts. Existing ``shard`` and ``slot`` columns are replaced, all others
-    pass through, and no rows give no rows.
+    ordered by a hash of their texts. Existing ``shard`` and ``slot`` columns are replaced, all
+    others pass through, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -44,7 +44,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     def place_in(block: str) -> Column:
         draw = F.xxhash64(F.lit(f"order in {block} {seed}"), "row.doc_id")
-        order = Window.partitionBy(block).orderBy(draw, "row.doc_id", "row.text")
+        order = Window.partitionBy(block).orderBy(draw, "row.doc_id", F.xxhash64("row.text"))
         return F.row_number().over(order).cast("long") - 1
 
     kept = [quoted(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
