@@ -13,6 +13,7 @@ from tests.builders import write_tables
 from tillroll.plans.silver import silver_transactions
 from tillroll.session import session_builder
 from tillroll.sinks.batches import BatchTable
+from tillroll.sinks.key_index import KeyIndex
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -67,14 +68,18 @@ def stop_at_write(monkeypatch) -> Callable[[int], None]:
     """Have a job stop, as in a crash, right after its n-th write of a batch from now."""
 
     def arm(number: int) -> None:
-        write, writes = BatchTable.write, count(1)
+        writes = count(1)
 
-        def write_and_stop(*arguments) -> None:
-            write(*arguments)
-            if next(writes) == number:
-                raise InterruptedError("stopped by the test")
+        def stopping(write: Callable) -> Callable:
+            def write_and_stop(*arguments) -> None:
+                write(*arguments)
+                if next(writes) == number:
+                    raise InterruptedError("stopped by the test")
 
-        monkeypatch.setattr(BatchTable, "write", write_and_stop)
+            return write_and_stop
+
+        monkeypatch.setattr(BatchTable, "write", stopping(BatchTable.write))
+        monkeypatch.setattr(KeyIndex, "add", stopping(KeyIndex.add))
 
     return arm
 

@@ -19,8 +19,8 @@ from tillroll.sources.tables import read_arrivals
 @pytest.mark.parametrize(
     ("job", "expected", "write"),
     [
-        (loads.incremental_silver_load, expected_sql.SILVER_WITH_ARRIVALS, 3),
-        (loads.incremental_gold_monthly, expected_sql.MONTHLY_GROWTH, 5),
+        (loads.incremental_silver_load, expected_sql.SILVER_WITH_ARRIVALS, 5),
+        (loads.incremental_gold_monthly, expected_sql.MONTHLY_GROWTH, 7),
         (upserts.transaction_upsert, expected_sql.CURRENT_TRANSACTIONS, 5),
     ],
     ids=["silver", "monthly", "transactions"],

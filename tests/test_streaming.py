@@ -17,7 +17,7 @@ from tillroll.streaming import expected_sql, monitors, sales, uploads, visits
 # Each job with its SQL, and the write of its second micro-batch after which it is stopped.
 STREAMS = {
     sales.stream_silver_append: (expected_sql.ARRIVED_SILVER_ROWS, 1),
-    sales.stream_gold_by_city: (expected_sql.ARRIVED_REVENUE_BY_CITY, 3),
+    sales.stream_gold_by_city: (expected_sql.ARRIVED_REVENUE_BY_CITY, 4),
     sales.stream_sliding_channel_revenue: (expected_sql.SLIDING_CHANNEL_REVENUE, 2),
     monitors.stream_hourly_quality: (expected_sql.HOURLY_QUALITY, 1),
     monitors.stream_late_rows: (expected_sql.LATE_ROWS, None),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.digests import mask_contact
 from tillroll.operators.joins import lookup_join
 from tillroll.plans.bronze import TRANSACTIONS_TABLE
+from tillroll.plans.changes import CHANGES_TABLE, PREVIOUS_TABLE
 from tillroll.plans.gold import BY_CITY
 from tillroll.plans.silver import CSV_EXPORT, SILVER_TABLE
 from tillroll.rules import CONTACT_COLUMNS, NO_CONTACT, NOT_PROVIDED
@@ -32,19 +33,23 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Remove the names, contacts and remarks of the customers with a requested ``email``.
 
     Their rows and revenue stay. Silver is rewritten in its format and partitioning, and returned.
-    The city table, and the CSV export and bronze table if there are any, follow it. Emails match
-    as their digests do; placeholders and unknown ones change nothing. Running again is harmless,
-    and completes an erasure that stopped. The raw feeds are not touched, so the requests have to be
-    applied again after each refresh from them.
+    The city table follows it, as do the CSV export, the bronze table, and silver's earlier version
+    and changes, where there are any. Emails match as their digests do; placeholders and unknown
+    ones change nothing. Running again is harmless, and completes an erasure that stopped. The raw
+    feeds are not touched, so the requests have to be applied again after each refresh from them.
     """
     require_columns(requests.columns, ["email"], "the table of requests")
     spark, masked = warehouse.spark, mask_contact(F.col("email"))
     with Scratch(spark) as scratch:
         digests = requests.select(masked.alias("_digest"), F.lit(True).alias("_erased"))
         digests = scratch.keep(digests.where(F.col("_digest") != NO_CONTACT).distinct())
-        as_found = _erase(warehouse, SILVER_TABLE, F.col("email_masked"), _ERASED_SILVER, digests)
-        if folders.folder_exists(spark, warehouse.path(TRANSACTIONS_TABLE)):
-            _erase(warehouse, TRANSACTIONS_TABLE, masked, _ERASED_BRONZE, digests)
+        like_silver = F.col("email_masked"), _ERASED_SILVER, digests
+        as_found = _erase(warehouse, SILVER_TABLE, *like_silver)
+        further = dict.fromkeys((PREVIOUS_TABLE, CHANGES_TABLE), like_silver)
+        further[TRANSACTIONS_TABLE] = masked, _ERASED_BRONZE, digests
+        for name, rule in further.items():
+            if folders.folder_exists(spark, warehouse.path(name)):
+                _erase(warehouse, name, *rule)
     silver = as_found.table(SILVER_TABLE)
     BY_CITY.publish(silver, as_found)
     if folders.folder_exists(spark, warehouse.path(CSV_EXPORT)):

@@ -64,22 +64,21 @@ class KeyIndex:
 
     def rows(self, before: int) -> DataFrame:
         """The rows of all batches before the newest, or the next, one."""
-        return self._digits(self._warehouse.spark, _live_digits(before))
+        spark, digits = self._warehouse.spark, _live_digits(before)
+        if digits:
+            # Without a metastore, a new session does not know the partitions of earlier ones.
+            partitions = " ".join(f"PARTITION (digit = {digit})" for digit in digits)
+            spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
+            spark.catalog.refreshTable(self._name)
+        return spark.table(self._name).where(F.col("digit").isin(digits)).drop("digit")
 
     def matching(self, batch: DataFrame, before: int) -> DataFrame:
         """The earlier rows whose keys occur in a stored batch."""
-        history = self._digits(batch.sparkSession, _live_digits(before))
+        history = self.rows(before)
         if self._sort_by and before:
             history = history.where(covering(batch, self._sort_by))
         return history.join(batch.select(*self._keys).hint("shuffle_hash"), self._keys, "left_semi")
 
-    def _digits(self, spark: SparkSession, digits: Sequence[int]) -> DataFrame:
-        if digits:
-            # Without a metastore, a new session does not know the partitions of earlier ones.
-            partitions = " ".join(f"PARTITION (digit = {digit})" for digit in digits)
-            spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
-        return spark.table(self._name).where(F.col("digit").isin(list(digits))).drop("digit")
-
 
 def covering(rows: DataFrame, column: str) -> Column:
     """A filter of a few ranges, which Parquet can use, that all values of a whole number pass."""
