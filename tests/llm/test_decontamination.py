@@ -1,4 +1,4 @@
-"""Benchmark items are found in documents, also when reworded, and clean documents are left alone."""
+"""Benchmark items are found, also when reworded, and clean documents are left alone."""
 
 from random import Random
 
@@ -33,7 +33,7 @@ def within_a_text(random: Random, passage: list[str]) -> str:
 
 
 @pytest.mark.parametrize(("block", "passes"), [(2**18, 1), (25_000, 2)])
-def test_copied_and_reworded_items_are_found_and_nothing_else(spark, monkeypatch, block, passes):
+def test_copied_reworded_and_quoted_items_are_found_and_nothing_else(spark, monkeypatch, block, passes):
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", block)
     random = Random(5)
     items = [words(random, random.choice([14, 25, 40, 120])) for _ in range(150)]
@@ -43,11 +43,12 @@ def test_copied_and_reworded_items_are_found_and_nothing_else(spark, monkeypatch
         return [f"{w.upper()}, indeed" if at % 9 == 7 else w for at, w in enumerate(changed)]
 
     texts = [within_a_text(random, item) for item in [*items, *map(reworded, items)]]
-    texts += [within_a_text(random, item[: len(item) // 4]) for item in items]
+    texts += [within_a_text(random, item[:20]) for item in items]
+    texts += [within_a_text(random, item[: min(len(item) // 4, 11)]) for item in items]
     texts += [within_a_text(random, random.sample(item, len(item))) for item in items[:40]]
     benchmark = frame(spark, enumerate(map(" ".join, items)), ITEM)
     found = benchmark_matches(documents(spark, enumerate(texts)), benchmark, Search(passes=passes))
-    assert_same_rows(found.select("doc_id", "item_id"), [(n, n % 150) for n in range(300)])
+    assert_same_rows(found.select("doc_id", "item_id"), [(n, n % 150) for n in range(450)])
 
 
 def test_a_loose_rewording_counts_only_with_its_answer(spark):

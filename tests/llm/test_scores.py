@@ -26,7 +26,8 @@ def statistics(text: str | None) -> tuple:
     repeated = {at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(5)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(found) < 10 or 100 * len(repeated) > 20 * len(found)
-    return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(found), len("".join(found)), symbols, duplicates, len(repeated), failed
 
 
 def test_text_statistics_are_exact_and_an_empty_model_is_neutral(spark):
@@ -54,7 +55,8 @@ def test_junk_is_rejected_and_unlabelled_prose_is_kept(spark):
     texts = [prose(random, 12) for _ in range(300)]
     texts += [" | ".join(words(random, 80)) for _ in range(30)]
     docs = documents(spark, enumerate(texts))
-    judged = quality.judge_quality(docs, quality.fit_likelihood_ratio(docs.where("doc_id < 99"), docs))
+    model = quality.fit_likelihood_ratio(docs.where("doc_id < 99"), docs)
+    judged = quality.judge_quality(docs, model)
     assert_same_rows(judged.select("doc_id", "kept"), [(n, n < 300) for n in range(330)])
 
 
@@ -63,7 +65,8 @@ def test_languages_with_several_scripts_are_told_apart_and_strangers_rejected(sp
     scripts = [("aa", "kato"), ("aa", "домки"), ("bb", "katuil"), ("cc", "中文字符")]
 
     def text_in(letters: str) -> str:
-        return " ".join("".join(random.choices(letters, k=random.randrange(2, 7))) for _ in range(60))
+        spelled = (random.choices(letters, k=random.randrange(2, 7)) for _ in range(60))
+        return " ".join(map("".join, spelled))
 
     known = [(n, text_in(letters), lang) for n, (lang, letters) in enumerate(scripts * 40)]
     known += [(900, None, "dd"), (901, "12", "ee"), (902, "kato", None), (None, "kato", "aa")]
@@ -92,7 +95,8 @@ def test_without_examples_no_language_is_named(spark):
 def test_the_machine_learns_what_only_pairs_of_terms_tell(spark):
     # Each of the four words is toxic in half of its texts, so no weight of its own can help.
     random = Random(10)
-    pairs = [("pests", "elves", 1), ("pests", "crops", 0), ("tasty", "elves", 0), ("tasty", "crops", 1)]
+    pairs = [("pests", "elves", 1), ("pests", "crops", 0)]
+    pairs += [("tasty", "elves", 0), ("tasty", "crops", 1)]
     cases = [random.choice(pairs) for _ in range(1400)]
     texts = [" ".join(random.sample([*case[:2] * 3, *words(random, 20)], 26)) for case in cases]
     labels = [(number, case[2]) for number, case in enumerate(cases[:1200])]
@@ -124,7 +128,8 @@ def network() -> Network:
 
 def test_the_network_gives_a_distribution_over_its_units(network):
     contexts = np.tile([3, 64, 9, 9], (64, 1))
-    assert np.exp(network.log_probabilities(contexts, np.arange(64))).sum() == pytest.approx(1, 1e-5)
+    chances = np.exp(network.log_probabilities(contexts, np.arange(64)))
+    assert chances.sum() == pytest.approx(1, 1e-5)
 
 
 def test_the_gradient_is_the_slope_of_the_loss(network):

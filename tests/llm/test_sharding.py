@@ -26,7 +26,8 @@ def test_the_order_follows_the_seed_and_neither_partitioning_nor_ids(spark):
     docs = documents(spark, [(number, "") for number in range(2000)])
 
     def order(rows, seed):
-        return [row.doc_id for row in shuffle_into_shards(rows, 4, seed).sort("shard", "slot").collect()]
+        sharded = shuffle_into_shards(rows, 4, seed).orderBy("shard", "slot")
+        return [row.doc_id for row in sharded.collect()]
 
     first = order(docs, 1)
     assert first == order(docs.repartition(5), 1) != order(docs, 2)

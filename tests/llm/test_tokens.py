@@ -94,7 +94,8 @@ def test_token_files_hold_every_document_in_id_order(spark, library, tokenizer_p
 
     expected = [(doc_id, [*ids_of(library, text), end_id]) for doc_id, text in rows]
     assert_same_rows(((row.doc_id, row.token_ids) for row in found), expected)
-    assert [row.doc_id for row in found] == [None, None, *sorted(r[0] for r in rows if r[0] is not None)]
+    named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in found] == [None, None, *named]
     assert [row.start for row in found] == np.cumsum([0, *(len(r[2]) for r in found)])[:-1].tolist()
 
     stream = [token for row in found for token in row.token_ids]

@@ -86,8 +86,8 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 def as_packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Each row of a ragged array as the bytes of little-endian unsigned 32-bit integers."""
-    buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(values.astype("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    offsets, data = pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(values.astype("<u4"))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
 def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ Documents and items are cut into passages, which become unit TF-IDF vectors of t
 pairs. A randomized SVD of all these passages gives a latent space (Halko, Martinsson and Tropp,
 2011; its last step is the Nystrom one, which needs no further pass). Passages with a high cosine to
 an item in that space are candidates. A candidate is confirmed by the longest common subsequence of
-words, and by the item's answer if the wording has drifted.
+words, by the item's answer if the wording has drifted, or by a long quotation from the item.
 
 The benchmark is the query set and is sent to the tasks in blocks of bounded size. For each block
 the corpus is scanned, never shuffled, so no hot source or passage can unbalance the work.
@@ -16,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +52,8 @@ class Search:
 
     ``rank`` and ``passes`` shape the SVD; each pass after the first is a power iteration. A
     candidate of ``min_cosine`` is confirmed if the text around it holds ``copied_share`` of the
-    item's words in order, or ``reworded_share`` of them and the answer. Items of fewer than
-    ``min_item_words`` words occur by chance and confirm nothing.
+    item's words in order, or ``reworded_share`` of them and the answer, or ``quoted_words`` of them
+    in a row. Items of fewer than ``min_item_words`` words occur by chance and confirm nothing.
     """
 
     rank: int = 128
@@ -60,11 +61,14 @@ class Search:
     min_cosine: float = 0.2
     copied_share: float = 0.7
     reworded_share: float = 0.5
+    quoted_words: int = 13
     min_item_words: int = 8
     seed: int = 0
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The confirmed pairs: ``doc_id``, ``item_id``, ``cosine``, ``lcs_share``, ``answer_found``.
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and perhaps an ``answer``. Where that is
@@ -93,7 +97,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     return reduce(DataFrame.union, found[1:] or found)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``contaminated``, ``n_items`` found, and the best match.
 
     Rows that share an id share the verdict. Rows without one cannot be named and are not flagged.
@@ -114,7 +120,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows that ``flag_contaminated`` does not flag, with all their columns."""
     return without_ids(docs, benchmark_matches(docs, benchmark, search))
 
@@ -151,7 +159,7 @@ class _Passages:
         grid = np.empty((len(text), 2 * length), np.int32)
         for width, hashes in enumerate((padded, padded[:-1] * np.uint64(3) + padded[1:])):
             terms = buckets(hashes, _TERM_BITS).astype(np.int32)
-            rows = np.lib.stride_tricks.sliding_window_view(terms, length)[words.bounds[text] + start]
+            rows = sliding_window_view(terms, length)[words.bounds[text] + start]
             rows[np.arange(length) + width >= sizes] = -1
             grid[:, width * length : (width + 1) * length] = rows
         grid.sort(axis=1)
@@ -255,9 +263,19 @@ class _Index:
         room = len(wanted) // 2 + PASSAGE_WORDS + len(answer)
         around = text[max(origin - room - PASSAGE_WORDS, 0) : origin + len(wanted) + room]
         share = common_subsequence_length(wanted.tolist(), around.tolist()) / len(wanted)
-        answered = (answer if len(answer) else wanted[-_CLOSING_WORDS:]).tobytes() in around.tobytes()
+        answer = answer if len(answer) else wanted[-_CLOSING_WORDS:]
+        answered = _share_a_run(answer, around, len(answer))
         needed = self.search.reworded_share if answered else self.search.copied_share
-        return (share, answered) if share >= needed else None
+        if share >= needed or _share_a_run(wanted, around, self.search.quoted_words):
+            return share, answered
+        return None
+
+
+def _share_a_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
+    """Whether so many consecutive words of one sequence are also consecutive in the other."""
+    both = Hashes(np.append(first, second), bounds_of([len(first), len(second)])).windows(length)
+    own, other = np.split(both.values, both.bounds[1:2])
+    return not set(own.tolist()).isdisjoint(other.tolist())
 
 
 def _inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -278,7 +296,7 @@ def _inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 def _gram_product(
     texts: DataFrame, idf: np.ndarray, columns: np.ndarray, weighted: np.ndarray
 ) -> np.ndarray:
-    """One pass of the SVD: every task multiplies its own passages, and Spark adds up the results."""
+    """One pass of the SVD: every task multiplies its own passages, and Spark adds them up."""
     shared = texts.sparkSession.sparkContext.broadcast((idf, columns, weighted))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:

@@ -201,9 +201,8 @@ class _Linker:
         outside = F.col("label") != F.col("main")
         home = F.max_by(F.xxhash64("signature", outside), F.struct("size", "signature"))
         homes = self._seats.groupBy("doc_id").agg(home.alias("home"))
-        blocks = self._scratch.keep(
-            self._in_blocks(self._weighed(homes), "doc_id", "home").select("doc_id", "load", "block")
-        )
+        blocks = self._in_blocks(self._weighed(homes), "doc_id", "home")
+        blocks = self._scratch.keep(blocks.select("doc_id", "load", "block"))
         present = self._scratch.keep(
             self._seats.join(blocks, "doc_id")
             .groupBy("signature", F.struct("load", "block").alias("one"))
@@ -227,9 +226,8 @@ class _Linker:
     def _in_blocks(self, rows: DataFrame, member: str, group: str, seed: int = 0) -> DataFrame:
         """Cut each group by its members' ``weight``, into a ``block`` of bounded mean ``load``."""
         rows, pieces = self._scratch.keep(rows), F.ceil(F.sum("weight") / BLOCK_WEIGHT)
-        sizes = self._scratch.keep(
-            rows.groupBy(group).agg(pieces.alias("pieces"), (F.sum("weight") / pieces).alias("load"))
-        )
+        load = (F.sum("weight") / pieces).alias("load")
+        sizes = self._scratch.keep(rows.groupBy(group).agg(pieces.alias("pieces"), load))
         piece = F.pmod(F.xxhash64(member, F.lit(seed)), "pieces")
         return rows.join(sizes, group).withColumn("block", F.xxhash64(group, piece))
 
@@ -242,8 +240,9 @@ class _Linker:
             return _spanning_links(labels, texts, percent, width)
 
         seats = tiles.join(self._members, "doc_id").join(self._texts, "doc_id")
-        links = seats.select("tile", "label", "text").groupBy("tile")
-        roots = collapse_to_stars(links.applyInArrow(verify, "node long, parent long"), self._scratch)
+        by_tile = seats.select("tile", "label", "text").groupBy("tile")
+        links = by_tile.applyInArrow(verify, "node long, parent long")
+        roots = collapse_to_stars(links, self._scratch)
         moved = self._members.join(roots.withColumnRenamed("node", "label"), "label", "left")
         self._members = self._scratch.keep(
             moved.select("doc_id", F.coalesce("parent", "label").alias("label"), "weight")
@@ -255,7 +254,8 @@ class _Linker:
 
         Returns the most members that one of them has outside its main component.
         """
-        seats = self._seats.select("signature", "doc_id").join(self._members.drop("weight"), "doc_id")
+        labels = self._members.drop("weight")
+        seats = self._seats.select("signature", "doc_id").join(labels, "doc_id")
         unsettled = self._scratch.keep(
             seats.groupBy("signature", "label")
             .agg(F.count("*").alias("members"))

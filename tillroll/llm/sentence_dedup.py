@@ -97,7 +97,7 @@ def remove_repeated_sentences(
 
 
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The hashed sentences, reaching up to the next one in bytes of their text, and their lengths."""
+    """The hashed sentences, each with its text's bytes up to the next, and their word counts."""
     joined = TextBytes(texts)
     words = joined.words()
     last = joined.data[words.ends - 1]

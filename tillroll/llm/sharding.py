@@ -68,7 +68,7 @@ class CommunicationMatrix:
 
     @classmethod
     def for_shards(cls, source_sizes: np.ndarray, shards: int, seed: int) -> "CommunicationMatrix":
-        """The matrix for equal shards, cut into about as many target blocks as there are sources."""
+        """The matrix for equal shards, cut into about as many blocks as there are sources."""
         blocks = max(1, len(source_sizes) // shards)
         shard_sizes = _equal_parts(source_sizes.sum(), shards)
         return cls(source_sizes, _equal_parts(shard_sizes[:, None], blocks), seed)
