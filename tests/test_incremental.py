@@ -119,6 +119,14 @@ def test_a_load_keeps_the_columns_that_its_input_has(spark, tmp_path):
         loads.incremental_silver_load(spark, str(landing), output_dir)
 
 
+def test_single_files_of_a_partitioned_table_keep_their_partition_columns(spark, tmp_path):
+    table = str(tmp_path / "day=1" / "txn_arrivals.parquet")
+    rows = frame(spark, [arrival(1), arrival(2, source_system=schemas.FEED_B)], schemas.ARRIVAL)
+    rows.write.partitionBy("source_system").parquet(table)
+    paths = [file.path for file in data_files(spark, table).collect()]
+    assert_same_rows(read_arrivals(spark, str(tmp_path / "day=1"), paths), rows)
+
+
 def test_corrections_voids_and_rows_without_an_id(spark, tmp_path):
     def version(arrival_id: int, transaction_id: int | None, hour: int, **changes) -> dict:
         sent_at = datetime(2025, 1, 1, hour)

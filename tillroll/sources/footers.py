@@ -24,7 +24,7 @@ _ABSENT = {
 
 
 def files_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]]:
-    """Sort files into groups with the same columns. Only the schema in each footer is read."""
+    """Group files by their table and their columns. Only the schema in each footer is read."""
     if len(paths) == 1:
         return [list(paths)]
     apache, settings = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
@@ -38,13 +38,19 @@ def files_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[list[str]
     groups = defaultdict(list)
     with ThreadPoolExecutor(_FOOTER_READERS) as readers:
         for path, columns in zip(paths, readers.map(columns_of, paths), strict=True):
-            groups[columns].append(path)
+            groups[_root(path), columns].append(path)
     return list(groups.values())
 
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The rows of Parquet files whose names are not to be taken as patterns."""
-    return spark.read.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths))
+    literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths)
+    return spark.read.option("basePath", _root(paths[0])).parquet(*literal)
+
+
+def _root(path: str) -> str:
+    """The folder of a file or, if that is a partition of a table, the table's folder."""
+    return re.sub(r"(?<=\.parquet)(/[^/=]+=[^/]*)+$", "", path.rpartition("/")[0])
 
 
 def checked_stream(reader: DataStreamReader, path: str, layout: Layout) -> DataFrame:
