@@ -15,6 +15,7 @@ from tests.conftest import sample_tables
 from tests.llm.test_jaccard_join import by_all_pairs
 from tests.llm.test_scores import statistics
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.llm.word_cache import DEFAULT_TOKENIZER
 
 
@@ -101,3 +102,10 @@ def test_later_copies_of_a_text_are_emptied(run, texts):
     assert (found.text.map(len) + found.n_removed_chars).tolist() == list(map(len, texts))
     copies = texts.duplicated() & (texts.str.split().map(len) >= 30)
     assert copies.any() and (found.text[copies].str.strip() == "").all()
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    folders = ["--output-dir", str(tmp_path), "--save", str(tmp_path / "index")]
+    main(["token_file_index", "--data-dir", sample_tables("sf0.001"), *folders])
+    assert len(pd.read_parquet(tmp_path / "index")) == len(table("documents", "sf0.001"))
+    assert list((tmp_path / "token_files").glob("*.bin"))
