@@ -1,5 +1,7 @@
 """Run numpy code in Spark tasks on bounded slices of text, and add up what the tasks measure."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain
 
@@ -35,6 +37,17 @@ def text_slices(
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in slice_bounds(sizes, max_bytes, max_rows))
+        release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps several Python workers per core, and each would hold on to its own peak while idle.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_column(

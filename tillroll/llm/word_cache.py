@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from tillroll.llm.arrays import as_lists, bounds_of, from_lists
+from tillroll.llm.tasks import release_freed_memory
 from tillroll.llm.words import WHITE_SPACE, TextBytes
 
 Encoder = Callable[[list[str]], pa.ListArray]
@@ -23,6 +24,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ENCODE_SLICE_BYTES = 2**22
 
 _MAX_CACHE_BYTES = 64 * 2**20
+_WORDS_PER_CALL = 2**14
 _LETTERS = string.ascii_letters.encode()
 _STOPS = b".,"
 # The first bytes of the white space characters outside ASCII.
@@ -117,6 +119,9 @@ class WordCache:
         entries[new] = len(self._words) + np.arange(new.sum())
         self._sorted_hashes = np.insert(self._sorted_hashes, places[new], hashes[new])
         self._entries = np.insert(self._entries, places[new], entries[new])
-        self._words = pa.concat_arrays([self._words, words.filter(new)])
-        self._ids = pa.concat_arrays([self._ids, self._encode(words.filter(new).to_pylist())])
+        fresh, calls = words.filter(new), range(0, new.sum(), _WORDS_PER_CALL)
+        ids = [self._encode(fresh.slice(start, _WORDS_PER_CALL).to_pylist()) for start in calls]
+        self._words = pa.concat_arrays([self._words, fresh])
+        self._ids = pa.concat_arrays([self._ids, *ids])
+        release_freed_memory()
         return self._ids.take(entries[np.argsort(order)])
