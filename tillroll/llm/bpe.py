@@ -10,15 +10,17 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import as_lists, bounds_of, ranges, row_sums
+from tillroll.llm.arrays import as_lists, as_packed, bounds_of, ranges, row_sums
 from tillroll.llm.corpus import id_and_text
 from tillroll.llm.tasks import SLICE_ROWS, slice_bounds, text_slices
 from tillroll.llm.word_cache import ENCODE_SLICE_BYTES, WordCache, once_per_worker, share_tokenizer
@@ -28,7 +30,14 @@ SHORT_WORD_PARTS = 96
 
 _NO_MERGE = np.iinfo(np.int32).max
 _DECODE_SLICE_IDS = 2**19
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_DECODED = "doc_id long, text string, packed_ids binary"
+_UNSUPPORTED = (
+    "dropout",
+    "unk_token",
+    "continuing_subword_prefix",
+    "byte_fallback",
+    "ignore_merges",
+)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -38,14 +47,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     special token becomes that token. A null or empty text has no ids. Rows with null or repeated
     ids are encoded like any other, further columns are ignored, and no rows give no rows.
     """
-    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
-    _check_supported(json.loads(tokenizer.value["definition"]))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, ENCODE_SLICE_BYTES, ENCODE_SLICE_BYTES):
-            ids = once_per_worker(tokenizer, _cached_encoder).encode(rows["text"])
-            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids})
-
+    encode = partial(_encode, _supported_tokenizer(docs.sparkSession, tokenizer_path))
     return id_and_text(docs).mapInArrow(encode, "doc_id long, token_ids array<int>")
 
 
@@ -56,23 +58,37 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     little-endian 32-bit integers, to be stored or hashed with it. Null ids and ids outside the
     vocabulary are skipped in both; a null list is empty.
     """
-    tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_path)
-    _check_supported(json.loads(tokenizer.value["definition"]))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            decoder = once_per_worker(tokenizer, Decoder)
-            lengths = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
-            for rows in slice_bounds(lengths, _DECODE_SLICE_IDS, SLICE_ROWS):
-                ids = batch["token_ids"][rows].flatten().fill_null(-1).to_numpy()
-                known = decoder.knows(ids)
-                ids, bounds = ids[known], bounds_of(row_sums(known, bounds_of(lengths[rows])))
-                packed = [part.tobytes() for part in np.split(ids.astype("<u4"), bounds[1:-1])]
-                columns = [batch["doc_id"][rows], decoder.decode(ids, bounds), pa.array(packed)]
-                yield pa.record_batch(columns, names=["doc_id", "text", "packed_ids"])
-
+    decode = partial(_decode, _supported_tokenizer(encoded.sparkSession, tokenizer_path))
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
-    return rows.mapInArrow(decode, "doc_id long, text string, packed_ids binary")
+    return rows.mapInArrow(decode, _DECODED)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode and then decode in one Python worker, to show what the vocabulary keeps of a text."""
+    tokenizer = _supported_tokenizer(docs.sparkSession, tokenizer_path)
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode(tokenizer, _encode(tokenizer, batches))
+
+    return id_and_text(docs).mapInArrow(there_and_back, _DECODED)
+
+
+def _encode(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in text_slices(batches, ENCODE_SLICE_BYTES, ENCODE_SLICE_BYTES):
+        ids = once_per_worker(tokenizer, _cached_encoder).encode(rows["text"])
+        yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": ids})
+
+
+def _decode(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        decoder = once_per_worker(tokenizer, Decoder)
+        lengths = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
+        for rows in slice_bounds(lengths, _DECODE_SLICE_IDS, SLICE_ROWS):
+            ids = batch["token_ids"][rows].flatten().fill_null(-1).to_numpy()
+            known = decoder.knows(ids)
+            ids, bounds = ids[known], bounds_of(row_sums(known, bounds_of(lengths[rows])))
+            columns = [batch["doc_id"][rows], decoder.decode(ids, bounds), as_packed(ids, bounds)]
+            yield pa.record_batch(columns, names=["doc_id", "text", "packed_ids"])
 
 
 class MergeTable:
@@ -232,7 +248,9 @@ def _cached_encoder(definition: str) -> WordCache:
 def _symbol_table(vocabulary: dict[str, int], suffix: str) -> np.ndarray:
     """By code point, the id of that character with the suffix; -1 for all others and beyond."""
     singles = {
-        ord(token[0]): number for token, number in vocabulary.items() if token[1:] == suffix and token
+        ord(token[0]): number
+        for token, number in vocabulary.items()
+        if token and token[1:] == suffix
     }
     table = np.full(max(singles, default=0) + 2, -1, np.int32)
     table[list(singles)] = list(singles.values())
@@ -248,7 +266,9 @@ def _byte_alphabet() -> dict[str, int]:
     }
 
 
-def _check_supported(spec: dict) -> None:
+def _supported_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
+    tokenizer = share_tokenizer(spark, path)
+    spec = json.loads(tokenizer.value["definition"])
     model = spec["model"]
     found = [option for option in _UNSUPPORTED if model.get(option)]
     if model["type"] != "BPE":
@@ -262,3 +282,4 @@ def _check_supported(spec: dict) -> None:
         found.append("added tokens that depend on their surroundings")
     if found:
         raise ValueError(f"this encoder does not support {', '.join(found)}")
+    return tokenizer

@@ -47,7 +47,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and list each document's place and checksum from them."""
     folder = job_folder(spark, output_dir, "token_files")
     token_files.write_token_files(read_documents(spark, data_dir), folder, END_OF_DOCUMENT_ID)
@@ -103,8 +105,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and give digests of its ids and of the decoded text."""
-    decoded = bpe.decode_documents(bpe.encode_documents(read_documents(spark, data_dir)))
-    return decoded.select(
+    return bpe.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
