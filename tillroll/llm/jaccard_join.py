@@ -3,7 +3,8 @@
 1. Documents with the same set are represented by the first of them.
 2. PartEnum signatures put the representatives into buckets. Every similar pair shares a bucket.
 3. Members are compared with the leader of a bucket and with its other followers. This settles
-   large families of near copies at linear cost.
+   large families of near copies at linear cost. If buckets stay crowded, the documents that have
+   too many shingles of their own to link with anything are taken out, and the step is repeated.
 4. Wherever a bucket still holds several components, all pairs across them are compared. So no link
    that could change a component is lost.
 
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import mix, occurrence_numbers, row_sums
+from tillroll.llm.arrays import mix, occurrence_numbers, owners, row_sums
 from tillroll.llm.corpus import id_and_text, one_row_per_id, with_ids, without_ids
 from tillroll.llm.partenum import BANDS, PartEnum, certain_matches, shingle_sets
 from tillroll.llm.tasks import text_column, text_slices
@@ -43,9 +44,19 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5) ->
     a ``doc_id`` are one document with the greatest of their texts. A row without id links with
     nothing and has a null component. Other columns are ignored, and no rows give no rows.
     """
+    return _components(one_row_per_id(id_and_text(docs)), percent, width)
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """Keep one row of each component, that with the smallest id, and all rows without an id."""
+    docs = one_row_per_id(docs)
+    components = _components(id_and_text(docs), percent, width)
+    return without_ids(docs, components.where(F.col("doc_id") != F.col("component_id")))
+
+
+def _components(docs: DataFrame, percent: int, width: int) -> DataFrame:
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("the similarity must be 1 to 100 percent and a shingle at least one word")
-    docs = one_row_per_id(id_and_text(docs))
     with Scratch(docs.sparkSession) as scratch:
         sets = _with_representatives(docs, width, scratch)
         distinct = without_ids(docs, sets.where(F.col("doc_id") != F.col("representative")))
@@ -58,13 +69,6 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5) ->
         )
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """Keep one row of each component, that with the smallest id, and all rows without an id."""
-    docs = one_row_per_id(docs)
-    components = similarity_components(docs, percent, width)
-    return without_ids(docs, components.where(F.col("doc_id") != F.col("component_id")))
-
-
 def _with_representatives(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Per document: ``n_shingles`` and the smallest id with the same set, if that is not empty."""
 
@@ -105,8 +109,8 @@ def _signatures(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
         for batch in batches:
             found = []
             for rows in text_slices([batch]):
-                owners, signatures = scheme.signatures(shingle_sets(rows["text"], width))
-                found.append((rows["doc_id"].to_numpy()[owners], signatures))
+                holders, signatures = scheme.signatures(shingle_sets(rows["text"], width))
+                found.append((rows["doc_id"].to_numpy()[holders], signatures))
             doc_ids, signatures = map(np.concatenate, zip(*found, strict=True))
             lanes = own_lane * (occurrence_numbers(signatures) >= 2)
             signed = pa.table({"signature": signatures, "doc_id": doc_ids, "lane": lanes})
@@ -164,19 +168,40 @@ class _Linker:
 
     def components(self) -> DataFrame:
         """The ``label`` of each ``doc_id`` in a bucket: the smallest id that it is linked with."""
-        delegates, attempt = self._seats, 0
-        while True:
-            merged = self._merge(self._tiles_around_leaders(delegates, attempt))
+        merged, attempt = self._merge(self._tiles_around_leaders(self._seats, 0)), 0
+        outsiders = self._close_settled_buckets()
+        if outsiders > MAX_OUTSIDERS:
+            self._seats = self._scratch.keep(self._seats.join(self._able_to_link(), "doc_id"))
             outsiders = self._close_settled_buckets()
-            if outsiders <= MAX_OUTSIDERS or merged < outsiders / 10:
-                break
+        while outsiders > MAX_OUTSIDERS and (not attempt or 10 * merged >= outsiders):
             attempt += 1
             delegate = F.min_by("doc_id", F.xxhash64("doc_id", F.lit(attempt))).alias("doc_id")
             delegates = self._scratch.keep(self._seats.groupBy("signature", "label").agg(delegate))
+            merged = self._merge(self._tiles_around_leaders(delegates, attempt))
+            outsiders = self._close_settled_buckets()
         if outsiders:
             self._merge(self._tiles_across_components())
         return self._members.select("doc_id", "label")
 
+    def _able_to_link(self) -> DataFrame:
+        """The seated documents that find enough of their shingles in other seated components."""
+        width = self._width
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in text_slices(batches):
+                sets = shingle_sets(rows["text"], width)
+                holders = rows.select(["doc_id", "label"]).take(owners(sets.bounds))
+                yield holders.append_column("shingle", sets.values.view(np.int64))
+
+        seated = self._texts.join(self._seats.select("doc_id", "label").distinct(), "doc_id")
+        columns = "doc_id long, label long, shingle long"
+        held = self._scratch.keep(seated.mapInArrow(spread, columns))
+        crosses = (F.min("label") != F.max("label")).alias("crosses")
+        shared = self._scratch.keep(held.groupBy("shingle").agg(crosses).where("crosses"))
+        counts = self._weighed(held.join(shared, "shingle").groupBy("doc_id").count())
+        size = F.col("weight") - _DOCUMENT_WEIGHT
+        return counts.where(100 * F.col("count") >= self._percent * size).select("doc_id")
+
     def _tiles_around_leaders(self, delegates: DataFrame, attempt: int) -> DataFrame:
         """Tiles that put each delegate next to the smallest id of all its buckets."""
         leaders = self._scratch.keep(
