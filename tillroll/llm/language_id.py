@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import as_lists, bounds_of, from_lists, row_sums
@@ -67,9 +67,8 @@ def fit_centroids(
     draw = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     with Scratch(docs.sparkSession) as scratch:
         named = labelled.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        ids = scratch.keep(top_rows_per_group(named.drop("text"), ["lang"], draw, max_examples))
-        if ids.select("lang").distinct().count() > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        likely = _lowest_draws(scratch.keep(named.drop("text")), draw[0], max_examples, scratch)
+        ids = scratch.keep(top_rows_per_group(likely, ["lang"], draw, max_examples))
         # Ids may repeat, so the bound is applied to the rows once more.
         examples = top_rows_per_group(
             with_ids(labelled, ids), ["lang"], [*draw, "text"], max_examples
@@ -114,6 +113,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, closeness: float =
     )
 
 
+def _lowest_draws(ids: DataFrame, draw: Column, wanted: int, scratch: Scratch) -> DataFrame:
+    """Amply more than the ``wanted`` ids of each language, so that no task has to rank them all."""
+    sizes = scratch.keep(ids.groupBy("lang").count())
+    if sizes.count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    place = (draw / 2.0**64 + 0.5) * F.col("count")
+    return ids.join(F.broadcast(sizes), "lang").where(place <= 2 * wanted + 50).drop("count")
+
+
 def _ngram_counts(texts: pa.Array) -> np.ndarray:
     """How often each text has each hashed n-gram. Whatever is no letter counts as one space."""
     lowered = [f" {text.lower()} " for text in texts.fill_null("").to_pylist()]
