@@ -33,7 +33,9 @@ def within_a_text(random: Random, passage: list[str]) -> str:
 
 
 @pytest.mark.parametrize(("block", "passes"), [(2**18, 1), (25_000, 2)])
-def test_copied_reworded_and_quoted_items_are_found_and_nothing_else(spark, monkeypatch, block, passes):
+def test_copied_reworded_and_quoted_items_are_found_and_nothing_else(
+    spark, monkeypatch, block, passes
+):
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", block)
     random = Random(5)
     items = [words(random, random.choice([14, 25, 40, 120])) for _ in range(150)]
