@@ -1,5 +1,7 @@
 """Similarity components against a comparison of all pairs."""
 
+from collections import Counter
+from collections.abc import Iterator
 from itertools import combinations
 from random import Random
 
@@ -14,17 +16,27 @@ from tillroll.llm.partenum import BANDS, PartEnum, certain_matches
 from tillroll.llm.words import Hashes
 
 
-def by_all_pairs(texts: dict[int, str | None], percent: int = 80) -> list[tuple]:
+def shingles_of(texts: dict[int, str | None]) -> dict[int, set]:
     sets = {}
     for doc_id, text in texts.items():
         found = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(found[at : at + 5]) for at in range(max(len(found) - 4, bool(found)))}
-    component = {doc_id: doc_id for doc_id in sets}
+    return sets
+
+
+def linked_pairs(sets: dict[int, set], percent: int = 80) -> Iterator[tuple[int, int]]:
     for (a, one), (b, other) in combinations(sets.items(), 2):
         common = len(one & other)
         if common and 100 * common >= percent * (len(one) + len(other) - common):
-            low, high = sorted((component[a], component[b]))
-            component = {key: low if value == high else value for key, value in component.items()}
+            yield a, b
+
+
+def by_all_pairs(texts: dict[int, str | None], percent: int = 80) -> list[tuple]:
+    sets = shingles_of(texts)
+    component = {doc_id: doc_id for doc_id in sets}
+    for a, b in linked_pairs(sets, percent):
+        low, high = sorted((component[a], component[b]))
+        component = {key: low if value == high else value for key, value in component.items()}
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
 
 
@@ -81,5 +93,22 @@ def test_a_large_family_and_shared_boilerplate_in_small_tiles(spark, monkeypatch
     assert_same_rows(found, by_all_pairs(named))
 
 
-def test_no_documents_have_no_components(spark):
+def test_links_are_counted_across_tiles_and_copies(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(jaccard_join, "BLOCK_WEIGHT", 3000)
+    random = Random(3)
+    original, chain = words(random, 90), words(random, 400)
+    texts = [edited(random, original, random.choice([0, 1, 1, 2, 3])) for _ in range(120)]
+    texts += [chain[start : start + 100] for start in range(0, 300, 5)]
+    texts += random.choices(texts, k=40) + [["short", "twin"], [], words(random, 30)] * 2
+    named = shuffled_ids(random, [*texts, words(random, 30)]) | {1: None, 2: None}
+
+    links = Counter(doc_id for pair in linked_pairs(shingles_of(named)) for doc_id in pair)
+    expected = [(*row, links[row[0]]) for row in by_all_pairs(named)] + [(None, 1, None, 0)]
+    rows = [*named.items(), *list(named.items())[:5], (None, "short twin")]
+    assert len(set(links.values())) > 20
+    assert_same_rows(jaccard_join.similarity_links(documents(spark, rows)), expected)
+
+
+def test_no_documents_have_no_components_and_no_links(spark):
     assert jaccard_join.similarity_components(documents(spark, [])).isEmpty()
+    assert jaccard_join.similarity_links(documents(spark, [])).isEmpty()

@@ -47,6 +47,16 @@ def similarity_components(docs: DataFrame, percent: int = 80, width: int = 5) ->
     return _components(one_row_per_id(id_and_text(docs)), percent, width)
 
 
+def similarity_links(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """The rows of ``similarity_components``, with ``n_links``: how many documents each links with.
+
+    Every candidate is compared, also within a component, so the time grows with the square of a
+    family of different near copies. It is spread over tiles, which return counts and no pairs.
+    Documents with the same set are compared once. One that links with nothing has 0.
+    """
+    return _components(one_row_per_id(id_and_text(docs)), percent, width, count_links=True)
+
+
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Keep one row of each component, that with the smallest id, and all rows without an id."""
     docs = one_row_per_id(docs)
@@ -54,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) ->
     return without_ids(docs, components.where(F.col("doc_id") != F.col("component_id")))
 
 
-def _components(docs: DataFrame, percent: int, width: int) -> DataFrame:
+def _components(docs: DataFrame, percent: int, width: int, count_links: bool = False) -> DataFrame:
     if not 0 < percent <= 100 or width < 1:
         raise ValueError("the similarity must be 1 to 100 percent and a shingle at least one word")
     with Scratch(docs.sparkSession) as scratch:
@@ -64,9 +74,14 @@ def _components(docs: DataFrame, percent: int, width: int) -> DataFrame:
         linker = _Linker(docs, sets, _buckets(signatures, scratch), percent, width, scratch)
         labels = linker.components().withColumnRenamed("doc_id", "representative")
         component = F.coalesce("label", "representative").alias("component_id")
-        return stored(
-            sets.join(labels, "representative", "left").select("doc_id", "n_shingles", component)
-        )
+        found, columns = sets.join(labels, "representative", "left"), [component]
+        if count_links:
+            named = sets.dropna(subset="representative").select("representative").toDF("doc_id")
+            copies = scratch.keep(named.groupBy("doc_id").agg(F.count("*").alias("copies")))
+            counts = linker.link_counts(copies).withColumnRenamed("doc_id", "representative")
+            found = found.join(counts, "representative", "left")
+            columns.append(F.zeroifnull("n_links").alias("n_links"))
+        return stored(found.select("doc_id", "n_shingles", *columns))
 
 
 def _with_representatives(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
@@ -164,6 +179,7 @@ class _Linker:
             )
         )
         self._texts = scratch.keep(with_ids(docs, self._members))
+        self._buckets = buckets
         self._seats = buckets.withColumn("label", F.col("doc_id"))
 
     def components(self) -> DataFrame:
@@ -183,6 +199,30 @@ class _Linker:
             self._merge(self._tiles_across_components())
         return self._members.select("doc_id", "label")
 
+    def link_counts(self, copies: DataFrame) -> DataFrame:
+        """The ``n_links`` of each ``doc_id``, which stands for so many ``copies`` of its set.
+
+        Links lie within components, which must have been found. Each is cut into blocks, and two
+        of its blocks make a tile if they have a bucket in common.
+        """
+        percent, width, keep = self._percent, self._width, self._scratch.keep
+
+        def count(tile: pa.Table) -> pa.Table:
+            return _count_links(tile, percent, width)
+
+        families = self._members.where(F.col("doc_id") != F.col("label")).select("label").distinct()
+        blocks = self._in_blocks(self._members.join(keep(families), "label"), "doc_id", "label")
+        blocks = keep(blocks.join(copies, "doc_id").select("doc_id", "label", "block", "copies"))
+        bucket = ["signature", "label"]
+        present = keep(self._buckets.join(blocks, "doc_id").select(*bucket, "block").distinct())
+        pairs = present.toDF(*bucket, "host").join(present.toDF(*bucket, "guest"), bucket)
+        tiles = pairs.where(F.col("host") <= F.col("guest")).select("host", "guest").distinct()
+        sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("host", "guest"))))
+        seats = keep(sides).join(blocks, "block").join(self._texts, "doc_id")
+        across = seats.groupBy("host", "guest").applyInArrow(count, "doc_id long, n_links long")
+        counts = across.union(copies.select("doc_id", F.col("copies") - 1))
+        return keep(counts.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")))
+
     def _able_to_link(self) -> DataFrame:
         """The seated documents that find enough of their shingles in other seated components."""
         width = self._width
@@ -298,6 +338,22 @@ class _Linker:
         return outsiders
 
 
+class _Tile:
+    """The shingle sets of a bounded number of texts, to be compared exactly."""
+
+    def __init__(self, texts: pa.Array, percent: int, width: int) -> None:
+        sets = shingle_sets(texts, width)
+        self._distinct, self._shingles = np.unique(sets.values, return_inverse=True)
+        self._sizes, self._bounds, self._percent = sets.counts, sets.bounds, percent
+
+    def links(self, row: int, first: int) -> np.ndarray:
+        """Whether one text links with each of those from the ``first`` on."""
+        bounds, held = self._bounds, np.zeros(len(self._distinct), bool)
+        held[self._shingles[bounds[row] : bounds[row + 1]]] = True
+        common = row_sums(held[self._shingles[bounds[first] :]], bounds[first:] - bounds[first])
+        return 100 * common >= self._percent * (self._sizes[row] + self._sizes[first:] - common)
+
+
 def _spanning_links(labels: np.ndarray, texts: pa.Array, percent: int, width: int) -> pa.Table:
     """Compare the documents of a tile exactly, and link each label to the smallest it reaches.
 
@@ -305,18 +361,27 @@ def _spanning_links(labels: np.ndarray, texts: pa.Array, percent: int, width: in
     """
     _, component, members = np.unique(labels, return_inverse=True, return_counts=True)
     order = np.lexsort((labels, members[component]))
-    labels, sets = labels[order], shingle_sets(texts.take(order), width)
-    distinct, shingles = np.unique(sets.values, return_inverse=True)
-    sizes, bounds, merged = sets.counts, sets.bounds, labels.copy()
+    labels, tile = labels[order], _Tile(texts.take(order), percent, width)
+    merged = labels.copy()
     for row in range(len(labels)):
-        later = slice(row + 1, None)
-        if (merged[later] == merged[row]).all():
+        later = merged[row + 1 :]
+        if (later == merged[row]).all():
             break
-        held = np.zeros(len(distinct), bool)
-        held[shingles[bounds[row] : bounds[row + 1]]] = True
-        common = row_sums(held[shingles[bounds[row + 1] :]], bounds[later] - bounds[row + 1])
-        similar = 100 * common >= percent * (sizes[row] + sizes[later] - common)
-        linked = np.append(merged[later][similar], merged[row])
+        linked = np.append(later[tile.links(row, row + 1)], merged[row])
         merged[np.isin(merged, linked)] = linked.min()
     moved = merged != labels
     return pa.table({"node": labels[moved], "parent": merged[moved]})
+
+
+def _count_links(seats: pa.Table, percent: int, width: int) -> pa.Table:
+    """Count the copies that each document links with: across two blocks, or within a single one."""
+    seats = seats.sort_by("block")
+    blocks, copies = seats["block"].to_numpy(), seats["copies"].to_numpy()
+    tile = _Tile(seats["text"].combine_chunks(), percent, width)
+    hosts, counts = np.count_nonzero(blocks == blocks[0]), np.zeros_like(copies)
+    for row in range(hosts):
+        first = row + 1 if hosts == len(seats) else hosts
+        partners = first + np.flatnonzero(tile.links(row, first))
+        counts[row] += copies[partners].sum()
+        counts[partners] += copies[row]
+    return pa.table({"doc_id": seats["doc_id"], "n_links": counts}).filter(counts > 0)
