@@ -4,11 +4,18 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, odd_rows
-from tillroll.llm.sharding import CommunicationMatrix, draw_from_urn, shuffle_into_shards
+from tillroll.llm.sharding import (
+    CommunicationMatrix,
+    draw_from_urn,
+    shuffle_into_shards,
+    shuffle_table_into_shards,
+)
 
 
 def test_every_row_gets_one_slot_in_shards_of_exact_size(spark):
@@ -41,6 +48,50 @@ def test_fewer_rows_than_shards(spark, count):
     assert_same_rows(sharded.select("shard", "slot"), [(shard, 0) for shard in range(count)])
 
 
+def test_a_stored_table_with_a_hot_row_is_sharded_in_one_exchange(spark, tmp_path):
+    rows = odd_rows() + [(None, "a third of all rows")] * 100 + [(n, "") for n in range(20, 205)]
+    docs, path = documents(spark, rows), str(tmp_path / "documents")
+    docs = docs.withColumn("_metadata", docs.doc_id)
+    docs.withColumn("Slot", docs.text).repartition(3).write.parquet(path)
+    sharded = shuffle_table_into_shards(spark, path, shards=8)
+    assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+    placed = sharded.collect()
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    assert_same_rows((row[:2] for row in placed), rows)
+    assert sorted(row.slot * 8 + row.shard for row in placed) == list(range(len(rows)))
+
+
+def test_the_order_of_a_stored_table_ignores_how_its_files_are_split(spark, tmp_path, configure):
+    for name, ids in {"a": range(1700), "b": range(0), "c": range(1700, 2000)}.items():
+        table = pa.table({"doc_id": pa.array(ids, pa.int64())})
+        pq.write_table(table, tmp_path / f"{name}.parquet", row_group_size=70)
+
+    def order(seed):
+        sharded = shuffle_table_into_shards(spark, str(tmp_path), 4, seed)
+        return [row.doc_id for row in sorted(sharded.collect(), key=lambda row: row[-2:])]
+
+    first = order(1)
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    assert first == order(1) != order(2)
+    assert abs(np.corrcoef(first, range(2000))[0, 1]) < 0.08
+    assert abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.08
+
+
+def test_an_empty_table_has_empty_shards(spark, tmp_path):
+    documents(spark, []).write.parquet(path := str(tmp_path / "documents"))
+    assert shuffle_table_into_shards(spark, path, shards=8).isEmpty()
+
+
+def test_all_ways_to_deal_rows_to_targets_are_equally_likely():
+    def dealt(seed):
+        matrix = CommunicationMatrix.for_shards(np.array([3, 2]), shards=2, seed=seed)
+        return (*matrix.targets(0), *matrix.targets(1))
+
+    seen = Counter(map(dealt, range(4000)))
+    assert [times / 4000 for times in seen.values()] == pytest.approx([0.1] * comb(5, 2), abs=0.02)
+
+
 def test_rows_drawn_apart_make_one_matrix_even_of_trillions():
     sources = np.array([3 * 10**12, 0, 17, 10**12, 5, 2 * 10**12, 1])
     matrix = CommunicationMatrix.for_shards(sources, shards=3, seed=-4)

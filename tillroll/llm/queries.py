@@ -24,6 +24,7 @@ from tillroll.llm.corpus import (
     with_ids,
 )
 from tillroll.session import job_folder
+from tillroll.sources.tables import table_path
 
 SHARDS = 8
 END_OF_DOCUMENT_ID = 1
@@ -35,9 +36,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     ``law`` says that rows are what is balanced. ``grown_shard`` is null, because a shuffle into
     one more shard is drawn anew.
     """
-    sharded = sharding.shuffle_into_shards(id_and_text(read_documents(spark, data_dir)), SHARDS)
+    sharded = sharding.shuffle_table_into_shards(spark, table_path(data_dir, "documents"), SHARDS)
     return sharded.select(
-        "doc_id",
+        F.col("doc_id").cast("long"),
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),

@@ -16,46 +16,43 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bounds_of
 from tillroll.schemas import quoted
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """Every row with its ``shard`` and its ``slot`` in that shard, gapless from 0.
+def shuffle_table_into_shards(
+    spark: SparkSession, path: str, shards: int, seed: int = 0
+) -> DataFrame:
+    """Every row of a Parquet table with its ``shard`` and its ``slot`` in it, gapless from 0.
 
-    Shard sizes are at most one apart; the first shards take the remainder. The result depends on
-    the ids and the seed, not on partitioning, so a task that is run again repeats its work.
+    Shard sizes are at most one apart; the first shards take the remainder. A row is known by its
+    file and its place in that file, so the rows cross the network once, and no value in them can
+    unbalance the work. The result depends on the files and the seed, not on how Spark splits them
+    into tasks, so a task that is run again repeats its work. One count per file is collected.
 
-    Rows with a null or repeated ``doc_id`` get a slot each; they start from one source block,
-    ordered by a hash of their texts. Existing ``shard`` and ``slot`` columns are replaced, all
-    others pass through, and no rows give no rows.
+    Rows with nulls and repeated rows get a slot each. Existing ``shard`` and ``slot`` columns are
+    replaced, all others pass through, and no rows give no rows.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    blocks = max(1, isqrt(docs.count()))
-    source = F.pmod(F.xxhash64(F.lit(f"source {seed}"), "doc_id"), F.lit(blocks)).alias("source")
-    source_sizes = np.zeros(blocks, np.int64)
-    for block, size in docs.groupBy(source).count().collect():
-        source_sizes[block] = size
-    matrix = CommunicationMatrix.for_shards(source_sizes, shards, seed)
+    docs = spark.read.parquet(path)
+    stored_at = docs.metadataColumn("_metadata")
+    file, index = stored_at["file_path"].alias("origin"), stored_at["row_index"].alias("index")
+    return _exchange(docs.select(_packed(docs), file, index), shards, seed)
 
-    def place_in(block: str) -> Column:
-        draw = F.xxhash64(F.lit(f"order in {block} {seed}"), "row.doc_id")
-        order = Window.partitionBy(block).orderBy(draw, "row.doc_id", F.xxhash64("row.text"))
-        return F.row_number().over(order).cast("long") - 1
 
-    kept = [quoted(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
-    return (
-        docs.select(F.struct(*kept).alias("row"), source)
-        .withColumn("position", place_in("source"))
-        .select("row", _destination(matrix).alias("to"))
-        .select("row", "to.*")
-        .withColumn("slot", F.col("first_slot") + place_in("target"))
-        .select("row.*", "shard", "slot")
-    )
+def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
+    """As ``shuffle_table_into_shards``, for rows that are not stored. It takes a shuffle more.
+
+    That shuffle numbers the rows by their ids, so the result depends on the ids and the seed, not
+    on partitioning. Rows that share a ``doc_id``, or have none, are numbered by one task in the
+    order of a hash of their texts; where they are many, store the table and shard that.
+    """
+    origin = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, isqrt(docs.count())))).alias("origin")
+    order = Window.partitionBy("origin").orderBy("row.doc_id", F.xxhash64("row.text"))
+    index = F.row_number().over(order).cast("long") - 1
+    return _exchange(docs.select(_packed(docs), origin).withColumn("index", index), shards, seed)
 
 
 @dataclass(frozen=True)
@@ -90,6 +87,11 @@ class CommunicationMatrix:
                 places, low = places - first_half, middle
         return places
 
+    def targets(self, source: int) -> np.ndarray:
+        """The target of each row of one source: its row of the matrix, dealt in a random order."""
+        dealt = np.repeat(np.arange(self.target_sizes.size), self.row(source))
+        return np.random.default_rng([self.seed % 2**64, source, source]).permutation(dealt)
+
 
 def draw_from_urn(random: np.random.Generator, urn: np.ndarray, wanted: int) -> np.ndarray:
     """A multivariate hypergeometric draw, also beyond numpy's limit of a billion balls.
@@ -108,21 +110,57 @@ def _equal_parts(total: np.ndarray, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def _destination(matrix: CommunicationMatrix) -> Column:
-    """The target block of the row at a ``position`` of a ``source``, and where that block lies."""
+def _packed(docs: DataFrame) -> Column:
+    kept = [quoted(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    return F.struct(*kept).alias("row")
+
+
+def _exchange(rows: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Shard each ``row``, which has a gapless ``index`` among those of the same ``origin``."""
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    counts = rows.groupBy("origin").count().withColumn("key", F.xxhash64("origin"))
+    destination = _destination(counts.toArrow().sort_by("origin"), shards, seed)
+    order = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(str(seed)), "number"), "number")
+    return (
+        rows.select("row", destination.alias("to"))
+        .select("row", "to.*")
+        .withColumn("slot", F.col("first_slot") + F.row_number().over(order) - 1)
+        .select("row.*", "shard", "slot")
+    )
+
+
+def _destination(counts: pa.Table, shards: int, seed: int) -> Column:
+    """A row's ``number`` in the whole table, its target block, and where that block lies.
+
+    The source blocks are equal stretches of these numbers, whatever the sizes of the origins.
+    """
+    bounds = bounds_of(counts["count"].to_numpy())
+    keys, origins = np.unique(counts["key"].to_numpy(), return_index=True)
+    if len(keys) < len(counts):
+        raise RuntimeError("the paths of two files have the same hash; rename one of them")
+    source_sizes = _equal_parts(bounds[-1], max(1, isqrt(bounds[-1])))
+    matrix = CommunicationMatrix.for_shards(source_sizes, shards, seed)
 
     def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        sizes = matrix.target_sizes
+        sizes, source_bounds = matrix.target_sizes, bounds_of(matrix.source_sizes)
         first_slots = (np.cumsum(sizes, axis=1) - sizes).ravel()
-        cuts_of = lru_cache(maxsize=2)(lambda source: bounds_of(matrix.row(source))[1:])
+        targets_of = lru_cache(maxsize=2)(matrix.targets)
         for batch in batches:
-            sources, positions = (column.to_numpy() for column in batch)
-            targets = np.empty_like(positions)
+            key, index = (column.to_numpy() for column in batch)
+            numbers = bounds[origins[np.searchsorted(keys, key)]] + index
+            sources = np.searchsorted(source_bounds, numbers, "right") - 1
+            targets = np.empty_like(numbers)
             for source in np.unique(sources):
                 own = sources == source
-                targets[own] = np.searchsorted(cuts_of(source), positions[own], "right")
-            shards = (targets // sizes.shape[1]).astype(np.int32)
-            found = {"target": targets, "shard": shards, "first_slot": first_slots[targets]}
+                targets[own] = targets_of(source)[numbers[own] - source_bounds[source]]
+            found = {
+                "number": numbers,
+                "target": targets,
+                "shard": (targets // sizes.shape[1]).astype(np.int32),
+                "first_slot": first_slots[targets],
+            }
             yield pa.record_batch(found).to_struct_array()
 
-    return F.arrow_udf(route, "target long, shard int, first_slot long")("source", "position")
+    fields = "number long, target long, shard int, first_slot long"
+    return F.arrow_udf(route, fields)(F.xxhash64("origin"), "index")
