@@ -6,13 +6,16 @@ from math import isfinite, log
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import DOCUMENT, VOCABULARY, documents, odd_rows, prose, words
 from tillroll.llm import language_id, pseudo_likelihood, quality, toxicity
+from tillroll.llm.arrays import buckets
 from tillroll.llm.pseudo_likelihood import Network, Training
+from tillroll.llm.words import TextBytes
 
 LABEL = {"doc_id": "bigint", "toxic": "int"}
 SMALL_NETWORK = Training(classes=8, class_size=8, epochs=2, turns=2, batch=128, rate=0.3)
@@ -158,12 +161,27 @@ def test_words_in_their_usual_order_score_higher_than_shuffled(spark):
     texts = [unseen, unseen[::-1], random.sample(unseen, 120), VOCABULARY[-120:]]
     rows = [*((100 + n, " ".join(text)) for n, text in enumerate(texts)), *odd_rows()]
     scores = pseudo_likelihood.score_documents(documents(spark, rows), model).collect()
+    ids = [doc_id for doc_id, _ in rows]
+    scores.sort(key=lambda row: ids.index(row.doc_id))
     usual, backwards, shuffled, unknown = (row.pseudo_perplexity for row in scores[:4])
     assert usual < 3 and 40 < min(backwards, shuffled) and shuffled < unknown
     assert [row[1:] for row in scores[4:7]] == [(0, 0.0, None)] * 3
     assert all(isfinite(row[2]) and row[2] < 0 for row in scores[7:]) and len(scores) == len(rows)
 
 
+def test_words_that_share_a_bucket_are_scored_by_their_own_counts(spark, as_on_a_cluster):
+    candidates = np.array([f"w{number}" for number in range(200_000)])
+    bucket = buckets(TextBytes(pa.array(candidates)).words().values, 20)
+    neighbours = candidates[bucket == np.bincount(bucket).argmax()][:4].tolist()
+    corpus = documents(spark, enumerate(np.repeat(neighbours, [50, 5, 1, 0]).tolist()))
+    model = pseudo_likelihood.fit_masked_model(corpus, SMALL_NETWORK)
+    assert_same_rows(model.word_counts.select("count"), [(50,), (5,), (1,)])
+
+    scores = pseudo_likelihood.score_documents(documents(spark, enumerate(neighbours)), model)
+    chances = np.exp([row.pseudo_log_likelihood for row in sorted(scores.collect())])
+    assert chances / chances[2] == pytest.approx([50, 5, 1, 0.01], rel=1e-4)
+
+
 def test_a_model_of_no_text_can_still_score(spark):
     nothing = documents(spark, [])
     model = pseudo_likelihood.fit_masked_model(nothing)

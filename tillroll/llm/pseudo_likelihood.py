@@ -6,24 +6,28 @@ it through one hidden layer, and predicts first a class and then a unit within t
 words are units of their own. The others share units, within which their corpus counts decide.
 
 Counting and training cover every word of the corpus. In each turn all tasks train a copy of the
-network on a share of their documents, and Spark averages the copies by the words they saw.
+network on a share of their documents, and Spark averages the copies by the words they saw. The
+counts are a table with a row for every distinct word. Tasks hold the count of the commonest word in
+each of a fixed number of buckets, and all other words get theirs from a join.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import buckets, owners, row_sums
+from tillroll.llm.arrays import as_lists, bounds_of, buckets, owners, row_sums
 from tillroll.llm.tasks import sum_over_tasks, text_column, text_slices
 from tillroll.llm.words import Hashes, TextBytes
+from tillroll.scratch import Scratch, stored
 
 _WORD_BITS = 20
+# The count of a word that the corpus lacks. Every bucket sets this much aside.
 _SMOOTHING = 0.01
 
 
@@ -53,10 +57,31 @@ class Training:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``unit`` of each hashed word, and the log of the word's share of that unit."""
+    """Per bucket of hashed words: its ``unit``, and its commonest word, the ``leader``."""
 
     unit: np.ndarray
-    log_share: np.ndarray
+    leader: np.ndarray
+    log_leader_count: np.ndarray
+    unit_totals: np.ndarray
+
+    @classmethod
+    def of(cls, word_counts: DataFrame, units: int) -> "Vocabulary":
+        """Summarize the counts of all words. At most one row per bucket is collected."""
+        bucket = F.shiftrightunsigned("word", 64 - _WORD_BITS).cast("int").alias("bucket")
+        filled = (
+            word_counts.groupBy(bucket)
+            .agg(F.sum("count").alias("total"), F.max(F.struct("count", "word")).alias("leader"))
+            .select("bucket", "total", "leader.*")
+            .toArrow()
+        )
+        by_bucket = np.zeros((3, 2**_WORD_BITS), np.int64)
+        for row, name in zip(by_bucket, ("total", "count", "word"), strict=True):
+            row[filled["bucket"].to_numpy()] = filled[name].to_numpy()
+        totals, counts, leader = by_bucket
+        unit = _units(totals + _SMOOTHING, units)
+        unit_totals = np.maximum(np.bincount(unit, totals + _SMOOTHING, units), _SMOOTHING)
+        log_counts = np.log(np.maximum(counts, _SMOOTHING)).astype(np.float32)
+        return cls(unit, leader.view(np.uint64), log_counts, unit_totals)
 
     def examples(self, words: Hashes, training: Training) -> tuple[np.ndarray, np.ndarray]:
         """The units around each word, where one more stands for the text's edge, and its own."""
@@ -127,23 +152,24 @@ class Network:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary with the trained ``weights`` of its network."""
+    """The ``count`` of every hashed ``word``, and the trained ``weights`` of the network."""
 
     training: Training
+    word_counts: DataFrame
     vocabulary: Vocabulary
     weights: np.ndarray
 
     def after_turn(self, texts: DataFrame, turn: int) -> "MaskedModel":
         """Run AdaGrad on every partition, from the same weights, and average the results."""
-        training = self.training
+        training, vocabulary, weights = self.training, self.vocabulary, self.weights
         rate = np.float32(training.rate / np.sqrt(1 + turn))
 
         def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            network, gradient = Network(training, self.weights), Network(training)
+            network, gradient = Network(training, weights), Network(training)
             squares, seen = np.ones_like(network.weights), 0
             random = np.random.default_rng([training.seed, turn])
             for rows in text_slices(batches):
-                contexts, targets = self.vocabulary.examples(_words(rows["text"]), training)
+                contexts, targets = vocabulary.examples(_words(rows["text"]), training)
                 order = random.permutation(len(targets))
                 for start in range(0, len(order), training.batch):
                     chosen = order[start : start + training.batch]
@@ -153,20 +179,20 @@ class MaskedModel:
                 seen += len(order)
             return np.append(network.weights, 1) * float(seen)
 
-        sums = sum_over_tasks(texts, train, len(self.weights) + 1)
+        sums = sum_over_tasks(texts, train, len(weights) + 1)
         if not sums[-1]:
             return self
-        return MaskedModel(training, self.vocabulary, (sums[:-1] / sums[-1]).astype(np.float32))
+        return replace(self, weights=(sums[:-1] / sums[-1]).astype(np.float32))
 
 
 def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Count and train on every word of every text. Without any, all words are about alike."""
     texts = docs.select(F.col("text").cast("string"))
-    counts = sum_over_tasks(texts, _count_words, 2**_WORD_BITS, np.int64) + _SMOOTHING
-    unit = _units(counts, training.units)
-    totals = np.maximum(np.bincount(unit, counts, training.units), _SMOOTHING)
-    vocabulary = Vocabulary(unit, np.log(counts / totals[unit]).astype(np.float32))
-    model = MaskedModel(training, vocabulary, _initial_weights(totals, training))
+    by_slice = texts.mapInArrow(_count_words, "word long, count long")
+    counts = stored(by_slice.groupBy("word").agg(F.sum("count").alias("count")))
+    vocabulary = Vocabulary.of(counts, training.units)
+    weights = _initial_weights(vocabulary.unit_totals, training)
+    model = MaskedModel(training, counts, vocabulary, weights)
     turn_of = F.pmod(F.xxhash64("text"), F.lit(training.turns))
     for turn in range(training.epochs * training.turns):
         model = model.after_turn(texts.where(turn_of == turn % training.turns), turn)
@@ -181,34 +207,60 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     a likelihood of 0 and a null perplexity. Rows with null or repeated ids are scored like any
     other, further columns are ignored, and no rows give no rows.
     """
+    with Scratch(docs.sparkSession) as scratch:
+        scored = docs.select("doc_id", _partial_score(model).alias("found"))
+        row = F.monotonically_increasing_id().alias("row")
+        scored = scratch.keep(scored.select("doc_id", "found.*", row))
+        log_count = F.log(F.coalesce("count", F.lit(_SMOOTHING)))
+        rest = (
+            scored.select("row", F.explode("uncounted").alias("word"))
+            .join(model.word_counts.hint("shuffle_hash"), "word", "left")
+            .groupBy("row")
+            .agg(F.sum(log_count).alias("rest"))
+        )
+        total = F.col("total") + F.zeroifnull("rest")
+        return stored(
+            scored.join(scratch.keep(rest).hint("shuffle_hash"), "row", "left").select(
+                "doc_id",
+                F.col("tokens").alias("n_tokens"),
+                total.alias("pseudo_log_likelihood"),
+                F.exp(-F.try_divide(total, "tokens")).alias("pseudo_perplexity"),
+            )
+        )
+
+
+def _partial_score(model: MaskedModel) -> Column:
+    """A text's ``tokens`` and ``total``, which lacks the log counts of the ``uncounted`` words."""
+    training, vocabulary, weights = model.training, model.vocabulary, model.weights
 
-    def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        network, words = Network(model.training, model.weights), _words(texts)
-        contexts, targets = model.vocabulary.examples(words, model.training)
-        found = model.vocabulary.log_share[buckets(words.values, _WORD_BITS)].astype(np.float64)
-        for start in range(0, len(targets), model.training.batch):
-            batch = slice(start, start + model.training.batch)
+    def score(texts: pa.Array) -> dict[str, object]:
+        network, words = Network(training, weights), _words(texts)
+        contexts, targets = vocabulary.examples(words, training)
+        bucket = buckets(words.values, _WORD_BITS)
+        leads = vocabulary.leader[bucket] == words.values
+        found = leads * vocabulary.log_leader_count[bucket].astype(np.float64)
+        found -= np.log(vocabulary.unit_totals)[targets]
+        for start in range(0, len(targets), training.batch):
+            batch = slice(start, start + training.batch)
             found[batch] += network.log_probabilities(contexts[batch], targets[batch])
-        return {"tokens": words.counts, "total": row_sums(found, words.bounds)}
+        others = words.values[~leads].view(np.int64)
+        return {
+            "tokens": words.counts,
+            "total": row_sums(found, words.bounds),
+            "uncounted": as_lists(others, bounds_of(row_sums(~leads, words.bounds))),
+        }
 
-    scored = docs.select("doc_id", text_column(score, "tokens long, total double").alias("found"))
-    return scored.select(
-        "doc_id",
-        F.col("found.tokens").alias("n_tokens"),
-        F.col("found.total").alias("pseudo_log_likelihood"),
-        F.exp(-F.try_divide("found.total", "found.tokens")).alias("pseudo_perplexity"),
-    )
+    return text_column(score, "tokens long, total double, uncounted array<long>")
 
 
 def _words(texts: pa.Array) -> Hashes:
     return TextBytes(pc.utf8_lower(texts)).words()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros(2**_WORD_BITS, np.int64)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
-        np.add.at(counts, buckets(_words(rows["text"]).values, _WORD_BITS), 1)
-    return counts
+        words, counts = np.unique(_words(rows["text"]).values, return_counts=True)
+        yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
 def _units(counts: np.ndarray, units: int) -> np.ndarray:
