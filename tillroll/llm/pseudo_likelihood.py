@@ -214,13 +214,13 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
         log_count = F.log(F.coalesce("count", F.lit(_SMOOTHING)))
         rest = (
             scored.select("row", F.explode("uncounted").alias("word"))
-            .join(model.word_counts.hint("shuffle_hash"), "word", "left")
+            .join(model.word_counts.hint("merge"), "word", "left")
             .groupBy("row")
             .agg(F.sum(log_count).alias("rest"))
         )
         total = F.col("total") + F.zeroifnull("rest")
         return stored(
-            scored.join(scratch.keep(rest).hint("shuffle_hash"), "row", "left").select(
+            scored.join(scratch.keep(rest).hint("merge"), "row", "left").select(
                 "doc_id",
                 F.col("tokens").alias("n_tokens"),
                 total.alias("pseudo_log_likelihood"),
