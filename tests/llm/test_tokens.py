@@ -107,6 +107,15 @@ def test_token_files_hold_every_document_in_id_order(spark, library, tokenizer_p
         assert len(offsets) == part.documents + 1 and (ids[offsets[1:] - 1] == end_id).all()
 
 
+def test_a_larger_corpus_gets_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "DOCUMENTS_PER_PART", 20)
+    docs, folder = documents(spark, [(n, None) for n in range(230)]), str(tmp_path / "tokens")
+    parts = token_files.write_token_files(docs, folder, 1).collect()
+    assert len(parts) == 12 and max(part.documents for part in parts) <= 20
+    found = token_files.read_token_files(spark, folder)
+    assert_same_rows(found, [(n, n, [1]) for n in range(230)])
+
+
 def test_no_documents_give_no_tokens_and_a_used_folder_is_refused(spark, tmp_path):
     docs, folder = documents(spark, []), str(tmp_path / "tokens")
     assert bpe.round_trip(docs).isEmpty()

@@ -38,6 +38,8 @@ from tillroll.session import subfolder, task_count
 from tillroll.sinks.folders import folder_exists, full_path, is_fully_written
 
 MANIFEST = "manifest"
+# One task writes a part, and one holds its offsets in memory to read it.
+DOCUMENTS_PER_PART = 2**18
 
 _PARTS = "part long, id_type string, documents long, tokens long"
 _EXTENSIONS = ("bin", "idx", "doc")
@@ -54,9 +56,10 @@ def write_token_files(
 ) -> DataFrame:
     """Encode every text, append ``end_id``, and write the files to a new folder.
 
-    Returns the manifest. There are at most ``parts`` parts, by default as many as the session has
-    shuffle partitions. A task writes under names of its own and renames the files once they are
-    whole, so a lost or repeated task does no harm.
+    Returns the manifest. There are at most ``parts`` parts: by default as many as the session has
+    shuffle partitions, or more if each would hold over ``DOCUMENTS_PER_PART``. A task writes under
+    names of its own and renames the files once they are whole, so a lost or repeated task does no
+    harm.
 
     A null or empty text is just the end id. Rows without ``doc_id`` come first; rows that share
     one are all written, in the order of a hash of their texts. Other columns are ignored, and no
@@ -84,9 +87,10 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([{"part": part, "id_type": id_type, **counts}])
 
     order = ["doc_id", F.xxhash64("text")]
+    parts = parts or max(task_count(spark), -(-docs.count() // DOCUMENTS_PER_PART))
     written = (
         id_and_text(docs)
-        .repartitionByRange(parts or task_count(spark), *order)
+        .repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, _PARTS)
     )
@@ -118,7 +122,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
                 columns = [doc_ids, part["base"] + offsets[:-1], gather(ids, offsets - offsets[0])]
                 yield pa.record_batch(columns, names=["doc_id", "start", "token_ids"])
 
-    parts = read_manifest(spark, folder).repartitionByRange(task_count(spark), "part")
+    manifest = read_manifest(spark, folder)
+    parts = manifest.repartitionById(max(manifest.count(), 1), F.col("part").cast("int"))
     return parts.mapInArrow(read, f"doc_id long, start long, token_ids {kind}")
 
 
