@@ -104,7 +104,8 @@ def test_reports_match_up_to_exactly_a_day_apart(spark, tmp_path):
     assert_same_rows(matcher.rows(), expected)
 
 
-def test_each_distinct_workbook_is_loaded_once(spark, tmp_path, stop_at_write):
+@pytest.mark.parametrize("writes", [1, 3], ids=["after bronze", "after the index"])
+def test_each_distinct_workbook_is_loaded_once(spark, tmp_path, stop_at_write, writes):
     one, two = workbook_of([sale(1)]), workbook_of([sale(2), sale(2)])
     mismatched, earlier = workbook_of([sale(3, till=4)]), datetime(2024, 6, 1)
     landing, output_dir = tmp_path / "in", tmp_path / "out"
@@ -113,7 +114,7 @@ def test_each_distinct_workbook_is_loaded_once(spark, tmp_path, stop_at_write):
     uploads.stream_workbook_ingest(spark, data_dir, str(output_dir))
 
     land(landing, "bronze_workbooks", [upload(5, one, uploaded_at=earlier), upload(6, two)])
-    stop_at_write(1)
+    stop_at_write(writes)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         uploads.stream_workbook_ingest(spark, data_dir, str(output_dir))
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.joins import broadcast_if_small, matching
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans.bronze import ORIGIN, TRANSACTIONS_TABLE, is_transaction_upload
 from tillroll.scratch import Scratch
 from tillroll.session import job_folder, subfolder
 from tillroll.sinks.batches import BatchTable
+from tillroll.sinks.key_index import KeyIndex
 from tillroll.sources import workbooks
 from tillroll.sources.tables import stream_uploads
 from tillroll.streaming.runner import run_batches
@@ -28,12 +29,15 @@ _BRONZE_ROW = {**ORIGIN, **schemas.TRANSACTION}
 class WorkbookLoader:
     """A bronze table that takes in each distinct file once, with a ledger of all uploads.
 
-    A file is known by its source and the digest of its bytes, whatever its name.
+    A file is known by its source and the digest of its bytes, whatever its name. An index of the
+    known files spares each batch a shuffle of the ledger.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._entries = BatchTable(spark, subfolder(folder, "upload_ledger"), _LEDGER_ENTRY)
         self._bronze = BatchTable(spark, subfolder(folder, TRANSACTIONS_TABLE), _BRONZE_ROW)
+        keys = {name: _LEDGER_ENTRY[name] for name in _FILE}
+        self._known = KeyIndex(spark, subfolder(folder, "known_files"), keys, _FILE)
 
     def apply(self, uploads: DataFrame, batch_id: int) -> None:
         """Enter a batch of uploads in the ledger, and unpack only the files that are new."""
@@ -50,9 +54,9 @@ class WorkbookLoader:
                 F.min("file_id").alias("file_id"),
             )
         )
-        known = matching(self._entries.rows(before=batch_id), files, _FILE)
-        new_ids = scratch.keep(files.join(known, _FILE, "left_anti").select("file_id"))
-        new_uploads = uploads.join(broadcast_if_small(new_ids), "file_id", "left_semi")
+        new = scratch.keep(files.join(self._known.matching(files, batch_id), _FILE, "left_anti"))
+        new_ids = broadcast_if_small(new.select("file_id"))
+        new_uploads = uploads.join(new_ids, "file_id", "left_semi")
         sheets = workbooks.with_header_check(scratch.keep(workbooks.read_sheets(new_uploads)))
         self._bronze.write(workbooks.typed_rows(sheets, schemas.TRANSACTION), batch_id)
 
@@ -61,6 +65,7 @@ class WorkbookLoader:
         sizes = landed.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
         entries = files.join(statuses, "file_id", "left").join(sizes, "file_id", "left")
         self._entries.write(entries.fillna({"rows_loaded": 0}), batch_id)
+        self._known.add(new, batch_id)
 
     def bronze_rows(self) -> DataFrame:
         """The typed rows of every accepted file."""
