@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated sentences, and correct ``n_chars``. A document goes if this leaves no word.
+    """Cut repeated passages, and correct ``n_chars``. A document goes if this leaves no word.
 
     Texts that were null or empty before, and rows without an id, stay as they are.
     """

@@ -39,6 +39,43 @@ def test_just_the_sentences_of_repeated_runs_go(spark, as_on_a_cluster):
     assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 
+def test_long_passages_go_wherever_they_begin_and_end(spark, as_on_a_cluster):
+    random, rows, expected = Random(4), [], []
+    for number in range(300):
+        source = prose(random, 40).split() if number % 5 else words(random, 200)
+        length = 51 + number % 30
+        start = random.randrange(len(source) - length)
+        before = "".join(f"a{number}x{at} " for at in range(random.randrange(1, 40)))
+        after = "".join(f"z{number}x{at} " for at in range(random.randrange(1, 40)))
+        pasted = f"{before}{' '.join(source[start : start + length])} {after}"
+        rows += [(number, " ".join(source)), (1000 + number, pasted)]
+        expected += [rows[-2], (1000 + number, before + after)]
+    cleaned = remove_repeated_sentences(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), expected)
+
+
+def test_without_sentence_ends_just_the_words_of_repeated_passages_go(spark, as_on_a_cluster):
+    random = Random(5)
+    pool = [f"{word}é" for word in words(random, 1500)]
+
+    def stretch() -> list[str]:
+        start, length = random.randrange(len(pool)), random.choice([1, 7, 30, 50, 51, 52, 120])
+        return pool[start : start + length] * random.choice([1, 1, 2, 1 + 70 // length])
+
+    corpus = [[*stretch(), *stretch(), f"own{number}", *stretch()] for number in range(150)]
+    seen, expected = set(), []
+    for own in corpus:
+        removed = set()
+        for first in range(len(own) - 50):
+            if (passage := tuple(own[first : first + 51])) in seen:
+                removed.update(range(first, first + 51))
+            seen.add(passage)
+        expected.append("".join(f"{word} " for at, word in enumerate(own) if at not in removed))
+    rows = [(number, "".join(f"{word} " for word in own)) for number, own in enumerate(corpus)]
+    cleaned = remove_repeated_sentences(documents(spark, reversed(rows)))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(expected))
+
+
 def test_spans_count_code_points_and_other_rows_and_columns_stay(spark):
     passage = "Où est-il? Dit “moi” (vite!) Fin"
     copies = [(50, passage), (51, f"Été.\n{passage.replace(' ', '  ')}\n\nSuite."), (None, passage)]

@@ -121,7 +121,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the sentences that repeat an earlier passage, and what was cut."""
+    """Every document without the text that repeats an earlier passage, and what was cut."""
     cleaned = sentence_dedup.remove_repeated_sentences(id_and_text(read_documents(spark, data_dir)))
     removed = F.aggregate(
         "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start

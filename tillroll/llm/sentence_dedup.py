@@ -4,6 +4,11 @@ A span slides over the sentences of every document. Its hashes are joined across
 the sentences under any occurrence but the first are cut out. Only hashes and positions are
 shuffled to find them. A span in a third of all documents is counted by partial aggregation, and
 its join with the stored first occurrences is split by adaptive execution.
+
+A long passage may begin and end inside sentences, so a window of words slides over the text too.
+Its seed is the least hash of the shorter windows in it, and neighbours with one seed form a block.
+Equal windows have equal seeds. So blocks are compared whole, and single windows only where blocks
+share a seed but differ. That finds every repeated window without shuffling a row for every word.
 """
 
 from collections.abc import Iterator
@@ -14,8 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import ODD, bounds_of, mix, occurrence_numbers, owners, ranges, run_starts
-from tillroll.llm.corpus import id_and_text, one_row_per_id, unused_name
+from tillroll.llm.arrays import (
+    ODD,
+    bounds_of,
+    from_lists,
+    mix,
+    occurrence_numbers,
+    owners,
+    ranges,
+    run_starts,
+)
+from tillroll.llm.corpus import id_and_text, one_row_per_id, unused_name, with_ids
 from tillroll.llm.tasks import text_slices
 from tillroll.llm.words import Hashes, TextBytes, Words
 from tillroll.schemas import quoted
@@ -24,19 +38,22 @@ from tillroll.scratch import Scratch, stored
 _STOPS = np.frombuffer(b".!?", np.uint8)
 _CLOSERS = np.frombuffer(b"\"')]", np.uint8)
 _SPANS = "doc_id long, span long, check int, start int, end int, echo boolean"
+_WINDOWS = "doc_id long, span long, seed long, start int, end int, echo boolean"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are too long to recur by chance.
+    """Which runs of sentences, and of words, are too long to recur by chance.
 
     A run needs ``sentences`` sentences and ``min_words`` words. Long sentences are evidence
-    enough, so a run of ``ample_words`` words counts with fewer.
+    enough, so a run of ``ample_words`` words counts with fewer. A passage of ``passage_words``
+    words counts wherever its sentences begin and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     ample_words: int = 30
+    passage_words: int = 51
 
     def shortest_runs(self, lengths: np.ndarray) -> np.ndarray:
         """For each sentence, the end of the shortest run from it; beyond all if there is none."""
@@ -52,16 +69,10 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     The first occurrence is that in the smallest ``doc_id``, and there the earliest. Ids must not
     repeat; rows without one are left out.
     """
+    docs = id_and_text(docs).dropna(subset="doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        spans = scratch.keep(_hashed_spans(id_and_text(docs).dropna(subset="doc_id"), rule))
-        fresh = spans.where(~F.col("echo"))
-        firsts = scratch.keep(
-            fresh.groupBy("span", "check")
-            .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("documents"))
-            .where(F.col("documents") > 1)
-        )
-        copies = fresh.join(firsts, ["span", "check"]).where(F.col("doc_id") > F.col("first_doc"))
-        repeats = copies.select(*spans.columns).union(spans.where("echo"))
+        runs = _repeats(scratch.keep(_hashed_spans(docs, rule)), ["span", "check"], scratch)
+        repeats = runs.union(_repeated_passages(docs, rule.passage_words, scratch))
         listed = F.array_sort(F.collect_list(F.struct("start", "end")))
         return stored(repeats.groupBy("doc_id").agg(listed.alias("spans")))
 
@@ -74,8 +85,9 @@ def remove_repeated_sentences(
     A sentence goes if it lies in a run that meets the rule and that began earlier, in a document
     with a smaller id or in the same one. Sentences end at a line break, or at a word that ends in
     a full stop, question or exclamation mark; the white space between words does not matter. A
-    removed span is a ``start`` and ``end`` in code points of the original text, from 0, and takes
-    the white space after its last sentence with it.
+    word also goes if it lies in a passage of the rule's length that began earlier; the rest of its
+    sentence then stays. A removed span is a ``start`` and ``end`` in code points of the original
+    text, from 0, and takes the white space after its last word with it.
 
     Null and empty texts, and rows without an id, stay as they are. Rows that share an id are one
     document with the greatest of their texts. A column named like that of the spans is replaced,
@@ -96,6 +108,110 @@ def remove_repeated_sentences(
     )
 
 
+def _repeats(spans: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
+    """The places of the echoes, and of the spans that a document with a smaller id has too."""
+    fresh = spans.where(~F.col("echo"))
+    firsts = scratch.keep(
+        fresh.groupBy(*keys)
+        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("documents"))
+        .where(F.col("documents") > 1)
+    )
+    copies = fresh.join(firsts, keys).where(F.col("doc_id") > F.col("first_doc"))
+    return copies.select(*spans.columns).union(spans.where("echo")).select("doc_id", "start", "end")
+
+
+def _repeated_passages(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """Places that together cover just the windows of ``width`` words that occurred before."""
+
+    def all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            windows = _Windows(rows, width)
+            yield from (windows.blocks(), windows.echoes())
+
+    def listed_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_Windows(rows, width).of_blocks(rows["starts"]) for rows in text_slices(batches))
+
+    keys = ["span", "seed"]
+    found = scratch.keep(docs.mapInArrow(all_blocks, _WINDOWS))
+    blocks, echoes = found.where(~F.col("echo")), found.where("echo")
+    shared, varied = (F.min(name) != F.max(name) for name in ("doc_id", "span"))
+    seeds = blocks.groupBy("seed").agg(shared.alias("shared"), varied.alias("varied"))
+    blocks = scratch.keep(blocks.join(scratch.keep(seeds.where("shared")), "seed"))
+    unsettled = scratch.keep(
+        blocks.where("varied")
+        .groupBy(*keys)
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .select("first.*")
+        .groupBy("doc_id")
+        .agg(F.collect_list("start").alias("starts"))
+    )
+    texts = with_ids(docs, unsettled).join(unsettled, "doc_id")
+    windows = scratch.keep(texts.mapInArrow(listed_windows, _WINDOWS))
+    copies = _repeats(blocks, keys, scratch).union(_repeats(windows, keys, scratch))
+    return copies.union(echoes.select(*copies.columns))
+
+
+class _Windows:
+    """Every ``width`` consecutive words of a batch of documents, in blocks that share a seed."""
+
+    def __init__(self, rows: pa.RecordBatch, width: int) -> None:
+        joined = TextBytes(rows["text"])
+        words = joined.words()
+        windows, firsts = words.windows(width), words.window_starts(width)
+        self.ids, self.hashes, self.text = rows["doc_id"], windows.values, owners(windows.bounds)
+        places, origin = np.append(words.starts, len(joined.data)), joined.bounds[self.text]
+        self.starts = places[firsts] - origin
+        self.ends = np.minimum(places[firsts + width], joined.bounds[self.text + 1] - 1) - origin
+        self.echo = occurrence_numbers(windows.per_text()) > 0
+
+        # Shorter seeds give fewer blocks, but more that share one by chance. No result changes.
+        seed_words = 1 + 2 * width // 5
+        shorter, reach = words.windows(seed_words), width - seed_words + 1
+        least = shorter.values.copy()
+        for step in range(1, reach):
+            np.minimum(least[:-step], shorter.values[step:], out=least[:-step])
+        self.seeds = least[shorter.window_starts(reach)]
+        self.bounds = self._runs_of(self.seeds)
+
+    def blocks(self) -> pa.RecordBatch:
+        """The blocks, each with a hash of all its words."""
+        hashes = Hashes(self.hashes, self.bounds).folded()
+        return self._rows(self.bounds[:-1], self.bounds[1:] - 1, hashes)
+
+    def echoes(self) -> pa.RecordBatch:
+        """The runs of windows that occur earlier in their own document."""
+        bounds = self._runs_of(self.echo)
+        chosen = np.flatnonzero(self.echo[bounds[:-1]])
+        firsts, lasts = bounds[chosen], bounds[chosen + 1] - 1
+        return self._rows(firsts, lasts, self.hashes[firsts], echo=True)
+
+    def of_blocks(self, starts: pa.ListArray) -> pa.RecordBatch:
+        """The windows, but for echoes, of the blocks that begin at these bytes of each text."""
+        places, bounds = from_lists(starts)
+        own = (self.text << 32 | self.starts)[self.bounds[:-1]]
+        listed = np.zeros(len(own), bool)
+        listed[np.searchsorted(own, owners(bounds) << 32 | places)] = True
+        chosen = np.flatnonzero(listed[owners(self.bounds)] & ~self.echo)
+        return self._rows(chosen, chosen, self.hashes[chosen])
+
+    def _runs_of(self, values: np.ndarray) -> np.ndarray:
+        return np.append(np.flatnonzero(run_starts(values) | run_starts(self.text)), len(values))
+
+    def _rows(
+        self, firsts: np.ndarray, lasts: np.ndarray, hashes: np.ndarray, echo: bool = False
+    ) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "doc_id": self.ids.take(self.text[firsts]),
+                "span": hashes.view(np.int64),
+                "seed": self.seeds[firsts].view(np.int64),
+                "start": self.starts[firsts].astype(np.int32),
+                "end": self.ends[lasts].astype(np.int32),
+                "echo": np.full(len(firsts), echo),
+            }
+        )
+
+
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The hashed sentences, each with its text's bytes up to the next, and their word counts."""
     joined = TextBytes(texts)
