@@ -115,6 +115,24 @@ def test_the_machine_learns_what_only_pairs_of_terms_tell(spark):
     assert len(odd) == len(odd_rows()) and all(0 <= row.score <= 1 for row in odd)
 
 
+def test_the_machine_learns_pairs_of_rare_terms_that_are_neutral_alone(spark):
+    # Each of the four words is in one text of twenty, so that 300 other words are commoner.
+    # Half of its texts are toxic, as are half of all texts.
+    random = Random(13)
+    pairs = [(["pest", "elfs"], 1), (["pest", "crop"], 0)]
+    pairs += [(["stew", "elfs"], 0), (["stew", "crop"], 1)]
+    cases = [*pairs, *[(["snag", "grub"], 1), (["calm", "glad"], 0)] * 18] * 200
+    fillers = ([*random.sample(VOCABULARY[:300], 25), *words(random, 5)] for _ in cases)
+    texts = [" ".join(pair * 3 + filler) for (pair, _), filler in zip(cases, fillers, strict=True)]
+    docs = documents(spark, enumerate(texts))
+    labels = [(number, case[1]) for number, case in enumerate(cases[:6000])]
+    model = toxicity.fit_machine(docs, frame(spark, labels, LABEL))
+    unseen = toxicity.score_toxicity(docs, model).where("doc_id >= 6000 AND doc_id % 40 < 4")
+    assert np.mean([row.predicted == cases[row.doc_id][1] for row in unseen.collect()]) >= 0.97
+    held = buckets(TextBytes(pa.array(texts[:6000])).terms().values, 20)
+    assert np.array_equal(model.terms, np.unique(held))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "words"), (2, None)])
     model = toxicity.fit_machine(docs, frame(spark, [], LABEL))

@@ -5,11 +5,13 @@ product of theirs to the score. So the model can learn that an insult is toxic t
 mention of a group, where each is harmless alone.
 
 Terms are the words of a text and their first bytes, which stand in for stems. Spark counts them
-over all labelled documents to choose the vocabulary. The machine is fitted on a bounded sample.
+over all labelled documents to see how much each tells alone. The machine is fitted on a bounded
+sample, and has a weight and factors for every term in it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import as_lists, buckets, from_lists, owners, ranges
+from tillroll.llm.arrays import as_lists, bounds_of, buckets, from_lists, owners, ranges, row_sums
 from tillroll.llm.corpus import id_and_text, with_ids
 from tillroll.llm.tasks import sum_over_tasks, text_column, text_slices
 from tillroll.llm.words import TextBytes
@@ -37,14 +39,11 @@ _LENGTH_PRIOR = 50
 class Training:
     """The size of the machine and of its training.
 
-    The vocabulary is the ``telling_terms`` most associated with the label and the ``common_terms``
-    most frequent, which may matter in pairs only. ``max_examples`` bounds the labelled documents,
-    picked by a hash of their ids, that are collected to fit the machine.
+    ``max_examples`` bounds the labelled documents, picked by a hash of their ids, that are
+    collected to fit the machine.
     """
 
     max_examples: int = 20_000
-    telling_terms: int = 1024
-    common_terms: int = 256
     factors: int = 8
     steps: int = 1200
     batch: int = 256
@@ -67,17 +66,23 @@ class FactorizationMachine:
         """The probability that a text is toxic. A null or empty text gets that of the bias."""
 
         def predict(texts: pa.Array) -> dict[str, np.ndarray]:
-            rows, columns, values = _features(texts, self.terms)
-            dense = np.zeros((len(texts), len(self.terms)))
-            dense[rows, columns] = values
-            return {"score": self.probabilities(dense)}
+            found, values, bounds = _features(texts)
+            columns = _positions(self.terms)[found]
+            known = columns >= 0
+            rows = columns[known], values[known], bounds_of(row_sums(known, bounds))
+            return {"score": self.forward(*rows)[0]}
 
         return text_column(predict, "score double", text, _SLICE_ROWS)["score"]
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The output for dense rows. The sum over all pairs of terms takes linear time."""
-        pairs = ((features @ self.factors) ** 2).sum(1) - features**2 @ (self.factors**2).sum(1)
-        return 0.5 + 0.5 * np.tanh((self.bias + features @ self.weights + pairs / 2) / 2)
+    def forward(
+        self, columns: np.ndarray, values: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each sparse row, and its summed factors. Pairs take linear time."""
+        factors = self.factors.take(columns, 0)
+        sums = np.array([values[start:end] @ factors[start:end] for start, end in pairwise(bounds)])
+        squares = np.einsum("ij,ij->i", factors, factors)
+        alone = row_sums(values * (self.weights.take(columns) - values * squares / 2), bounds)
+        return 0.5 + 0.5 * np.tanh((self.bias + alone + (sums**2).sum(1) / 2) / 2), sums
 
 
 def fit_machine(
@@ -101,12 +106,11 @@ def fit_machine(
             _document_frequencies(with_ids(docs, known.where(F.col("toxic") == label)))
             for label in (False, True)
         )
-        terms, spread = _vocabulary(clean, toxic, training)
         draw = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"]
         sample = scratch.keep(known.orderBy(*draw).limit(training.max_examples))
-        examples = _sparse_rows(with_ids(docs, sample), terms).join(sample, "doc_id")
+        examples = _sparse_rows(with_ids(docs, sample)).join(sample, "doc_id")
         examples = examples.orderBy(*draw, "columns").limit(training.max_examples).toArrow()
-    return _train(terms, spread, examples, training)
+    return _train(_spreads(clean, toxic), examples, training)
 
 
 def score_toxicity(
@@ -140,14 +144,26 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), buckets(np.concatenate(hashes), _TERM_BITS), words.counts
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values of a sparse matrix: counts over the root of the text's length."""
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms, values and bounds of sparse rows: counts over the root of the text's length."""
     rows, found, lengths = _terms(texts)
-    wanted = np.isin(found, terms, kind="table")
-    cells, counts = np.unique(rows[wanted] << _TERM_BITS | found[wanted], return_counts=True)
+    cells, counts = np.unique(rows << _TERM_BITS | found, return_counts=True)
     rows, found = np.divmod(cells, 2**_TERM_BITS)
     values = np.tanh(counts / np.sqrt(lengths[rows] + _LENGTH_PRIOR))
-    return rows, np.searchsorted(terms, found), values
+    return found, values, np.searchsorted(rows, np.arange(len(texts) + 1))
+
+
+def _distinct(terms: np.ndarray) -> np.ndarray:
+    held = np.zeros(2**_TERM_BITS, bool)
+    held[terms] = True
+    return np.flatnonzero(held)
+
+
+def _positions(terms: np.ndarray) -> np.ndarray:
+    """For every bucket, its place among the terms, or -1."""
+    places = np.full(2**_TERM_BITS, -1, np.int32)
+    places[terms] = np.arange(len(terms))
+    return places
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -163,15 +179,13 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
     return sum_over_tasks(docs.select("text"), _count_documents, 2**_TERM_BITS, np.int64)
 
 
-def _vocabulary(
-    clean: np.ndarray, toxic: np.ndarray, training: Training
-) -> tuple[np.ndarray, np.ndarray]:
-    """Choose terms by a G-test, and the spread that each weight has before training.
+def _spreads(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The spread that each bucket's weight has before training, trusted as far as a G-test goes.
 
     The spread follows the term's log ratio of frequencies (Wang and Manning, 2012). It keeps the
     few examples of a small sample from being explained by whatever else they happen to contain.
     """
-    seen = np.flatnonzero(clean + toxic > 1)
+    seen, spread = np.flatnonzero(clean + toxic > 1), np.full(len(clean), 0.02, np.float32)
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     clean, toxic = clean[seen], toxic[seen]
     total = clean + toxic
@@ -179,20 +193,16 @@ def _vocabulary(
         count * np.log(np.maximum(count, 1) / (total * expected))
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
-    chosen = np.union1d(
-        np.argsort(-surprise, kind="stable")[: training.telling_terms],
-        np.argsort(-total, kind="stable")[: training.common_terms],
-    )
     ratio = np.log((toxic / share + 4) / (clean / (1 - share) + 4))
     trust = surprise**2 / (surprise**2 + np.log(len(seen) + 2) ** 2)
-    return seen[chosen], (np.abs(ratio) * trust + 0.02)[chosen]
+    spread[seen] += np.abs(ratio) * trust
+    return spread
 
 
-def _sparse_rows(docs: DataFrame, terms: np.ndarray) -> DataFrame:
+def _sparse_rows(docs: DataFrame) -> DataFrame:
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, columns, values = _features(batch["text"], terms)
-            bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+            columns, values, bounds = _features(batch["text"])
             lists = {"columns": columns.astype(np.int32), "values": values.astype(np.float32)}
             lists = {name: as_lists(part, bounds) for name, part in lists.items()}
             yield pa.record_batch({"doc_id": batch["doc_id"], **lists})
@@ -200,15 +210,19 @@ def _sparse_rows(docs: DataFrame, terms: np.ndarray) -> DataFrame:
     return docs.mapInArrow(vectorize, "doc_id long, columns array<int>, values array<float>")
 
 
-def _train(
-    terms: np.ndarray, spread: np.ndarray, examples: pa.Table, training: Training
-) -> FactorizationMachine:
-    """Minimize the penalized logistic loss with Adam."""
+def _train(spread: np.ndarray, examples: pa.Table, training: Training) -> FactorizationMachine:
+    """Minimize the penalized logistic loss with Adam.
+
+    A step moves only the terms of its batch, so the examples that hold a term share its penalty.
+    """
     if not len(examples):
-        return FactorizationMachine(terms[:0], np.array([-9.0]), np.zeros(0), np.zeros((0, 1)))
-    columns, bounds = from_lists(examples["columns"].combine_chunks())
+        return FactorizationMachine(np.arange(0), np.array([-9.0]), np.zeros(0), np.zeros((0, 1)))
+    found, bounds = from_lists(examples["columns"].combine_chunks())
     values, _ = from_lists(examples["values"].combine_chunks())
     labels, lengths = examples["toxic"].to_numpy(), np.diff(bounds)
+    terms = _distinct(found)
+    places, spread, holders = _positions(terms), spread[terms], np.zeros(len(terms), np.int64)
+    np.add.at(holders, places[found], 1)
     random = np.random.default_rng(training.seed)
     model = FactorizationMachine(
         terms,
@@ -220,21 +234,31 @@ def _train(
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in parts]
     for step in range(1, training.steps + 1):
         chosen = random.integers(len(labels), size=training.batch)
-        cells = ranges(bounds[chosen], lengths[chosen])
-        features = np.zeros((len(chosen), len(terms)), np.float32)
-        features[np.repeat(np.arange(len(chosen)), lengths[chosen]), columns[cells]] = values[cells]
-        errors = (model.probabilities(features) - labels[chosen]) / len(chosen)
-        by_pairs = features.T @ (errors[:, None] * (features @ model.factors))
-        by_pairs -= (errors @ features**2)[:, None] * model.factors
-        slopes = (
-            errors.sum(),
-            errors @ features + training.weight_penalty / len(labels) * model.weights / spread**2,
-            by_pairs + training.factor_penalty / len(labels) * model.factors,
+        sizes = lengths[chosen]
+        cells = ranges(bounds[chosen], sizes)
+        columns, inputs = places.take(found.take(cells)), values.take(cells)
+        chances, sums = model.forward(columns, inputs, bounds_of(sizes))
+        errors = (chances - labels[chosen]) / len(chosen)
+        used = _distinct(columns)
+        slots, pulls = _positions(used).take(columns).astype(np.intp), errors.repeat(sizes) * inputs
+        share = (np.bincount(slots) / holders[used] / len(chosen)).astype(np.float32)
+        by_pairs = np.empty((len(used), training.factors), np.float32)
+        for slope, own in zip(by_pairs.T, sums.T, strict=True):
+            slope[:] = np.bincount(slots, pulls * own.repeat(sizes))
+        decay = training.factor_penalty * share - np.bincount(slots, pulls * inputs)
+        by_pairs += decay.astype(np.float32)[:, None] * model.factors.take(used, 0)
+        shrinking = training.weight_penalty * share * model.weights[used] / spread[used] ** 2
+        updates = (
+            ([0], errors.sum(), 1),
+            (used, np.bincount(slots, pulls) + shrinking, spread[used]),
+            (used, by_pairs, 0.2),
         )
         rate = training.rate * (1 - (step - 1) / training.steps)
-        for part, slope, (mean, square), pace in zip(parts, slopes, moments, (1, spread, 0.2)):
+        for part, (means, squares), (rows, slope, pace) in zip(parts, moments, updates):
+            mean, square = means.take(rows, 0), squares.take(rows, 0)
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
+            means[rows], squares[rows] = mean, square
             scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-            part -= rate * pace * mean / (1 - 0.9**step) / scale
+            part[rows] = part.take(rows, 0) - rate * pace / (1 - 0.9**step) * mean / scale
     return model
