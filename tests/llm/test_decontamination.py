@@ -63,18 +63,40 @@ def test_a_loose_rewording_counts_only_with_its_answer(spark):
     assert_same_rows(found.drop("cosine"), [(0, 9, 0.6, True)])
 
 
+def test_a_short_question_is_searched_with_its_long_answer(spark):
+    random = Random(7)
+    item = random.sample(VOCABULARY[12:], 47)
+    reworded = ["other" if at % 6 == 3 else word for at, word in enumerate(item)]
+    texts = [within_a_text(random, passage) for passage in (item, reworded, item[:7])]
+    rows = [(9, " ".join(item[:7]), " ".join(item[7:]))]
+    benchmark = frame(spark, rows, ITEM | {"answer": "string"})
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark)
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 9), (1, 9)])
+
+
+def test_items_of_few_terms_are_found_only_as_a_whole(spark):
+    # The questions and answers are made up for the test.
+    items = [(1, "Who rules Zork?", "Ely"), (2, "red fox", None), (3, "蓝山上的古城叫什么名字。", "")]
+    texts = ["Quiz: WHO rules  Zork? Answer: Ely.", "Red fox!", "他问蓝山上的古城叫什么名字然后走了"]
+    texts += ["Who rules Zork? Elyas.", "Ely", "a tired fox, red foxes", "蓝山上的古城", None]
+    benchmark = frame(spark, items, ITEM | {"answer": "string"})
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark)
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 1), (1, 2), (2, 3)])
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = odd_rows()
     repeated = dict(rows)[-5]
     items = [(1, None), (2, ""), (3, "one"), (5, repeated), (4, repeated), (4, repeated)]
     flagged = flag_contaminated(documents(spark, rows), frame(spark, items, ITEM))
-    expected = [(key, True, 2, 4) if key == -5 else (key, False, 0, None) for key, _ in rows]
+    leaks = {-5: (True, 2, 4), 3: (True, 1, 3), 4: (True, 1, 3)}
+    expected = [(key, *leaks.get(key, (False, 0, None))) for key, _ in rows]
     assert_same_rows(flagged.select("doc_id", "contaminated", "n_items", "item_id"), expected)
 
 
 @pytest.mark.parametrize(
     ("rows", "items"),
-    [([], [(1, "a b c d e f g h")]), ([(1, "a b")], []), ([(1, "a b")], [(1, "a b")])],
+    [([], [(1, "a b c d e f g h")]), ([(1, "a b")], []), ([(1, "a b")], [(1, "b a")])],
     ids=["no documents", "no items", "only short items"],
 )
 def test_nothing_is_flagged_where_there_is_nothing_to_find(spark, rows, items):

@@ -5,17 +5,20 @@ pairs. A randomized SVD of all these passages gives a latent space (Halko, Marti
 2011; its last step is the Nystrom one, which needs no further pass). Passages with a high cosine to
 an item in that space are candidates. A candidate is confirmed by the longest common subsequence of
 words, by the item's answer if the wording has drifted, or by a long quotation from the item.
+A short question is searched together with its answer, and also as an exact copy.
 
 The benchmark is the query set and is sent to the tasks in blocks of bounded size. For each block
 the corpus is scanned, never shuffled, so no hot source or passage can unbalance the work.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import bounds_of, buckets, gather_sums, owners, ranges, row_sums
 from tillroll.llm.corpus import id_and_text, without_ids
 from tillroll.llm.tasks import sum_over_tasks, text_slices
-from tillroll.llm.words import Hashes, lower_terms
+from tillroll.llm.words import Hashes, TextBytes, lower_terms
 from tillroll.scratch import stored
 
 PASSAGE_WORDS = 16
@@ -33,7 +36,11 @@ BLOCK_CHARACTERS = 2**18
 _TERM_BITS = 19
 _OVERSAMPLING = 8
 _CLOSING_WORDS = 3
+# So many bytes, of a label or of other choices, may stand between a short question and its answer.
+_ANSWER_GAP = 256
 _SLICE_BYTES = 2**18
+# How the Unicode names of the characters begin that are written without spaces between words.
+_UNSPACED = tuple("CJK HIRAGANA KATAKANA FULLWIDTH HALFWIDTH THAI LAO KHMER MYANMAR TIBET".split())
 _MATCH = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -53,7 +60,8 @@ class Search:
     ``rank`` and ``passes`` shape the SVD; each pass after the first is a power iteration. A
     candidate of ``min_cosine`` is confirmed if the text around it holds ``copied_share`` of the
     item's words in order, or ``reworded_share`` of them and the answer, or ``quoted_words`` of them
-    in a row. Items of fewer than ``min_item_words`` words occur by chance and confirm nothing.
+    in a row. A text of fewer than ``min_item_words`` words is lengthened by its answer. If it is
+    still that short, parts of it occur by chance, and only a copy of the whole counts.
     """
 
     rank: int = 128
@@ -73,6 +81,8 @@ def benchmark_matches(
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and perhaps an ``answer``. Where that is
     absent or empty, the item's last three words stand in for it. Case and punctuation are ignored.
+    The exact copy of a short item has a cosine of 1.
+
     Null and empty texts match nothing. Rows with null or repeated ids, in either table, are
     searched like any other. Further columns are ignored, and an empty table gives no rows.
     """
@@ -93,6 +103,7 @@ def benchmark_matches(
         index = _Index(chosen.dropna(subset="text").distinct().toArrow(), idf, search)
         if len(index.window_items):
             index.fit(docs.select("text"), passages)
+        if index.item_ids:
             found.append(_search(docs, index))
     return reduce(DataFrame.union, found[1:] or found)
 
@@ -192,16 +203,58 @@ class _Vectors:
         total[columns] += gather_sums(self.times(weighted) * self.scale, rows, bounds_of(counts))
 
 
+class _ShortItems:
+    """Items to be found word for word, with their answer, if they have one, close by."""
+
+    def __init__(self, items: pa.Table, numbers: np.ndarray) -> None:
+        texts, answers = (
+            [_pattern(text) for text in _bare(items[name].combine_chunks().take(numbers))]
+            for name in ("text", "answer")
+        )
+        self.wanted: dict[bytes, list[tuple[int, bytes]]] = {}
+        for number, text, answer in zip(numbers.tolist(), texts, answers, strict=True):
+            self.wanted.setdefault(text, []).append((number, answer))
+        joined = TextBytes(pa.array(self.wanted, pa.binary()))
+        starts, self.lengths = joined.bounds[:-1], np.diff(joined.bounds) - 1
+        self.head = min(8, self.lengths.min())
+        self.heads = joined.hash(starts, starts + self.head)
+        self.hashes = joined.hash(starts, starts + self.lengths)
+
+    def copies(self, texts: pa.Array) -> Iterator[tuple[int, int]]:
+        """The row and the item of every copy. Places are sifted by their first bytes."""
+        joined = TextBytes(_bare(texts))
+        places = np.arange(len(joined.data))
+        heads = joined.hash(places, places + self.head)
+        likely = np.isin(buckets(heads, _TERM_BITS), buckets(self.heads, _TERM_BITS), kind="table")
+        places, heads = places[likely], heads[likely]
+        for length in np.unique(self.lengths):
+            own = self.lengths == length
+            starts = places[np.isin(heads, self.heads[own]) & (places + length < len(joined.data))]
+            starts = starts[np.isin(joined.hash(starts, starts + length), self.hashes[own])]
+            rows = np.searchsorted(joined.bounds, starts, "right") - 1
+            for start, row in zip(starts.tolist(), rows.tolist(), strict=True):
+                for item, answer in self.wanted.get(joined.raw[start : start + length], ()):
+                    room, (first, end) = _ANSWER_GAP + len(answer), joined.bounds[row : row + 2]
+                    around = slice(max(start - room, first), min(start + length + room, end))
+                    if answer in joined.raw[around]:
+                        yield row, item
+
+
 class _Index:
     """A block of items, with their overlapping passages in a latent space."""
 
     def __init__(self, items: pa.Table, idf: np.ndarray, search: Search) -> None:
         items = items.sort_by([(name, "ascending") for name in items.column_names])
         lengths = lower_terms(items["text"].combine_chunks()).counts
-        items = items.filter(lengths >= max(search.min_item_words, 1))
+        items, lengths = items.filter(lengths > 0), lengths[lengths > 0]
         self.item_ids, self.idf, self.search = items["item_id"].to_pylist(), idf, search
-        self.words = lower_terms(items["text"].combine_chunks())
-        self.answers = lower_terms(items["answer"].combine_chunks())
+        texts, answers = (items[name].combine_chunks() for name in ("text", "answer"))
+        self.answers, self.is_short = lower_terms(answers), lengths < search.min_item_words
+        whole = pc.binary_join_element_wise(texts, answers, pa.scalar(" ", texts.type))
+        whole = pc.if_else(lengths + self.answers.counts >= search.min_item_words, whole, None)
+        self.words = lower_terms(pc.if_else(self.is_short, whole, texts))
+        short = np.flatnonzero(self.is_short)
+        self.short_items = _ShortItems(items, short) if len(short) else None
         self.windows = _Passages.cut(self.words, 2 * PASSAGE_WORDS)
         self.window_items = self.windows.text
         self.terms = np.unique(self.windows.terms)
@@ -235,8 +288,19 @@ class _Index:
         self.queries = (latent / np.maximum((latent**2).sum(1, keepdims=True), 1e-9)).T.copy()
 
     def matches(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The best match for each row and item."""
+        best = self._confirmed(rows["text"]) if len(self.window_items) else {}
+        if self.short_items:
+            best |= dict.fromkeys(self.short_items.copies(rows["text"]), (1.0, True, 1.0))
+        pairs = [
+            (rows["doc_id"][row].as_py(), self.item_ids[item], cosine, share, answered)
+            for (row, item), (share, answered, cosine) in best.items()
+        ]
+        return pa.RecordBatch.from_struct_array(pa.array(pairs, pa.struct(_MATCH)))
+
+    def _confirmed(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, bool, float]]:
         """The best confirmed candidate for each row and item."""
-        words = lower_terms(rows["text"])
+        words = lower_terms(texts)
         passages = _Passages.cut(words, PASSAGE_WORDS)
         cosines = _Vectors(passages, self.idf, self.columns).times(self.basis) @ self.queries
         best: dict[tuple[int, int], tuple[float, bool, float]] = {}
@@ -248,11 +312,7 @@ class _Index:
             if verdict := self._confirm(text, origin, item):
                 found = (*verdict, min(float(cosines[passage, window]), 1.0))
                 best[row, item] = max(found, best.get((row, item), found))
-        pairs = [
-            (rows["doc_id"][row].as_py(), self.item_ids[item], cosine, share, answered)
-            for (row, item), (share, answered, cosine) in best.items()
-        ]
-        return pa.RecordBatch.from_struct_array(pa.array(pairs, pa.struct(_MATCH)))
+        return best
 
     def _confirm(self, text: np.ndarray, origin: int, item: int) -> tuple[float, bool] | None:
         """Check the words around the place where the item would begin, with room for insertions."""
@@ -265,12 +325,36 @@ class _Index:
         share = common_subsequence_length(wanted.tolist(), around.tolist()) / len(wanted)
         answer = answer if len(answer) else wanted[-_CLOSING_WORDS:]
         answered = _share_a_run(answer, around, len(answer))
-        needed = self.search.reworded_share if answered else self.search.copied_share
+        # The answer of a short item is already part of its share, and must not count twice.
+        backed = answered and not self.is_short[item]
+        needed = self.search.reworded_share if backed else self.search.copied_share
         if share >= needed or _share_a_run(wanted, around, self.search.quoted_words):
             return share, answered
         return None
 
 
+def _bare(texts: pa.Array) -> pa.Array:
+    """The bytes of each text's lower-cased terms, with one space between and around them."""
+    joined = TextBytes(pc.utf8_lower(texts))
+    terms = joined.terms()
+    sizes = terms.ends - terms.starts + 1
+    data, bounds = joined.data[ranges(terms.starts, sizes)], bounds_of(sizes)
+    data[bounds[1:] - 1] = ord(" ")
+    return pa.array([b" " + own.tobytes() for own in np.split(data, bounds[terms.bounds[1:-1]])])
+
+
+def _pattern(bare: pa.BinaryScalar) -> bytes:
+    """What a copy holds. In a script without spaces it may begin or end inside a term."""
+    terms = bare.as_py().decode().split(" ")[1:-1]
+    if not terms:
+        return b""
+    before, after = (
+        "" if any(unicodedata.name(sign, "").startswith(_UNSPACED) for sign in term) else " "
+        for term in (terms[0], terms[-1])
+    )
+    return f"{before}{' '.join(terms)}{after}".encode()
+
+
 def _share_a_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
     """Whether so many consecutive words of one sequence are also consecutive in the other."""
     both = Hashes(np.append(first, second), bounds_of([len(first), len(second)])).windows(length)
