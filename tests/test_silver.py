@@ -139,6 +139,17 @@ def test_silver_takes_one_shuffle_and_no_python(spark, small_tables):
     assert "Python" not in plan
 
 
+def test_a_large_catalog_does_not_make_silver_shuffle_the_feeds_twice(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", 200)
+    sales, products = [sale(1), sale(2, price=None)], map(product, [2, *range(50)])
+    data_dir = write_tables(tmp_path, txn_feed_a=sales, product_catalog=products)
+    silver = silver_from_feeds(spark, data_dir)
+    assert [row.revenue for row in silver.collect()] == [10, 10]
+    steps = plan_of(silver).partition("== Initial Plan ==")[0]
+    shuffles = [step for step in steps.splitlines() if "- Exchange hashpartitioning" in step]
+    assert sum("transaction_id" in step for step in shuffles) == 1
+
+
 def test_a_report_on_published_silver_reads_only_its_columns(spark, large_silver):
     plan = plan_of(top_ten_cities(spark, large_silver))
     assert "ReadSchema: struct<city:string,revenue:decimal(18,2)>" in plan

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, nan_to_null
 from tillroll.operators.joins import fits_broadcast, lookup_join, salted_join
-from tillroll.operators.selections import computed_once
 from tillroll.session import materialize
 
 _KEY = ["product_id"]
@@ -48,7 +47,8 @@ def _join_large_catalog(
 
     The catalog affects the other rows only by repeating them. For that they need just the ids
     that are listed more than once, which fit a broadcast long after the catalog has ceased to.
-    The split is fenced, so that both sides read one shuffle of whatever came before it.
+    All columns are fenced, so that both sides read one shuffle of whatever came before: a later
+    filter on revenue would otherwise sink into the priced side alone, and give it its own.
     """
     listings = standard.groupBy(*_KEY).agg(F.count("product_id").alias("_listings"))
     repeated = materialize(listings.where(F.col("_listings") > 1))
@@ -56,17 +56,17 @@ def _join_large_catalog(
         return salted_join(transactions, standard, _KEY, key_source=key_source)
 
     has_price = nan_to_null(F.col("price")).isNotNull()
-    split = computed_once(transactions.withColumn("_has_price", has_price), "_has_price")
+    split = transactions.select(F.inline(F.array(F.struct("*"))))
     priced = (
-        split.where("_has_price")
+        split.where(has_price)
         .join(F.broadcast(repeated), _KEY, "left")
         .withColumn("_listing", F.explode_outer(F.sequence(F.lit(1), "_listings")))
         .drop("_listings")
     )
     unpriced = salted_join(
-        split.where(~F.col("_has_price")), standard, _KEY, key_source=key_source.where(~has_price)
+        split.where(~has_price), standard, _KEY, key_source=key_source.where(~has_price)
     )
-    return unpriced.unionByName(priced, allowMissingColumns=True).drop("_has_price")
+    return unpriced.unionByName(priced, allowMissingColumns=True)
 
 
 def with_product_attributes(
