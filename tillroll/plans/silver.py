@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.digests import normalize_contact
 from tillroll.operators import cleaning
+from tillroll.operators.distinct import distinct_clustered
 from tillroll.operators.pricing import has_valid_revenue, with_backfilled_price, with_revenue
 from tillroll.operators.selections import marked_as_stored
 from tillroll.rules import DEFAULT_RULES, CleaningRules
@@ -35,7 +37,13 @@ def build_silver(
     The copies are removed before the cleaning, so rows that differ only in spelling stay apart.
     That is the only shuffle of all rows, as long as the catalog's repeated ids fit a broadcast.
     """
-    return clean_and_price(transactions.distinct(), catalog, rules, key_source=transactions)
+    return clean_and_price(without_copies(transactions), catalog, rules, key_source=transactions)
+
+
+def without_copies(transactions: DataFrame) -> DataFrame:
+    """Each raw row once, customer by customer, so that the digests of their contacts compress."""
+    require_columns(transactions.columns, REQUIRED_TRANSACTION_COLUMNS, "the transaction input")
+    return distinct_clustered(transactions, normalize_contact(F.col("email")))
 
 
 def clean_and_price(
