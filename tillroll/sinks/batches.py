@@ -17,7 +17,7 @@ from tillroll.operators.ordering import latest_per_key
 from tillroll.schemas import Layout, ddl, quoted
 from tillroll.scratch import Scratch
 from tillroll.session import subfolder
-from tillroll.sinks.folders import folder_exists, is_fully_written, names_in
+from tillroll.sinks.folders import COMPRESSION, folder_exists, is_fully_written, names_in
 from tillroll.sinks.warehouse import Warehouse
 
 DELETED = "is_deleted"
@@ -73,7 +73,7 @@ class BatchTable:
         rows = rows.select(*(F.col(quoted(name)).cast(kind) for name, kind in self._layout.items()))
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
-        rows.write.parquet(self._batch_folder(batch_id), "overwrite")
+        rows.write.parquet(self._batch_folder(batch_id), "overwrite", compression=COMPRESSION)
 
     def has(self, batch_id: int) -> bool:
         """Whether a write of this batch is complete."""

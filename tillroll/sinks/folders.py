@@ -9,6 +9,8 @@ from tillroll.session import subfolder
 
 # Formats without a transaction log, where only a marker file tells that a write is complete.
 FILE_FORMATS = ("parquet", "orc")
+# It halves hexadecimal digests, which Parquet's default codec cannot shorten.
+COMPRESSION = "zstd"
 
 
 def full_path(spark: SparkSession, folder: str) -> str:

@@ -5,7 +5,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sinks.folders import beside, locate, read_note, refuse_foreign_files, write_note
+from tillroll.sinks.folders import (
+    COMPRESSION,
+    beside,
+    locate,
+    read_note,
+    refuse_foreign_files,
+    write_note,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +46,7 @@ class Rewrite:
     ) -> None:
         """Store ``rows`` in place of the table, unless ``check`` raises on their copy."""
         refuse_foreign_files(self._spark, self.copy_folder, "parquet")
-        rows.write.parquet(self.copy_folder, "overwrite", list(partition_by))
+        rows.write.parquet(self.copy_folder, "overwrite", list(partition_by), COMPRESSION)
         copy = self._spark.read.schema(rows.schema).parquet(self.copy_folder)
         if check:
             check(copy)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.schemas import quoted
 from tillroll.session import new_run_folder, subfolder
 from tillroll.sinks.folders import (
+    COMPRESSION,
     FILE_FORMATS,
     folder_exists,
     full_path,
@@ -68,9 +69,10 @@ class Warehouse:
         catalog does not know, are no obstacle, and nor are those of another table format. A
         folder that holds other files is refused.
         """
+        writer = rows.write.format(self.table_format).mode("overwrite")
         if self.table_format in FILE_FORMATS:
             refuse_foreign_files(self.spark, self.path(name), *FILE_FORMATS)
-        writer = rows.write.format(self.table_format).mode("overwrite")
+            writer = writer.option("compression", COMPRESSION)
         if self._partitioning.get(name):
             writer = writer.partitionBy(*self._partitioning[name])
         writer.saveAsTable(self._qualified(name), path=self.path(name), overwriteSchema=True)
