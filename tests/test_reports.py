@@ -1,8 +1,11 @@
 """Reports and audits on rows small enough to work out by hand."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.builders import arrival, frame, product, sale, silver_row
 from tests.comparison import assert_same_rows, plan_of
 from tillroll import schemas
@@ -81,6 +84,22 @@ def test_the_cube_multiplies_customers_after_their_last_shuffle(spark):
     assert len(shuffles) == 1 and "email_masked" not in shuffles[0]
 
 
+def test_the_cube_counts_customers_exactly_without_a_key_for_each(spark):
+    days, labels = [None, "2023-01-09", "2023-05-09", "2024-05-09"], [None, "", "A"]
+    rows = [
+        silver_row(n, days[n % 4], category=labels[n % 3], sales_channel=labels[n % 5 % 3])
+        | {"email_masked": str(n * n % 23) if n % 11 else None}
+        for n in range(200)
+    ]
+    rows = silver(spark, *rows)
+    cube = rows.cube("year", "quarter", "category", "sales_channel")
+    expected = cube.agg(F.sum("revenue"), F.count("*"), F.count_distinct("email_masked"))
+    figures = figures_for_all_slicers(rows)
+    after_multiplying = plan_of(figures).partition("Generate explode")[0]
+    assert not re.search(r"keys=\[[^]]*email_masked", after_multiplying)
+    assert_same_rows(figures.drop("grouped_by"), expected)
+
+
 def test_a_default_day_is_suspect_but_a_busy_one_is_not(spark):
     january = [silver_row(day=f"2024-01-{day:02}") for day in range(1, 32)] * 2
     busy, default = [silver_row(day="2024-01-16")] * 8, [silver_row(day="2020-01-01")] * 5

@@ -3,7 +3,9 @@
 If silver has no sales channel, the pages leave out the panel or slicer for it.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate, permutations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,30 +117,52 @@ def figures_for_all_slicers(silver: DataFrame) -> DataFrame:
     """Revenue, transactions and exact unique customers for every subset of the slicers.
 
     ``cube`` with a distinct count would shuffle each customer sixteen times. Here a customer's
-    rows, reduced to one per cell, are brought together once and multiplied where they lie.
+    rows, reduced to one per cell, are brought together once, and marked where they count as a
+    customer. What is multiplied after that are plain sums, whose keys do not grow with customers.
     """
     slicers = [name for name in SLICERS if name in silver.columns]
     absent = {name: F.lit(None).cast("string") for name in SLICERS if name not in slicers}
     in_use = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(slicers)}
     names = F.concat_ws(",", *(F.when(used, name) for name, used in in_use.items()))
+    is_new_customer = (F.bit_get("first_in", "subset") == 1) & F.col("email_masked").isNotNull()
     figures = (
-        _cells(silver, *SLICERS, "email_masked")
-        .repartition("email_masked")
+        _with_first_cells(_cells(silver, *SLICERS, "email_masked"), slicers)
         .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(slicers) - 1))))
         .withColumns({name: F.when(used, F.col(name)) for name, used in in_use.items()} | absent)
-        .groupBy("subset", *SLICERS, "email_masked")
-        .agg(measures.total_revenue("revenue"), F.sum("rows").alias("rows"))
         .groupBy("subset", *SLICERS)
         .agg(
             measures.total_revenue(),
             F.sum("rows").alias("transaction_count"),
-            F.count("email_masked").alias("unique_customers"),
+            F.count_if(is_new_customer).alias("unique_customers"),
         )
     )
     grouped_by = F.when(F.col("subset") == 0, "all").otherwise(names).alias("grouped_by")
     return figures.select(grouped_by, *figures.drop("subset").columns)
 
 
+def _with_first_cells(cells: DataFrame, slicers: Sequence[str]) -> DataFrame:
+    """Set a bit of ``first_in`` for each subset in whose group a cell is its customer's first.
+
+    One sort serves all subsets that its order begins with, so six sorts serve sixteen subsets.
+    """
+
+    def served_by(order: Sequence[str]) -> list[int]:
+        return list(accumulate((1 << slicers.index(name) for name in order), initial=0))
+
+    left, before = set(range(2 ** len(slicers))), F.col("_before")
+    cells = cells.withColumn("first_in", F.lit(0))
+    while left:
+        order = max(permutations(slicers), key=lambda names: len(left & set(served_by(names))))
+        in_order = Window.partitionBy("email_masked").orderBy(*order, "rows")
+        equal = (before[name].eqNullSafe(F.col(name)) for name in order)
+        repeats = zip(served_by(order), accumulate(equal, and_, initial=before.isNotNull()))
+        bits = [F.when(seen, 0).otherwise(1 << bit) for bit, seen in repeats if bit in left]
+        cells = cells.withColumn("_before", F.lag(F.struct(*order)).over(in_order))
+        cells = cells.withColumn("first_in", sum(bits, F.col("first_in"))).drop("_before")
+        left -= set(served_by(order))
+    return cells
+
+
 def revenue_by_weekday(silver: DataFrame) -> DataFrame:
     """Per channel and payment method: a revenue column for each weekday and for undated rows."""
     days = [*(name.lower() for name in DAY_NAMES), "undated"]
