@@ -14,6 +14,9 @@ from tillroll.session import broadcast_limit, materialize, task_count
 _WORD_BYTES = 8
 # A hot key is cut into pieces of this fraction of an average task, so that they pack evenly.
 _PIECES_PER_TASK = 8
+# A bitmap gives each hash half a word, which lets 3% of other rows pass, until it holds 16 MB.
+_HASHES_PER_WORD = 2
+_MAX_BITMAP_WORDS = 2**21
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -112,6 +115,21 @@ def matching(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return history.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
 
 
+def candidate_rows(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> DataFrame:
+    """All rows whose hash is a ``hash`` of a stored or materialized table, and some others.
+
+    The rows are not shuffled, but held against a broadcast bitmap of bounded size. Rows with equal
+    hashes pass or go together. The fuller the bitmap is, the more of the others pass.
+    """
+    words = min(hashes.count() // _HASHES_PER_WORD + 1, _MAX_BITMAP_WORDS)
+    word, bit = F.shiftrightunsigned("_hash", 6) % words, F.expr("shiftleft(1L, int(_hash & 63))")
+    wanted = hashes.select(F.col("hash").alias("_hash"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    hashed = rows.withColumn("_hash", row_hash)
+    return hashed.join(F.broadcast(bitmap), is_set, "left_semi").drop("_hash")
+
+
 def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Give each event the other columns of its key's latest state on or before its ``day``.
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.incremental.upserts import product_catalog_upsert
-from tillroll.operators.feeds import count_copies_by_feed, stack_feeds
+from tillroll.operators.feeds import stack_feeds
+from tillroll.operators.joins import candidate_rows
 from tillroll.plans.silver import SILVER_TABLE, build_silver, silver_from_feeds
-from tillroll.schemas import LANDING
+from tillroll.schemas import LANDING, quoted
+from tillroll.session import materialize
 from tillroll.sinks.warehouse import Warehouse
 from tillroll.sources.tables import ARRIVALS_TABLE, read_arriving_feed, read_feeds
 
@@ -18,10 +20,22 @@ def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each row that two tables hold a different number of times, with both numbers.
 
     Silver has no key, so rows are compared on all columns, and a changed row shows as one lost and
-    one gained. Copies are counted before the one shuffle.
+    one gained. Most rows stay as they were, so at first only 96-bit digests are shuffled: a hash,
+    and a weight that counts up in one version and down in the other. Only where the weights do not
+    cancel are the rows themselves compared. The tables are read twice, so they should be stored.
     """
-    counts = {"the earlier version": "copies_before", "the later version": "copies_after"}
-    counted = count_copies_by_feed(dict(zip(counts, (before, after), strict=True)), counts)
+    earlier, later = "the earlier version", "the later version"
+    rows = stack_feeds({earlier: before, later: after}, "_version")
+    is_later = F.col("_version") == later
+    values = [F.col(quoted(name)) for name in before.columns]
+    cells = [*values, *(value.isNull() for value in values)]
+    row_hash, weight = F.xxhash64(*cells), F.hash(*cells).cast("bigint") * 2 + 1
+    balance = F.sum(F.when(is_later, weight).otherwise(-weight)).alias("balance")
+    balances = rows.groupBy(row_hash.alias("hash")).agg(balance)
+    changed = materialize(balances.where(F.col("balance") != 0).select("hash"))
+    counted = candidate_rows(rows, row_hash, changed).groupBy(*values).agg(
+        F.count_if(~is_later).alias("copies_before"), F.count_if(is_later).alias("copies_after")
+    )
     return counted.where(F.col("copies_before") != F.col("copies_after"))
 
 
