@@ -189,5 +189,21 @@ def test_customers_are_offered_all_that_is_left_of_a_small_range(spark):
     assert list(scores) == sorted(scores, reverse=True)
 
 
+def test_recommendations_keep_each_digest_only_once(spark, monkeypatch):
+    materialize, digests = recommendations.materialize, []
+
+    def materialize_and_look(rows):
+        rows = materialize(rows)
+        digests.extend(cell for row in rows.collect() for cell in row if isinstance(cell, str))
+        return rows
+
+    monkeypatch.setattr(recommendations, "materialize", materialize_and_look)
+    owned = {"ada": [1, 2], "bo": [2, 3]}
+    rows = [silver_row(email_masked=name, product_id=key) for name in owned for key in owned[name]]
+    offers = recommendations.recommend_products(frame(spark, rows, schemas.SILVER)).collect()
+    assert sorted(row[:3] for row in offers) == [("ada", 1, 3), ("bo", 1, 1)]
+    assert sorted(digests) == ["ada", "bo"]
+
+
 def test_no_history_gives_no_recommendations(spark, empty_tables):
     assert recommendations.product_recommendations(spark, empty_tables).isEmpty()

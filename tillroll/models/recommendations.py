@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.copies import repeat_rows
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import broadcast_if_small, lookup_join
 from tillroll.operators.ordering import top_rows_per_group, with_row_number
 from tillroll.operators.selections import purchases
 from tillroll.plans.silver import read_silver
+from tillroll.scratch import Scratch
 from tillroll.session import materialize
 
-_CUSTOMER, _PRODUCT = "email_masked", "product_id"
+_EMAIL, _CUSTOMER, _PRODUCT = "email_masked", "customer", "product_id"
 # Each group's shares are computed as if it also had this many average customers.
 _AVERAGE_MEMBERS = 10
 
@@ -27,10 +28,8 @@ def recommend_products(history: DataFrame, count: int = 10, votes: int = 2) -> D
 
     ``votes`` is how often the products are regrouped by their buyers.
     """
-    bought = materialize(
-        history.groupBy(_CUSTOMER, _PRODUCT).agg(F.count_distinct("transaction_date").alias("days"))
-    )
-    all_customers = max(bought.select(_CUSTOMER).distinct().count(), 1)
+    emails, bought = _numbered_purchases(history)
+    all_customers = max(emails.count(), 1)
     reach = (F.count("*") / all_customers).alias("reach")
     products = materialize(bought.groupBy(_PRODUCT).agg(reach))
     customers = _taste_groups(bought, products, votes)
@@ -42,7 +41,23 @@ def recommend_products(history: DataFrame, count: int = 10, votes: int = 2) -> D
     offers = lookup_join(places, lists, ["taste", "place"], "inner")
     unbought = offers.join(bought, [_CUSTOMER, _PRODUCT], "left_anti")
     best = top_rows_per_group(unbought, [_CUSTOMER], ["place"], count)
-    return best.select(_CUSTOMER, "position", _PRODUCT, "score")
+    named = best.join(broadcast_if_small(emails), _CUSTOMER, "left")
+    return named.select(_EMAIL, "position", _PRODUCT, "score")
+
+
+def _numbered_purchases(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A number for each masked email, and on how many ``days`` each number bought each product.
+
+    A digest is several times as long as the rest of a purchase, and would be in every shuffle.
+    Both tables are materialized, which fixes the numbers.
+    """
+    number = F.when(F.col(_EMAIL).isNotNull(), F.monotonically_increasing_id())
+    days = F.count_distinct("transaction_date").alias("days")
+    with Scratch(history.sparkSession) as scratch:
+        history = scratch.keep(history.select(_EMAIL, _PRODUCT, "transaction_date"))
+        emails = materialize(history.select(_EMAIL).distinct().withColumn(_CUSTOMER, number))
+        numbered = lookup_join(history, emails, [_EMAIL])
+        return emails, materialize(numbered.groupBy(_CUSTOMER, _PRODUCT).agg(days))
 
 
 def _taste_groups(bought: DataFrame, products: DataFrame, votes: int) -> DataFrame:
