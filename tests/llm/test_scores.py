@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_per_task
 from tests.llm.corpora import DOCUMENT, VOCABULARY, documents, odd_rows, prose, words
 from tillroll.llm import language_id, pseudo_likelihood, quality, toxicity
 from tillroll.llm.arrays import buckets
@@ -133,6 +133,24 @@ def test_the_machine_learns_pairs_of_rare_terms_that_are_neutral_alone(spark):
     assert np.array_equal(model.terms, np.unique(held))
 
 
+def test_examples_are_fetched_in_small_pieces_and_in_a_fixed_order(spark, monkeypatch):
+    random = Random(14)
+    rows = [(number % 2500, " ".join(words(random, 9))) for number in range(4200)]
+    docs, labels = documents(spark, rows), frame(spark, [(n, n % 2) for n in range(2500)], LABEL)
+    fetch, pieces = type(docs).toLocalIterator, []
+
+    def measure_and_fetch(examples):
+        pieces.extend(rows_per_task(examples))
+        return fetch(examples)
+
+    monkeypatch.setattr(type(docs), "toLocalIterator", measure_and_fetch)
+    training = toxicity.Training(max_examples=4000, steps=5)
+    model = toxicity.fit_machine(docs, labels, training)
+    assert sum(pieces) == 4200 and max(pieces) < 1500
+    again = toxicity.fit_machine(documents(spark, rows[::-1]), labels, training)
+    assert np.array_equal(model.factors, again.factors)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "words"), (2, None)])
     model = toxicity.fit_machine(docs, frame(spark, [], LABEL))

@@ -11,7 +11,7 @@ sample, and has a weight and factors for every term in it.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import as_lists, bounds_of, buckets, from_lists, owners, ranges, row_sums
+from tillroll.llm.arrays import as_packed, bounds_of, buckets, owners, ranges, row_sums
 from tillroll.llm.corpus import id_and_text, with_ids
 from tillroll.llm.tasks import sum_over_tasks, text_column, text_slices
 from tillroll.llm.words import TextBytes
@@ -30,6 +30,7 @@ THRESHOLD = 0.3
 _TERM_BITS = 20
 _STEM_BYTES = (4, 5, 6, 7)
 _SLICE_ROWS = 512
+_EXAMPLES_PER_FETCH = 1000
 # Texts are weighed as if they had this many more words, so that one word of a very short text does
 # not count for more than a barrage in a long one.
 _LENGTH_PRIOR = 50
@@ -53,6 +54,16 @@ class Training:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class _Examples:
+    """Labelled sparse rows: the ``terms`` and ``values`` of all of them, cut at ``bounds``."""
+
+    terms: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+    labels: np.ndarray
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """A ``bias``, and ``weights`` and ``factors`` for each of the sorted hashed ``terms``."""
@@ -108,8 +119,8 @@ def fit_machine(
         )
         draw = [F.xxhash64("doc_id", F.lit(training.seed)), "doc_id"]
         sample = scratch.keep(known.orderBy(*draw).limit(training.max_examples))
-        examples = _sparse_rows(with_ids(docs, sample)).join(sample, "doc_id")
-        examples = examples.orderBy(*draw, "columns").limit(training.max_examples).toArrow()
+        rows = _sparse_rows(with_ids(docs, sample)).join(F.broadcast(sample), "doc_id")
+        examples = _first_examples(rows, [*draw, "columns"], training.max_examples)
     return _train(_spreads(clean, toxic), examples, training)
 
 
@@ -200,29 +211,46 @@ def _spreads(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 
 def _sparse_rows(docs: DataFrame) -> DataFrame:
+    """Each text's packed terms and values. The terms are big-endian, so they sort as numbers."""
+
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             columns, values, bounds = _features(batch["text"])
-            lists = {"columns": columns.astype(np.int32), "values": values.astype(np.float32)}
-            lists = {name: as_lists(part, bounds) for name, part in lists.items()}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **lists})
+            columns = as_packed(columns.astype(np.uint32).byteswap(), bounds)
+            values = as_packed(values.astype(np.float32).view(np.uint32), bounds)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "columns": columns, "values": values})
+
+    return docs.mapInArrow(vectorize, "doc_id long, columns binary, values binary")
+
 
-    return docs.mapInArrow(vectorize, "doc_id long, columns array<int>, values array<float>")
+def _first_examples(rows: DataFrame, order: list[Column | str], count: int) -> _Examples:
+    """Fetch the first labelled rows in small pieces. At once, Spark would hold them many times."""
+    pieces = rows.repartitionByRange(count // _EXAMPLES_PER_FETCH + 1, *order)
+    terms, values, bounds, labels = bytearray(), bytearray(), [0], []
+    for row in islice(pieces.sortWithinPartitions(*order).toLocalIterator(), count):
+        found = np.frombuffer(row["columns"], ">i4").astype(np.int32)
+        terms += found.tobytes()
+        values += row["values"]
+        bounds.append(bounds[-1] + len(found))
+        labels.append(row["toxic"])
+    cells = np.frombuffer(terms, np.int32), np.frombuffer(values, "<f4")
+    return _Examples(*cells, np.array(bounds), np.array(labels, bool))
 
 
-def _train(spread: np.ndarray, examples: pa.Table, training: Training) -> FactorizationMachine:
+def _train(spread: np.ndarray, examples: _Examples, training: Training) -> FactorizationMachine:
     """Minimize the penalized logistic loss with Adam.
 
     A step moves only the terms of its batch, so the examples that hold a term share its penalty.
     """
-    if not len(examples):
+    if not len(examples.labels):
         return FactorizationMachine(np.arange(0), np.array([-9.0]), np.zeros(0), np.zeros((0, 1)))
-    found, bounds = from_lists(examples["columns"].combine_chunks())
-    values, _ = from_lists(examples["values"].combine_chunks())
-    labels, lengths = examples["toxic"].to_numpy(), np.diff(bounds)
-    terms = _distinct(found)
-    places, spread, holders = _positions(terms), spread[terms], np.zeros(len(terms), np.int64)
-    np.add.at(holders, places[found], 1)
+    found, values, bounds = examples.terms, examples.values, examples.bounds
+    labels, lengths = examples.labels, np.diff(bounds)
+    holders = np.zeros(2**_TERM_BITS, np.int64)
+    for start, end in pairwise(bounds):
+        holders[found[start:end]] += 1
+    terms = np.flatnonzero(holders)
+    places, spread, holders = _positions(terms), spread[terms], holders[terms]
     random = np.random.default_rng(training.seed)
     model = FactorizationMachine(
         terms,
