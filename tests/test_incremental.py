@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from tests.builders import arrival, frame, land, product, sale, update, without, write_tables
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of
 from tillroll import schemas
 from tillroll.incremental import expected_sql, loads, upserts
 from tillroll.incremental.journal import LoadJournal
@@ -61,6 +61,25 @@ def test_the_same_rows_under_a_new_batch_number_add_nothing(spark, tmp_path):
     assert not {"email", "phone"} & set(spark.read.parquet(str(tmp_path / "silver")).columns)
 
 
+def test_a_batch_is_not_shuffled_again_to_drop_a_few_repeats(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 200)
+    plans, write = [], loads.BatchTable.write
+
+    def explain_and_write(table, rows, batch_id) -> None:
+        plans.append(plan_of(rows))
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(loads.BatchTable, "write", explain_and_write)
+    catalog = frame(spark, [product()], schemas.PRODUCT)
+    loader = loads.SilverLoader(str(tmp_path / "silver"), catalog)
+    for batch_id in range(2):
+        loader.apply(frame(spark, [sale(batch_id), sale(9)], schemas.TRANSACTION), batch_id)
+    assert_same_rows(loader.rows().select("transaction_id"), [(0,), (1,), (9,)])
+    assert "- Exchange" not in plans[1]
+
+
 def test_the_journal_hands_over_every_arrival_exactly_once(spark, tmp_path):
     def note(rows, batch_id):
         seen[batch_id] = sorted(row.arrival_id for row in rows.collect())

@@ -10,8 +10,9 @@ from tillroll import schemas
 from tillroll.functions.money import TOTAL, or_zero
 from tillroll.incremental.journal import LoadJournal
 from tillroll.incremental.ledger import identified_silver, row_ledger
+from tillroll.operators.joins import broadcast_if_small
 from tillroll.plans.gold import BY_MONTH
-from tillroll.plans.silver import SILVER_TABLE, silver_layout
+from tillroll.plans.silver import SILVER_TABLE, silver_layout, without_copies
 from tillroll.rules import DEFAULT_RULES, CleaningRules
 from tillroll.schemas import ROW_IDENTITY, Layout, SchemaError
 from tillroll.scratch import Scratch
@@ -51,11 +52,14 @@ class SilverLoader:
         rows = rows.drop(*(name for name in schemas.LANDING if name not in self._raw))
         if differing := sorted(set(rows.columns) ^ set(self._raw)):
             raise SchemaError(f"a batch and its table differ in columns: {', '.join(differing)}")
-        silver = identified_silver(rows.distinct(), self._catalog, self._rules, rows, self._raw)
+        distinct_rows = without_copies(rows)
+        silver = identified_silver(distinct_rows, self._catalog, self._rules, rows, self._raw)
         with Scratch(self._spark) as scratch:
             if batch_id > 0:
                 silver = scratch.keep(silver.select(*map(schemas.quoted, self._layout)))
                 repeats = self._ledger.matching(silver, before=batch_id).select("fingerprint")
+                # Unless it is told that the repeats are few, Spark first shuffles the whole batch.
+                repeats = broadcast_if_small(scratch.keep(repeats))
                 silver = silver.join(repeats, "fingerprint", "left_anti")
             self._table.write(silver, batch_id)
         self._ledger.add(self._table.batch(batch_id), batch_id)
