@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import arrival, frame, land, product, sale, silver_row, upload, write_tables
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.workbook_files import workbook_of
 from tillroll import schemas
 from tillroll.incremental import compaction, loads
@@ -71,6 +72,28 @@ def test_compacted_files_are_near_the_target_size(spark, tmp_path):
     assert not list(tmp_path.rglob("*.copy"))
 
 
+@pytest.mark.parametrize(("scans", "shuffles"), [(3, 0), (1, 1)])
+def test_compaction_shuffles_only_months_without_a_scan_of_their_own(
+    spark, tmp_path, monkeypatch, scans, shuffles
+):
+    table, plans, write = str(tmp_path / SILVER_TABLE), [], DataFrameWriter.parquet
+    sales = [sale(number, transaction_date=f"2024-0{number % 3 + 1}-01") for number in range(9)]
+    loader = loads.SilverLoader(table, frame(spark, [product()], schemas.PRODUCT))
+    loader.apply(frame(spark, sales, schemas.TRANSACTION), 0)
+    loader.settle()
+
+    def explain_and_write(writer, *arguments) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    monkeypatch.setattr(compaction, "_MAX_SCANS", scans)
+    months = compaction.compact_silver(spark, table).select("month_num", "row_count", "files_after")
+    assert_same_rows(months, [(month, 3, 1) for month in (1, 2, 3)])
+    assert len(list(Path(table).rglob("*.parquet"))) == 3
+    assert [plan.count("- Exchange") for plan in plans] == [0, shuffles]
+
+
 def test_a_table_whose_load_has_stopped_is_not_compacted(spark, tmp_path, stop_at_write):
     data_dir = write_tables(tmp_path / "in", txn_feed_a=[sale()])
     stop_at_write(1)

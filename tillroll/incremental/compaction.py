@@ -2,20 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import measures
 from tillroll.incremental.loads import load_silver, settled_batches
+from tillroll.operators.feeds import union_all
 from tillroll.plans.silver import SILVER_TABLE
-from tillroll.session import job_folder, materialize, subfolder
+from tillroll.session import job_folder, materialize, small_scan_tasks, subfolder
 from tillroll.sinks.batches import COMPACTED, batch_numbers
-from tillroll.sinks.folders import refuse_foreign_files
+from tillroll.sinks.folders import COMPRESSION, refuse_foreign_files
 from tillroll.sinks.rewrite import Rewrite
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 _MONTH = ["year", "month_num"]
+_MAX_SCANS = 120
 
 
 def compact_silver(
@@ -44,8 +46,9 @@ def compact_silver(
     ill_sized = before.where(~F.col("files").between(size / 2, 1 + 2 * size))
     if not (ill_sized if batches == [COMPACTED] else before).isEmpty():
         month = F.zeroifnull(F.col("year") * 100 + F.col("month_num"))
-        by_month = rows.drop("batch_id").withColumn("_month", month).hint("rebalance", "_month")
-        rewrite.run(by_month, partial(_require_same_figures, before), ["_month"])
+        by_month = rows.drop("batch_id").withColumn("_month", month)
+        with small_scan_tasks(spark):
+            rewrite.run(by_month, partial(_require_same_figures, before), ["_month"])
         after = _months(spark.read.parquet(table_dir))
 
     def keyed(months: DataFrame) -> DataFrame:
@@ -73,30 +76,49 @@ def _months(stored_rows: DataFrame, keys: list[str] = _MONTH) -> DataFrame:
             measures.total_revenue(),
             F.count("*").alias("files"),
             F.sum("file_size").alias("bytes"),
+            F.max("file_size").alias("largest"),
         )
     )
 
 
 def _require_same_figures(before: DataFrame, copy: DataFrame) -> None:
-    expected, found = (set(m.drop("files", "bytes").collect()) for m in (before, _months(copy)))
+    figures = [*_MONTH, "row_count", "total_revenue"]
+    expected, found = (set(m.select(figures).collect()) for m in (before, _months(copy)))
     if expected != found:
         raise RuntimeError(f"the compacted copy differs from the table: {expected ^ found}")
 
 
 def _write_months(table_dir: str, target_bytes: int, copy: DataFrame) -> None:
-    """Give each month as many tasks, and so files, as its size in the copy calls for."""
-    files = F.greatest(F.round(F.col("bytes") / target_bytes), F.lit(1)).cast("int")
-    first = F.sum(files).over(Window.orderBy("_month")) - files
+    """Give each month as many tasks, and so files, as its size in the copy calls for.
+
+    A month's small files are merged as they are read. Rows are shuffled only where files have to
+    be cut, and for the smallest months of a calendar too long to give each a scan of its own.
+    """
+    month, parts, plan, tasks = F.col("_month"), [], [], 0
     # One row per month of the calendar.
-    plan = _months(copy, ["_month"]).select("_month", files.alias("_files"), first.alias("_first"))
-    file = (F.col("_first") + F.pmod(F.xxhash64("fingerprint"), "_files")).cast("int")
+    for found in _months(copy, ["_month"]).orderBy(F.desc("bytes")).collect():
+        rows = copy.where(month == found["_month"])
+        files = max(int(found.bytes / target_bytes + 0.5), 1)
+        if len(parts) < _MAX_SCANS and (
+            files == 1 or (found.largest <= target_bytes and rows.rdd.getNumPartitions() >= files)
+        ):
+            parts.append(rows.coalesce(files))
+        else:
+            plan.append((found["_month"], files, tasks))
+            tasks += files
+    if plan:
+        plan = copy.sparkSession.createDataFrame(plan, "_month int, _files int, _first int")
+        file = (F.col("_first") + F.pmod(F.xxhash64("fingerprint"), "_files")).cast("int")
+        dealt = copy.join(F.broadcast(plan), "_month").repartitionById(tasks, file)
+        parts.append(dealt.drop("_files", "_first"))
+    # Spark would run a union of nothing but single tasks as one. This empty scan keeps them apart.
+    parts.append(copy.where(month.isNull()))
     (
-        copy.join(F.broadcast(plan), "_month")
-        .repartitionById(plan.agg(F.sum("_files")).first()[0], file)
-        .drop(*plan.columns)
+        union_all(parts)
+        .drop("_month")
         .withColumn("batch_id", F.lit(COMPACTED))
         .write.option("partitionOverwriteMode", "static")
-        .parquet(table_dir, "overwrite", "batch_id")
+        .parquet(table_dir, "overwrite", "batch_id", COMPRESSION)
     )
 
 

@@ -5,6 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +76,18 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, give each task few enough bytes of files to sort its rows in memory."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "16m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows in a broadcast; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
