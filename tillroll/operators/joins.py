@@ -68,6 +68,25 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, key_source)
 
 
+def sparse_lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], key_source: DataFrame | None = None
+) -> DataFrame:
+    """The left ``lookup_join`` for a lookup that few of the facts match.
+
+    However large the lookup is, only the facts that may match are shuffled. For that the facts are
+    read more than once, so they should be stored or come straight from a shuffle.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), "left")
+    # Equal values of different types have different hashes.
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        return salted_join(facts, lookup, keys, key_source=key_source)
+    key_hash = F.xxhash64(*keys)
+    candidates, others = split_candidates(facts, key_hash, lookup.select(key_hash.alias("hash")))
+    joined = salted_join(candidates, lookup, keys, key_source=key_source)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -121,13 +140,23 @@ def candidate_rows(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> Data
     The rows are not shuffled, but held against a broadcast bitmap of bounded size. Rows with equal
     hashes pass or go together. The fuller the bitmap is, the more of the others pass.
     """
+    return split_candidates(rows, row_hash, hashes)[0]
+
+
+def split_candidates(
+    rows: DataFrame, row_hash: Column, hashes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``candidate_rows``, and all the other rows."""
     words = min(hashes.count() // _HASHES_PER_WORD + 1, _MAX_BITMAP_WORDS)
     word, bit = F.shiftrightunsigned("_hash", 6) % words, F.expr("shiftleft(1L, int(_hash & 63))")
     wanted = hashes.select(F.col("hash").alias("_hash"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
     hashed = rows.withColumn("_hash", row_hash)
-    return hashed.join(F.broadcast(bitmap), is_set, "left_semi").drop("_hash")
+    return (
+        hashed.join(F.broadcast(bitmap), is_set, "left_semi").drop("_hash"),
+        hashed.join(F.broadcast(bitmap), is_set, "left_anti").drop("_hash"),
+    )
 
 
 def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

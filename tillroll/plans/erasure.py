@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.digests import mask_contact
-from tillroll.operators.joins import lookup_join
+from tillroll.operators.joins import sparse_lookup_join
 from tillroll.plans.bronze import TRANSACTIONS_TABLE
 from tillroll.plans.changes import CHANGES_TABLE, PREVIOUS_TABLE
 from tillroll.plans.gold import BY_CITY
@@ -86,6 +86,6 @@ def _erase(
         for column, blank in blanks.items()
         if column in rows.columns
     }
-    marked = lookup_join(rows.withColumn("_digest", digest), digests, ["_digest"])
+    marked = sparse_lookup_join(rows.withColumn("_digest", digest), digests, ["_digest"])
     rewrite.run(marked.withColumns(erased).select(*map(quoted, rows.columns)))
     return as_found()
