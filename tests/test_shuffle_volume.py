@@ -4,13 +4,14 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import frame, product, sale
 from tests.comparison import assert_same_rows
 from tillroll import schemas
-from tillroll.operators import joins
+from tillroll.operators import distinct, joins
 from tillroll.plans.erasure import erase_customers
 from tillroll.plans.silver import SILVER_TABLE, build_silver
 from tillroll.sinks.warehouse import Warehouse
@@ -63,3 +64,20 @@ def test_a_sparse_join_keeps_null_repeated_and_narrower_keys(spark, as_on_a_clus
         lookup = frame(spark, entries, {"entry": "int", "key": kind})
         expected = facts.join(lookup, "key", "left").collect()
         assert_same_rows(joins.sparse_lookup_join(facts, lookup, ["key"]), expected)
+
+
+@pytest.mark.parametrize("rows_per_task", [SALES, SALES // 4])
+def test_many_repeated_products_do_not_shuffle_the_feeds_again(
+    spark, configure, tmp_path, monkeypatch, rows_per_task
+):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", rows_per_task)
+    configure("spark.sql.autoBroadcastJoinThreshold", 200)
+    number = F.col("transaction_id")
+    changes = {"product_id": number % 500, "price": F.when(number >= 100, 10.0)}
+    many_sales(spark).withColumns(changes).write.parquet(feed := str(tmp_path / "feed"))
+    catalog = frame(spark, [product(n, 7.0) for n in (*range(500), *range(20))], schemas.PRODUCT)
+    with shuffles(spark) as written:
+        silver = build_silver(spark.read.parquet(feed), catalog).collect()
+    expected = {(n, 10 if n >= 100 else 7): 1 + (n % 500 < 20) for n in range(SALES)}
+    assert Counter((row.transaction_id, row.revenue) for row in silver) == expected
+    assert SALES <= written["rows"] < 1.4 * SALES

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, nan_to_null
-from tillroll.operators.joins import fits_broadcast, lookup_join, salted_join
-from tillroll.session import materialize
+from tillroll.operators.joins import fits_broadcast, lookup_join, salted_join, sparse_lookup_join
+from tillroll.session import broadcast_limit, materialize
 
 _KEY = ["product_id"]
 
@@ -43,23 +43,23 @@ def with_backfilled_price(
 def _join_large_catalog(
     transactions: DataFrame, standard: DataFrame, key_source: DataFrame
 ) -> DataFrame:
-    """The left join, shuffling only the rows that lack a price if that can be done.
+    """The left join, shuffling little more than the rows that lack a price.
 
     The catalog affects the other rows only by repeating them. For that they need just the ids
     that are listed more than once, which fit a broadcast long after the catalog has ceased to.
+    Beyond that, the rows that may have such an id are shuffled too, or all if broadcasts are off.
     All columns are fenced, so that both sides read one shuffle of whatever came before: a later
     filter on revenue would otherwise sink into the priced side alone, and give it its own.
     """
+    if broadcast_limit(standard.sparkSession) < 0:
+        return salted_join(transactions, standard, _KEY, key_source=key_source)
     listings = standard.groupBy(*_KEY).agg(F.count("product_id").alias("_listings"))
     repeated = materialize(listings.where(F.col("_listings") > 1))
-    if not fits_broadcast(repeated):
-        return salted_join(transactions, standard, _KEY, key_source=key_source)
 
     has_price = nan_to_null(F.col("price")).isNotNull()
     split = transactions.select(F.inline(F.array(F.struct("*"))))
     priced = (
-        split.where(has_price)
-        .join(F.broadcast(repeated), _KEY, "left")
+        sparse_lookup_join(split.where(has_price), repeated, _KEY, key_source)
         .withColumn("_listing", F.explode_outer(F.sequence(F.lit(1), "_listings")))
         .drop("_listings")
     )

@@ -35,7 +35,7 @@ def build_silver(
     """Silver rows from raw transactions, of which exact copies count once.
 
     The copies are removed before the cleaning, so rows that differ only in spelling stay apart.
-    That is the only shuffle of all rows, as long as the catalog's repeated ids fit a broadcast.
+    That is the only shuffle of all rows, unless the catalog repeats most of its ids.
     """
     return clean_and_price(without_copies(transactions), catalog, rules, key_source=transactions)
 
