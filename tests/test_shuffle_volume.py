@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows
 from tillroll import schemas
 from tillroll.operators import distinct, joins
 from tillroll.plans.erasure import erase_customers
+from tillroll.plans.gold import revenue_by_city
 from tillroll.plans.silver import SILVER_TABLE, build_silver
 from tillroll.sinks.warehouse import Warehouse
 
@@ -81,3 +82,14 @@ def test_many_repeated_products_do_not_shuffle_the_feeds_again(
     expected = {(n, 10 if n >= 100 else 7): 1 + (n % 500 < 20) for n in range(SALES)}
     assert Counter((row.transaction_id, row.revenue) for row in silver) == expected
     assert SALES <= written["rows"] < 1.4 * SALES
+
+
+def test_customers_are_counted_exactly_without_shuffling_their_digests_as_text(spark):
+    digests = spark.range(SALES).select(F.sha2(F.col("id").cast("string"), 256))
+    lookalikes = ["6a" * 32, "6a" * 32, "6A" * 32, "j" * 32, "MASKED_NONE", "", None]
+    customers = frame(spark, zip(lookalikes), {"email_masked": "string"}).union(digests)
+    sale_values = {"city": F.lit("Northby"), "revenue": F.lit(1).cast(schemas.SILVER["revenue"])}
+    with shuffles(spark) as written:
+        (city,) = revenue_by_city(customers.withColumns(sale_values)).collect()
+    assert city.unique_customers == SALES + 5
+    assert 32 < written["bytes"] / SALES < 56

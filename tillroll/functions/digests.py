@@ -23,6 +23,13 @@ def mask_contact(contact: Column) -> Column:
     return F.coalesce(F.sha2(normalize_contact(contact), 256), F.lit(NO_CONTACT))
 
 
+def packed_digest(text: Column) -> Column:
+    """Bytes that are equal for just the equal texts, and half as many for a hexadecimal digest."""
+    is_digest = text.rlike(r"\A[0-9a-f]{64}\z")
+    verbatim = F.concat(F.lit(b"t"), text.cast("binary"))
+    return F.when(is_digest, F.concat(F.lit(b"d"), F.unhex(text))).otherwise(verbatim)
+
+
 def row_fingerprint(columns: Iterable[tuple[str, str]]) -> Column:
     """32 bytes that are equal for just those rows that ``distinct`` would merge.
 

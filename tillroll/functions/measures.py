@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.digests import packed_digest
 from tillroll.functions.money import AMOUNT, rounded_ratio, total
 
 
@@ -28,4 +29,4 @@ def units_sold() -> Column:
 
 def unique_customers() -> Column:
     """The exact number of masked emails; all buyers without one count as one customer."""
-    return F.count_distinct("email_masked").alias("unique_customers")
+    return F.count_distinct(packed_digest(F.col("email_masked"))).alias("unique_customers")
