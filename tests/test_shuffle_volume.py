@@ -3,18 +3,20 @@
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from hashlib import sha512
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import frame, product, sale
-from tests.comparison import assert_same_rows
+from tests.builders import NAN, frame, product, sale, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tillroll import schemas
 from tillroll.operators import distinct, joins
 from tillroll.plans.erasure import erase_customers
+from tillroll.plans.expected_sql import SILVER_ROWS
 from tillroll.plans.gold import revenue_by_city
-from tillroll.plans.silver import SILVER_TABLE, build_silver
+from tillroll.plans.silver import SILVER_TABLE, build_silver, silver_csv_export
 from tillroll.sinks.warehouse import Warehouse
 
 SALES = 20_000
@@ -93,3 +95,32 @@ def test_customers_are_counted_exactly_without_shuffling_their_digests_as_text(s
         (city,) = revenue_by_city(customers.withColumns(sale_values)).collect()
     assert city.unique_customers == SALES + 5
     assert 32 < written["bytes"] / SALES < 56
+
+
+def test_the_export_drops_copies_without_shuffling_whole_sales(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 5000)
+    sales = [sale(n, remarks=sha512(b"%d" % n).hexdigest()) for n in range(SALES)]
+    data_dir = write_tables(tmp_path, txn_feed_a=sales, txn_feed_b=sales[:200])
+    with shuffles(spark) as written:
+        exported = silver_csv_export(spark, data_dir)
+    assert sorted(row.transaction_id for row in exported.collect()) == list(range(SALES))
+    assert 0 < written["bytes"] / SALES < 40
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_a_large_export_follows_the_same_rules(
+    spark, configure, awkward_tables, monkeypatch, limit
+):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 50)
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert_matches_sql(silver_csv_export(spark, awkward_tables), SILVER_ROWS, awkward_tables)
+
+
+def test_rows_that_stay_in_place_are_those_of_distinct(spark, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 50)
+    prices = (None, NAN, -0.0, 0.0, 1.0)
+    rows = [(key, old, new) for key in (None, 1, 2) for old in prices for new in prices]
+    rows += rows[:30] + [(key, -0.0, None) for key in range(3, 20)]
+    rows = frame(spark, rows, {"hash": "bigint", "old.price": "double", "count": "double"})
+    found = distinct.distinct_in_place(rows)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, rows.distinct().collect()))

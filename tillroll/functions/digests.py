@@ -1,4 +1,4 @@
-"""SHA-256 digests of contacts and of whole rows."""
+"""Digests of contacts and of whole rows."""
 
 from collections.abc import Iterable
 
@@ -30,6 +30,11 @@ def packed_digest(text: Column) -> Column:
     return F.when(is_digest, F.concat(F.lit(b"d"), F.unhex(text))).otherwise(verbatim)
 
 
+def row_hash(names: Iterable[str]) -> Column:
+    """64 bits that are equal for rows that ``distinct`` would merge, and seldom for others."""
+    return F.xxhash64(*map(quoted, names))
+
+
 def row_fingerprint(columns: Iterable[tuple[str, str]]) -> Column:
     """32 bytes that are equal for just those rows that ``distinct`` would merge.
 

@@ -1,11 +1,14 @@
-"""Remove exact copies, and use that one shuffle to put rows that are alike side by side."""
+"""Find and remove exact copies, with as little shuffling as the use of the rows allows."""
 
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.digests import row_hash
+from tillroll.operators.joins import split_candidates
 from tillroll.schemas import quoted
+from tillroll.session import materialize
 
 ROWS_PER_TASK = 200_000
 
@@ -33,16 +36,10 @@ def distinct_clustered(rows: DataFrame, key: Column) -> DataFrame:
     is_hot = cluster.isin(_frequent_values(rows, cluster, _HOT_SHARE * count / tasks))
 
     columns = list(map(quoted, rows.columns))
-    # Adding zero turns -0.0 into 0.0, as ``distinct`` does.
-    unsigned_zeros = {
-        name: F.col(quoted(name)) + F.lit(0).cast(kind)
-        for name, kind in rows.dtypes
-        if kind in ("float", "double")
-    }
     copy = F.row_number().over(Window.partitionBy("_cluster", *columns).orderBy("_cluster"))
     clustered = (
         rows.where(~is_hot)
-        .withColumns({**unsigned_zeros, "_cluster": cluster})
+        .withColumns({**_unsigned_zeros(rows), "_cluster": cluster})
         .repartition(tasks, "_cluster")
         .withColumn("_copy", copy)
         .where(F.col("_copy") == 1)
@@ -55,3 +52,31 @@ def _frequent_values(rows: DataFrame, value: Column, least_rows: float) -> list:
     fraction = min(_HOT_SAMPLE_ROWS / least_rows, 1.0)
     counts = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
     return [row.value for row in counts.where(F.col("count") >= fraction * least_rows).collect()]
+
+
+def split_possible_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows that occur more than once along with a few others, and the rest of the rows.
+
+    Only hashes are shuffled. The rows are read more than once, so they should be stored.
+    """
+    digest = row_hash(rows.columns)
+    counts = rows.groupBy(digest.alias("hash")).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("hash"))
+    return split_candidates(rows, digest, repeated)
+
+
+def distinct_in_place(rows: DataFrame) -> DataFrame:
+    """The rows of ``distinct`` for a stored table, of which little but the copies is shuffled."""
+    if rows.count() <= ROWS_PER_TASK:
+        return rows.distinct()
+    candidates, others = split_possible_copies(rows)
+    return others.withColumns(_unsigned_zeros(rows)).union(candidates.distinct())
+
+
+def _unsigned_zeros(rows: DataFrame) -> dict[str, Column]:
+    """Each floating-point column plus zero, which turns -0.0 into 0.0 as ``distinct`` does."""
+    return {
+        name: F.col(quoted(name)) + F.lit(0).cast(kind)
+        for name, kind in rows.dtypes
+        if kind in ("float", "double")
+    }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.digests import normalize_contact
 from tillroll.operators import cleaning
-from tillroll.operators.distinct import distinct_clustered
+from tillroll.operators.distinct import distinct_clustered, distinct_in_place
 from tillroll.operators.pricing import has_valid_revenue, with_backfilled_price, with_revenue
 from tillroll.operators.selections import marked_as_stored
 from tillroll.rules import DEFAULT_RULES, CleaningRules
@@ -30,19 +30,30 @@ CSV_EXPORT = "csv_export"
 
 
 def build_silver(
-    transactions: DataFrame, catalog: DataFrame, rules: CleaningRules = DEFAULT_RULES
+    transactions: DataFrame,
+    catalog: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    by_customer: bool = True,
 ) -> DataFrame:
     """Silver rows from raw transactions, of which exact copies count once.
 
     The copies are removed before the cleaning, so rows that differ only in spelling stay apart.
     That is the only shuffle of all rows, unless the catalog repeats most of its ids.
+    ``by_customer`` is as in ``without_copies``.
     """
-    return clean_and_price(without_copies(transactions), catalog, rules, key_source=transactions)
+    distinct_rows = without_copies(transactions, by_customer)
+    return clean_and_price(distinct_rows, catalog, rules, key_source=transactions)
 
 
-def without_copies(transactions: DataFrame) -> DataFrame:
-    """Each raw row once, customer by customer, so that the digests of their contacts compress."""
+def without_copies(transactions: DataFrame, by_customer: bool = True) -> DataFrame:
+    """Each raw row once.
+
+    ``by_customer`` shuffles all rows into customer order, so that the digests of their contacts
+    compress. Otherwise most rows stay where they are.
+    """
     require_columns(transactions.columns, REQUIRED_TRANSACTION_COLUMNS, "the transaction input")
+    if not by_customer:
+        return distinct_in_place(transactions)
     return distinct_clustered(transactions, normalize_contact(F.col("email")))
 
 
@@ -89,9 +100,10 @@ def silver_layout(raw: Layout, rules: CleaningRules = DEFAULT_RULES) -> Layout:
     }
 
 
-def silver_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_from_feeds(spark: SparkSession, data_dir: str, by_customer: bool = True) -> DataFrame:
     """Silver as a lazy view of the landed feeds; a report computes only the columns it uses."""
-    return build_silver(read_transactions(spark, data_dir), read_catalog(spark, data_dir))
+    transactions, catalog = read_transactions(spark, data_dir), read_catalog(spark, data_dir)
+    return build_silver(transactions, catalog, by_customer=by_customer)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +141,6 @@ def silver_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export silver as CSV for other tools, and return the rows as they read back."""
-    return export_csv(silver_from_feeds(spark, data_dir), job_folder(spark, output_dir, CSV_EXPORT))
+    # Plain text takes the same room in any order.
+    silver = silver_from_feeds(spark, data_dir, by_customer=False)
+    return export_csv(silver, job_folder(spark, output_dir, CSV_EXPORT))
