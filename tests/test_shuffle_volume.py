@@ -17,6 +17,7 @@ from tillroll.plans.erasure import erase_customers
 from tillroll.plans.expected_sql import SILVER_ROWS
 from tillroll.plans.gold import revenue_by_city
 from tillroll.plans.silver import SILVER_TABLE, build_silver, silver_csv_export
+from tillroll.quality.keys import duplicates_after_cleaning
 from tillroll.sinks.warehouse import Warehouse
 
 SALES = 20_000
@@ -124,3 +125,12 @@ def test_rows_that_stay_in_place_are_those_of_distinct(spark, monkeypatch):
     rows = frame(spark, rows, {"hash": "bigint", "old.price": "double", "count": "double"})
     found = distinct.distinct_in_place(rows)
     assert sorted(map(repr, found.collect())) == sorted(map(repr, rows.distinct().collect()))
+
+
+def test_duplicates_are_found_without_shuffling_all_of_silver(spark, tmp_path):
+    sales = [sale(number, email=f"buyer{number}@example.com") for number in range(SALES)]
+    data_dir = write_tables(tmp_path, txn_feed_a=sales, txn_feed_b=[sales[7] | {"city": "NORTHBY"}])
+    with shuffles(spark) as written:
+        found = duplicates_after_cleaning(spark, data_dir).collect()
+    assert [(row.transaction_id, row.copies, row.excess_revenue) for row in found] == [(7, 2, 10)]
+    assert 0 < written["bytes"] / SALES < 64

@@ -15,13 +15,18 @@ def marked_as_stored(silver: DataFrame) -> DataFrame:
     return silver
 
 
+def is_stored(rows: DataFrame, column: str) -> bool:
+    """Whether a column of dates or digests is ``marked_as_stored``."""
+    return rows.schema[column].metadata == _STORED
+
+
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, fenced so that a later filter on ``column`` is not pushed further down.
 
     Spark pushes a filter on a derived column down by copying the column's whole expression. For
     a filter that drops few rows, that only parses each date or hashes each email a second time.
     """
-    if rows.schema[column].metadata == _STORED:
+    if is_stored(rows, column):
         return rows
     return rows.withColumn(column, F.explode(F.array(column)))
 

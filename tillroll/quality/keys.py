@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import resolve_date
 from tillroll.functions.money import TOTAL, nan_to_null
+from tillroll.operators.distinct import split_possible_copies
 from tillroll.operators.feeds import count_copies, stack_feeds
+from tillroll.operators.selections import is_stored
 from tillroll.plans.silver import read_silver
 from tillroll.schemas import require_columns
+from tillroll.scratch import Scratch, stored
 from tillroll.sources import tables
 
 
 def repeated_silver_rows(silver: DataFrame) -> DataFrame:
-    """The silver rows that occur more than once, with the revenue of their surplus copies."""
+    """The silver rows that occur more than once, with the revenue of their surplus copies.
+
+    Silver is read twice, so it should be stored.
+    """
+    candidates, _ = split_possible_copies(silver)
     excess = (F.col("copies") - 1).cast("decimal(19,0)") * F.col("revenue")
     return (
-        count_copies(silver)
+        count_copies(candidates)
         .where(F.col("copies") > 1)
         .select(
             "transaction_id",
@@ -95,7 +102,11 @@ def audit_product_keys(transactions: DataFrame, catalog: DataFrame) -> DataFrame
 
 def duplicates_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that silver counts twice, being retyped or listed twice, and the surplus revenue."""
-    return repeated_silver_rows(read_silver(spark, data_dir))
+    silver = read_silver(spark, data_dir)
+    if is_stored(silver, "email_masked"):
+        return repeated_silver_rows(silver)
+    with Scratch(spark) as scratch:
+        return stored(repeated_silver_rows(scratch.keep(silver)))
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import new_run_folder, subfolder
-from tillroll.sinks.folders import locate
+from tillroll.sinks.folders import COMPRESSION, locate
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -39,5 +39,5 @@ class Scratch:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
