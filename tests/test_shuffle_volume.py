@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import NAN, frame, product, sale, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tillroll import schemas
+from tillroll.incremental.loads import MonthlyTrendLoader
 from tillroll.operators import distinct, joins
 from tillroll.plans.erasure import erase_customers
 from tillroll.plans.expected_sql import SILVER_ROWS
@@ -134,3 +135,13 @@ def test_duplicates_are_found_without_shuffling_all_of_silver(spark, tmp_path):
         found = duplicates_after_cleaning(spark, data_dir).collect()
     assert [(row.transaction_id, row.copies, row.excess_revenue) for row in found] == [(7, 2, 10)]
     assert 0 < written["bytes"] / SALES < 64
+
+
+def test_the_monthly_table_drops_copies_without_shuffling_whole_sales(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 5000)
+    sales = many_sales(spark).withColumn("remarks", F.expr("sha2(string(transaction_id), 512)"))
+    loader = MonthlyTrendLoader(Warehouse(spark, tmp_path), one_product(spark))
+    with shuffles(spark) as written:
+        loader.apply(sales.union(sales.where("transaction_id < 200")), 0)
+    assert_same_rows(loader.growth(), [(2024, 1, 10 * SALES, SALES, 0, 0)])
+    assert 0 < written["bytes"] / SALES < 100

@@ -45,6 +45,8 @@ class SilverLoader:
         self._table = BatchTable(self._spark, folder, self._layout)
         self._ledger = row_ledger(self._spark, beside(folder, "ledger"))
         self._catalog, self._rules, self._raw = catalog, rules, raw
+        # Shuffling all rows by customer pays only if the digests of their contacts are kept.
+        self._by_customer = any(f"{name}_masked" in self._layout for name in rules.contact_columns)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Append the silver rows of those raw rows that no earlier batch held."""
@@ -52,7 +54,7 @@ class SilverLoader:
         rows = rows.drop(*(name for name in schemas.LANDING if name not in self._raw))
         if differing := sorted(set(rows.columns) ^ set(self._raw)):
             raise SchemaError(f"a batch and its table differ in columns: {', '.join(differing)}")
-        distinct_rows = without_copies(rows)
+        distinct_rows = without_copies(rows, self._by_customer)
         silver = identified_silver(distinct_rows, self._catalog, self._rules, rows, self._raw)
         with Scratch(self._spark) as scratch:
             if batch_id > 0:
