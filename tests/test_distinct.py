@@ -48,3 +48,15 @@ def test_one_shuffle_puts_a_customers_sales_side_by_side(spark, configure, tmp_p
     assert len(buyers) == 1002 and len(list(groupby(buyers))) == 501
     steps = plan_of(silver).partition("== Initial Plan ==")[0]
     assert steps.count("- Exchange hashpartitioning(_cluster") == 1
+
+
+def test_packed_texts_are_neither_changed_nor_confused(spark):
+    # The control characters and broken UTF-8 are made up for the test.
+    texts = (None, b"", b"a", b"a\x1f", b"\x1fa", b"\x1e", b"\xff", b"\xfe", "é😀\0".encode())
+    rows = [(key, one, two) for key in (*range(60), *[None] * 40) for one in texts for two in texts]
+    rows = frame(spark, rows, {"key": "bigint", "one": "binary", "two": "binary"})
+    as_text = rows.selectExpr("string(one) AS `a.b`", "key", "string(two) AS two")
+    found = distinct.distinct_clustered(as_text.union(as_text), F.col("key"))
+    assert found.dtypes == as_text.dtypes
+    as_bytes = found.selectExpr("key", "binary(`a.b`) AS one", "binary(two) AS two")
+    assert sorted(map(repr, as_bytes.collect())) == sorted(map(repr, rows.distinct().collect()))

@@ -145,3 +145,19 @@ def test_the_monthly_table_drops_copies_without_shuffling_whole_sales(spark, tmp
         loader.apply(sales.union(sales.where("transaction_id < 200")), 0)
     assert_same_rows(loader.growth(), [(2024, 1, 10 * SALES, SALES, 0, 0)])
     assert 0 < written["bytes"] / SALES < 100
+
+
+def test_silver_shuffles_far_fewer_bytes_than_a_plain_distinct(spark, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 5000)
+    names = ("customer_name", "city", "product_name", "category", "payment_method", "remarks")
+    labels = {
+        name: F.expr(f"left('Miscellaneous', 2 + pmod(hash(transaction_id, '{name}'), 4) * 3)")
+        for name in names
+    }
+    sales = many_sales(spark).withColumns(labels)
+    with shuffles(spark) as plain:
+        sales.repartition("email").distinct().collect()
+    with shuffles(spark) as written:
+        silver = build_silver(sales, one_product(spark)).select("transaction_id", *names).collect()
+    assert sorted(silver) == sorted(sales.select("transaction_id", *names).collect())
+    assert 0 < written["bytes"] < 0.8 * plain["bytes"]

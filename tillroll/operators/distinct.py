@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.digests import row_hash
 from tillroll.operators.joins import split_candidates
+from tillroll.operators.packing import with_texts_packed
 from tillroll.schemas import quoted
 from tillroll.session import materialize
 
@@ -32,19 +33,21 @@ def distinct_clustered(rows: DataFrame, key: Column) -> DataFrame:
         return rows.distinct()
     wanted, cores = ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(wanted, _UNBUFFERED_TASKS), ceil(wanted / _MAX_TASK_GROWTH), cores)
-    cluster = F.xxhash64(key)
+    # Keys with equal hashes merely mingle, so 32 bits on each shuffled row will do.
+    cluster = F.hash(key)
     is_hot = cluster.isin(_frequent_values(rows, cluster, _HOT_SHARE * count / tasks))
 
-    columns = list(map(quoted, rows.columns))
-    copy = F.row_number().over(Window.partitionBy("_cluster", *columns).orderBy("_cluster"))
-    clustered = (
-        rows.where(~is_hot)
-        .withColumns({**_unsigned_zeros(rows), "_cluster": cluster})
-        .repartition(tasks, "_cluster")
-        .withColumn("_copy", copy)
-        .where(F.col("_copy") == 1)
-    )
-    return clustered.select(*columns).union(rows.where(is_hot).distinct())
+    def first_copies(packed: DataFrame) -> DataFrame:
+        copies = Window.partitionBy("_cluster", *map(quoted, packed.drop("_cluster").columns))
+        return (
+            packed.repartition(tasks, "_cluster")
+            .withColumn("_copy", F.row_number().over(copies.orderBy("_cluster")))
+            .where(F.col("_copy") == 1)
+        )
+
+    usual = rows.where(~is_hot).withColumns({**_unsigned_zeros(rows), "_cluster": cluster})
+    clustered = with_texts_packed(usual, first_copies).drop("_cluster", "_copy")
+    return clustered.union(with_texts_packed(rows.where(is_hot), lambda hot: hot.distinct()))
 
 
 def _frequent_values(rows: DataFrame, value: Column, least_rows: float) -> list:
