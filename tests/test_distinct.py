@@ -60,3 +60,27 @@ def test_packed_texts_are_neither_changed_nor_confused(spark):
     assert found.dtypes == as_text.dtypes
     as_bytes = found.selectExpr("key", "binary(`a.b`) AS one", "binary(two) AS two")
     assert sorted(map(repr, as_bytes.collect())) == sorted(map(repr, rows.distinct().collect()))
+
+
+def test_a_large_catalog_leaves_sales_without_a_price_with_their_customer(
+    spark, configure, tmp_path
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 200)
+    sales = [
+        sale(number, email=f"buyer{number}@example.com", product_id=number % 5, price=price)
+        for number in range(400)
+        for price in (10.0, None, NAN)
+    ]
+    products = [*map(product, [2, *range(50)]), product(3, 7.0)]
+    data_dir = write_tables(tmp_path, txn_feed_a=sales, txn_feed_b=sales, product_catalog=products)
+    silver = silver_from_feeds(spark, data_dir)
+    assert len(list(groupby(row.email_masked for row in silver.collect()))) == 400
+    assert_matches_sql(silver, SILVER_ROWS, data_dir)
+
+
+@pytest.mark.parametrize("limit", ["1", "-1"])
+def test_silver_priced_before_its_copies_go_follows_the_same_rules(
+    spark, configure, awkward_tables, limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert_matches_sql(silver_from_feeds(spark, awkward_tables), SILVER_ROWS, awkward_tables)

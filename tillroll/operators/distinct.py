@@ -21,21 +21,25 @@ _HOT_SHARE = 0.25
 _HOT_SAMPLE_ROWS = 50
 
 
-def distinct_clustered(rows: DataFrame, key: Column) -> DataFrame:
+def distinct_clustered(
+    rows: DataFrame, key: Column, key_source: DataFrame | None = None
+) -> DataFrame:
     """The rows of ``distinct``, with those of one ``key`` next to each other.
 
     Files and later shuffles then hold what such rows have in common only once. The key must follow
     from a row's values. A table that fits one task, and the rows of hot keys, take a plain
-    ``distinct``, which spreads them over all tasks and merges copies before the shuffle.
+    ``distinct``, which spreads them over all tasks and merges copies before the shuffle. Size and
+    hot keys are taken from ``key_source``, a cheaper table with about the same keys, if given.
     """
-    count = rows.count()
+    key_source = rows if key_source is None else key_source
+    count = key_source.count()
     if count <= ROWS_PER_TASK:
         return rows.distinct()
     wanted, cores = ceil(count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(wanted, _UNBUFFERED_TASKS), ceil(wanted / _MAX_TASK_GROWTH), cores)
     # Keys with equal hashes merely mingle, so 32 bits on each shuffled row will do.
     cluster = F.hash(key)
-    is_hot = cluster.isin(_frequent_values(rows, cluster, _HOT_SHARE * count / tasks))
+    is_hot = cluster.isin(_frequent_values(key_source, cluster, _HOT_SHARE * count / tasks))
 
     def first_copies(packed: DataFrame) -> DataFrame:
         copies = Window.partitionBy("_cluster", *map(quoted, packed.drop("_cluster").columns))

@@ -1,10 +1,15 @@
 """Enrich transactions from the product table and work out their revenue."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount, nan_to_null
 from tillroll.operators.joins import fits_broadcast, lookup_join, salted_join, sparse_lookup_join
+from tillroll.operators.packing import with_texts_packed
+from tillroll.schemas import quoted
 from tillroll.session import broadcast_limit, materialize
 
 _KEY = ["product_id"]
@@ -22,26 +27,59 @@ def with_backfilled_price(
     ``numbered``, ``listing`` counts these appearances from 1.
     ``key_source`` is as in ``lookup_join``.
     """
-    standard = catalog.select("product_id", nan_to_null(F.col("price")).alias("_standard_price"))
+    standard = _standard_prices(catalog)
     is_small = fits_broadcast(standard)
     if numbered:
-        listing = F.row_number().over(Window.partitionBy(*_KEY).orderBy("_standard_price"))
-        standard = standard.dropna(subset=_KEY).withColumn("_listing", listing)
+        standard = _numbered(standard)
     if is_small:
         joined = transactions.join(F.broadcast(standard), _KEY, "left")
     else:
         key_source = transactions if key_source is None else key_source
         joined = _join_large_catalog(transactions, standard, key_source)
-    own, listed = nan_to_null(F.col("price")), F.col("_standard_price")
-    source = F.when(own.isNotNull(), "feed").when(listed.isNotNull(), "catalog").otherwise("none")
-    filled = joined.withColumns({"price": F.coalesce(own, listed), "price_source": source})
+    filled = _filled(joined)
     if numbered:
         filled = filled.withColumn("listing", F.coalesce("_listing", F.lit(1)))
     return filled.drop("_standard_price", "_listing")
 
 
+def distinct_with_backfilled_price(
+    transactions: DataFrame, catalog: DataFrame, remove_copies: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``with_backfilled_price`` for stored rows, of which exact copies count once.
+
+    The rows stay where ``remove_copies`` puts them, because a join that has to shuffle comes
+    before it. Equal catalog rows are then kept apart by their numbers.
+    """
+    standard = _standard_prices(catalog)
+    if fits_broadcast(standard):
+        joined = remove_copies(transactions).join(F.broadcast(standard), _KEY, "left")
+    else:
+        listed = _join_large_catalog(transactions, _numbered(standard), transactions, pack=True)
+        raw = map(quoted, transactions.columns)
+        merged = remove_copies(listed.select(*raw, "_standard_price", "_listing"))
+        # Without a fence, Spark fuses the next steps into a method too long for the JVM to compile.
+        fenced = merged.withColumn("_listing", F.explode(F.array(F.lit(1))))
+        joined = fenced.select(*_KEY, *map(quoted, fenced.drop(*_KEY).columns))
+    return _filled(joined).drop("_standard_price", "_listing")
+
+
+def _standard_prices(catalog: DataFrame) -> DataFrame:
+    return catalog.select("product_id", nan_to_null(F.col("price")).alias("_standard_price"))
+
+
+def _numbered(standard: DataFrame) -> DataFrame:
+    listing = F.row_number().over(Window.partitionBy(*_KEY).orderBy("_standard_price"))
+    return standard.dropna(subset=_KEY).withColumn("_listing", listing)
+
+
+def _filled(joined: DataFrame) -> DataFrame:
+    own, listed = nan_to_null(F.col("price")), F.col("_standard_price")
+    source = F.when(own.isNotNull(), "feed").when(listed.isNotNull(), "catalog").otherwise("none")
+    return joined.withColumns({"price": F.coalesce(own, listed), "price_source": source})
+
+
 def _join_large_catalog(
-    transactions: DataFrame, standard: DataFrame, key_source: DataFrame
+    transactions: DataFrame, standard: DataFrame, key_source: DataFrame, pack: bool = False
 ) -> DataFrame:
     """The left join, shuffling little more than the rows that lack a price.
 
@@ -50,6 +88,7 @@ def _join_large_catalog(
     Beyond that, the rows that may have such an id are shuffled too, or all if broadcasts are off.
     All columns are fenced, so that both sides read one shuffle of whatever came before: a later
     filter on revenue would otherwise sink into the priced side alone, and give it its own.
+    ``pack`` shrinks the rows that lack a price, which pays if all their texts are needed later.
     """
     if broadcast_limit(standard.sparkSession) < 0:
         return salted_join(transactions, standard, _KEY, key_source=key_source)
@@ -63,10 +102,10 @@ def _join_large_catalog(
         .withColumn("_listing", F.explode_outer(F.sequence(F.lit(1), "_listings")))
         .drop("_listings")
     )
-    unpriced = salted_join(
-        split.where(~has_price), standard, _KEY, key_source=key_source.where(~has_price)
-    )
-    return unpriced.unionByName(priced, allowMissingColumns=True)
+    join = partial(salted_join, lookup=standard, keys=_KEY, key_source=key_source.where(~has_price))
+    unpriced = split.where(~has_price)
+    listed = with_texts_packed(unpriced, join, _KEY) if pack else join(unpriced)
+    return listed.unionByName(priced, allowMissingColumns=True)
 
 
 def with_product_attributes(

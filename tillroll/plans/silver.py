@@ -1,12 +1,19 @@
 """Silver: the cleaned, masked and priced transactions on which every report rests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.digests import normalize_contact
 from tillroll.operators import cleaning
 from tillroll.operators.distinct import distinct_clustered, distinct_in_place
-from tillroll.operators.pricing import has_valid_revenue, with_backfilled_price, with_revenue
+from tillroll.operators.pricing import (
+    distinct_with_backfilled_price,
+    has_valid_revenue,
+    with_backfilled_price,
+    with_revenue,
+)
 from tillroll.operators.selections import marked_as_stored
 from tillroll.rules import DEFAULT_RULES, CleaningRules
 from tillroll.schemas import (
@@ -41,20 +48,29 @@ def build_silver(
     That is the only shuffle of all rows, unless the catalog repeats most of its ids.
     ``by_customer`` is as in ``without_copies``.
     """
-    distinct_rows = without_copies(transactions, by_customer)
-    return clean_and_price(distinct_rows, catalog, rules, key_source=transactions)
+    if not by_customer:
+        distinct_rows = without_copies(transactions, by_customer)
+        return clean_and_price(distinct_rows, catalog, rules, key_source=transactions)
+    require_columns(transactions.columns, REQUIRED_TRANSACTION_COLUMNS, "the transaction input")
+    sales = distinct_with_backfilled_price(
+        cleaning.keep_sales(transactions), catalog, partial(without_copies, key_source=transactions)
+    )
+    return _cleaned(sales, transactions.columns, rules)
 
 
-def without_copies(transactions: DataFrame, by_customer: bool = True) -> DataFrame:
+def without_copies(
+    transactions: DataFrame, by_customer: bool = True, key_source: DataFrame | None = None
+) -> DataFrame:
     """Each raw row once.
 
     ``by_customer`` shuffles all rows into customer order, so that the digests of their contacts
-    compress. Otherwise most rows stay where they are.
+    compress. Otherwise most rows stay where they are. ``key_source`` is as in
+    ``distinct_clustered``.
     """
     require_columns(transactions.columns, REQUIRED_TRANSACTION_COLUMNS, "the transaction input")
     if not by_customer:
         return distinct_in_place(transactions)
-    return distinct_clustered(transactions, normalize_contact(F.col("email")))
+    return distinct_clustered(transactions, normalize_contact(F.col("email")), key_source)
 
 
 def clean_and_price(
@@ -69,6 +85,10 @@ def clean_and_price(
     """
     require_columns(distinct_rows.columns, REQUIRED_TRANSACTION_COLUMNS, "the transaction input")
     sales = with_backfilled_price(cleaning.keep_sales(distinct_rows), catalog, key_source)
+    return _cleaned(sales, distinct_rows.columns, rules)
+
+
+def _cleaned(sales: DataFrame, raw_columns: list[str], rules: CleaningRules) -> DataFrame:
     silver = (
         with_revenue(sales.drop("price_source"))
         .where(has_valid_revenue())
@@ -77,7 +97,7 @@ def clean_and_price(
         .transform(cleaning.with_calendar)
         .transform(cleaning.with_masked_contacts, rules)
     )
-    passed = [name for name in silver.columns if name in distinct_rows.columns]
+    passed = [name for name in silver.columns if name in raw_columns]
     derived = [name for name in silver.columns if name not in passed]
     order = _moved_to_end(passed, "transaction_date") + _moved_to_end(derived, "revenue")
     return silver.select(*map(quoted, order))
