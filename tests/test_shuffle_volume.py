@@ -15,8 +15,9 @@ from tillroll import schemas
 from tillroll.incremental.loads import MonthlyTrendLoader
 from tillroll.operators import distinct, joins
 from tillroll.plans.erasure import erase_customers
-from tillroll.plans.expected_sql import SILVER_ROWS
+from tillroll.plans.expected_sql import PUBLISHED_TABLES, SILVER_ROWS
 from tillroll.plans.gold import revenue_by_city
+from tillroll.plans.refresh import publish_layers
 from tillroll.plans.silver import SILVER_TABLE, build_silver, silver_csv_export
 from tillroll.quality.keys import duplicates_after_cleaning
 from tillroll.sinks.warehouse import Warehouse
@@ -161,3 +162,22 @@ def test_silver_shuffles_far_fewer_bytes_than_a_plain_distinct(spark, monkeypatc
         silver = build_silver(sales, one_product(spark)).select("transaction_id", *names).collect()
     assert sorted(silver) == sorted(sales.select("transaction_id", *names).collect())
     assert 0 < written["bytes"] < 0.8 * plain["bytes"]
+
+
+def test_a_refresh_does_not_shuffle_sales_that_have_no_valid_revenue(spark, tmp_path):
+    faults = ({"discount": None}, {"discount": NAN}, {"discount": 1.5}, {"price": -1.0})
+    invalid = [sale(number, **faults[number % 4]) for number in range(SALES)]
+    borderline = [
+        sale(product_id=key, price=price, discount=discount)
+        for key in (1, 2, 3)
+        for price in (None, NAN, -10.0, -0.001, 0.0, 10.0, float("inf"))
+        for discount in (None, NAN, -0.5, 0.0, 1.0, 1.00001, 1.5)
+    ]
+    catalog = [product(1, 10.0), product(2, -10.0)]
+    data_dir = write_tables(
+        tmp_path, txn_feed_a=invalid, txn_feed_b=borderline, product_catalog=catalog
+    )
+    with shuffles(spark) as written:
+        published = publish_layers(spark, data_dir)
+    assert_matches_sql(published, PUBLISHED_TABLES, data_dir)
+    assert 0 < written["rows"] < SALES / 10

@@ -125,9 +125,22 @@ def with_product_attributes(
 
 def with_revenue(transactions: DataFrame) -> DataFrame:
     """Add ``revenue``: after the discount, or at full price if the source has no such column."""
+    return transactions.withColumn("revenue", _revenue(transactions))
+
+
+def keep_possible_revenue(transactions: DataFrame) -> DataFrame:
+    """Leave out rows that have their own price and no valid revenue, which no catalog can mend."""
+    price = nan_to_null(F.col("price"))
+    # Ordinary rows pass without the costly decimal arithmetic.
+    is_ordinary = price >= 0
+    if "discount" in transactions.columns:
+        is_ordinary &= F.col("discount") <= 1
+    return transactions.where(price.isNull() | is_ordinary | (_revenue(transactions) >= 0))
+
+
+def _revenue(transactions: DataFrame) -> Column:
     discount = F.col("discount") if "discount" in transactions.columns else None
-    revenue = line_amount(F.col("price"), F.col("quantity"), discount)
-    return transactions.withColumn("revenue", revenue)
+    return line_amount(F.col("price"), F.col("quantity"), discount)
 
 
 def has_valid_revenue() -> Column:

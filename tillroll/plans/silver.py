@@ -11,6 +11,7 @@ from tillroll.operators.distinct import distinct_clustered, distinct_in_place
 from tillroll.operators.pricing import (
     distinct_with_backfilled_price,
     has_valid_revenue,
+    keep_possible_revenue,
     with_backfilled_price,
     with_revenue,
 )
@@ -52,8 +53,9 @@ def build_silver(
         distinct_rows = without_copies(transactions, by_customer)
         return clean_and_price(distinct_rows, catalog, rules, key_source=transactions)
     require_columns(transactions.columns, REQUIRED_TRANSACTION_COLUMNS, "the transaction input")
+    candidates = keep_possible_revenue(cleaning.keep_sales(transactions))
     sales = distinct_with_backfilled_price(
-        cleaning.keep_sales(transactions), catalog, partial(without_copies, key_source=transactions)
+        candidates, catalog, partial(without_copies, key_source=transactions)
     )
     return _cleaned(sales, transactions.columns, rules)
 
